@@ -14,7 +14,13 @@ from draftlens.functions.numbers import percent
 from draftlens.model.champion_stats import slice_rates
 from draftlens.model.dimensions import champion_roles
 from draftlens.operators.distinct import games_in_overlapping_groups
-from draftlens.operators.draft import appearances, draft_counts, game_counts, pick_counts
+from draftlens.operators.draft import (
+    appearances,
+    draft_counts,
+    game_counts,
+    pick_counts,
+    sum_draft_counts,
+)
 from draftlens.operators.joins import lookup
 from draftlens.operators.ranking import top_k, top_k_per_group
 from draftlens.operators.rows import team_rows
@@ -31,12 +37,6 @@ def with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"presence_pct": presence, "winrate_pct": percent("wins", "picks")})
 
 
-def sum_draft_counts(counts: DataFrame, *keys: str) -> DataFrame:
-    """Add up finer ``picks``, ``bans`` and ``wins`` per key and champion."""
-    sums = [F.sum(name).alias(name) for name in ("picks", "bans", "wins")]
-    return counts.groupBy(*keys, "champion").agg(*sums)
-
-
 def in_every_rollup(rows: DataFrame) -> DataFrame:
     """Repeat each row for the eight ways to keep or roll up its league, split and patch."""
     flags = [F.lit(flag) for way in product([False, True], repeat=len(SLICE)) for flag in way]

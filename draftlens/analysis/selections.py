@@ -7,18 +7,12 @@ everything, and a null value matches nothing. Selections meet the data only afte
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.analysis.meta import (
-    ROLLED_UP,
-    ROLLUP_KEY,
-    in_every_rollup,
-    sum_draft_counts,
-    with_rates,
-)
+from draftlens.analysis.meta import ROLLED_UP, ROLLUP_KEY, in_every_rollup, with_rates
 from draftlens.analysis.synergy import best_duos_first, pool_duos
 from draftlens.model.dimensions import champion_roles
 from draftlens.model.duos import fact_synergies_duo
 from draftlens.operators.distinct import games_in_overlapping_groups
-from draftlens.operators.draft import draft_counts
+from draftlens.operators.draft import draft_counts, sum_draft_counts
 from draftlens.operators.joins import lookup
 from draftlens.operators.ranking import best_per_group
 from draftlens.operators.rows import team_rows

@@ -7,10 +7,10 @@ those counts, whose number depends on the roster and the calendar but not on the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.analysis.meta import sum_draft_counts, with_rates
+from draftlens.analysis.meta import with_rates
 from draftlens.functions.dates import game_day, is_numbered_patch, patch_order
 from draftlens.operators.distinct import games_in_overlapping_groups
-from draftlens.operators.draft import draft_counts, game_counts, pick_counts
+from draftlens.operators.draft import draft_counts, game_counts, pick_counts, sum_draft_counts
 from draftlens.operators.rows import team_rows, union_all
 
 

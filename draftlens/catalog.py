@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "model", "quality", "analysis")
+_PACKAGES = ("plans", "model", "quality", "analysis", "ratings", "learning", "feed", "streaming")
 
 
 def named_queries() -> dict[str, Query]:

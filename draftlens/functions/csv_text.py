@@ -36,8 +36,3 @@ def decimal_number(text: Column) -> Column:
         .when(text.rlike(_DECIMAL), text.cast("double"))
         .otherwise(float("nan"))
     )
-
-
-def nearest_int(number: Column) -> Column:
-    """The number rounded half to even; null if that does not fit 32 bits."""
-    return F.rint(number).try_cast("int")

@@ -39,10 +39,14 @@ def has_outcome() -> Column:
     return F.col("result").isin(0, 1)
 
 
+def champion_set(*slots: str) -> Column:
+    """The different champions named in some draft columns, in ascending order."""
+    return F.sort_array(F.array_except(F.array(*slots), F.array(F.lit(""), F.lit(None))))
+
+
 def lineup() -> Column:
     """The different champions that a team row picked, in ascending order."""
-    blanks = F.array(F.lit(""), F.lit(None))
-    return F.sort_array(F.array_except(F.array(*PICK_COLUMNS), blanks))
+    return champion_set(*PICK_COLUMNS)
 
 
 def seat() -> Column:

@@ -55,20 +55,19 @@ def fact_player_game(staging: DataFrame) -> DataFrame:
     )
 
 
-def as_team_fact(rows: DataFrame, *extra: str) -> DataFrame:
-    """Match rows in the shape of the team fact, followed by their ``extra`` columns."""
+def fact_team_game(staging: DataFrame, *extra: str) -> DataFrame:
+    """Result, kills, objectives, vision, early gold and length for each side of each game.
+
+    The ``extra`` columns of staging are carried along at the end.
+    """
     return (
-        rows.withColumn("gamelength_min", game_minutes("gamelength"))
+        team_rows(staging)
+        .withColumn("gamelength_min", game_minutes("gamelength"))
         .withColumnsRenamed(MODEL_NAMES)
         .select(*TEAM_FACT_COLUMNS, *extra)
     )
 
 
-def fact_team_game(staging: DataFrame) -> DataFrame:
-    """Result, kills, objectives, vision, early gold and length for each side of each game."""
-    return as_team_fact(team_rows(staging))
-
-
 def fact_draft_pick(staging: DataFrame) -> DataFrame:
     """One row per pick, with the side's result. An empty slot leaves a gap in ``pick_order``."""
     return picks(team_rows(staging)).select(

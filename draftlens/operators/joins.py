@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.sources.scratch import materialize_measured
+from draftlens.sources.scratch import cut_lineage
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -23,11 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_within_limit(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table for broadcast if its counted rows allow; a larger one is joined by shuffle."""
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a lookup table now, count it, and mark it for broadcast if it has few enough rows.
 
     Left alone, Spark learns that an aggregate is small only once it has begun to shuffle the other
-    side. This spares that shuffle. A larger table is returned unmarked, for a shuffle join.
+    side. This spares that shuffle.
     """
-    stored, measured = materialize_measured(table, size=F.count("*"))
-    return F.broadcast(stored) if measured["size"] <= max_rows else stored
+    saved = cut_lineage(table)
+    return broadcast_within_limit(saved, saved.count())

@@ -6,17 +6,24 @@ depends on the columns selected. So the files are scanned as splittable text, an
 by name to the header of its own file. No line is shuffled and none leaves the JVM.
 """
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import IntegerType
 
-from draftlens.functions.csv_text import csv_fields, decimal_number, nearest_int
-from draftlens.functions.numbers import is_finite
+from draftlens.functions.csv_text import csv_fields, decimal_number
 from draftlens.operators.joins import broadcast_if_small
-from draftlens.schema import LINE_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA, NUMERIC_COLUMNS
+from draftlens.schema import LINE_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA
 
 _BLOCK = ["file_name", "block_start"]
+_BYTE_ORDER_MARK = "\ufeff"
+_COLUMNS_OF_TYPE = {
+    kind: [field.name for field in MATCH_SCHEMA if field.dataType.simpleString() == kind]
+    for kind in ("string", "int", "double")
+}
+_RANGES = {"int": (-(2**31), 2**31 - 1), "double": (-sys.float_info.max, sys.float_info.max)}
 
 
 def read_csv_export(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
@@ -77,16 +84,20 @@ def _describe_blocks(rows: DataFrame) -> DataFrame:
 
 
 def with_layout(headers: DataFrame, delimiter: str) -> DataFrame:
-    """Replace ``header`` by its ``width`` and the ``positions`` (from 1) of the 53 columns in it.
+    """Replace ``header`` by a ``layout``: its ``width``, and where the columns of each type lie.
 
-    ``positions`` is null if a column is missing.
+    The layout is null if one of the 53 columns is missing.
     """
-    names = csv_fields(F.ltrim("header", F.lit("\N{BYTE ORDER MARK}")), delimiter)
-    found = F.transform(F.lit(list(MATCH_COLUMNS)), lambda name: F.array_position("names", name))
-    positions = F.when(F.array_min(found) > 0, found.cast("array<int>"))
+
+    def indices(columns: list[str]) -> Column:
+        wanted = F.split(F.lit(",".join(columns)), ",")
+        return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+    found = {kind: indices(columns) for kind, columns in _COLUMNS_OF_TYPE.items()}
+    layout = F.struct(F.size("names").alias("width"), *(found[kind].alias(kind) for kind in found))
     return (
-        headers.withColumn("names", names)
-        .withColumns({"width": F.size("names"), "positions": positions})
+        headers.withColumn("names", csv_fields(F.ltrim("header", F.lit(_BYTE_ORDER_MARK)), delimiter))
+        .withColumn("layout", F.when(F.array_min(F.concat(*found.values())) >= 0, layout))
         .drop("header", "names")
     )
 
@@ -98,39 +109,46 @@ def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     null if the line is readable. Otherwise it is the first of ``bad_header`` (the file lacks a
     column), ``bad_fields`` (open quote or wrong field count) and ``bad_number``.
     """
-    has_layout = F.col("positions").isNotNull()
-    place = LINE_SCHEMA.names
-    split = lines.filter(~has_layout | (F.col("line_no") != 1)).select(
-        "*", _computed_once(csv_fields(F.col("line_text"), delimiter).alias("fields"))
+    layout, fields = F.col("layout"), F.col("fields")
+
+    # Cells are converted an array at a time. Unrolled per column, the generated method would be too
+    # long for the JVM to compile, which makes it five times slower.
+    def cells(kind: str, convert: Callable[[Column], Column]) -> Column:
+        texts = F.transform(layout[kind], lambda index: F.get(fields, index))
+        return F.transform(texts, convert).alias(kind)
+
+    converted = (
+        lines.filter(layout.isNull() | (F.col("line_no") != 1))
+        .select("*", _computed_once(csv_fields(F.col("line_text"), delimiter).alias("fields")))
+        .select(
+            "*",
+            _computed_once(
+                cells("string", lambda text: F.when(text != "", text)),
+                cells("int", lambda text: F.rint(decimal_number(text))),
+                cells("double", decimal_number),
+                F.array_size(fields).eqNullSafe(layout["width"]).alias("is_whole"),
+            ),
+        )
     )
-    shape_problem = F.when(~has_layout, "bad_header").when(
-        ~F.array_size("fields").eqNullSafe(F.col("width")), "bad_fields"
+    # An unreadable number is NaN, which is greater than all others.
+    out_of_range = [
+        (F.array_min(kind) < low) | (F.array_max(kind) > high) for kind, (low, high) in _RANGES.items()
+    ]
+    reason = (
+        F.when(layout.isNull(), "bad_header")
+        .when(~F.col("is_whole"), "bad_fields")
+        .when(F.greatest(*out_of_range), "bad_number")
     )
-    cells = split.select(
-        *place, shape_problem.alias("reason"), _computed_once(*map(_cell, MATCH_COLUMNS))
+    typed = {
+        name: f"try_cast(get(`{kind}`, {index}) AS {kind}) AS `{name}`"
+        for kind, columns in _COLUMNS_OF_TYPE.items()
+        for index, name in enumerate(columns)
+    }
+    return converted.withColumn("reason", reason).selectExpr(
+        *LINE_SCHEMA.names, "reason", *(typed[name] for name in MATCH_COLUMNS)
     )
-    bad_number = F.when(F.greatest(*map(_is_unfit, NUMERIC_COLUMNS)), "bad_number")
-    reason = F.coalesce("reason", bad_number).alias("reason")
-    return cells.select(*place, reason, *map(_typed, MATCH_COLUMNS))
 
 
 def _computed_once(*columns: Column) -> Column:
     """Emit the columns from a one-row generator, so that later filters cannot inline them."""
     return F.inline(F.array(F.struct(*columns)))
-
-
-def _cell(name: str) -> Column:
-    text = F.expr(f"get(fields, positions[{MATCH_COLUMNS.index(name)}] - 1)")
-    return (decimal_number(text) if name in NUMERIC_COLUMNS else F.when(text != "", text)).alias(name)
-
-
-def _is_int(name: str) -> bool:
-    return MATCH_SCHEMA[name].dataType == IntegerType()
-
-
-def _is_unfit(name: str) -> Column:
-    return ~F.rint(name).between(-(2**31), 2**31 - 1) if _is_int(name) else ~is_finite(name)
-
-
-def _typed(name: str) -> Column:
-    return nearest_int(F.col(name)).alias(name) if _is_int(name) else F.col(name)

@@ -1,54 +1,60 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
-
-They outlive the loss of any executor, and last until the application ends.
-"""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import re
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.sources.files import make_temporary_folder
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_STEPS_PER_WRITTEN_TABLE = 8
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not _LOCAL_MASTER.fullmatch(context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not _LOCAL_MASTER.fullmatch(context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        root = tempfile.mkdtemp(prefix="draftlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir``."""
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = f"{_shared_root(spark).rstrip('/')}/draftlens-{uuid4().hex}"
     make_temporary_folder(spark, folder)
     return folder
 
 
-def store(rows: DataFrame, location: str) -> DataFrame:
+def store(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``location`` and return what it now holds."""
-    rows.write.mode("overwrite").parquet(location)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(location, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, for several uses.
 
     Unlike a checkpoint, a written table lets later steps prune columns and shows the planner its
-    true size, so it is broadcast exactly when it is small enough.
+    true size.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
+
 
+def cut_lineage(state: DataFrame, step: int = 0) -> DataFrame:
+    """Save the state of an iteration, so that the next step's plan starts from it.
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and take aggregate ``metrics`` of them in the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    A checkpoint is the cheaper way, but it inherits the planner's size estimate, and a loop that
+    joins its state twice squares that number until arithmetic on it stalls. Writing a table every
+    few steps brings the estimate back to the truth.
+    """
+    if step % _STEPS_PER_WRITTEN_TABLE == _STEPS_PER_WRITTEN_TABLE - 1:
+        return materialize(state)
+    _shared_root(state.sparkSession)
+    return state.checkpoint()
