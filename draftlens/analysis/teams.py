@@ -3,12 +3,12 @@
 All start from decided games, so a game that is repeated, contradictory or half there never counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.match import is_win
 from draftlens.functions.numbers import percent
-from draftlens.operators.draft import bans, picks
+from draftlens.operators.draft import bans
 from draftlens.operators.duels import dated_games, decided_games, from_both_sides
 from draftlens.operators.joins import lookup
 from draftlens.operators.sequences import number_runs, preceding_sum, rank_descending
@@ -104,30 +104,25 @@ def team_form(staging: DataFrame, recent_games: int = 10) -> DataFrame:
 def targeted_bans(staging: DataFrame, memory_days: int = 14) -> DataFrame:
     """How many of a team's bans hit a champion that the opponent picked in the days before.
 
-    Time is cut into periods of ``memory_days``. The days before a ban then lie in its own period
-    and the one before, so the first pick of the one and the last pick of the other decide. That
-    replaces a range join over all earlier picks by a lookup of a single row.
+    Picks shrink to one set of champions per team and day, which the roster bounds, before a window
+    looks back over the days. Each side then needs one lookup in place of a range join.
     """
     sides = materialize(
         from_both_sides(dated_games(staging, *PICK_COLUMNS, *BAN_COLUMNS))
         .select("own.*", F.col("other.teamname").alias("opponent"), F.unix_date("day").alias("day"))
-        .withColumn("period", F.floor(F.col("day") / memory_days))
         .drop("date", "result")
     )
-    key = ["opponent", "champion", "period"]
-    period, day = F.col("period"), F.col("day")
-    this_and_next = F.stack(F.lit(2), period, "first", F.lit(None), period + 1, F.lit(None), "last")
+    days_before = Window.partitionBy("opponent").orderBy("day").rangeBetween(-memory_days, -1)
+    lately = F.array_distinct(F.flatten(F.collect_list("picked").over(days_before)))
     habits = (
-        picks(sides)
-        .groupBy(F.col("teamname").alias("opponent"), "champion", period)
-        .agg(F.min(day).alias("first"), F.max(day).alias("last"))
-        .select("opponent", "champion", this_and_next.alias("period", "first", "last_before"))
-        .groupBy(*key)
-        .agg(F.min("first").alias("first"), F.max("last_before").alias("last_before"))
+        sides.select("teamname", "day", F.explode(F.array(*PICK_COLUMNS)).alias("champion"))
+        .groupBy(F.col("teamname").alias("opponent"), "day")
+        .agg(F.collect_set("champion").alias("picked"))
+        .select("opponent", "day", lately.alias("picked_lately"))
     )
-    targeted = (F.col("first") < day) | (F.col("last_before") >= day - memory_days)
+    targeted = F.array_contains("picked_lately", F.col("champion"))
     return (
-        lookup(bans(sides), habits, key, "left")
+        bans(lookup(sides, habits, ["opponent", "day"]))
         .groupBy("teamname")
         .agg(F.count("*").alias("bans"), F.count_if(targeted).alias("targeted_bans"))
         .withColumn("targeted_pct", percent("targeted_bans", "bans"))

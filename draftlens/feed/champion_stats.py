@@ -35,7 +35,6 @@ class ChampionStatsTable:
         earlier update made of a version that has since been superseded. Primary roles span all
         slices, so they are corrected by the difference that the fed games make.
         """
-        self._stats.finish_update()
         staging = complete_rows(matches)
         newest = broadcast_if_small(newest_revisions(feed))
         sent = complete_rows(game_messages(feed)).select(*VERSION, "message_id", *_COUNTED_COLUMNS)

@@ -49,23 +49,26 @@ class GameTable:
 
     def merge(self, feed: DataFrame) -> None:
         """Let each fed game's highest revision so far replace the game's stored rows."""
-        self._table.finish_update()
-        stored = self._table.read()
+        self.merge_entries(self.entries(feed))
+
+    def entries(self, feed: DataFrame) -> DataFrame:
+        """The rows, hidden ones included, that messages would add. Works on a stream too."""
         messages = game_messages(feed).withColumn("month", _month())
-        fed = broadcast_if_small(messages.select("gameid").distinct())
-        touched = union_all([lookup(stored, fed, ["gameid"], "left_semi"), messages])
+        visible = self._derive(complete_rows(messages), *_BOOKKEEPING)
+        return union_all([visible, messages.select(*VERSION, "month")])
+
+    def merge_entries(self, entries: DataFrame) -> None:
+        """Merge the result of ``entries``."""
+        stored = self._table.read()
+        fed = broadcast_if_small(entries.select("gameid").distinct())
+        touched = union_all([lookup(stored, fed, ["gameid"], "left_semi"), entries])
         months = [row.month for row in touched.select("month").distinct().collect()]
         if not months:
             return
         affected = stored.filter(F.col("month").isin(months))
-        contenders = union_all(
-            [
-                lookup(affected.filter(F.col("revision").isNotNull()), fed, ["gameid"], "left_semi"),
-                self._derive(complete_rows(messages), *_BOOKKEEPING),
-                messages.select(*VERSION, "month"),
-            ]
-        )
-        winners = current_messages(contenders, newest_revisions(contenders))
+        fed_before = affected.filter(F.col("revision").isNotNull())
+        contenders = lookup(fed_before, fed, ["gameid"], "left_semi").unionByName(entries)
+        winners = current_messages(contenders, broadcast_if_small(newest_revisions(contenders)))
         bystanders = lookup(affected, fed, ["gameid"], "left_anti")
         self._table.replace(bystanders.unionByName(winners), months)
 

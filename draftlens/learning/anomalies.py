@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.functions.arrays import computed_once, dot_product
 from draftlens.functions.numbers import is_finite
 from draftlens.operators.duels import decided_games
 from draftlens.operators.joins import broadcast_if_small, lookup
@@ -47,29 +48,28 @@ def unusual_games(staging: DataFrame, false_alarm_rate: float = 1e-4) -> DataFra
         [(pattern, _precision(spread, correlation, pattern).tolist()) for pattern in patterns],
         "pattern int, precision array<array<double>>",
     )
-    indices = range(len(FIGURES))
     # A figure's pull, over its own precision, is how far it lies from what the others predict.
-    pulls = [" + ".join(f"precision[{i}][{j}] * residual[{j}]" for j in indices) for i in indices]
-    square = F.expr(" + ".join(f"pull[{i}] * residual[{i}]" for i in indices))
+    pulls = F.transform("precision", lambda row: dot_product(row, F.col("residual")))
 
-    def suspect(index: int) -> Column:
-        pull, value = F.col("pull")[index], F.col(FIGURES[index])
+    def suspect(pull: Column, index: Column) -> Column:
+        value = F.array(*FIGURES)[index]
         excess = F.try_divide(pull, F.col("precision")[index][index])
         return F.struct(
             (pull * excess).alias("misfit"),
-            F.lit(FIGURES[index]).alias("figure"),
+            F.lit(list(FIGURES))[index].alias("figure"),
             value.alias("value"),
             (value - excess).alias("expected"),
         )
 
     return (
         residuals.join(F.broadcast(precisions), "pattern")
-        .withColumn("pull", F.array(*map(F.expr, pulls)))
-        .withColumn("distance", F.sqrt(F.greatest(square, F.lit(0.0))))
+        .select("*", computed_once(pulls.alias("pull")))
+        .withColumn("distance", F.sqrt(F.abs(dot_product(F.col("pull"), F.col("residual")))))
         .withColumn("limit", _distance_limit(F.bit_count("pattern"), false_alarm_rate))
         .filter(F.col("distance") > F.col("limit"))
-        .withColumn("worst", F.greatest(*map(suspect, indices)))
-        .select("gameid", *_GROUP, "distance", "limit", "worst.figure", "worst.value", "worst.expected")
+        .withColumn("worst", F.array_max(F.transform("pull", suspect)))
+        .select("gameid", *_GROUP, "distance", "limit", "worst.*")
+        .drop("misfit")
     )
 
 

@@ -56,7 +56,9 @@ def champion_recommendations(staging: DataFrame, suggestions: int = 5) -> DataFr
     ranking = most_played_first["champion"].alias("ranking")
     among_alike = tastes.groupBy("signature", "champion").count().groupBy("signature").agg(ranking)
     among_all = tastes.groupBy("champion").count().agg(ranking)
-    untried = F.array_except(F.concat("ranking", among_all.scalar()), "champions")
+    enough = F.size("champions") + suggestions
+    leaders = [F.slice(ranked, 1, enough) for ranked in ("ranking", among_all.scalar())]
+    untried = F.array_except(F.concat(*leaders), "champions")
     return (
         lookup(pools, among_alike, ["signature"])
         .withColumn("offers", F.slice(untried, 1, suggestions))

@@ -27,7 +27,8 @@ _SEED = 7
 
 def _cluster(rows: DataFrame, k: int, name: str) -> DataFrame:
     """Replace the ``features`` of each row by the number of its cluster."""
-    if rows.isEmpty():
+    # MLlib fails unless there are two different points.
+    if not rows.agg(F.min(F.xxhash64("features")) != F.max(F.xxhash64("features"))).first()[0]:
         return rows.withColumn(name, F.lit(0)).drop("features")
     model = KMeans(k=k, seed=_SEED, maxIter=100, tol=1e-3, predictionCol=name).fit(rows)
     return model.transform(rows).drop("features")

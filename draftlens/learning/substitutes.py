@@ -1,11 +1,10 @@
-"""Which champions teams turn to when the one they want is taken away."""
+"""Which champions teams turn to when the one they want is banned."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.match import champion_set
 from draftlens.model.dimensions import champion_roles
-from draftlens.operators.draft import lineup_subsets
 from draftlens.operators.duels import decided_games, from_both_sides
 from draftlens.operators.joins import lookup
 from draftlens.operators.ranking import top_k_per_group
@@ -13,75 +12,65 @@ from draftlens.schema import BAN_COLUMNS, PICK_COLUMNS
 from draftlens.sources.scratch import materialize
 
 _PAIR = ["champion", "substitute"]
+# What a champion can be to a side: banned by either side, taken by the opponent, or its own pick.
+_SITUATIONS = ("banned", "taken", "teammate")
 
 
 def champion_substitutes(staging: DataFrame, substitutes: int = 3) -> DataFrame:
-    """For each champion, those that most often take its place, best first.
+    """For each champion, those of its role that most often take its place, best first.
 
-    A champion is *denied* to a side if either side bans it or the opponent picks it. A substitute
-    has the same primary role, and is picked more often when the champion is denied than on the same
-    patches at large: ``lift`` times as often, which makes ``extra_picks``. Unlike a complement, it
-    is rarely the champion's teammate, so the ranking discounts extra picks by ``teammate_lift``,
-    which is 0 for two champions that never meet and 1 for two that meet as by chance.
+    Each ``*_lift`` tells how many times more often than on the same patches at large a side picks
+    the substitute when the champion is banned, taken by the opponent, or its own teammate. The
+    ranking starts from ``extra_picks``, the picks beyond expectation after a ban. Extra picks after
+    the opponent took the champion may be counter picks, so they can at most double that. And the
+    more often the two are teammates, the less one replaces the other.
     """
-    picked = champion_set(*(f"own.{slot}" for slot in PICK_COLUMNS))
-    denied = champion_set(
-        *(f"own.{slot}" for slot in BAN_COLUMNS),
-        *(f"other.{slot}" for slot in BAN_COLUMNS + PICK_COLUMNS),
-    )
+    draft = {
+        "banned": [f"{side}.{slot}" for side in ("own", "other") for slot in BAN_COLUMNS],
+        "taken": [f"other.{slot}" for slot in PICK_COLUMNS],
+        "teammate": [f"own.{slot}" for slot in PICK_COLUMNS],
+    }
     sides = materialize(
         from_both_sides(decided_games(staging, "patch", *PICK_COLUMNS, *BAN_COLUMNS))
-        .select("own.patch", picked.alias("lineup"), F.array_except(denied, picked).alias("denied"))
-        .filter(F.size("lineup") > 0)
+        .select("own.patch", *(champion_set(*draft[name]).alias(name) for name in _SITUATIONS))
+        .filter(F.size("teammate") > 0)
+    )
+    situations = (
+        sides.withColumn("lineup", F.col("teammate"))
+        .unpivot(["patch", "lineup"], list(_SITUATIONS), "situation", "champions")
+        .withColumn("champion", F.explode("champions"))
     )
-    # At most 15 denied champions times 5 picks per side.
+    # At most 20 champions times 5 picks per side.
     observed = (
-        sides.select("lineup", F.explode("denied").alias("champion"))
-        .select("champion", F.explode("lineup").alias("substitute"))
+        situations.withColumn("substitute", F.explode("lineup"))
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("picks_when_denied"))
+        .agg(*(F.count_if(F.col("situation") == name).alias(name) for name in _SITUATIONS))
     )
-    teammates = lineup_subsets(sides, 2).groupBy("champ1", "champ2").count()
-    picks, expected = F.col("picks_when_denied"), F.col("expected_picks")
+    extra, also_extra = (F.col(name) - F.col(f"{name}_by_chance") for name in ("banned", "taken"))
+    lifts = {f"{name}_lift": F.try_divide(name, f"{name}_by_chance") for name in _SITUATIONS}
+    apart = 1 - F.zeroifnull("teammate_lift")
+    score = (extra + F.least(F.greatest(also_extra, F.lit(0)), extra)) * apart
     candidates = (
-        observed.join(_by_chance(sides, champion_roles(staging)), _PAIR)
-        .withColumns({"champ1": F.least(*_PAIR), "champ2": F.greatest(*_PAIR)})
-        .join(teammates, ["champ1", "champ2"], "left")
-        .select(
-            *_PAIR,
-            "primary_role",
-            picks,
-            (picks / expected).alias("lift"),
-            (picks - expected).alias("extra_picks"),
-            F.zeroifnull(F.try_divide("count", "expected_meetings")).alias("teammate_lift"),
-        )
-        .filter((F.col("lift") > 1) & (F.col("teammate_lift") < 1))
+        observed.join(_by_chance(sides, situations, champion_roles(staging)), _PAIR)
+        .withColumns({"extra_picks": extra, **lifts})
+        .filter((extra > 0) & (apart > 0))
     )
-    score = F.col("extra_picks") * (1 - F.col("teammate_lift"))
     ranked = top_k_per_group(candidates, ["champion"], [score.desc(), "substitute"], substitutes)
-    return ranked.select("champion", "place", *candidates.columns[1:])
+    return ranked.select("champion", "place", "substitute", "primary_role", "extra_picks", *lifts)
 
 
-def _by_chance(sides: DataFrame, roles: DataFrame) -> DataFrame:
-    """What two champions of one role would show if, on each patch, they were independent."""
-    is_pick = F.col("index") < F.size("lineup")
-    counts = (
-        sides.select("*", F.posexplode(F.concat("lineup", "denied")).alias("index", "champion"))
-        .groupBy("patch", "champion")
-        .agg(F.count_if(is_pick).alias("picked"), F.count_if(~is_pick).alias("denials"))
+def _by_chance(sides: DataFrame, situations: DataFrame, roles: DataFrame) -> DataFrame:
+    """The counts that two champions of one role would show if each patch drew them independently."""
+    counts = materialize(
+        situations.groupBy("patch", "champion")
+        .agg(*(F.count_if(F.col("situation") == name).alias(name) for name in _SITUATIONS))
         .join(roles, "champion")
+        .withColumn("market", F.struct("patch", "primary_role"))
     )
-    rates = lookup(counts, sides.groupBy("patch").count(), ["patch"]).select(
-        F.struct("patch", "primary_role").alias("market"),
+    pick_rates = lookup(counts, sides.groupBy("patch").count(), ["patch"]).select(
+        "market",
         F.col("champion").alias("substitute"),
-        (F.col("picked") / F.col("count")).alias("rate"),
-    )
-    return (
-        counts.withColumn("market", F.struct("patch", "primary_role"))
-        .join(rates, "market")
-        .groupBy(*_PAIR, "primary_role")
-        .agg(
-            F.sum(F.col("denials") * F.col("rate")).alias("expected_picks"),
-            F.sum(F.col("picked") * F.col("rate")).alias("expected_meetings"),
-        )
+        (F.col("teammate") / F.col("count")).alias("rate"),
     )
+    sums = [F.sum(F.col(name) * F.col("rate")).alias(f"{name}_by_chance") for name in _SITUATIONS]
+    return counts.join(pick_rates, "market").groupBy(*_PAIR, "primary_role").agg(*sums)

@@ -85,7 +85,7 @@ def objective_win_weights(staging: DataFrame) -> DataFrame:
     )
     training_rows = situations.agg(F.sum("weight")).first()[0] or 0
     examples = _and_mirrored(situations.withColumn("figures", F.array(*terms.values())))
-    model = _fit(examples, training_rows, penalty=1, tolerance=1e-13)
+    model = _fit(examples, training_rows, penalty=1, tolerance=1e-9)
     weights = np.zeros(len(terms)) if model is None else model.coefficients.toArray()
     report = [(term, odds, training_rows) for term, odds in zip(terms, np.exp(weights).tolist())]
     schema = "term string, odds_ratio double, training_rows long"

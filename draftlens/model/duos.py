@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.numbers import percent, rounded_percent
 from draftlens.operators.draft import lineup_subsets, picks
-from draftlens.operators.joins import lookup
+from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.operators.rows import team_rows
 from draftlens.schema import PICK_COLUMNS, STAGE
+from draftlens.sources.scratch import cut_lineage
 
 DUO = ("champ1", "champ2")
 # A combination seen less often than this says nothing about its win rate.
@@ -45,7 +46,8 @@ def teammate_pairs(teams: DataFrame) -> DataFrame:
     reported more often, the picks of all its rows pair with each other.
     """
     sides = teams.filter(F.col("gameid").isNotNull() & F.col("side").isNotNull())
-    repeated = sides.groupBy(*_SIDE).count().filter(F.col("count") > 1).select(*_SIDE)
+    reports = sides.groupBy(*_SIDE).count()
+    repeated = broadcast_if_small(reports.filter(F.col("count") > 1).select(*_SIDE))
     once = _pairs_inside_rows(lookup(sides, repeated, _SIDE, "left_anti"))
     return once.unionByName(_pairs_across_rows(lookup(sides, repeated, _SIDE, "left_semi")))
 
@@ -66,15 +68,13 @@ def _pairs_across_rows(sides: DataFrame) -> DataFrame:
     However many rows a side has, it yields each stage and duo at most once. Stage and result are
     those of the first champion's row.
     """
-    tallies = (
+    tallies = cut_lineage(
         picks(sides)
         .groupBy(*_SIDE, *STAGE, F.col("champion").alias("champ1"))
         .agg(F.count("*").alias("picks"), F.sum("result").alias("won"))
     )
-    partners = (
-        picks(sides)
-        .groupBy(*_SIDE, F.col("champion").alias("champ2"))
-        .agg(F.count("*").alias("partner_picks"))
+    partners = tallies.groupBy(*_SIDE, F.col("champ1").alias("champ2")).agg(
+        F.sum("picks").alias("partner_picks")
     )
     return (
         tallies.join(partners, _SIDE)

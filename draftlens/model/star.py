@@ -1,7 +1,8 @@
 """The model as a whole: its ten tables, how they are built and how their rows are ordered."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,23 @@ TABLES = {
 }
 
 
+class _PlannedModel(Mapping[str, DataFrame]):
+    def __init__(self, staging: DataFrame):
+        self._table = cache(lambda name: TABLES[name].build(staging))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._table(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
+
 def build_model(staging: DataFrame) -> Model:
-    """The ten tables as lazy plans over staging."""
-    return {name: table.build(staging) for name, table in TABLES.items()}
+    """The ten tables as plans over staging. Each is planned when it is first asked for."""
+    return _PlannedModel(staging)
 
 
 def register_views(model: Model) -> None:

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.functions.arrays import dot_product
 from draftlens.operators.rows import union_all
 from draftlens.sources.scratch import cut_lineage
 
@@ -47,8 +48,8 @@ def minimize(
 def _value_at(weights: list[float]) -> Column:
     # As one array constant, the weights leave the generated code the same from step to step.
     listed = ", ".join(f"{weight!r}D" for weight in weights)
-    terms = f"zip_with(history, array({listed}), (past, weight) -> past * weight)"
-    return F.expr(f"origin + aggregate({terms}, 0D, (total, term) -> total + term) / curvature")
+    move = dot_product(F.col("history"), F.expr(f"array({listed})"))
+    return F.col("origin") + move / F.col("curvature")
 
 
 def _inner_products(state: DataFrame) -> DataFrame:
@@ -113,6 +114,9 @@ class _Search:
         for step, change in reversed(self._updates):
             amounts.append(self._dot(step, vector) / self._dot(step, change))
             vector = vector - amounts[-1] * change
+        if self._updates:
+            step, change = self._updates[-1]
+            vector = vector * self._dot(step, change) / self._dot(change, change)
         for (step, change), amount in zip(self._updates, reversed(amounts)):
             vector = vector + (amount - self._dot(change, vector) / self._dot(step, change)) * step
         return vector

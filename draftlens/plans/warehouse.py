@@ -40,7 +40,8 @@ def load_staging(
 
 def store_model(staging: DataFrame, output: str) -> Model:
     """Build the ten tables from staging and replace the stored ones."""
-    return write_tables(staging.sparkSession, build_model(staging), f"{output}/model")
+    model = build_model(staging)
+    return write_tables(staging.sparkSession, TABLES, lambda name: model[name], f"{output}/model")
 
 
 def load_model(spark: SparkSession, output: str) -> Model:
@@ -53,11 +54,12 @@ def export_model(spark: SparkSession, model: Model, output: str) -> Model:
 
     Tables with a row order are sorted within each file, which needs no shuffle.
     """
-    ordered = {}
-    for name, table in TABLES.items():
-        order = table.row_order()
-        ordered[name] = model[name].sortWithinPartitions(*order) if order else model[name]
-    return write_tables(spark, ordered, f"{output}/export")
+
+    def in_order(name: str) -> DataFrame:
+        order = TABLES[name].row_order()
+        return model[name].sortWithinPartitions(*order) if order else model[name]
+
+    return write_tables(spark, TABLES, in_order, f"{output}/export")
 
 
 def build_star_schema(

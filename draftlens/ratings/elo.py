@@ -21,7 +21,7 @@ def team_elo_ratings(staging: DataFrame, start: float = 1500, k_factor: float =
     each is one distributed step that reads just its own partition of the games.
     """
     week_start = F.trunc("day", "week").alias("week_start")
-    pairs = materialize(pairings(dated_games(staging), week_start), partition_by="week_start")
+    pairs = materialize(pairings(dated_games(staging), week_start), ["week_start"])
     weeks = sorted(row.week_start for row in pairs.select("week_start").distinct().collect())
     teams = team_records(pairs)
     team_count = teams.count()

@@ -9,7 +9,7 @@ from draftlens.ratings.pairings import pairings, surprises, team_records
 from draftlens.sources.scratch import cut_lineage
 
 
-def team_strength_ratings(staging: DataFrame, tolerance: float = 5e-4) -> DataFrame:
+def team_strength_ratings(staging: DataFrame, tolerance: float = 9e-4) -> DataFrame:
     """Each team's record and ``strength``; the odds between two teams are their strengths' ratio.
 
     Log strengths maximize the likelihood of all decided games under a standard normal prior, which

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from draftlens.functions.arrays import computed_once
 from draftlens.functions.csv_text import csv_fields, decimal_number
 from draftlens.operators.joins import broadcast_if_small
 from draftlens.schema import LINE_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA
@@ -119,10 +120,10 @@ def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
 
     converted = (
         lines.filter(layout.isNull() | (F.col("line_no") != 1))
-        .select("*", _computed_once(csv_fields(F.col("line_text"), delimiter).alias("fields")))
+        .select("*", computed_once(csv_fields(F.col("line_text"), delimiter).alias("fields")))
         .select(
             "*",
-            _computed_once(
+            computed_once(
                 cells("string", lambda text: F.when(text != "", text)),
                 cells("int", lambda text: F.rint(decimal_number(text))),
                 cells("double", decimal_number),
@@ -140,15 +141,10 @@ def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
         .when(F.greatest(*out_of_range), "bad_number")
     )
     typed = {
-        name: f"try_cast(get(`{kind}`, {index}) AS {kind}) AS `{name}`"
+        name: f"get(try_cast(`{kind}` AS array<{kind}>), {index}) AS `{name}`"
         for kind, columns in _COLUMNS_OF_TYPE.items()
         for index, name in enumerate(columns)
     }
     return converted.withColumn("reason", reason).selectExpr(
         *LINE_SCHEMA.names, "reason", *(typed[name] for name in MATCH_COLUMNS)
     )
-
-
-def _computed_once(*columns: Column) -> Column:
-    """Emit the columns from a one-row generator, so that later filters cannot inline them."""
-    return F.inline(F.array(F.struct(*columns)))

@@ -1,6 +1,6 @@
 """Keep a set of tables in one folder, each as a Parquet location named after it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -16,14 +16,16 @@ class UnfinishedBuildError(RuntimeError):
     """The folder does not hold the tables of one finished build."""
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict:
-    """Replace the tables in a folder and return them as stored.
+def write_tables(
+    spark: SparkSession, names: Iterable[str], rows_of: Callable[[str], DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Replace the named tables in a folder and return them as stored.
 
     The folder is marked unfinished until the last table is written. A run that stops halfway
     therefore cannot be read as a mix of old and new, and running it again repairs it.
     """
     write_marker(spark, f"{folder}/{_MARKER}", "unfinished")
-    stored = _side_by_side(spark, tables, lambda name: store(tables[name], f"{folder}/{name}"))
+    stored = _side_by_side(spark, names, lambda name: store(rows_of(name), f"{folder}/{name}"))
     write_marker(spark, f"{folder}/{_MARKER}", "finished")
     return stored
 

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         if not _LOCAL_MASTER.fullmatch(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        root = tempfile.mkdtemp(prefix="draftlens-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-"))
+        return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -31,14 +33,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def store(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``location`` and return what it now holds."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(location, mode="overwrite", partitionBy=partition_by)
+    writer.parquet(location, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, for several uses.
 
     Unlike a checkpoint, a written table lets later steps prune columns and shows the planner its

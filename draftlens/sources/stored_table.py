@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,67 +12,79 @@ from draftlens.sources.files import read_marker, write_marker
 from draftlens.sources.model_store import UnfinishedBuildError
 from draftlens.sources.scratch import store
 
-_CREATING, _PENDING, _READY = "creating", "pending", "ready"
 # Spark overwrites only partitions that receive a row, so each replaced one also gets a blank row.
 _FILLER = "is_filler"
+_WHOLE_TABLE = "part"
 
 
 class StoredTable:
     """A table with one writer, optionally partitioned by an integer column.
 
-    New content is written in full beside the table and only then copied over it. A stop before the
-    copy leaves the table as it was; after a stop during it, ``finish_update`` repeats the copy.
+    Each partition has two copies, as in a blue-green deployment. An update overwrites the idle copy
+    and then names it in a small state file. Until then readers see the old rows, so an update that
+    stops has no effect and can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, partition_by: str = _WHOLE_TABLE):
         self._spark = spark
         self._location = location
-        self._partition_by = partition_by
+        self._partition = partition_by
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._state() not in (None, _CREATING)
+        return bool(self._states())
 
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh from ``rows``."""
-        rows = rows.withColumn(_FILLER, F.lit(False))
-        self._set_state(_CREATING)
-        write_marker(self._spark, f"{self._location}/_SCHEMA", rows.schema.json())
-        store(rows, f"{self._location}/data", self._partition_by)
-        self._set_state(_READY)
+        for state in self._states():
+            write_marker(self._spark, self._state_file(state["version"]), "")
+        rows = self._as_stored(rows).withColumn("copy", F.lit(0))
+        store(rows, f"{self._location}/data", [self._partition, "copy"])
+        self._commit({"version": 0, "schema": rows.schema.jsonValue(), "in_second_copy": []})
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if self._state() in (None, _CREATING, _PENDING):
-            raise UnfinishedBuildError(f"{self._location} is not fully written; rerun its job.")
-        return self._scan("data").filter(~F.col(_FILLER)).drop(_FILLER)
-
-    def replace(self, rows: DataFrame, partitions: Sequence[int] = ()) -> None:
-        """Make ``rows`` the content of the given partitions, or of all of an unpartitioned table."""
-        rows = rows.withColumn(_FILLER, F.lit(False))
-        if partitions:
-            values = F.explode(F.lit(list(partitions))).alias(self._partition_by)
-            fillers = self._spark.range(1, numPartitions=1).select(values, F.lit(True).alias(_FILLER))
-            rows = union_all([rows, fillers])
-        store(rows, f"{self._location}/pending")
-        self._set_state(_PENDING)
-        self.finish_update()
-
-    def finish_update(self) -> None:
-        """Copy fully written new content over the table, if there is any."""
-        if self._state() == _PENDING:
-            writer = self._scan("pending").write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(f"{self._location}/data", "overwrite", self._partition_by)
-            self._set_state(_READY)
-
-    def _scan(self, folder: str) -> DataFrame:
-        schema = json.loads(read_marker(self._spark, f"{self._location}/_SCHEMA"))
-        return self._spark.read.schema(StructType.fromJson(schema)).parquet(
-            f"{self._location}/{folder}"
+        state = self._state()
+        reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
+        current = (F.col("copy") == self._live_copy(state)) & ~F.col(_FILLER)
+        rows = reader.parquet(f"{self._location}/data").filter(current)
+        return rows.drop("copy", _FILLER, _WHOLE_TABLE)
+
+    def replace(self, rows: DataFrame, partitions: Sequence[int] = (0,)) -> None:
+        """Make ``rows`` the content of the given partitions, or of an unpartitioned table."""
+        state = self._state()
+        state["version"] += 1
+        state["in_second_copy"] = sorted({*state["in_second_copy"]} ^ {*partitions})
+        fillers = self._spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(list(partitions))).alias(self._partition), F.lit(True).alias(_FILLER)
         )
-
-    def _state(self) -> str | None:
-        return read_marker(self._spark, f"{self._location}/_STATE")
-
-    def _set_state(self, state: str) -> None:
-        write_marker(self._spark, f"{self._location}/_STATE", state)
+        rows = union_all([self._as_stored(rows), fillers]).withColumn("copy", self._live_copy(state))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        writer.partitionBy(self._partition, "copy").parquet(f"{self._location}/data")
+        self._commit(state)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if self._partition == _WHOLE_TABLE:
+            rows = rows.withColumn(_WHOLE_TABLE, F.lit(0))
+        return rows.withColumn(_FILLER, F.lit(False))
+
+    def _live_copy(self, state: dict) -> Column:
+        return F.col(self._partition).isin(state["in_second_copy"]).cast("int")
+
+    def _state_file(self, version: int) -> str:
+        # Two files take turns, so that a torn write leaves the previous state readable.
+        return f"{self._location}/_STATE_{version % 2}"
+
+    def _commit(self, state: dict) -> None:
+        write_marker(self._spark, self._state_file(state["version"]), json.dumps(state) + "\n")
+
+    def _states(self) -> list[dict]:
+        texts = [read_marker(self._spark, self._state_file(version)) or "" for version in (0, 1)]
+        states = [json.loads(text) for text in texts if text.endswith("\n")]
+        return sorted(states, key=lambda state: state["version"])
+
+    def _state(self) -> dict:
+        states = self._states()
+        if not states:
+            raise UnfinishedBuildError(f"No table in {self._location}; create it first.")
+        return states[-1]

@@ -9,6 +9,7 @@ from draftlens.functions.match import is_team_row
 from draftlens.operators.rows import complete_rows
 from draftlens.schema import MATCH_SCHEMA
 from draftlens.sources.csv_export import parse_text_blocks, readable_rows, scan_text_blocks
+from draftlens.sources.scratch import materialize
 from draftlens.streaming.job import BatchLog, StreamJob
 
 
@@ -51,7 +52,10 @@ class GameTableUpdater(StreamJob):
         self._table = table
 
     def _writer(self) -> DataStreamWriter:
-        return self.source.writeStream.foreachBatch(lambda batch, _: self._table.merge(batch))
+        return self._table.entries(self.source).writeStream.foreachBatch(self._merge)
+
+    def _merge(self, entries: DataFrame, _batch_id: int) -> None:
+        self._table.merge_entries(materialize(entries))
 
     def result(self) -> DataFrame:
         return self._table.read()

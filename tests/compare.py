@@ -1,6 +1,8 @@
-"""Compare Spark results with DuckDB's."""
+"""Inspect Spark results and compare them with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -33,6 +35,12 @@ def sql_frame(data_dir, statement):
         return connection.sql(statement).df()
 
 
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result, name, data_dir):
     """The result has the columns, types and rows of the named statement, in any row order."""
     with connect(data_dir) as connection:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from draftlens.session import build_session
+from tests.builders import awkward_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Tests run many tiny plans, for which the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,6 +41,18 @@ def large_season(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A small data folder in which every kind of dirt is common."""
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
