@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from draftlens.functions.dates import game_day
 from draftlens.functions.lookups import league_region
 from draftlens.functions.match import has_outcome, is_filled, is_win
-from draftlens.functions.numbers import is_finite, percent
+from draftlens.functions.numbers import DEVIATIONS_95, is_finite, percent, wilson_bound
 from draftlens.operators.duels import from_both_sides, opposing_rows
 from draftlens.operators.rows import player_rows, team_rows
-from draftlens.schema import BLUE, ROLES, SIDES
+from draftlens.schema import BLUE, RED, ROLES, SIDES
 
 FIRST_OBJECTIVES = ("blood", "dragon", "herald", "baron")
 COUNTED_OBJECTIVES = ("dragons", "barons", "heralds", "void_grubs", "towers")
@@ -95,6 +95,19 @@ def objective_count_winrate(staging: DataFrame) -> DataFrame:
     )
 
 
+def side_advantage(staging: DataFrame) -> DataFrame:
+    """Blue's win rate per patch with its 95% interval, and the side that it proves to be favoured."""
+    low, high = (wilson_bound("wins", "games", sign * DEVIATIONS_95) for sign in (-1, 1))
+    favoured = F.when(low > 50, BLUE).when(high < 50, RED)
+    return (
+        team_rows(staging)
+        .filter((F.col("side") == BLUE) & has_outcome())
+        .groupBy("patch")
+        .agg(*_record())
+        .withColumns({"low_pct": low, "high_pct": high, "favoured_side": favoured})
+    )
+
+
 def lane_matchups(staging: DataFrame, min_games: int = 3) -> DataFrame:
     """Each champion's record and early gold against each opponent in its own position."""
     laners = staging.filter(F.col("position").isin(*ROLES) & F.col("gameid").isNotNull())

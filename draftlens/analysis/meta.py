@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.lookups import role_order
-from draftlens.functions.numbers import percent
+from draftlens.functions.match import has_outcome, is_win
+from draftlens.functions.numbers import DEVIATIONS_95, percent, wilson_bound
 from draftlens.model.champion_stats import slice_rates
 from draftlens.model.dimensions import champion_roles
 from draftlens.operators.distinct import games_in_overlapping_groups
@@ -23,8 +24,8 @@ from draftlens.operators.draft import (
 )
 from draftlens.operators.joins import lookup
 from draftlens.operators.ranking import top_k, top_k_per_group
-from draftlens.operators.rows import team_rows
-from draftlens.schema import SIDES, SLICE
+from draftlens.operators.rows import player_rows, team_rows
+from draftlens.schema import ROLES, SIDES, SLICE
 
 # The flag that says that a slice column was rolled up.
 ROLLED_UP = {"league": "all_leagues", "split": "all_splits", "patch": "all_patches"}
@@ -115,6 +116,45 @@ def role_explorer(staging: DataFrame) -> DataFrame:
     )
 
 
+def champion_tier_list(staging: DataFrame) -> DataFrame:
+    """Per patch and role, the champions ranked by the win rate that their record proves.
+
+    A plain win rate puts a champion with one lucky pick on top. ``proven_winrate_pct`` is the lower
+    end of its 95% interval, which rises with the number of picks.
+    """
+    records = pick_counts(team_rows(staging).filter(has_outcome()), "patch")
+    proven = F.round(wilson_bound("wins", "picks", -DEVIATIONS_95), 2)
+    tier = Window.partitionBy("patch", "primary_role").orderBy(F.desc("proven_winrate_pct"))
+    return (
+        records.join(champion_roles(staging), "champion", "left")
+        .select("patch", "primary_role", "champion", "picks", "wins", proven.alias("proven_winrate_pct"))
+        .withColumn("place", F.rank().over(tier))
+    )
+
+
+def flex_picks(staging: DataFrame) -> DataFrame:
+    """How often, and how well, champions are played outside their primary role.
+
+    The champion dimension keeps one role per champion; this shows what that hides.
+    """
+    champion = Window.partitionBy("champion")
+    primary_role = F.first("position").over(champion.orderBy(F.desc("games"), "position"))
+    return (
+        player_rows(staging, required="champion")
+        .groupBy("champion", "position")
+        .agg(F.count("*").alias("games"), F.count_if(is_win()).alias("wins"))
+        .select(
+            "champion",
+            primary_role.alias("primary_role"),
+            "position",
+            "games",
+            percent("games", F.sum("games").over(champion)).alias("share_pct"),
+            percent("wins", "games").alias("winrate_pct"),
+        )
+        .filter((F.col("position") != F.col("primary_role")) & F.col("position").isin(*ROLES))
+    )
+
+
 def champion_pick_share(staging: DataFrame) -> DataFrame:
     """Each champion's share of all picks of its slice; the shares of a slice sum to 100."""
     return (

@@ -1,13 +1,15 @@
-"""Individual performance."""
+"""Players: their performance and their careers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.functions.dates import game_day
 from draftlens.functions.match import is_filled, is_win
 from draftlens.functions.numbers import percent
 from draftlens.model.facts import fact_player_game
 from draftlens.operators.distinct import distinct_matches
 from draftlens.operators.joins import lookup
+from draftlens.operators.ranking import best_per_group
 from draftlens.operators.rows import named_player_rows, team_rows
 from draftlens.operators.sequences import rank_descending
 from draftlens.schema import STAGE
@@ -64,3 +66,26 @@ def player_leaderboard(staging: DataFrame, min_games: int = 3) -> DataFrame:
     )
     regulars = players.filter(F.col("games") >= min_games)
     return rank_descending(regulars, board, ["kda"], "playername", "kda_rank")
+
+
+def player_stints(staging: DataFrame) -> DataFrame:
+    """Each unbroken spell of a player with one team, which shows who moved where and when.
+
+    Days are the unit. A player who appears for two teams on one day counts for the one with more
+    games, so a player's window never holds more rows than the calendar has days.
+    """
+    appearances = (
+        named_player_rows(staging)
+        .withColumn("day", game_day())
+        .filter(is_filled("teamname") & F.col("day").isNotNull() & F.col("gameid").isNotNull())
+        .groupBy("playername", "day", "teamname")
+        .agg(F.count_distinct("gameid").alias("games"))
+    )
+    days = best_per_group(appearances, ["playername", "day"], [F.desc("games"), "teamname"])
+    career = Window.partitionBy("playername").orderBy("day")
+    return (
+        days.withColumn("moved", ~F.lag("teamname").over(career).eqNullSafe(F.col("teamname")))
+        .withColumn("stint", F.count_if("moved").over(career).cast("int"))
+        .groupBy("playername", "stint", "teamname")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("games").alias("games"))
+    )

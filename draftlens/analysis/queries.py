@@ -52,6 +52,16 @@ def role_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta.role_explorer(read_staging(spark, data_dir))
 
 
+def champion_tier_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champions of each patch and role, ranked so that a small lucky sample does not win."""
+    return meta.champion_tier_list(read_staging(spark, data_dir))
+
+
+def flex_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champions that are also played in other roles than their main one."""
+    return meta.flex_picks(read_staging(spark, data_dir))
+
+
 def champion_pick_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the picks of each league, split and patch divide among champions."""
     return meta.champion_pick_share(read_staging(spark, data_dir))
@@ -77,6 +87,11 @@ def patch_meta_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.patch_meta_shift(read_staging(spark, data_dir))
 
 
+def patch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each league played each patch, and how late it adopted it."""
+    return trends.patch_calendar(read_staging(spark, data_dir))
+
+
 def rolling_champion_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion presence over a moving fortnight."""
     return trends.rolling_champion_presence(read_staging(spark, data_dir))
@@ -143,6 +158,11 @@ def objective_count_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gameplay.objective_count_winrate(read_staging(spark, data_dir))
 
 
+def side_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which patches one side of the map wins more than chance explains."""
+    return gameplay.side_advantage(read_staging(spark, data_dir))
+
+
 def lane_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which champions counter which in each position."""
     return gameplay.lane_matchups(read_staging(spark, data_dir))
@@ -163,6 +183,11 @@ def player_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_leaderboard(read_staging(spark, data_dir))
 
 
+def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams that each player has been with, in order and with their dates."""
+    return players.player_stints(read_staging(spark, data_dir))
+
+
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league tables of the regular season, with head-to-head tiebreaks."""
     return teams.team_standings(read_staging(spark, data_dir))

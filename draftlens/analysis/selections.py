@@ -13,7 +13,6 @@ from draftlens.model.dimensions import champion_roles
 from draftlens.model.duos import fact_synergies_duo
 from draftlens.operators.distinct import games_in_overlapping_groups
 from draftlens.operators.draft import draft_counts, sum_draft_counts
-from draftlens.operators.joins import lookup
 from draftlens.operators.ranking import best_per_group
 from draftlens.operators.rows import team_rows
 from draftlens.schema import SLICE

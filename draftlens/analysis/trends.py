@@ -66,6 +66,27 @@ def patch_meta_shift(staging: DataFrame) -> DataFrame:
     )
 
 
+def patch_calendar(staging: DataFrame) -> DataFrame:
+    """When each league played each patch, and how many days after the first league it began.
+
+    Leagues change patch on different days, which the single patch per day of the date dimension
+    cannot show.
+    """
+    first_anywhere = F.min("first_day").over(Window.partitionBy("patch"))
+    return (
+        team_rows(staging)
+        .withColumn("day", game_day())
+        .dropna(subset=["league", "patch", "day"])
+        .groupBy("league", "patch")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count_distinct("gameid").alias("games"),
+        )
+        .withColumn("days_behind", F.datediff("first_day", first_anywhere))
+    )
+
+
 def rolling_champion_presence(staging: DataFrame, span_days: int = 14) -> DataFrame:
     """Each champion's presence in the ``span_days`` calendar days up to every day with play."""
     teams = (

@@ -13,7 +13,7 @@ from draftlens.plans import warehouse
 from draftlens.quality.checks import failure_counts
 from draftlens.quality.reports import game_total_audit
 from draftlens.session import build_session
-from draftlens.sources.csv_export import read_csv_export, rejected_lines
+from draftlens.sources.csv_export import read_csv_rejects
 from draftlens.sources.model_store import UnfinishedBuildError
 from draftlens.sources.scratch import materialize, store
 
@@ -57,9 +57,8 @@ def _refresh(arguments: argparse.Namespace) -> int:
 
 def _quarantine(arguments: argparse.Namespace) -> None:
     """Store the lines of a CSV download that a build skips."""
-    parsed = read_csv_export(build_session(), arguments.csv, arguments.delimiter)
-    rejected = store(rejected_lines(parsed), f"{arguments.output}/quarantine")
-    rejected.groupBy("reason").count().orderBy("reason").show()
+    rejects = read_csv_rejects(build_session(), arguments.csv, arguments.delimiter)
+    store(rejects, f"{arguments.output}/quarantine").groupBy("reason").count().orderBy("reason").show()
 
 
 def _sql(arguments: argparse.Namespace) -> None:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard deviations that cover 95% of a normal distribution.
+DEVIATIONS_95 = 1.96
+
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole``. Multiplying first keeps exact halves exact for later rounding."""
@@ -24,6 +27,13 @@ def percent_where(condition: Column) -> Column:
     return percent(F.count_if(condition), F.count("*"))
 
 
+def wilson_bound(wins: str, games: str, deviations: float) -> Column:
+    """An end of the Wilson score interval of a win rate, in percent; negative for the lower end."""
+    won, played, square = F.col(wins).cast("double"), F.col(games), deviations**2
+    spread = F.sqrt(F.try_divide(won * (played - won), played) + square / 4)
+    return percent(won + square / 2 + deviations * spread, played + square)
+
+
 def game_minutes(seconds: str) -> Column:
     """A length in seconds as minutes, to one decimal."""
     return F.round(F.col(seconds) / 60.0, 1)

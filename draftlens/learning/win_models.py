@@ -2,17 +2,17 @@
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.match import has_outcome, is_filled
+from draftlens.functions.match import has_outcome, is_filled, is_win
 from draftlens.functions.numbers import is_finite
 from draftlens.operators.distinct import distinct_matches
-from draftlens.operators.duels import decided_games, from_both_sides
+from draftlens.operators.duels import decided_games
+from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.operators.rows import team_rows
-from draftlens.schema import BLUE, PICK_COLUMNS, RED
+from draftlens.schema import BLUE, LINEUP_SIZE, PICK_COLUMNS, RED
 from draftlens.sources.scratch import materialize
 
 EARLY_OBJECTIVES = ("firstblood", "firstdragon", "firstherald")
@@ -21,9 +21,8 @@ FIRST_OBJECTIVES = (*EARLY_OBJECTIVES, "firstbaron")
 _LEAD_UNITS = {"golddiffat10": 1000, "golddiffat15": 1000, "csdiffat15": 30}
 # A lead of more units than this is a recording error, and must not steer the fit.
 _MAX_LEAD = 25
-# One champion shifts the odds only a little, so its weight gets a tight prior.
-_DRAFT_PENALTY = 20
-_DRAFT_FEATURES = 1 << 15
+# One champion shifts the odds only a little, so its record starts at this many wins and losses.
+_PRIOR_WINS = 40
 
 
 def _fit(
@@ -124,32 +123,28 @@ def early_win_probability(staging: DataFrame) -> DataFrame:
 def draft_win_probability(staging: DataFrame) -> DataFrame:
     """Blue's chance in each playoff game from its ten picks, learned from the regular season.
 
-    Each game is seen from both sides, so a champion is worth as much on Blue as on Red, apart from
-    a general side advantage. Names are hashed, so one that was never seen simply adds nothing.
+    The log odds are a side advantage plus the worth of Blue's champions minus that of Red's. Picks
+    are nearly independent of each other, so one pass suffices: a champion's worth is the log odds
+    of its own record, padded with an even one. A champion that was never seen is worth nothing.
     """
-    fully_drafted = F.least(
-        *(is_filled(f"{side}.{pick}") for side in ("blue", "red") for pick in PICK_COLUMNS)
+    slots = [f"{side}.{pick}" for side in ("blue", "red") for pick in PICK_COLUMNS]
+    games = materialize(
+        decided_games(staging, "playoffs", *PICK_COLUMNS)
+        .filter(F.least(*map(is_filled, slots)))
+        .select("gameid", "blue.playoffs", "blue.result", F.array(*slots).alias("picks"))
     )
-    games = decided_games(staging, "side", "playoffs", *PICK_COLUMNS).filter(fully_drafted)
-    regular = F.col("playoffs") == 0
-    games = materialize(games.withColumn("playoffs", F.col("blue.playoffs")))
-    tokens = F.array(
-        "own.side",
-        *(
-            F.concat(F.lit(f"{side}:"), f"{side}.{pick}")
-            for side in ("own", "other")
-            for pick in PICK_COLUMNS
-        ),
-    )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_DRAFT_FEATURES)
-    views = hashing.transform(
-        from_both_sides(games).select(
-            "gameid", "playoffs", "own.side", "own.result", tokens.alias("tokens")
-        )
-    )
-    examples = views.filter(regular).withColumn("weight", F.lit(1.0))
-    model = _fit(examples, examples.count(), _DRAFT_PENALTY)
-    playoffs = views.filter((F.col("playoffs") == 1) & (F.col("side") == BLUE))
-    return _with_probability(playoffs, model, "blue_win_probability").select(
-        "gameid", F.col("result").alias("blue_result"), "blue_win_probability"
+    # The side advantage is learned like a sixth pick of Blue's, under a null name.
+    factors = games.select(
+        "*", F.posexplode(F.array_prepend("picks", F.lit(None).cast("string"))).alias("slot", "factor")
+    ).withColumn("for_blue", F.col("slot") <= LINEUP_SIZE)
+    won = is_win() == F.col("for_blue")
+    odds = (F.count_if(won) + _PRIOR_WINS) / (F.count_if(~won) + _PRIOR_WINS)
+    worth = factors.filter("playoffs = 0").groupBy("factor").agg(F.log(odds).alias("worth"))
+    # Decimals add up the same in any order, so the order of picks cannot touch even the last digit.
+    signed = F.zeroifnull("worth") * F.when(F.col("for_blue"), 1).otherwise(-1)
+    lead = F.sum(signed.cast("decimal(8,6)"))
+    return (
+        lookup(factors.filter("playoffs = 1"), broadcast_if_small(worth), ["factor"], "left")
+        .groupBy("gameid", F.col("result").alias("blue_result"))
+        .agg((1 / (1 + F.exp(-lead))).alias("blue_win_probability"))
     )

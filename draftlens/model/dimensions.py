@@ -45,7 +45,9 @@ def dim_date(staging: DataFrame) -> DataFrame:
     """
     dated = staging.filter(F.col("date").isNotNull())
     seen = dated.select(F.substring("date", 1, 10).alias("day_text"), "patch").distinct()
-    days = seen.groupBy(game_day("day_text").alias("date")).agg(F.min("patch").alias("patch"))
+    days = best_per_group(
+        seen.withColumn("date", game_day("day_text")), ["date"], [F.asc_nulls_last("patch")]
+    )
     patch = F.when(F.col("date").isNotNull(), F.col("patch"))
     return days.select("date", *calendar_attributes("date"), patch.alias("patch"))
 

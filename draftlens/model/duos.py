@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.numbers import percent, rounded_percent
 from draftlens.operators.draft import lineup_subsets, picks
-from draftlens.operators.joins import broadcast_if_small, lookup
-from draftlens.operators.rows import team_rows
+from draftlens.operators.joins import lookup
+from draftlens.operators.rows import team_rows, union_all
 from draftlens.schema import PICK_COLUMNS, STAGE
 from draftlens.sources.scratch import cut_lineage
 
@@ -40,25 +40,30 @@ def synergy_table(sightings: DataFrame, members: Sequence[str], min_games: int)
 
 
 def teammate_pairs(teams: DataFrame) -> DataFrame:
-    """Pairs of different champions picked on one side of one game, as ``games`` and ``wins``.
+    """Terms that add up to the ``games`` and ``wins`` of each two champions picked on one side.
 
-    A side that was reported once, as nearly all are, is paired inside its own row. Where it was
-    reported more often, the picks of all its rows pair with each other.
+    Nearly every side is reported once, so all rows are paired inside themselves, without a join.
+    Where a side was reported more often, the picks of all its rows pair with each other. For those
+    few sides the in-row pairs are taken back and the full pairing is added.
     """
-    sides = teams.filter(F.col("gameid").isNotNull() & F.col("side").isNotNull())
-    reports = sides.groupBy(*_SIDE).count()
-    repeated = broadcast_if_small(reports.filter(F.col("count") > 1).select(*_SIDE))
-    once = _pairs_inside_rows(lookup(sides, repeated, _SIDE, "left_anti"))
-    return once.unionByName(_pairs_across_rows(lookup(sides, repeated, _SIDE, "left_semi")))
+    sides = teams.filter(F.col("gameid").isNotNull() & F.col("side").isNotNull()).select(
+        *_SIDE, *STAGE, "result", *PICK_COLUMNS
+    )
+    reported_again = sides.groupBy(*_SIDE).count().filter(F.col("count") > 1)
+    repeated = cut_lineage(lookup(sides, reported_again, _SIDE, "left_semi"))
+    return union_all(
+        [_pairs_inside_rows(sides, 1), _pairs_inside_rows(repeated, -1), _pairs_across_rows(repeated)]
+    )
 
 
-def _pairs_inside_rows(sides: DataFrame) -> DataFrame:
+def _pairs_inside_rows(sides: DataFrame, sign: int) -> DataFrame:
     # A champion listed twice pairs twice, so repeats stay in the lineup here.
     listed = F.sort_array(F.array_remove(F.array(*PICK_COLUMNS), ""))
+    wins = F.col("result").cast("long") * sign
     return (
         lineup_subsets(sides.withColumn("lineup", listed), 2)
         .filter(F.col("champ1") < F.col("champ2"))
-        .select(*STAGE, *DUO, F.lit(1).alias("games"), F.col("result").alias("wins"))
+        .select(*STAGE, *DUO, F.lit(sign).alias("games"), wins.alias("wins"))
     )
 
 
@@ -68,13 +73,15 @@ def _pairs_across_rows(sides: DataFrame) -> DataFrame:
     However many rows a side has, it yields each stage and duo at most once. Stage and result are
     those of the first champion's row.
     """
-    tallies = cut_lineage(
+    tallies = (
         picks(sides)
         .groupBy(*_SIDE, *STAGE, F.col("champion").alias("champ1"))
         .agg(F.count("*").alias("picks"), F.sum("result").alias("won"))
     )
-    partners = tallies.groupBy(*_SIDE, F.col("champ1").alias("champ2")).agg(
-        F.sum("picks").alias("partner_picks")
+    partners = (
+        picks(sides)
+        .groupBy(*_SIDE, F.col("champion").alias("champ2"))
+        .agg(F.count("*").alias("partner_picks"))
     )
     return (
         tallies.join(partners, _SIDE)

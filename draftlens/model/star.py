@@ -70,7 +70,6 @@ def register_views(model: Model) -> None:
 
 def table_row_counts(model: Model) -> DataFrame:
     """``table_name`` and ``row_count`` of every table, the empty ones included."""
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in model.items()
-    )
+    tagged = union_all(rows.select(F.lit(tag).alias("tag")) for tag, rows in enumerate(model.values()))
+    counts = [F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(model)]
+    return tagged.agg(*counts).unpivot([], list(model), "table_name", "row_count")

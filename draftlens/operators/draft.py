@@ -9,17 +9,18 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.match import is_filled, is_win, lineup
+from draftlens.functions.match import is_win, lineup
 from draftlens.schema import BAN_COLUMNS, LINEUP_SIZE, PICK_COLUMNS
 
 
 def unpivot_slots(teams: DataFrame, slots: Sequence[str]) -> DataFrame:
     """One row per filled slot column, as ``slot`` (from 1) and ``champion``."""
-    entries = teams.select("*", F.posexplode(F.array(*slots)).alias("slot", "_entry"))
+    entries = f"posexplode(array({', '.join(slots)})) AS (slot, champion)"
     return (
-        entries.filter(is_filled("_entry"))
-        .withColumns({"slot": F.col("slot") + 1, "champion": F.col("_entry")})
-        .drop("_entry")
+        teams.drop("champion")
+        .selectExpr("*", entries)
+        .filter("champion != ''")
+        .withColumn("slot", F.col("slot") + 1)
     )
 
 
@@ -93,8 +94,7 @@ def member_columns(size: int) -> list[str]:
 def lineup_subsets(rows: DataFrame, size: int) -> DataFrame:
     """One row per choice of ``size`` champions from a row's own ``lineup``: ten at most."""
     names = member_columns(size)
-    members = [F.get("lineup", index) for index in range(LINEUP_SIZE)]
-    choices = list(combinations(members, size))
-    cells = [member for choice in choices for member in choice]
-    subsets = rows.select("*", F.stack(F.lit(len(choices)), *cells).alias(*names))
+    choices = list(combinations(range(LINEUP_SIZE), size))
+    cells = ", ".join(f"get(lineup, {index})" for choice in choices for index in choice)
+    subsets = rows.selectExpr("*", f"stack({len(choices)}, {cells}) AS ({', '.join(names)})")
     return subsets.filter(F.col(names[-1]).isNotNull())

@@ -92,7 +92,7 @@ def preceding_sum(
     value: str,
     span: int,
     name: str,
-    block_rows: int = 10_000,
+    block_rows: int = 1000,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the ``span`` rows before, in the order of ``seq``.
 

@@ -16,7 +16,7 @@ from draftlens.model.star import TABLES, Model, build_model, table_row_counts
 from draftlens.operators.rows import complete_rows
 from draftlens.quality.checks import DEFAULT_CHECKS, Check, failure_counts, run_checks
 from draftlens.quality.reports import top_champions_by_presence, top_leagues_by_games
-from draftlens.sources.csv_export import read_csv_export, readable_rows
+from draftlens.sources.csv_export import read_csv_matches
 from draftlens.sources.model_store import read_tables, write_tables
 from draftlens.sources.scratch import materialize, store
 
@@ -34,7 +34,7 @@ def load_staging(
     spark: SparkSession, csv_location: str, output: str, delimiter: str = ","
 ) -> DataFrame:
     """Replace the staging table by the readable, complete rows of a CSV download."""
-    matches = readable_rows(read_csv_export(spark, csv_location, delimiter))
+    matches = read_csv_matches(spark, csv_location, delimiter)
     return store(complete_rows(matches), f"{output}/staging")
 
 

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from draftlens.functions.arrays import computed_once
 from draftlens.functions.csv_text import csv_fields, decimal_number
-from draftlens.operators.joins import broadcast_if_small
-from draftlens.schema import LINE_SCHEMA, MATCH_COLUMNS, MATCH_SCHEMA
+from draftlens.operators.joins import broadcast_if_small, lookup
+from draftlens.schema import MATCH_COLUMNS, MATCH_SCHEMA
+from draftlens.sources.scratch import materialize
 
-_BLOCK = ["file_name", "block_start"]
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _COLUMNS_OF_TYPE = {
     kind: [field.name for field in MATCH_SCHEMA if field.dataType.simpleString() == kind]
     for kind in ("string", "int", "double")
@@ -27,25 +27,36 @@ _COLUMNS_OF_TYPE = {
 _RANGES = {"int": (-(2**31), 2**31 - 1), "double": (-sys.float_info.max, sys.float_info.max)}
 
 
-def read_csv_export(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
-    """Parse a CSV file, or all files below a folder. See ``parse_lines`` for the result."""
-    return parse_text_blocks(scan_text_blocks(spark.read, location), delimiter)
+def read_csv_matches(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
+    """The 53 typed columns of every readable line in a CSV file, or in all files below a folder."""
+    return readable_rows(scan_lines(spark.read, location), delimiter)
 
 
-def readable_rows(parsed: DataFrame) -> DataFrame:
-    """The 53 typed columns of the lines that could be read."""
-    return parsed.filter(F.col("reason").isNull()).select(*MATCH_COLUMNS)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that could not be read, with their place and the reason."""
-    return parsed.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", "line_text"
+def read_csv_rejects(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
+    """The lines that ``read_csv_matches`` skips, with their file, line number and reason."""
+    scanned = scan_lines(spark.read, location)
+    parsed = parse_lines(_with_row_id(scanned), _headers(scanned), delimiter)
+    block = ["file_name", "block_start"]
+    # Row ids hold for one execution only, so the same pass keeps the rejects and counts the rest.
+    kept = F.when(F.col("reason").isNotNull(), F.struct("row_id", "reason", "line_text"))
+    tallies = materialize(
+        parsed.groupBy(*block, kept.alias("reject")).agg(
+            F.count("*").alias("lines"), F.min("row_id").alias("first_id")
+        )
+    )
+    so_far = Window.partitionBy("file_name").orderBy("block_start")
+    blocks = (
+        tallies.groupBy(*block)
+        .agg(F.sum("lines").alias("lines"), F.min("first_id").alias("first_id"))
+        .withColumn("lines_before", F.sum("lines").over(so_far) - F.col("lines"))
     )
+    line_no = F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1
+    rejects = lookup(tallies.select(*block, "reject.*"), blocks, block)
+    return rejected_lines(rejects.withColumn("line_no", line_no))
 
 
-def scan_text_blocks(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """Each line with its file and the offset of the block of that file which one task reads."""
+def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """Each line with its file, and the offset of the block of that file which one task reads."""
     return reader.text(location, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -53,73 +64,35 @@ def scan_text_blocks(reader: DataFrameReader | DataStreamReader, location: str)
     )
 
 
-def parse_text_blocks(scanned: DataFrame, delimiter: str = ",") -> DataFrame:
-    """Parse the lines of whole files, given in the order in which they were scanned."""
-    rows = scanned.withColumn("row_id", F.monotonically_increasing_id())
-    blocks = broadcast_if_small(with_layout(_describe_blocks(rows), delimiter))
-    line_no = F.col("row_id") + F.col("row_id_to_line_no")
-    return parse_lines(rows.join(blocks, _BLOCK).withColumn("line_no", line_no), delimiter)
+def readable_rows(scanned: DataFrame, delimiter: str = ",") -> DataFrame:
+    """The typed rows in the result of ``scan_lines``, which must hold whole files."""
+    parsed = parse_lines(scanned, _headers(scanned), delimiter)
+    return parsed.filter(F.col("reason").isNull()).drop(*scanned.columns, "reason")
 
 
-def _describe_blocks(rows: DataFrame) -> DataFrame:
-    """Per block: its file's ``header``, and what to add to a row id to get the line number."""
-    # Carrying only lines that could be a usable header keeps this pass a small hash aggregate.
-    candidate = F.when(F.col("line_text").contains("datacompleteness"), F.col("line_text"))
-    blocks = (
-        rows.groupBy(*_BLOCK, candidate.alias("candidate"))
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .groupBy(*_BLOCK)
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.min("first_id").alias("first_id"),
-            F.min_by("candidate", "first_id").alias("first_line"),
-        )
-    )
-    so_far = Window.partitionBy("file_name").orderBy("block_start")
-    lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    return blocks.select(
-        *_BLOCK,
-        (lines_before + 1 - F.col("first_id")).alias("row_id_to_line_no"),
-        F.first("first_line").over(so_far).alias("header"),
-    )
-
-
-def with_layout(headers: DataFrame, delimiter: str) -> DataFrame:
-    """Replace ``header`` by a ``layout``: its ``width``, and where the columns of each type lie.
-
-    The layout is null if one of the 53 columns is missing.
-    """
-
-    def indices(columns: list[str]) -> Column:
-        wanted = F.split(F.lit(",".join(columns)), ",")
-        return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-
-    found = {kind: indices(columns) for kind, columns in _COLUMNS_OF_TYPE.items()}
-    layout = F.struct(F.size("names").alias("width"), *(found[kind].alias(kind) for kind in found))
-    return (
-        headers.withColumn("names", csv_fields(F.ltrim("header", F.lit(_BYTE_ORDER_MARK)), delimiter))
-        .withColumn("layout", F.when(F.array_min(F.concat(*found.values())) >= 0, layout))
-        .drop("header", "names")
-    )
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The unreadable ones among parsed lines that have a ``line_no``. A usable header is not one."""
+    reason = F.col("reason")
+    rejected = (reason == "bad_header") | (reason.isNotNull() & (F.col("line_no") != 1))
+    return parsed.filter(rejected).select("file_name", "line_no", "reason", "line_text")
 
 
-def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Parse lines that carry their file's layout. Usable headers are left out.
+def parse_lines(lines: DataFrame, headers: DataFrame, delimiter: str) -> DataFrame:
+    """Add a ``reason`` and the 53 typed columns to lines, given the ``header`` of each file.
 
-    Each result row has the line's place and text, the 53 typed columns, and a ``reason`` that is
-    null if the line is readable. Otherwise it is the first of ``bad_header`` (the file lacks a
-    column), ``bad_fields`` (open quote or wrong field count) and ``bad_number``.
+    ``reason`` is null if the line is readable. Otherwise it is the first of ``bad_header`` (the
+    file lacks a column), ``bad_fields`` (open quote or wrong field count) and ``bad_number``.
     """
     layout, fields = F.col("layout"), F.col("fields")
 
     # Cells are converted an array at a time. Unrolled per column, the generated method would be too
-    # long for the JVM to compile, which makes it five times slower.
+    # long for the JVM to compile.
     def cells(kind: str, convert: Callable[[Column], Column]) -> Column:
         texts = F.transform(layout[kind], lambda index: F.get(fields, index))
         return F.transform(texts, convert).alias(kind)
 
     converted = (
-        lines.filter(layout.isNull() | (F.col("line_no") != 1))
+        lines.join(broadcast_if_small(_layouts(headers, delimiter)), "file_name", "left")
         .select("*", computed_once(csv_fields(F.col("line_text"), delimiter).alias("fields")))
         .select(
             "*",
@@ -127,7 +100,9 @@ def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
                 cells("string", lambda text: F.when(text != "", text)),
                 cells("int", lambda text: F.rint(decimal_number(text))),
                 cells("double", decimal_number),
-                F.array_size(fields).eqNullSafe(layout["width"]).alias("is_whole"),
+                F.when(layout.isNull(), "bad_header")
+                .when(~F.array_size(fields).eqNullSafe(layout["width"]), "bad_fields")
+                .alias("bad_shape"),
             ),
         )
     )
@@ -135,16 +110,46 @@ def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     out_of_range = [
         (F.array_min(kind) < low) | (F.array_max(kind) > high) for kind, (low, high) in _RANGES.items()
     ]
-    reason = (
-        F.when(layout.isNull(), "bad_header")
-        .when(~F.col("is_whole"), "bad_fields")
-        .when(F.greatest(*out_of_range), "bad_number")
-    )
+    reason = F.coalesce("bad_shape", F.when(F.greatest(*out_of_range), "bad_number"))
     typed = {
         name: f"get(try_cast(`{kind}` AS array<{kind}>), {index}) AS `{name}`"
         for kind, columns in _COLUMNS_OF_TYPE.items()
         for index, name in enumerate(columns)
     }
     return converted.withColumn("reason", reason).selectExpr(
-        *LINE_SCHEMA.names, "reason", *(typed[name] for name in MATCH_COLUMNS)
+        *lines.columns, "reason", *(typed[name] for name in MATCH_COLUMNS)
+    )
+
+
+def _with_row_id(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _headers(scanned: DataFrame) -> DataFrame:
+    """Each file's first line as ``header``, or null if that cannot be a usable one."""
+    # Carrying only lines that could be a header keeps this pass a small hash aggregate.
+    candidate = F.when(F.col("line_text").contains("datacompleteness"), F.col("line_text"))
+    return (
+        _with_row_id(scanned.filter(F.col("block_start") == 0))
+        .groupBy("file_name", candidate.alias("candidate"))
+        .agg(F.min("row_id").alias("row_id"))
+        .groupBy("file_name")
+        .agg(F.min_by("candidate", "row_id").alias("header"))
+    )
+
+
+def _layouts(headers: DataFrame, delimiter: str) -> DataFrame:
+    """Per file that has all 53 columns: its ``width``, and where the columns of each type lie."""
+
+    def indices(columns: list[str]) -> Column:
+        wanted = F.split(F.lit(",".join(columns)), ",")
+        return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+    found = {kind: indices(columns) for kind, columns in _COLUMNS_OF_TYPE.items()}
+    layout = F.struct(F.size("names").alias("width"), *(found[kind].alias(kind) for kind in found))
+    names = csv_fields(F.ltrim("header", F.lit(_BYTE_ORDER_MARK)), delimiter)
+    return (
+        headers.select("file_name", computed_once(names.alias("names")))
+        .filter(F.array_min(F.concat(*found.values())) >= 0)
+        .select("file_name", layout.alias("layout"))
     )

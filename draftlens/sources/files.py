@@ -29,6 +29,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a location that does not exist yet."""
+    file_system, path = _resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     """Record a short status text in a file."""
     file_system, path = _resolve(spark, location)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.operators.joins import broadcast_if_small
 from draftlens.operators.rows import union_all
-from draftlens.sources.csv_export import parse_lines, with_layout
+from draftlens.sources.csv_export import parse_lines
 from draftlens.sources.scratch import scratch_folder
 from draftlens.sources.tables import read_line_archive
 
@@ -17,8 +16,7 @@ def _headers(archive: DataFrame) -> DataFrame:
 
 def parse_archive(archive: DataFrame, delimiter: str = ",") -> DataFrame:
     """Parse the archived lines in place, under their original file names and line numbers."""
-    layouts = broadcast_if_small(with_layout(_headers(archive), delimiter))
-    return parse_lines(archive.join(layouts, "file_name", "left"), delimiter)
+    return parse_lines(archive, _headers(archive), delimiter)
 
 
 def restore_csv_files(archive: DataFrame, folder: str, lines_per_part: int = 200_000) -> None:

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from draftlens.feed.revisions import VERSION, game_messages
-from draftlens.functions.match import is_complete, is_team_row, is_win
+from draftlens.functions.match import is_win
 from draftlens.functions.numbers import percent
 from draftlens.operators.draft import appearances, draft_actions, sum_draft_counts
 from draftlens.operators.joins import lookup
-from draftlens.operators.rows import union_all
+from draftlens.operators.rows import complete_rows, team_rows, union_all
 from draftlens.schema import BAN_COLUMNS, PICK_COLUMNS
-from draftlens.streaming.job import BatchLog, StreamJob
+from draftlens.streaming.job import BatchLog, StreamJob, each_message_once
 
 _TOTALS = "patch string, champion string, picks long, bans long, wins long"
 
@@ -27,18 +27,11 @@ class LiveChampionMeta(StreamJob):
 
     def __init__(self, source: DataFrame, output: str):
         super().__init__(source, output)
-        # A message without a counted draft matters only as proof that its revision exists.
-        counted = is_complete() & is_team_row()
-        draft = F.struct("patch", "result", *PICK_COLUMNS, *BAN_COLUMNS)
-        self._entries = (
-            game_messages(source)
-            .select(
-                *VERSION,
-                F.when(counted, F.col("message_id")).alias("message_id"),
-                F.when(counted, draft).alias("draft"),
-            )
-            .dropDuplicates([*VERSION, "message_id"])
-        )
+        messages = game_messages(source)
+        draft = F.struct("patch", "result", *PICK_COLUMNS, *BAN_COLUMNS).alias("draft")
+        drafts = each_message_once(team_rows(complete_rows(messages)), *VERSION, draft)
+        # Any message, with a draft or not, proves that its revision exists.
+        self._entries = union_all([drafts, messages.select(*VERSION)])
         self._ledger = BatchLog(self.spark, f"{output}/ledger", self._entries.schema)
         self._totals = BatchLog(self.spark, f"{output}/totals", StructType.fromDDL(_TOTALS))
 
@@ -46,7 +39,7 @@ class LiveChampionMeta(StreamJob):
         return self._entries.writeStream.foreachBatch(self._apply)
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
-        self._ledger.write(entries, batch_id)
+        self._ledger.write(entries.distinct(), batch_id)
         steps = union_all([self._totals_at(batch_id - 1), _changes(self._ledger.read(), batch_id)])
         self._totals.write(sum_draft_counts(steps, "patch").filter(appearances() > 0), batch_id)
 

@@ -8,14 +8,14 @@ from draftlens.feed.game_table import GameTable
 from draftlens.functions.match import is_team_row
 from draftlens.operators.rows import complete_rows
 from draftlens.schema import MATCH_SCHEMA
-from draftlens.sources.csv_export import parse_text_blocks, readable_rows, scan_text_blocks
+from draftlens.sources.csv_export import readable_rows, scan_lines
 from draftlens.sources.scratch import materialize
 from draftlens.streaming.job import BatchLog, StreamJob
 
 
 def download_stream(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The lines of the CSV files that appear, whole, below a folder."""
-    return scan_text_blocks(spark.readStream.options(**options), folder)
+    return scan_lines(spark.readStream.options(**options), folder)
 
 
 class DownloadLoader(StreamJob):
@@ -29,7 +29,7 @@ class DownloadLoader(StreamJob):
         return self.source.writeStream.foreachBatch(self._load)
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        self._staging.write(complete_rows(readable_rows(parse_text_blocks(lines))), batch_id)
+        self._staging.write(complete_rows(readable_rows(lines)), batch_id)
 
     def result(self) -> DataFrame:
         return self._staging.read().drop("batch")

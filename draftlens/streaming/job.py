@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from draftlens.schema import FEED_SCHEMA
-from draftlens.sources.files import exists, is_file, list_names
+from draftlens.sources.files import exists, is_file, list_names, write_marker
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS_LOCK = Lock()
 
 
 def feed_stream(spark: SparkSession, location: str, **options: str | int) -> DataFrame:
@@ -69,14 +71,15 @@ class StreamJob(ABC):
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, while a starting query copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class BatchLog:
@@ -90,13 +93,14 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
         rows.write.mode("overwrite").parquet(f"{self._location}/batch={batch_id}")
+        write_marker(self._spark, self._marker(batch_id), "")
 
     def last_batch(self) -> int:
         """The highest fully written batch, or -1."""
         names = list_names(self._spark, self._location)
         begun = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
         for batch_id in sorted(begun, reverse=True):
-            if exists(self._spark, f"{self._location}/batch={batch_id}/_SUCCESS"):
+            if exists(self._spark, self._marker(batch_id)):
                 return batch_id
         return -1
 
@@ -107,3 +111,6 @@ class BatchLog:
             return self._spark.createDataFrame([], self._schema)
         rows = self._spark.read.schema(self._schema).parquet(self._location)
         return rows.filter(F.col("batch") <= last)
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self._location}/batch={batch_id}/_WRITTEN"

@@ -14,8 +14,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            # Tests run many tiny plans, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=1g",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.csv_text import csv_fields
 from draftlens.schema import MATCH_COLUMNS
-from draftlens.sources.csv_export import read_csv_export, readable_rows, rejected_lines
+from draftlens.sources.csv_export import read_csv_matches, read_csv_rejects
 from draftlens.sources.line_archive import parse_archive, restore_csv_files
 from draftlens.sources.tables import read_line_archive
 from tests.builders import csv_lines, frame, game, player_row
@@ -46,9 +46,8 @@ def test_numbers_must_be_decimal_and_fit(spark, tmp_path):
     rows = [player_row(playername=text, kills=text) for text in [*ints, "2147483648", *unreadable]]
     rows += [player_row(dpm=text) for text in unreadable]
     (tmp_path / "a.csv").write_text("\n".join(csv_lines(rows)))
-    parsed = read_csv_export(spark, str(tmp_path))
-    assert dict(readable_rows(parsed).select("playername", "kills").collect()) == ints
-    reasons = [row.reason for row in rejected_lines(parsed).collect()]
+    assert dict(read_csv_matches(spark, str(tmp_path)).select("playername", "kills").collect()) == ints
+    reasons = [row.reason for row in read_csv_rejects(spark, str(tmp_path)).collect()]
     assert reasons == ["bad_number"] * (2 * len(unreadable) + 1)
 
 
@@ -61,7 +60,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     )
     (tmp_path / "failed.csv").write_text("\n".join(["<html>", *shuffled]))
     (tmp_path / "empty.csv").touch()
-    loaded = readable_rows(read_csv_export(spark, str(tmp_path), ";"))
+    loaded = read_csv_matches(spark, str(tmp_path), ";")
     assert_same_rows(loaded.collect(), frame(spark, rows * 2).collect())
 
 
@@ -71,17 +70,20 @@ def test_a_file_read_by_many_tasks_keeps_its_header_and_line_numbers(spark, tmp_
     broken = {2: "", 150: lines[0], 333: lines[9][:30], 601: lines[9] + ",surplus"}
     lines = [broken.get(number, line) for number, line in enumerate(lines, start=1)]
     (tmp_path / "long.csv").write_text("\n".join(lines) + "\n")
-    parsed = read_csv_export(spark, str(tmp_path / "long.csv"))
-    assert parsed.select(F.spark_partition_id()).distinct().count() > 10
-    assert dict(rejected_lines(parsed).select("line_no", "line_text").collect()) == broken
-    readable = parsed.filter("reason IS NULL").select(F.col("line_no") - F.col("kills"))
-    assert readable.collect() == [(2,)] * 596
+    rejects = read_csv_rejects(spark, str(tmp_path / "long.csv"))
+    matches = read_csv_matches(spark, str(tmp_path / "long.csv"))
+    # The blocks also change between two passes when the cluster loses or gains executors.
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    assert matches.select(F.spark_partition_id()).distinct().count() > 10
+    assert dict(rejects.select("line_no", "line_text").collect()) == broken
+    assert sorted(row.kills + 2 for row in matches.collect()) == sorted({*range(2, 602)} - {*broken})
 
 
 def test_restoring_in_parts_changes_no_row(spark, awkward, tmp_path):
     archive = read_line_archive(spark, awkward)
     restore_csv_files(archive, str(tmp_path / "csv"), lines_per_part=40)
     assert len(list(tmp_path.glob("csv/*/part-*"))) > 10
-    restored = readable_rows(read_csv_export(spark, str(tmp_path / "csv"))).collect()
+    restored = read_csv_matches(spark, str(tmp_path / "csv")).collect()
     assert len(restored) > 300
-    assert_same_rows(restored, readable_rows(parse_archive(archive)).collect())
+    in_place = parse_archive(archive).filter("reason IS NULL").select(*MATCH_COLUMNS)
+    assert_same_rows(restored, in_place.collect())

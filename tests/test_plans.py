@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draftlens.analysis.players import kill_participation
 from draftlens.model import queries as model
 from draftlens.operators import joins
-from draftlens.sources.csv_export import read_csv_export
+from draftlens.sources.csv_export import read_csv_matches
 from draftlens.sources.line_archive import restored_download
 from draftlens.sources.scratch import materialize
 from draftlens.sources.tables import read_staging
@@ -34,7 +34,7 @@ def test_champion_stats_read_only_draft_columns(spark, season):
 
 
 def test_csv_lines_are_neither_shuffled_nor_sent_to_python(spark, season):
-    plan = physical_plan(read_csv_export(spark, restored_download(spark, season)))
+    plan = physical_plan(read_csv_matches(spark, restored_download(spark, season)))
     assert not re.search(r"\bExchange|Python|Arrow", plan)
 
 

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its statement does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,15 +13,31 @@ QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_sql(name)]
 
 
-@pytest.mark.parametrize("folder", ["season", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def compare(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
     assert_matches_sql(result, name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side because one small query keeps few cores busy."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["name"], case["folder"]): pool.submit(
+                compare, spark, case["name"], request.getfixturevalue(case["folder"])
+            )
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize("folder", ["season", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_query_without_sql_accepts_empty_tables(spark, empty, name):
     always = {"export_model": 112, "approx_draft_diversity": 1, "objective_win_weights": 6}
