@@ -34,6 +34,11 @@ def wilson_bound(wins: str, games: str, deviations: float) -> Column:
     return percent(won + square / 2 + deviations * spread, played + square)
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def game_minutes(seconds: str) -> Column:
     """A length in seconds as minutes, to one decimal."""
     return F.round(F.col(seconds) / 60.0, 1)

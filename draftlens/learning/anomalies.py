@@ -41,9 +41,10 @@ def unusual_games(staging: DataFrame, false_alarm_rate: float = 1e-4) -> DataFra
     ``expected`` from them.
     """
     residuals = _residuals(materialize(_figures(staging)))
-    spread, correlation, patterns = _fit_spread(residuals)
+    spread, correlation = _fit_spread(residuals.filter("is_ordinary"))
 
     # Each pattern of missing figures has its own precision matrix; there are 2^10 at most.
+    patterns = [row.pattern for row in residuals.select("pattern").distinct().collect()]
     precisions = staging.sparkSession.createDataFrame(
         [(pattern, _precision(spread, correlation, pattern).tolist()) for pattern in patterns],
         "pattern int, precision array<array<double>>",
@@ -90,30 +91,34 @@ def _figures(staging: DataFrame) -> DataFrame:
 
 
 def _residuals(games: DataFrame) -> DataFrame:
-    """Add each figure's ``residual`` from its group's mean, and the ``pattern`` of known figures."""
-    overall = games.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in FIGURES)).first()
-    means = [
-        (F.sum(name) + _PRIOR_GAMES * overall[name]) / (F.count(name) + _PRIOR_GAMES)
-        for name in FIGURES
-    ]
-    usual = broadcast_if_small(games.groupBy(*_GROUP).agg(F.array(*means).alias("usual")))
+    """Add each figure's ``residual`` from its group's mean, and the ``pattern`` of known figures.
+
+    A game with a wild figure is not ``is_ordinary``. It is scored but not learned from, as it would
+    stretch the spread until it hid all others.
+    """
+    levels = games.agg(*(F.percentile_approx(name, [0.05, 0.5, 0.95], 1000) for name in FIGURES)).first()
+    wild, means = [], []
+    for name, (low, median, high) in zip(FIGURES, (known or (0, 0, 0) for known in levels)):
+        wild.append(F.abs(F.col(name) - median) > 3 * (high - low))
+        means.append((F.zeroifnull(F.sum(name)) + _PRIOR_GAMES * median) / (F.count(name) + _PRIOR_GAMES))
+    games = games.withColumn("is_ordinary", ~F.greatest(*wild, F.lit(False)))
+    tamed = games.withColumns({name: F.when(F.col("is_ordinary"), F.col(name)) for name in FIGURES})
+    usual = broadcast_if_small(tamed.groupBy(*_GROUP).agg(F.array(*means).alias("usual")))
     residual = [F.zeroifnull(F.col(name) - F.col("usual")[i]) for i, name in enumerate(FIGURES)]
     pattern = sum(F.isnotnull(name).cast("int") * (1 << i) for i, name in enumerate(FIGURES))
     return lookup(games, usual, _GROUP).withColumns({"residual": F.array(*residual), "pattern": pattern})
 
 
-def _fit_spread(residuals: DataFrame) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The residuals' standard deviations and correlations, and the patterns that occur."""
+def _fit_spread(residuals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The residuals' standard deviations and correlations."""
     lower = np.tril_indices(len(FIGURES))
     products = [F.expr(f"zeroifnull(sum(residual[{i}] * residual[{j}]))") for i, j in zip(*lower)]
-    sums, counts, patterns = residuals.agg(
-        F.array(*products), F.array(*map(F.count, FIGURES)), F.collect_set("pattern")
-    ).first()
+    sums, counts = residuals.agg(F.array(*products), F.array(*map(F.count, FIGURES))).first()
     scatter = np.zeros((len(FIGURES), len(FIGURES)))
     scatter[lower] = scatter.T[lower] = sums
     length = np.sqrt(scatter.diagonal())
     divisor = np.where(length > 0, length, 1)
-    return length / np.sqrt(np.maximum(counts, 1)), scatter / np.outer(divisor, divisor), patterns
+    return length / np.sqrt(np.maximum(counts, 1)), scatter / np.outer(divisor, divisor)
 
 
 def _precision(spread: np.ndarray, correlation: np.ndarray, pattern: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Styles found by k-means: of players by their figures, and of lineups by their champions."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
@@ -27,10 +29,10 @@ _SEED = 7
 
 def _cluster(rows: DataFrame, k: int, name: str) -> DataFrame:
     """Replace the ``features`` of each row by the number of its cluster."""
-    # MLlib fails unless there are two different points.
-    if not rows.agg(F.min(F.xxhash64("features")) != F.max(F.xxhash64("features"))).first()[0]:
+    if rows.isEmpty():
         return rows.withColumn(name, F.lit(0)).drop("features")
-    model = KMeans(k=k, seed=_SEED, maxIter=100, tol=1e-3, predictionCol=name).fit(rows)
+    # The block solver fails when there are fewer than k different points.
+    model = KMeans(k=k, seed=_SEED, maxIter=100, tol=1e-3, solver="row", predictionCol=name).fit(rows)
     return model.transform(rows).drop("features")
 
 
@@ -56,7 +58,7 @@ def player_style_clusters(staging: DataFrame, styles: int = 5, min_games: int =
 
     def standardized(name: str) -> Column:
         mean, spread = moments[name]
-        return (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        return (F.col(name) - mean) / spread if spread and math.isfinite(spread) else F.lit(0.0)
 
     features = array_to_vector(F.array(*map(standardized, STYLE_FIGURES)))
     return _cluster(players.withColumn("features", features), styles, "style")

@@ -1,13 +1,15 @@
 """Logistic models of who wins, from the early game and from the draft."""
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.match import has_outcome, is_filled, is_win
-from draftlens.functions.numbers import is_finite
+from draftlens.functions.numbers import is_finite, logistic
 from draftlens.operators.distinct import distinct_matches
 from draftlens.operators.duels import decided_games
 from draftlens.operators.joins import broadcast_if_small, lookup
@@ -15,8 +17,8 @@ from draftlens.operators.rows import team_rows
 from draftlens.schema import BLUE, LINEUP_SIZE, PICK_COLUMNS, RED
 from draftlens.sources.scratch import materialize
 
-EARLY_OBJECTIVES = ("firstblood", "firstdragon", "firstherald")
-FIRST_OBJECTIVES = (*EARLY_OBJECTIVES, "firstbaron")
+EARLY_FLAGS = ("firstblood", "firstdragon", "firstherald")
+OBJECTIVE_FLAGS = (*EARLY_FLAGS, "firstbaron")
 # The size of a clear lead in each early figure.
 _LEAD_UNITS = {"golddiffat10": 1000, "golddiffat15": 1000, "csdiffat15": 30}
 # A lead of more units than this is a recording error, and must not steer the fit.
@@ -25,43 +27,26 @@ _MAX_LEAD = 25
 _PRIOR_WINS = 40
 
 
-def _fit(
-    examples: DataFrame, total_weight: float, penalty: float, tolerance: float = 1e-7
-) -> LogisticRegressionModel | None:
-    """Maximize the weighted log-likelihood minus ``penalty / 2`` times the squared weights.
+def _fit_logistic(rows: DataFrame, terms: Sequence[Column], copies: Column) -> tuple[list[float], int]:
+    """The most probable weights of ``terms`` for ``result`` under a standard normal prior.
 
-    ``examples`` has ``features``, ``result`` and ``weight``. With none there is no model.
-    """
-    if not total_weight:
-        return None
-    return LogisticRegression(
-        labelCol="result",
-        weightCol="weight",
-        family="binomial",
-        fitIntercept=False,
-        standardization=False,
-        regParam=penalty / total_weight,
-        tol=tolerance,
-        maxIter=500,
-    ).fit(examples)
-
-
-def _and_mirrored(examples: DataFrame) -> DataFrame:
-    """Split each example into itself and its negation, with ``figures`` as the feature vector.
-
-    This leaves the likelihood as it is. But MLlib drops a feature that never varies, such as a
-    penalized intercept, and after mirroring every non-zero feature does.
+    Each row stands for ``copies`` examples, whose total is returned too. MLlib drops a term that
+    never varies, such as a penalized intercept. So half of each example is mirrored, with negated
+    terms and the opposite result, which leaves the likelihood as it is.
     """
-    negated = F.transform("figures", lambda figure: -figure)
-    both = F.stack(F.lit(2), "figures", "result", negated, 1 - F.col("result"))
-    halves = examples.select((F.col("weight") / 2).alias("weight"), both.alias("figures", "result"))
-    return halves.withColumn("features", array_to_vector("figures"))
-
-
-def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None, name: str) -> DataFrame:
-    if model is None:
-        return rows.withColumn(name, F.lit(0.5))
-    return model.transform(rows).withColumn(name, vector_to_array("probability")[1])
+    total = rows.agg(F.sum(copies)).first()[0]
+    if not total:
+        return [0.0] * len(terms), 0
+    sign = F.col("sign")
+    examples = rows.withColumn("sign", F.explode(F.lit([1.0, -1.0]))).select(
+        array_to_vector(F.array(*(sign * term for term in terms))).alias("features"),
+        (is_win() == (sign > 0)).cast("int").alias("label"),
+        (copies / 2).alias("weight"),
+    )
+    regression = LogisticRegression(
+        weightCol="weight", fitIntercept=False, standardization=False, regParam=1 / total, tol=1e-9
+    )
+    return regression.setMaxIter(500).fit(examples).coefficients.toArray().tolist(), total
 
 
 def objective_win_weights(staging: DataFrame) -> DataFrame:
@@ -73,19 +58,16 @@ def objective_win_weights(staging: DataFrame) -> DataFrame:
     terms = {
         "intercept": F.lit(1.0),
         "gold_lead": F.col("golddiffat15") / 1000,
-        **{name: F.col(name) for name in FIRST_OBJECTIVES},
+        **{name: F.col(name) for name in OBJECTIVE_FLAGS},
     }
-    flags_known = F.expr(" AND ".join(f"{name} IN (0, 1)" for name in FIRST_OBJECTIVES))
+    flags_known = F.expr(" AND ".join(f"{name} IN (0, 1)" for name in OBJECTIVE_FLAGS))
     situations = materialize(
         team_rows(staging)
         .filter((F.col("side") == BLUE) & has_outcome() & is_finite("golddiffat15") & flags_known)
-        .groupBy("result", "golddiffat15", *FIRST_OBJECTIVES)
-        .agg(F.count("*").alias("weight"))
+        .groupBy("result", "golddiffat15", *OBJECTIVE_FLAGS)
+        .count()
     )
-    training_rows = situations.agg(F.sum("weight")).first()[0] or 0
-    examples = _and_mirrored(situations.withColumn("figures", F.array(*terms.values())))
-    model = _fit(examples, training_rows, penalty=1, tolerance=1e-9)
-    weights = np.zeros(len(terms)) if model is None else model.coefficients.toArray()
+    weights, training_rows = _fit_logistic(situations, list(terms.values()), F.col("count"))
     report = [(term, odds, training_rows) for term, odds in zip(terms, np.exp(weights).tolist())]
     schema = "term string, odds_ratio double, training_rows long"
     return staging.sparkSession.createDataFrame(report, schema)
@@ -104,20 +86,20 @@ def early_win_probability(staging: DataFrame) -> DataFrame:
     def advantage(name: str, own: object, other: object) -> Column:
         return F.when(F.col(name) == own, 1).when(F.col(name) == other, -1).otherwise(0)
 
-    figures = F.array(
+    terms = [
         advantage("side", BLUE, RED),
         *map(lead, _LEAD_UNITS),
-        *(advantage(name, 1, 0) for name in EARLY_OBJECTIVES),
-    )
-    copied = ["gameid", "side", "golddiffat15", "result"]
+        *(advantage(name, 1, 0) for name in EARLY_FLAGS),
+    ]
     usable = team_rows(staging).filter(has_outcome() & is_finite("golddiffat15"))
-    rows = distinct_matches(usable, *copied, "playoffs", "golddiffat10", "csdiffat15", *EARLY_OBJECTIVES)
-    sides = materialize(rows)
-    regular = F.col("playoffs") == 0
-    examples = sides.filter(regular).withColumns({"figures": figures, "weight": F.lit(1)})
-    model = _fit(_and_mirrored(examples), examples.count(), penalty=1)
-    playoffs = sides.filter(F.col("playoffs") == 1).withColumn("features", array_to_vector(figures))
-    return _with_probability(playoffs, model, "win_probability").select(*copied, "win_probability")
+    sides = materialize(
+        distinct_matches(usable, "gameid", "side", "result", "playoffs", *_LEAD_UNITS, *EARLY_FLAGS)
+    )
+    weights, _ = _fit_logistic(sides.filter("playoffs = 0"), terms, F.lit(1))
+    chance = logistic(sum(weight * term for weight, term in zip(weights, terms)))
+    return sides.filter("playoffs = 1").select(
+        "gameid", "side", "golddiffat15", "result", chance.alias("win_probability")
+    )
 
 
 def draft_win_probability(staging: DataFrame) -> DataFrame:
@@ -146,5 +128,5 @@ def draft_win_probability(staging: DataFrame) -> DataFrame:
     return (
         lookup(factors.filter("playoffs = 1"), broadcast_if_small(worth), ["factor"], "left")
         .groupBy("gameid", F.col("result").alias("blue_result"))
-        .agg((1 / (1 + F.exp(-lead))).alias("blue_win_probability"))
+        .agg(logistic(lead).alias("blue_win_probability"))
     )

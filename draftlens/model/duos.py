@@ -10,7 +10,7 @@ from draftlens.operators.draft import lineup_subsets, picks
 from draftlens.operators.joins import lookup
 from draftlens.operators.rows import team_rows, union_all
 from draftlens.schema import PICK_COLUMNS, STAGE
-from draftlens.sources.scratch import cut_lineage
+from draftlens.sources.scratch import checkpoint
 
 DUO = ("champ1", "champ2")
 # A combination seen less often than this says nothing about its win rate.
@@ -50,7 +50,7 @@ def teammate_pairs(teams: DataFrame) -> DataFrame:
         *_SIDE, *STAGE, "result", *PICK_COLUMNS
     )
     reported_again = sides.groupBy(*_SIDE).count().filter(F.col("count") > 1)
-    repeated = cut_lineage(lookup(sides, reported_again, _SIDE, "left_semi"))
+    repeated = checkpoint(lookup(sides, reported_again, _SIDE, "left_semi"))
     return union_all(
         [_pairs_inside_rows(sides, 1), _pairs_inside_rows(repeated, -1), _pairs_across_rows(repeated)]
     )

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.sources.scratch import cut_lineage
+from draftlens.sources.scratch import checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ENTRY = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,16 +24,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_within_limit(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table for broadcast if its counted rows allow; a larger one is joined by shuffle."""
-    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor. Long texts count in full."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns) + _BYTES_PER_ENTRY
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a lookup table now, count it, and mark it for broadcast if it has few enough rows.
+    """Compute a lookup table now and mark it for broadcast if it fits; else it is joined by shuffle.
 
     Left alone, Spark learns that an aggregate is small only once it has begun to shuffle the other
     side. This spares that shuffle.
     """
-    saved = cut_lineage(table)
-    return broadcast_within_limit(saved, saved.count())
+    saved = checkpoint(table)
+    return F.broadcast(saved) if fits_broadcast(saved) else saved

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from draftlens.operators.ranking import top_k_per_group
-from draftlens.sources.scratch import cut_lineage
+from draftlens.sources.scratch import checkpoint
 
-# Cells are chosen on vectors hashed to this many dimensions; with the pivots capped, the broadcast
-# pivot matrix stays within 32 MB. Similarities are always computed on the true vectors.
+# Cells are chosen on vectors hashed to this many dimensions; with the broadcast pivots capped, their
+# matrix stays within 32 MB. Similarities are always computed on the true vectors.
 _ROUTING_DIMENSIONS = 512
 _MAX_CELLS = 16_384
 _ROUTING_BATCH = 512
@@ -44,24 +44,26 @@ def nearest_neighbours(
     About the share ``recall`` of the true neighbours is found; the next best stand in for the rest.
     """
     slots = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), _ROUTING_DIMENSIONS))
-    vectors = cut_lineage(vectors.withColumn("slots", slots))
+    vectors = checkpoint(vectors.withColumn("slots", slots))
     # Of equal vectors, k + 1 can fill anybody's k places, so a crowd of them adds no comparisons.
     distinct = top_k_per_group(vectors, ["terms", "weights"], ["id"], k + 1)
-    candidates = cut_lineage(distinct.drop("place"))
+    candidates = checkpoint(distinct.drop("place"))
     size = candidates.count()
     cells = min(size, max(k + 1, min(2 * math.isqrt(size), _MAX_CELLS)))
-    pivots = vectors.sparkSession.sparkContext.broadcast(_draw(candidates, cells, 1).toArrow())
-    index = _Index(pivots, cut_lineage(_route(candidates, pivots, 1)), tile_rows)
+    pivots = vectors.sparkSession.sparkContext.broadcast(_draw(candidates, size, cells, seed=1).toArrow())
+    index = _Index(pivots, checkpoint(_route(candidates, pivots, 1)), tile_rows)
 
-    exhaustive = _search(_draw(vectors, _CALIBRATION_VECTORS, 2), index, cells, k)
+    exhaustive = _search(_draw(candidates, size, _CALIBRATION_VECTORS, seed=2), index, cells, k)
     deepest = exhaustive.agg(F.percentile("probe", recall)).first()[0] or 0
     # No cell is empty, so k + 1 cells hold at least k others.
     probes = max(k + 1, math.ceil(deepest) + 1)
     return _search(vectors, index, probes, k).select("id", "place", "peer", "similarity")
 
 
-def _draw(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(size)
+def _draw(vectors: DataFrame, size: int, wanted: int, seed: int) -> DataFrame:
+    """A repeatable choice of ``wanted`` out of ``size`` vectors, of which only a few are ever sorted."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "id"), max(size, 1))
+    return vectors.filter(lot < 2 * wanted + 100).orderBy(lot, "id").limit(wanted)
 
 
 def _route(vectors: DataFrame, pivots: Broadcast, probes: int) -> DataFrame:
@@ -94,7 +96,7 @@ def _route(vectors: DataFrame, pivots: Broadcast, probes: int) -> DataFrame:
 
 
 def _search(queries: DataFrame, index: _Index, probes: int, k: int) -> DataFrame:
-    visitors = cut_lineage(_route(queries, index.pivots, probes))
+    visitors = checkpoint(_route(queries, index.pivots, probes))
 
     def strips(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / index.tile_rows).alias(name))

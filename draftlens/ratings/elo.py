@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.operators.duels import dated_games
+from draftlens.operators.joins import fits_broadcast
 from draftlens.operators.rows import union_all
 from draftlens.ratings.pairings import pairings, surprises, team_records
 from draftlens.sources.scratch import cut_lineage, materialize
@@ -24,14 +25,14 @@ def team_elo_ratings(staging: DataFrame, start: float = 1500, k_factor: float =
     pairs = materialize(pairings(dated_games(staging), week_start), ["week_start"])
     weeks = sorted(row.week_start for row in pairs.select("week_start").distinct().collect())
     teams = team_records(pairs)
-    team_count = teams.count()
+    few_teams = fits_broadcast(teams)
 
     ratings = teams.limit(0).select("teamname", "games", F.lit(0.0).alias("log_odds"))
     history = [ratings.withColumn("week_start", F.lit(None).cast("date"))]
     gain = (F.col("excess") * (k_factor / _POINTS_PER_LOG_ODDS)).alias("log_odds")
     sums = [F.sum(name).alias(name) for name in ("games", "log_odds")]
     for step, week in enumerate(weeks):
-        played = surprises(pairs.filter(F.col("week_start") == week), ratings, team_count)
+        played = surprises(pairs.filter(F.col("week_start") == week), ratings, few_teams)
         parts = union_all([played.select("teamname", "games", gain), ratings.drop("games")])
         ratings = cut_lineage(parts.groupBy("teamname").agg(*sums), step)
         history.append(ratings.withColumn("week_start", F.lit(week)))

@@ -11,7 +11,7 @@ from draftlens.operators.joins import lookup
 from draftlens.operators.pagerank import pagerank
 from draftlens.operators.rows import team_rows
 from draftlens.ratings.pairings import pairings, team_records
-from draftlens.sources.scratch import cut_lineage
+from draftlens.sources.scratch import checkpoint
 
 
 def competition_circuits(staging: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def competition_circuits(staging: DataFrame) -> DataFrame:
 
     Ratings can be compared within a circuit, but say nothing across two.
     """
-    pairs = cut_lineage(pairings(decided_games(staging)))
+    pairs = checkpoint(pairings(decided_games(staging)))
     components = connected_components(pairs.select("a", "b")).toDF("teamname", "component")
-    teams = cut_lineage(team_records(pairs).join(components, "teamname"))
+    teams = checkpoint(team_records(pairs).join(components, "teamname"))
     circuits = teams.groupBy("component").agg(
         F.min("teamname").alias("circuit"),
         F.count("*").alias("circuit_teams"),

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.joins import broadcast_within_limit, lookup
+from draftlens.functions.numbers import logistic
+from draftlens.operators.joins import lookup
 
 
 def pairings(games: DataFrame, *keys: Column | str) -> DataFrame:
@@ -24,16 +25,17 @@ def team_records(pairs: DataFrame) -> DataFrame:
     )
 
 
-def surprises(pairs: DataFrame, ratings: DataFrame, team_count: int) -> DataFrame:
+def surprises(pairs: DataFrame, ratings: DataFrame, few_teams: bool) -> DataFrame:
     """Per pair and ``teamname`` in it: its ``games``, and its wins beyond expectation as ``excess``.
 
     ``ratings`` holds ``teamname`` and ``log_odds``; a team without a row is rated 0. The expected
-    share of wins is the logistic function of the difference between the two ratings.
+    share of wins is the logistic function of the difference between the two ratings. ``few_teams``
+    says that a row per team has been measured to fit a broadcast.
     """
-    known = broadcast_within_limit(ratings.select("teamname", "log_odds"), team_count)
+    known = (F.broadcast(ratings) if few_teams else ratings).select("teamname", "log_odds")
     for end in "ab":
         pairs = lookup(pairs, known.toDF(end, f"{end}_rating"), [end], "left")
     lead = F.zeroifnull("a_rating") - F.zeroifnull("b_rating")
-    excess = F.col("a_wins") - F.col("games") / (1 + F.exp(-lead))
+    excess = F.col("a_wins") - F.col("games") * logistic(lead)
     sides = F.stack(F.lit(2), "a", excess, "b", -excess)
     return pairs.select("games", sides.alias("teamname", "excess"))

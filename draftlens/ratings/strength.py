@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.operators.duels import decided_games
+from draftlens.operators.joins import fits_broadcast
 from draftlens.operators.minimize import minimize
 from draftlens.ratings.pairings import pairings, surprises, team_records
-from draftlens.sources.scratch import cut_lineage
+from draftlens.sources.scratch import checkpoint
 
 
 def team_strength_ratings(staging: DataFrame, tolerance: float = 9e-4) -> DataFrame:
@@ -17,13 +18,13 @@ def team_strength_ratings(staging: DataFrame, tolerance: float = 9e-4) -> DataFr
     the identity plus a graph Laplacian, so no log strength is further from the optimum than the
     largest gradient component, and that is below ``tolerance`` on return.
     """
-    pairs = cut_lineage(pairings(decided_games(staging)))
-    teams = cut_lineage(team_records(pairs))
-    team_count = teams.count()
+    pairs = checkpoint(pairings(decided_games(staging)))
+    teams = checkpoint(team_records(pairs))
+    few_teams = fits_broadcast(teams)
 
     def gradient_terms(point: DataFrame) -> DataFrame:
         ratings = point.withColumnRenamed("value", "log_odds")
-        of_games = surprises(pairs, ratings, team_count).select("teamname", -F.col("excess"))
+        of_games = surprises(pairs, ratings, few_teams).select("teamname", -F.col("excess"))
         return ratings.union(of_games)
 
     # A game adds at most a quarter to its teams' curvature, and the prior adds one.

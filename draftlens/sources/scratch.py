@@ -14,6 +14,7 @@ _STEPS_PER_WRITTEN_TABLE = 8
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder. Only a session on a single machine may go without naming one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -40,23 +41,25 @@ def store(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for several uses, as a reliable checkpoint."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, for several uses.
+    """Compute ``rows`` once, for several uses, as a Parquet table.
 
-    Unlike a checkpoint, a written table lets later steps prune columns and shows the planner its
-    true size.
+    That costs more to set up than a checkpoint, but lets later steps skip columns and partitions,
+    and shows the planner the true size.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
-def cut_lineage(state: DataFrame, step: int = 0) -> DataFrame:
+def cut_lineage(state: DataFrame, step: int) -> DataFrame:
     """Save the state of an iteration, so that the next step's plan starts from it.
 
-    A checkpoint is the cheaper way, but it inherits the planner's size estimate, and a loop that
-    joins its state twice squares that number until arithmetic on it stalls. Writing a table every
-    few steps brings the estimate back to the truth.
+    A checkpoint inherits the planner's size estimate, and a loop that joins its state twice squares
+    that number until arithmetic on it stalls. Writing a table every few steps resets it.
     """
-    if step % _STEPS_PER_WRITTEN_TABLE == _STEPS_PER_WRITTEN_TABLE - 1:
-        return materialize(state)
-    _shared_root(state.sparkSession)
-    return state.checkpoint()
+    return checkpoint(state) if (step + 1) % _STEPS_PER_WRITTEN_TABLE else materialize(state)

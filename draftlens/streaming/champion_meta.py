@@ -40,14 +40,11 @@ class LiveChampionMeta(StreamJob):
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
         self._ledger.write(entries.distinct(), batch_id)
-        steps = union_all([self._totals_at(batch_id - 1), _changes(self._ledger.read(), batch_id)])
+        steps = union_all([self._totals.read_batch(batch_id - 1), _changes(self._ledger.read(), batch_id)])
         self._totals.write(sum_draft_counts(steps, "patch").filter(appearances() > 0), batch_id)
 
-    def _totals_at(self, batch_id: int) -> DataFrame:
-        return self._totals.read().filter(F.col("batch") == batch_id).drop("batch")
-
     def result(self) -> DataFrame:
-        totals = self._totals_at(self._totals.last_batch())
+        totals = self._totals.read_batch(self._totals.last_batch())
         return totals.withColumn("winrate_pct", percent("wins", "picks"))
 
 

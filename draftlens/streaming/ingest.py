@@ -10,12 +10,12 @@ from draftlens.operators.rows import complete_rows
 from draftlens.schema import MATCH_SCHEMA
 from draftlens.sources.csv_export import readable_rows, scan_lines
 from draftlens.sources.scratch import materialize
-from draftlens.streaming.job import BatchLog, StreamJob
+from draftlens.streaming.job import BatchLog, StreamJob, file_stream_reader
 
 
-def download_stream(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+def download_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of the CSV files that appear, whole, below a folder."""
-    return scan_lines(spark.readStream.options(**options), folder)
+    return scan_lines(file_stream_reader(spark, max_files), folder)
 
 
 class DownloadLoader(StreamJob):

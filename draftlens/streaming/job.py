@@ -7,19 +7,28 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from draftlens.schema import FEED_SCHEMA
 from draftlens.sources.files import exists, is_file, list_names, write_marker
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_BATCH_BYTES_PER_CORE = 256 << 20
 _SETTINGS_LOCK = Lock()
 
 
-def feed_stream(spark: SparkSession, location: str, **options: str | int) -> DataFrame:
-    """The feed's Parquet files as a stream. ``options`` go to the source: ``maxBytesPerTrigger``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).options(**options)
+def file_stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader that cuts a backlog into batches of ``max_files``, or else sized to the cluster."""
+    if max_files:
+        return spark.readStream.option("maxFilesPerTrigger", max_files)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def feed_stream(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
+    """The feed's Parquet files as a stream."""
+    reader = file_stream_reader(spark, max_files).schema(FEED_SCHEMA)
     if is_file(spark, location):
         # The file source watches a folder or a pattern, so a single file is named by a pattern.
         folder, separator, name = location.rpartition("/")
@@ -88,7 +97,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self._spark = spark
         self._location = location
-        self._schema = StructType([*schema, StructField("batch", LongType())])
+        self._schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
@@ -107,10 +116,16 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The rows of all fully written batches, each with its ``batch``."""
         last = self.last_batch()
+        schema = StructType([*self._schema, StructField("batch", LongType())])
         if last < 0:
+            return self._spark.createDataFrame([], schema)
+        return self._spark.read.schema(schema).parquet(self._location).filter(F.col("batch") <= last)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none for batch -1."""
+        if batch_id < 0:
             return self._spark.createDataFrame([], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(self._location)
-        return rows.filter(F.col("batch") <= last)
+        return self._spark.read.schema(self._schema).parquet(f"{self._location}/batch={batch_id}")
 
     def _marker(self, batch_id: int) -> str:
         return f"{self._location}/batch={batch_id}/_WRITTEN"

@@ -72,7 +72,7 @@ def test_held_out_rows_do_not_influence_predictions(spark, season, job, tamperin
 @pytest.mark.parametrize("folder", ["large_season", "awkward"])
 def test_objective_weights_match_newtons_method(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    flags = list(win_models.FIRST_OBJECTIVES)
+    flags = list(win_models.OBJECTIVE_FLAGS)
     sides = sql_frame(data_dir, f"FROM ({load_sql('team_rows')}) WHERE side = 'Blue'")
     sides = sides[["golddiffat15", "result", *flags]].astype(float)
     sides = sides[np.isfinite(sides.golddiffat15) & sides[["result", *flags]].isin([0, 1]).all(axis=1)]
@@ -187,6 +187,11 @@ def test_archetypes_recover_planted_cores(spark):
     ]
 
 
+def test_fewer_different_lineups_than_archetypes(spark):
+    found = styles.draft_archetypes(frame(spark, game("g1") * 5)).collect()
+    assert sorted((row.core_champions, row.lineups) for row in found) == [([*"ABC"], 5), ([*"FGH"], 5)]
+
+
 def test_the_planted_fallback_is_the_first_substitute(spark):
     rng = random.Random(6)
     rows = []
@@ -206,12 +211,12 @@ def test_a_game_of_ordinary_figures_that_do_not_fit_together_is_flagged(spark):
         vision = None if vision_minutes is None else 8 * vision_minutes + rng.gauss(0, 3)
         return game(gameid, gamelength=round(60 * minutes), visionscore=vision, **values)
 
-    rows = played("misfit", 25, 38) + played("no vision", 40, None)
+    rows = played("misfit", 25, 38) + played("no vision", 40, None) + played("wild", 30, 1e9)
     for number in range(400):
         minutes = rng.uniform(22, 42)
         rows += played(f"g{number}", minutes, minutes)
-    (flagged,) = anomalies.unusual_games(frame(spark, rows)).collect()
-    assert flagged.gameid == "misfit"
+    flagged, wild = sorted(anomalies.unusual_games(frame(spark, rows)).collect())
+    assert (flagged.gameid, wild.gameid, wild.figure) == ("misfit", "wild", "vision")
     assert flagged.expected == pytest.approx({"minutes": 38, "vision": 400}[flagged.figure], rel=0.05)
 
 
@@ -223,7 +228,7 @@ def test_a_game_of_ordinary_figures_that_do_not_fit_together_is_flagged(spark):
         (queries.player_style_clusters, "style"),
         (queries.draft_archetypes, "share_pct"),
         (queries.next_patch_presence_forecast, "forecast_pct"),
-        (queries.champion_substitutes, "lift"),
+        (queries.champion_substitutes, "banned_lift"),
         (queries.unusual_games, "distance"),
     ],
 )

@@ -59,9 +59,10 @@ def test_the_join_partition_of_a_hot_game_is_split(spark, season, configure):
 
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
-    for size, is_broadcast in [(10, True), (11, False)]:
-        joined = spark.range(100).join(joins.broadcast_if_small(spark.range(size)), "id")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+    for rows, name, is_broadcast in [(10, "x", True), (100, "x", False), (10, "x" * 1000, False)]:
+        table = spark.range(rows).withColumn("name", F.lit(name))
+        joined = spark.range(100).join(joins.broadcast_if_small(table), "id")
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 
 

@@ -18,7 +18,7 @@ from tests.compare import sql_frame
 def data_dir(request, monkeypatch, configure):
     """The awkward folder also takes the path for more teams than can be broadcast."""
     if request.param == "awkward":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     return request.getfixturevalue(request.param)
 

@@ -58,7 +58,7 @@ def test_each_download_is_loaded_once(spark, season, tmp_path):
         if index == 1:
             DownloadLoader(download_stream(spark, str(inbox)), output).catch_up()
             forget_last_commit(output)
-    source = download_stream(spark, str(inbox), maxFilesPerTrigger=1)
+    source = download_stream(spark, str(inbox), max_files=1)
     staging = DownloadLoader(source, output).catch_up()
     assert_matches_sql(load_summary(staging), "stream_export_files", season)
 
