@@ -40,18 +40,19 @@ def champion_substitutes(staging: DataFrame, substitutes: int = 3) -> DataFrame:
         .unpivot(["patch", "lineup"], list(_SITUATIONS), "situation", "champions")
         .withColumn("champion", F.explode("champions"))
     )
+    roles = champion_roles(staging)
     # At most 20 champions times 5 picks per side.
-    observed = (
-        situations.withColumn("substitute", F.explode("lineup"))
-        .groupBy(*_PAIR)
-        .agg(*(F.count_if(F.col("situation") == name).alias(name) for name in _SITUATIONS))
+    observed = materialize(
+        _count_situations(situations.withColumn("substitute", F.explode("lineup")), *_PAIR)
+        .join(roles, "champion")
+        .join(roles.toDF("substitute", "primary_role"), ["substitute", "primary_role"])
     )
     extra, also_extra = (F.col(name) - F.col(f"{name}_by_chance") for name in ("banned", "taken"))
     lifts = {f"{name}_lift": F.try_divide(name, f"{name}_by_chance") for name in _SITUATIONS}
     apart = 1 - F.zeroifnull("teammate_lift")
     score = (extra + F.least(F.greatest(also_extra, F.lit(0)), extra)) * apart
     candidates = (
-        observed.join(_by_chance(sides, situations, champion_roles(staging)), _PAIR)
+        _with_chance_counts(observed, _count_situations(situations, "patch", "champion"), sides)
         .withColumns({"extra_picks": extra, **lifts})
         .filter((extra > 0) & (apart > 0))
     )
@@ -59,18 +60,20 @@ def champion_substitutes(staging: DataFrame, substitutes: int = 3) -> DataFrame:
     return ranked.select("champion", "place", "substitute", "primary_role", "extra_picks", *lifts)
 
 
-def _by_chance(sides: DataFrame, situations: DataFrame, roles: DataFrame) -> DataFrame:
-    """The counts that two champions of one role would show if each patch drew them independently."""
-    counts = materialize(
-        situations.groupBy("patch", "champion")
-        .agg(*(F.count_if(F.col("situation") == name).alias(name) for name in _SITUATIONS))
-        .join(roles, "champion")
-        .withColumn("market", F.struct("patch", "primary_role"))
+def _count_situations(situations: DataFrame, *keys: str) -> DataFrame:
+    counts = [F.count_if(F.col("situation") == name).alias(name) for name in _SITUATIONS]
+    return situations.groupBy(*keys).agg(*counts)
+
+
+def _with_chance_counts(observed: DataFrame, per_patch: DataFrame, sides: DataFrame) -> DataFrame:
+    """Add the counts that each observed pair would show if every patch drew the two independently."""
+    occasions = per_patch.select("patch", "champion", F.struct(*_SITUATIONS).alias("occasions"))
+    pick_rates = lookup(per_patch, sides.groupBy("patch").count(), ["patch"]).select(
+        "patch", F.col("champion").alias("substitute"), (F.col("teammate") / F.col("count")).alias("rate")
     )
-    pick_rates = lookup(counts, sides.groupBy("patch").count(), ["patch"]).select(
-        "market",
-        F.col("champion").alias("substitute"),
-        (F.col("teammate") / F.col("count")).alias("rate"),
+    chance = {f"{name}_by_chance": F.sum(F.col("occasions")[name] * F.col("rate")) for name in _SITUATIONS}
+    return (
+        lookup(observed.join(occasions, "champion"), pick_rates, ["patch", "substitute"])
+        .groupBy(*observed.columns)
+        .agg(*(total.alias(name) for name, total in chance.items()))
     )
-    sums = [F.sum(F.col(name) * F.col("rate")).alias(f"{name}_by_chance") for name in _SITUATIONS]
-    return counts.join(pick_rates, "market").groupBy(*_PAIR, "primary_role").agg(*sums)

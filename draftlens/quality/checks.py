@@ -1,21 +1,19 @@
 """The integrity checks that a model should pass before the dashboard opens it.
 
-Each table is aggregated once into named measures. A check is a formula over those measures with
-inclusive bounds, so all checks together are a single Spark query and a failure never stops the rest.
+A check bounds one aggregate of one table. Each table is scanned once for all its checks, and all
+checks together are a single Spark query, so a failure never stops the rest.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.match import is_filled
-from draftlens.functions.numbers import mean_percent, percent_where
 from draftlens.model.star import Model
 from draftlens.operators.rows import union_all
 from draftlens.quality.orphans import orphans
-from draftlens.schema import BLUE
 
 ERROR, WARNING = "error", "warning"
 
@@ -37,63 +35,50 @@ BLUE_WINRATE_RANGE = (45, 65)
 
 @dataclass(frozen=True)
 class Check:
-    """Bounds on an observation. Bounds and ``formula`` may be SQL over the model's measures.
+    """Inclusive bounds on a SQL ``aggregate`` of a table, taken ``per`` some number.
 
-    Without a formula, the observation is the measure that has the check's name.
+    The table is one of the model's, or ``pick_orphans`` or ``game_orphans``. The bounds and ``per``
+    are numbers, or SQL in terms of ``games``, the size of the game dimension.
     """
 
     name: str
     severity: str
+    table: str
+    aggregate: str
     low: float | str | None = None
     high: float | str | None = None
-    formula: str | None = None
+    per: float | str = 1
 
 
-DEFAULT_CHECKS = (
-    *(Check(table, ERROR, low=least) for table, least in MIN_ROWS.items()),
-    Check("player_cardinality", ERROR, "10 * dim_game", "10 * dim_game", "fact_player_game"),
-    Check("team_cardinality", ERROR, "2 * dim_game", "2 * dim_game", "fact_team_game"),
-    Check("global_winrate", ERROR, 40, 60),
-    Check("max_presence", ERROR, high=200),
-    Check(
-        "pick_coverage",
-        WARNING,
-        *PICK_COVERAGE_RANGE,
-        formula="try_divide(100D * fact_draft_pick, 10 * dim_game)",
-    ),
-    *(Check(f"null_{column}", WARNING, high=limit) for column, limit in MAX_NULL_PCT.items()),
-    Check("blank_champion", WARNING, high=1),
-    Check("pick_orphans", WARNING, high=0),
-    Check("game_orphans", WARNING, high=0),
-    Check("blue_winrate", WARNING, *BLUE_WINRATE_RANGE),
-)
+def _winrate(result: str) -> str:
+    return f"round(try_divide(100D * sum({result}), count({result})), 1)"
 
 
-def blue_result() -> Column:
-    """A row's result if it is on the Blue side, else null."""
-    return F.when(F.col("side") == BLUE, F.col("result"))
+def _percent_where(condition: str) -> str:
+    return f"try_divide(100D * count_if({condition}), count(*))"
 
 
-def model_measures(model: Model) -> DataFrame:
-    """One row with all that the checks observe. Each table's row count goes by the table's name."""
-    further = {
-        "fact_player_game": [
-            F.round(mean_percent("result"), 1).alias("global_winrate"),
-            *(percent_where(F.isnull(name)).alias(f"null_{name}") for name in MAX_NULL_PCT),
-        ],
-        "fact_team_game": [F.round(mean_percent(blue_result()), 1).alias("blue_winrate")],
-        "fact_draft_pick": [percent_where(~is_filled("champion")).alias("blank_champion")],
-        "fact_champion_stats": [F.max("presence_pct").alias("max_presence")],
-    }
-    orphan_rows = F.coalesce(F.sum("fact_rows"), F.lit(0))
-    parts = union_all(
-        [
-            *(rows.agg(F.count("*").alias(name), *further.get(name, [])) for name, rows in model.items()),
-            orphans(model, "fact_draft_pick").agg(orphan_rows.alias("pick_orphans")),
-            orphans(model, "fact_player_game").agg(orphan_rows.alias("game_orphans")),
-        ]
-    )
-    return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
+_ROWS = "count(*)"
+_ORPHANED_ROWS = "zeroifnull(sum(fact_rows))"
+_BLUE_WINRATE = _winrate("IF(side = 'Blue', result, NULL)")
+_BLANK_CHAMPIONS = _percent_where("coalesce(champion, '') = ''")
+
+DEFAULT_CHECKS = (
+    *(Check(table, ERROR, table, _ROWS, low=least) for table, least in MIN_ROWS.items()),
+    Check("player_cardinality", ERROR, "fact_player_game", _ROWS, "10 * games", "10 * games"),
+    Check("team_cardinality", ERROR, "fact_team_game", _ROWS, "2 * games", "2 * games"),
+    Check("global_winrate", ERROR, "fact_player_game", _winrate("result"), 40, 60),
+    Check("max_presence", ERROR, "fact_champion_stats", "max(presence_pct)", high=200),
+    Check("pick_coverage", WARNING, "fact_draft_pick", f"100 * {_ROWS}", *PICK_COVERAGE_RANGE, "10 * games"),
+    *(
+        Check(f"null_{column}", WARNING, "fact_player_game", _percent_where(f"{column} IS NULL"), high=limit)
+        for column, limit in MAX_NULL_PCT.items()
+    ),
+    Check("blank_champion", WARNING, "fact_draft_pick", _BLANK_CHAMPIONS, high=1),
+    Check("pick_orphans", WARNING, "pick_orphans", _ORPHANED_ROWS, high=0),
+    Check("game_orphans", WARNING, "game_orphans", _ORPHANED_ROWS, high=0),
+    Check("blue_winrate", WARNING, "fact_team_game", _BLUE_WINRATE, *BLUE_WINRATE_RANGE),
+)
 
 
 def run_checks(model: Model, checks: Sequence[Check] = DEFAULT_CHECKS) -> DataFrame:
@@ -101,21 +86,29 @@ def run_checks(model: Model, checks: Sequence[Check] = DEFAULT_CHECKS) -> DataFr
 
     An observation that is undefined, such as a rate over no rows, is null and fails.
     """
+    tables = {
+        **model,
+        "pick_orphans": orphans(model, "fact_draft_pick"),
+        "game_orphans": orphans(model, "fact_player_game"),
+    }
+    aggregates = defaultdict(list, dim_game=[f"{_ROWS} AS games"])
+    for index, check in enumerate(checks):
+        aggregates[check.table].append(f"{check.aggregate} AS value_{index}")
+    per_table = union_all(tables[name].selectExpr(*columns) for name, columns in aggregates.items())
+    values = per_table.selectExpr(*(f"max({name}) AS {name}" for name in per_table.columns))
+
+    outcomes = [_outcome(check, f"value_{index}") for index, check in enumerate(checks)]
     observed = F.col("observed")
     within = observed.between(F.coalesce("low", observed), F.coalesce("high", observed))
-    outcomes = model_measures(model).select(F.inline(F.array(*map(_outcome, checks))))
-    return outcomes.withColumn("passed", F.coalesce(within, F.lit(False)))
+    return values.select(F.inline(F.array(*outcomes))).withColumn("passed", F.coalesce(within, F.lit(False)))
 
 
-def _outcome(check: Check) -> Column:
-    figures = {"observed": check.formula or check.name, "low": check.low, "high": check.high}
+def _outcome(check: Check, value: str) -> Column:
+    figures = {"observed": f"try_divide({value}, {check.per})", "low": check.low, "high": check.high}
     return F.struct(
         F.lit(check.name).alias("check_name"),
         F.lit(check.severity).alias("severity"),
-        *(
-            (F.expr(figure) if isinstance(figure, str) else F.lit(figure)).cast("double").alias(name)
-            for name, figure in figures.items()
-        ),
+        *(F.expr(f"double({'NULL' if sql is None else sql}) AS {name}") for name, sql in figures.items()),
     )
 
 

@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from draftlens.functions.match import is_complete, is_filled, is_player_row, is_team_row
 from draftlens.functions.numbers import mean_percent, percent
 from draftlens.operators.rows import union_all
-from draftlens.quality.checks import (
-    BLUE_WINRATE_RANGE,
-    MAX_NULL_PCT,
-    PICK_COVERAGE_RANGE,
-    blue_result,
-)
-from draftlens.schema import LINEUP_SIZE, NUMERIC_COLUMNS, PICK_COLUMNS, SIDES, TEXT_COLUMNS
+from draftlens.quality.checks import BLUE_WINRATE_RANGE, MAX_NULL_PCT, PICK_COVERAGE_RANGE
+from draftlens.schema import BLUE, LINEUP_SIZE, NUMERIC_COLUMNS, PICK_COLUMNS, SIDES, TEXT_COLUMNS
 
 _SCORECARD_RANGES = {
     "pick_coverage_pct": PICK_COVERAGE_RANGE,
@@ -38,7 +33,7 @@ def league_quality_scorecard(matches: DataFrame) -> DataFrame:
         F.count_if(is_complete()).alias("complete_rows"),
         games.alias("games"),
         percent(picks, games * len(SIDES) * LINEUP_SIZE).alias("pick_coverage_pct"),
-        mean_percent(F.when(team, blue_result())).alias("blue_winrate_pct"),
+        mean_percent(F.when(team & (F.col("side") == BLUE), F.col("result"))).alias("blue_winrate_pct"),
         percent(F.count_if(player & F.isnull("dpm")), F.count_if(player)).alias("null_dpm_pct"),
     )
     tripped = [

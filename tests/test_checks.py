@@ -27,9 +27,13 @@ def test_a_small_sound_model_fails_only_for_its_size(model):
     assert failed(model) == set(MIN_ROWS)
 
 
-def test_bounds_are_inclusive(model):
-    checks = [Check("dim_game", ERROR, low=10), Check("fact_player_game", ERROR, low=101)]
-    assert failed(model, checks) == {"fact_player_game"}
+def test_own_checks_have_inclusive_bounds(model):
+    checks = [
+        Check("long enough", ERROR, "dim_game", "min(gamelength_sec)", low=1800),
+        Check("too long", ERROR, "dim_game", "max(gamelength_sec)", high=1799),
+        Check("kills per game", ERROR, "fact_player_game", "sum(kills)", 20, 20, per="games"),
+    ]
+    assert failed(model, checks) == {"too long"}
 
 
 FIRST_SIDE = "gameid = 'g0' AND side = 'Blue'"
