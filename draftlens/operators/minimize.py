@@ -8,16 +8,15 @@ own row, and only the inner products of those gradients leave the cluster.
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.arrays import dot_product
-from draftlens.operators.rows import union_all
 from draftlens.sources.scratch import cut_lineage
 
 # The search starts afresh from its current point after this many gradients, to bound the rows.
 _HISTORY = 48
 _MAX_STEPS = 1000
+_NO_HISTORY = "CAST(array() AS array<double>) AS history"
 
 
 def minimize(
@@ -29,51 +28,51 @@ def minimize(
     as ``key`` and ``value``, ``gradient_terms`` returns two columns: keys, and numbers that add up
     to each key's gradient component. Each step costs one such evaluation.
     """
-    no_history = F.array().cast("array<double>")
-    state = unknowns.withColumns({"origin": F.lit(0.0), "history": no_history})
+    state = unknowns.selectExpr(key, "curvature", "0D AS origin", _NO_HISTORY)
     search = _Search()
     for step in range(_MAX_STEPS):
-        point = state.withColumn("value", _value_at(search.weights()))
-        state = cut_lineage(_with_gradient(point, key, gradient_terms), step)
+        state = cut_lineage(_evaluate(state, key, search.weights(), gradient_terms), step)
         summary = sorted(_inner_products(state).collect())
         if not summary or summary[0].largest <= tolerance:
             return state.select(key, "value")
         search.learn([row.product for row in summary])
         if search.seen == _HISTORY:
-            state = state.withColumns({"origin": F.col("value"), "history": no_history})
+            state = state.selectExpr(key, "curvature", "value AS origin", _NO_HISTORY)
             search = _Search()
     raise RuntimeError(f"No convergence in {_MAX_STEPS} steps.")
 
 
-def _value_at(weights: list[float]) -> Column:
+def _evaluate(
+    state: DataFrame, key: str, weights: list[float], gradient_terms: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Move to the point that ``weights`` make of the history, and add its ``gradient`` to that."""
     # As one array constant, the weights leave the generated code the same from step to step.
     listed = ", ".join(f"{weight!r}D" for weight in weights)
-    move = dot_product(F.col("history"), F.expr(f"array({listed})"))
-    return F.col("origin") + move / F.col("curvature")
-
-
-def _inner_products(state: DataFrame) -> DataFrame:
-    """Per gradient so far: its ``product`` with the newest, whose ``largest`` component is added."""
+    terms = f"zip_with(history, array({listed}), (past, weight) -> past * weight)"
+    value = f"origin + aggregate({terms}, 0D, (total, term) -> total + term) / curvature AS value"
+    carried = state.selectExpr(key, "0D AS term", f"struct(curvature, origin, history, {value}) AS kept")
+    parts = gradient_terms(state.selectExpr(key, value)).selectExpr("*", "NULL")
     return (
-        state.selectExpr("gradient", "curvature", "posexplode(history) AS (age, past)")
-        .groupBy("age")
-        .agg(
-            F.expr("sum(past * gradient / curvature) AS product"),
-            F.expr("max(abs(gradient)) AS largest"),
+        carried.union(parts)
+        .groupBy(key)
+        .agg(F.expr("sum(term) AS gradient"), F.expr("first(kept, true) AS kept"))
+        .selectExpr(
+            key,
+            "gradient",
+            "kept.value",
+            "kept.curvature",
+            "kept.origin",
+            "array_append(kept.history, gradient) AS history",
         )
     )
 
 
-def _with_gradient(
-    point: DataFrame, key: str, gradient_terms: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    terms = gradient_terms(point.select(key, "value")).toDF(key, "term")
-    kept = ("curvature", "origin", "history", "value")
+def _inner_products(state: DataFrame) -> DataFrame:
+    """Per gradient so far: its ``product`` with the newest, whose ``largest`` component is added."""
     return (
-        union_all([point.select(key, *kept), terms])
-        .groupBy(key)
-        .agg(F.sum("term").alias("gradient"), *(F.first(name, True).alias(name) for name in kept))
-        .withColumn("history", F.array_append("history", F.col("gradient")))
+        state.selectExpr("gradient", "curvature", "posexplode(history) AS (index, past)")
+        .groupBy("index")
+        .agg(F.expr("sum(past * gradient / curvature) AS product"), F.expr("max(abs(gradient)) AS largest"))
     )
 
 

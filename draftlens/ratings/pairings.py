@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.numbers import logistic
-from draftlens.operators.joins import lookup
-
 
 def pairings(games: DataFrame, *keys: Column | str) -> DataFrame:
     """Per key and pair of teams ``a`` < ``b``: their decided ``games``, and ``a_wins`` of those."""
@@ -32,10 +29,8 @@ def surprises(pairs: DataFrame, ratings: DataFrame, few_teams: bool) -> DataFram
     share of wins is the logistic function of the difference between the two ratings. ``few_teams``
     says that a row per team has been measured to fit a broadcast.
     """
-    known = (F.broadcast(ratings) if few_teams else ratings).select("teamname", "log_odds")
-    for end in "ab":
-        pairs = lookup(pairs, known.toDF(end, f"{end}_rating"), [end], "left")
-    lead = F.zeroifnull("a_rating") - F.zeroifnull("b_rating")
-    excess = F.col("a_wins") - F.col("games") * logistic(lead)
-    sides = F.stack(F.lit(2), "a", excess, "b", -excess)
-    return pairs.select("games", sides.alias("teamname", "excess"))
+    known = F.broadcast(ratings) if few_teams else ratings
+    for end in ("a", "b"):
+        pairs = pairs.join(known.selectExpr(f"teamname AS {end}", f"log_odds AS {end}_rating"), end, "left")
+    excess = "(a_wins - games / (1 + exp(zeroifnull(b_rating) - zeroifnull(a_rating))))"
+    return pairs.selectExpr("games", f"stack(2, a, {excess}, b, -{excess}) AS (teamname, excess)")

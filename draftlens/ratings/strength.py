@@ -24,7 +24,7 @@ def team_strength_ratings(staging: DataFrame, tolerance: float = 9e-4) -> DataFr
 
     def gradient_terms(point: DataFrame) -> DataFrame:
         ratings = point.withColumnRenamed("value", "log_odds")
-        of_games = surprises(pairs, ratings, few_teams).select("teamname", -F.col("excess"))
+        of_games = surprises(pairs, ratings, few_teams).selectExpr("teamname", "-excess")
         return ratings.union(of_games)
 
     # A game adds at most a quarter to its teams' curvature, and the prior adds one.

@@ -51,11 +51,9 @@ class Scorelines(EventLog):
         # With the time slot in the key, a message is compared only with those sent near it, and a
         # game with very many messages is spread over the tasks.
         slot_micros = 2 * _MAX_GAP_MICROS
-        first_slot = F.floor((F.col("red.sent") - _MAX_GAP_MICROS).cast("decimal(20)") / slot_micros)
-        own_slot = F.floor(F.col("blue.sent").cast("decimal(20)") / slot_micros)
-        blues = self._side(BLUE, "blue").withColumn("slot", own_slot.cast("long"))
-        reach = F.array(first_slot, first_slot + 1).cast("array<long>")
-        reds = self._side(RED, "red").withColumn("slot", F.explode(reach))
+        blues = self._side(BLUE, "blue").withColumn("slot", F.expr(f"blue.sent div {slot_micros}"))
+        earliest = F.expr(f"(red.sent - {_MAX_GAP_MICROS}) div {slot_micros}")
+        reds = self._side(RED, "red").withColumn("slot", F.explode(F.array(earliest, earliest + 1)))
 
         blue, red = F.col("blue"), F.col("red")
         blue_won = (blue.result == 1) & (red.result == 0)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from draftlens.analysis.players import kill_participation
 from draftlens.model import queries as model
 from draftlens.operators import joins
+from draftlens.ratings.pairings import surprises, team_records
 from draftlens.sources.csv_export import read_csv_matches
 from draftlens.sources.line_archive import restored_download
-from draftlens.sources.scratch import materialize
+from draftlens.sources.scratch import checkpoint, materialize
 from draftlens.sources.tables import read_staging
 from tests.compare import physical_plan
 
@@ -38,9 +39,9 @@ def test_csv_lines_are_neither_shuffled_nor_sent_to_python(spark, season):
     assert not re.search(r"\bExchange|Python|Arrow", plan)
 
 
-def test_the_join_partition_of_a_hot_game_is_split(spark, season, configure):
-    hot = F.when(F.hash("gameid") % 3 == 0, "hot").otherwise(F.col("gameid"))
-    staging = materialize(read_staging(spark, season).withColumn("gameid", hot).repartition(8))
+@pytest.fixture
+def with_hot_key(configure):
+    """Give a third of the rows one value in a column, and make small partitions count as large."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -50,13 +51,34 @@ def test_the_join_partition_of_a_hot_game_is_split(spark, season, configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
-    result = kill_participation(staging)
+
+    def heat(rows, name):
+        hot = F.when(F.hash(name) % 3 == 0, "hot").otherwise(F.col(name))
+        return materialize(rows.withColumn(name, hot).repartition(8))
+
+    return heat
+
+
+def assert_join_was_split(result):
     result.collect()
     assert "skew=true" in physical_plan(result)
 
 
+def test_the_join_partition_of_a_hot_game_is_split(spark, season, with_hot_key):
+    assert_join_was_split(kill_participation(with_hot_key(read_staging(spark, season), "gameid")))
+
+
+@pytest.mark.parametrize("end", ["a", "b"])
+def test_the_join_partition_of_a_hot_team_is_split(spark, with_hot_key, end):
+    games = spark.range(20_000).selectExpr("'a' || id AS a", "'b' || id AS b", "1L AS games", "1L AS a_wins")
+    pairs = with_hot_key(games, end)
+    ratings = checkpoint(team_records(pairs).withColumn("log_odds", F.lit(0.0)))
+    assert_join_was_split(surprises(pairs, ratings, few_teams=False).groupBy("teamname").sum("excess"))
+
+
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
