@@ -1,6 +1,6 @@
 """Turn the ten draft columns of team rows into rows, and count them.
 
-Every operator here expands a row by a fixed factor, in one scan and without a shuffle.
+A row expands by a fixed factor within its own scan, and only partial counts are shuffled.
 """
 
 from collections.abc import Sequence

@@ -9,7 +9,7 @@ from draftlens.feed.revisions import VERSION, game_messages
 from draftlens.functions.match import is_win
 from draftlens.functions.numbers import percent
 from draftlens.operators.draft import appearances, draft_actions, sum_draft_counts
-from draftlens.operators.joins import lookup
+from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.operators.rows import complete_rows, team_rows, union_all
 from draftlens.schema import BAN_COLUMNS, PICK_COLUMNS
 from draftlens.streaming.job import BatchLog, StreamJob, each_message_once
@@ -51,7 +51,7 @@ class LiveChampionMeta(StreamJob):
 def _changes(ledger: DataFrame, batch_id: int) -> DataFrame:
     """Signed counts: plus for drafts that begin to count with the batch, minus for those that stop."""
     batch, revision = F.col("batch"), F.col("revision")
-    arrived = ledger.filter(batch == batch_id).select("gameid").distinct()
+    arrived = broadcast_if_small(ledger.filter(batch == batch_id).select("gameid").distinct())
     history = lookup(ledger.filter(batch <= batch_id), arrived, ["gameid"], "left_semi")
     highest = history.groupBy("gameid").agg(
         F.max(revision).alias("now"), F.max(F.when(batch < batch_id, revision)).alias("before")

@@ -10,6 +10,7 @@ from draftlens.feed.revisions import VERSION, game_messages
 from draftlens.operators.draft import draft_actions
 from draftlens.operators.rows import complete_rows, team_rows
 from draftlens.schema import BAN_COLUMNS, BLUE, PICK_COLUMNS, RED
+from draftlens.sources.files import exists
 from draftlens.streaming.job import StreamJob, each_message_once
 
 # The two team messages of a game belong together if they were sent within ten minutes.
@@ -27,7 +28,10 @@ class EventLog(StreamJob):
         return self._events().writeStream.format("parquet").option("path", f"{self.output}/events")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._events().schema).parquet(f"{self.output}/events")
+        schema, location = self._events().schema, f"{self.output}/events"
+        if not exists(self.spark, location):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(location)
 
 
 class DraftLog(EventLog):
