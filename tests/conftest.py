@@ -6,6 +6,9 @@ import pytest
 from draftlens.session import build_session
 from tests.builders import awkward_tables, write_data_folder
 
+# The suite generates thousands of classes in one JVM.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,7 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

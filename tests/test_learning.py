@@ -226,6 +226,7 @@ def test_a_game_of_ordinary_figures_that_do_not_fit_together_is_flagged(spark):
         (queries.early_win_probability, "win_probability"),
         (queries.draft_win_probability, "blue_win_probability"),
         (queries.player_style_clusters, "style"),
+        (queries.champion_recommendations, "place"),
         (queries.draft_archetypes, "share_pct"),
         (queries.next_patch_presence_forecast, "forecast_pct"),
         (queries.champion_substitutes, "banned_lift"),

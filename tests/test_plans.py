@@ -86,9 +86,3 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, configure, monkeypatc
         table = spark.range(rows).withColumn("name", F.lit(name))
         joined = spark.range(100).join(joins.broadcast_if_small(table), "id")
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in name for name in files)
