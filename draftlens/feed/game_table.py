@@ -61,7 +61,8 @@ class GameTable:
         """Merge the result of ``entries``."""
         stored = self._table.read()
         fed = broadcast_if_small(entries.select("gameid").distinct())
-        touched = union_all([lookup(stored, fed, ["gameid"], "left_semi"), entries])
+        whereabouts = stored.select("gameid", "month").distinct()
+        touched = union_all([lookup(whereabouts, fed, ["gameid"], "left_semi"), entries])
         months = [row.month for row in touched.select("month").distinct().collect()]
         if not months:
             return

@@ -23,7 +23,8 @@ def newest_revisions(feed: DataFrame) -> DataFrame:
 
 def current_messages(feed: DataFrame, newest: DataFrame) -> DataFrame:
     """The messages of the ``newest`` revisions, each once. ``feed`` must keep ``message_id``."""
-    return lookup(game_messages(feed), newest, VERSION, "left_semi").distinct()
+    # Copies are dropped before a shuffle join; Spark moves a broadcast join ahead of that by itself.
+    return lookup(game_messages(feed).distinct(), newest, VERSION, "left_semi")
 
 
 def export_changes(matches: DataFrame, feed: DataFrame) -> DataFrame:

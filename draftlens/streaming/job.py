@@ -5,6 +5,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -37,8 +39,19 @@ def feed_stream(spark: SparkSession, location: str, max_files: int | None = None
 
 
 def each_message_once(messages: DataFrame, *columns: Column | str) -> DataFrame:
-    """The chosen columns of the messages, without resent ones. Only the ids are kept as state."""
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+    """The chosen columns of the messages, without resent ones. Only the ids are kept as state.
+
+    Streaming deduplication has no map-side step, so a message caught in a retry loop would flood
+    one task. Copies are therefore thinned out within each Arrow batch before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    narrow = messages.select("message_id", *columns)
+    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["message_id"])
 
 
 class StreamJob(ABC):

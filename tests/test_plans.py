@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftlens.analysis.players import kill_participation
+from draftlens.feed.revisions import current_messages, newest_revisions
 from draftlens.model import queries as model
 from draftlens.operators import joins
 from draftlens.ratings.pairings import surprises, team_records
 from draftlens.sources.csv_export import read_csv_matches
 from draftlens.sources.line_archive import restored_download
 from draftlens.sources.scratch import checkpoint, materialize
-from draftlens.sources.tables import read_staging
+from draftlens.sources.tables import read_feed, read_staging
 from tests.compare import physical_plan
 
 
@@ -79,6 +80,12 @@ def test_the_join_partition_of_a_hot_team_is_split(spark, with_hot_key, end):
     assert_join_was_split(surprises(pairs, ratings, few_teams=False).groupBy("teamname").sum("excess"))
 
 
+def test_only_current_messages_are_shuffled_when_their_revisions_can_be_broadcast(spark, season):
+    feed = read_feed(spark, season)
+    plan = physical_plan(current_messages(feed, joins.broadcast_if_small(newest_revisions(feed))))
+    assert plan.index("- Exchange") < plan.index("BroadcastHashJoin")
+
+
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)

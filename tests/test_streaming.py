@@ -9,9 +9,10 @@ import pytest
 from draftlens.schema import FEED_SCHEMA
 from draftlens.streaming import queries
 from draftlens.streaming.champion_meta import LiveChampionMeta
+from draftlens.streaming.events import DraftLog
 from draftlens.streaming.ingest import DownloadLoader, download_stream, load_summary
 from draftlens.streaming.job import feed_stream
-from tests.builders import game, messages, write_parquet
+from tests.builders import game, messages, team_row, write_parquet
 from tests.compare import assert_matches_sql
 
 FEED_JOBS = [
@@ -63,6 +64,16 @@ def test_each_download_is_loaded_once(spark, season, tmp_path):
     assert_matches_sql(load_summary(staging), "stream_export_files", season)
 
 
+def test_a_message_in_a_retry_loop_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_parquet(tmp_path / "feed/0.parquet", messages([team_row("A")], 1, 0) * 25_000, FEED_SCHEMA)
+    job = DraftLog(feed_stream(spark, f"{tmp_path}/feed"), f"{tmp_path}/out")
+    assert job.result().isEmpty()
+    query = job.start()
+    query.awaitTermination()
+    assert [row.champion for row in job.result().collect()] == ["A"]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_job_takes_back_a_withdrawn_game(spark, tmp_path):
     settings = spark.conf.getAll
     (tmp_path / "feed").mkdir()
