@@ -27,7 +27,9 @@ _MAX_LEAD = 25
 _PRIOR_WINS = 40
 
 
-def _fit_logistic(rows: DataFrame, terms: Sequence[Column], copies: Column) -> tuple[list[float], int]:
+def _fit_logistic(
+    rows: DataFrame, terms: Sequence[Column], copies: Column, tolerance: float
+) -> tuple[list[float], int]:
     """The most probable weights of ``terms`` for ``result`` under a standard normal prior.
 
     Each row stands for ``copies`` examples, whose total is returned too. MLlib drops a term that
@@ -44,7 +46,7 @@ def _fit_logistic(rows: DataFrame, terms: Sequence[Column], copies: Column) -> t
         (copies / 2).alias("weight"),
     )
     regression = LogisticRegression(
-        weightCol="weight", fitIntercept=False, standardization=False, regParam=1 / total, tol=1e-9
+        weightCol="weight", fitIntercept=False, standardization=False, regParam=1 / total, tol=tolerance
     )
     return regression.setMaxIter(500).fit(examples).coefficients.toArray().tolist(), total
 
@@ -67,7 +69,7 @@ def objective_win_weights(staging: DataFrame) -> DataFrame:
         .groupBy("result", "golddiffat15", *OBJECTIVE_FLAGS)
         .count()
     )
-    weights, training_rows = _fit_logistic(situations, list(terms.values()), F.col("count"))
+    weights, training_rows = _fit_logistic(situations, list(terms.values()), F.col("count"), 1e-9)
     report = [(term, odds, training_rows) for term, odds in zip(terms, np.exp(weights).tolist())]
     schema = "term string, odds_ratio double, training_rows long"
     return staging.sparkSession.createDataFrame(report, schema)
@@ -95,7 +97,8 @@ def early_win_probability(staging: DataFrame) -> DataFrame:
     sides = materialize(
         distinct_matches(usable, "gameid", "side", "result", "playoffs", *_LEAD_UNITS, *EARLY_FLAGS)
     )
-    weights, _ = _fit_logistic(sides.filter("playoffs = 0"), terms, F.lit(1))
+    # Probabilities settle long before the weights do, and every further step is a pass over the rows.
+    weights, _ = _fit_logistic(sides.filter("playoffs = 0"), terms, F.lit(1), 1e-6)
     chance = logistic(sum(weight * term for weight, term in zip(weights, terms)))
     return sides.filter("playoffs = 1").select(
         "gameid", "side", "golddiffat15", "result", chance.alias("win_probability")
