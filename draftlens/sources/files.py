@@ -9,6 +9,12 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and authority, so that it means the same in every process."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)
