@@ -1,6 +1,10 @@
 """The few file operations that DataFrames do not offer, through the session's Hadoop settings."""
 
+import re
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +19,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def locate_in_task(location: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` location, for a task, which has no session."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)
