@@ -10,7 +10,6 @@ import duckdb
 
 from draftlens.sqltext import load_sql
 
-TABLES = ("match_rows", "match_feed", "export_lines", "dashboard_filters")
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -21,11 +20,9 @@ SPARK_TYPES = {
 
 def connect(data_dir):
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 

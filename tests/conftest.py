@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
