@@ -3,10 +3,3 @@
 Spark partitions and shuffles the work; inside a task, NumPy and Arrow work on slices of bounded
 size. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their helpers, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

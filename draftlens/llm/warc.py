@@ -5,16 +5,13 @@ Google Cloud Storage.
 """
 
 import io
-import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from draftlens.llm.warc_format import DamagedArchive, pack_record, records_in_range
 from draftlens.llm.words import text_slices
 from draftlens.operators.joins import broadcast_if_small, lookup
-from draftlens.sources.files import list_names, qualified, write_marker
+from draftlens.sources.files import list_names, locate_in_task, qualified, write_marker
 from draftlens.sources.scratch import checkpoint
 
 MIN_REVISIT_BYTES = 100
@@ -129,17 +126,12 @@ def page_inventory(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a location as Hadoop writes it: not percent-encoded, and ``s3a`` for S3."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
-
-
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     slices = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
     pages = chain.from_iterable(rows.to_pylist() for rows in slices)
     if (first := next(pages, None)) is None:
         return
-    file_system, path = _file_system(folder)
+    file_system, path = locate_in_task(folder)
     file_system.create_dir(path)
     name, unfinished = f"part-{TaskContext.get().partitionId():05d}.warc.gz", f"{path}/_{uuid4().hex}.open"
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as file:
@@ -181,7 +173,7 @@ def _read_splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterato
 
 
 def _read_split(location: str, start: int, split_bytes: int, size: int) -> Iterator[pa.RecordBatch]:
-    file_system, path = _file_system(location)
+    file_system, path = locate_in_task(location)
     rows, held = [], 0
     with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
         for record in records_in_range(file, start, min(start + split_bytes, size), size):
