@@ -61,7 +61,7 @@ class _Layout:
 
     def _insert(self) -> str:
         """What may follow a paragraph: more of the article, or furniture that interrupts it."""
-        match self._random.randrange(22):
+        match self._random.randrange(24):
             case 0 | 1:
                 return self._content("h2", self._words(1, 7))
             case 2:
@@ -79,6 +79,8 @@ class _Layout:
                 return self._region("aside", "share-tools", self._links(2))
             case 8:
                 return self._tag("form", self._loose(self._prose(4, 15)) + "<input>")
+            case 9:
+                return self._links(7)
         return ""
 
     def _comments(self) -> str:
