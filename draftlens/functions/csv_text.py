@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 
 def csv_fields(line: Column, delimiter: str = ",") -> Column:
-    """The fields of a line with their quoting removed; null if its quotes do not close."""
+    """The fields of a line with their quoting removed; null if its quotes do not close.
+
+    A field that goes on after its closing quote, such as ``"A" Team``, is kept as it is written.
+    """
     separator = rf"\x{{{ord(delimiter):x}}}"
-    field = rf'{_QUOTED_FIELD}|[^"{separator}][^{separator}]*+|'
+    field = rf'{_QUOTED_FIELD}[^{separator}]*+|[^"{separator}][^{separator}]*+|'
     ended = F.concat(line, F.lit(delimiter))
     quotes_close = ended.rlike(rf"\A(?:(?:{field}){separator})*+\z") & (
         F.regexp_count(line, F.lit('"')) % 2 == 0
@@ -23,16 +26,14 @@ def csv_fields(line: Column, delimiter: str = ",") -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def decimal_number(text: Column) -> Column:
-    """The value of a decimal number; null for empty text and NaN for any other.
+def decimal_numbers(texts: Column) -> Column:
+    """The values of an array of decimal numbers and nulls; null if it holds any other text.
 
     A bare cast would also accept padding, ``Infinity``, hexadecimal and suffixes such as ``3d``.
     """
-    return (
-        F.when(text == "", None)
-        .when(text.rlike(_DECIMAL), text.cast("double"))
-        .otherwise(float("nan"))
-    )
+    are_decimal = F.concat_ws("\n", texts).rlike(rf"\A(?:{_DECIMAL}(?:\n{_DECIMAL})*+)?+\z")
+    return F.when(are_decimal, texts.try_cast("array<double>"))

@@ -5,13 +5,14 @@ WITH expected AS (
            list(column_name) FILTER (column_type = 'INTEGER') AS int_names
     FROM (DESCRIBE main.match_rows)
 ), tokens AS (
-    SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS raw
+    SELECT *, rtrim(line_text, chr(13)) AS content,
+           regexp_extract_all(content || ',', '("(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|),', 1) AS raw
     FROM export_lines
 ), split_lines AS (
-    SELECT * EXCLUDE (raw),
-           CASE WHEN array_to_string(raw, ',') = line_text
-                     AND len(string_split(line_text, '"')) % 2 = 1
-                THEN [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '') FOR f IN raw]
+    SELECT * EXCLUDE (content, raw),
+           CASE WHEN array_to_string(raw, ',') = content AND len(string_split(content, '"')) % 2 = 1
+                THEN [nullif(if(regexp_full_match(f, '"([^"]|"")*"'), replace(f[2:-2], '""', '"'), f), '')
+                      FOR f IN raw]
            END AS fields
     FROM tokens
 ), bound AS (

@@ -3,20 +3,24 @@
 Downloads differ in column order and extra columns, and hold broken lines and whole error pages.
 Spark's CSV source binds all files by the position of one header, and which lines it calls malformed
 depends on the columns selected. So the files are scanned as splittable text, and each line is bound
-by name to the header of its own file. No line is shuffled and none leaves the JVM.
+by name to the header of its own file. The text is read once, and no data line is shuffled or leaves
+the JVM.
 """
 
+import io
 import sys
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from draftlens.functions.arrays import computed_once
-from draftlens.functions.csv_text import csv_fields, decimal_number
+from draftlens.functions.csv_text import csv_fields, decimal_numbers
 from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.schema import MATCH_COLUMNS, MATCH_SCHEMA
+from draftlens.sources.files import locate_in_task
 from draftlens.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -25,17 +29,20 @@ _COLUMNS_OF_TYPE = {
     for kind in ("string", "int", "double")
 }
 _RANGES = {"int": (-(2**31), 2**31 - 1), "double": (-sys.float_info.max, sys.float_info.max)}
+_FILES_OPEN_AT_ONCE = 32
+_TYPED_CELL = {"string": "{}", "int": "try_cast(rint({}) AS int)", "double": "{}"}
 
 
-def read_csv_matches(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
-    """The 53 typed columns of every readable line in a CSV file, or in all files below a folder."""
-    return readable_rows(scan_lines(spark.read, location), delimiter)
+def read_csv_matches(spark: SparkSession, location: str | Sequence[str], delimiter: str = ",") -> DataFrame:
+    """The 53 typed columns of every readable line in CSV files, or in all files below a folder."""
+    parsed = parse_lines(_lines(spark, location), _headers(spark, location), delimiter)
+    return parsed.filter(F.col("reason").isNull()).select(*MATCH_COLUMNS)
 
 
 def read_csv_rejects(spark: SparkSession, location: str, delimiter: str = ",") -> DataFrame:
     """The lines that ``read_csv_matches`` skips, with their file, line number and reason."""
-    scanned = scan_lines(spark.read, location)
-    parsed = parse_lines(_with_row_id(scanned), _headers(scanned), delimiter)
+    lines = _lines(spark, location).withColumn("row_id", F.monotonically_increasing_id())
+    parsed = parse_lines(lines, _headers(spark, location), delimiter)
     block = ["file_name", "block_start"]
     # Row ids hold for one execution only, so the same pass keeps the rejects and counts the rest.
     kept = F.when(F.col("reason").isNotNull(), F.struct("row_id", "reason", "line_text"))
@@ -55,21 +62,6 @@ def read_csv_rejects(spark: SparkSession, location: str, delimiter: str = ",") -
     return rejected_lines(rejects.withColumn("line_no", line_no))
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """Each line with its file, and the offset of the block of that file which one task reads."""
-    return reader.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
-    )
-
-
-def readable_rows(scanned: DataFrame, delimiter: str = ",") -> DataFrame:
-    """The typed rows in the result of ``scan_lines``, which must hold whole files."""
-    parsed = parse_lines(scanned, _headers(scanned), delimiter)
-    return parsed.filter(F.col("reason").isNull()).drop(*scanned.columns, "reason")
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable ones among parsed lines that have a ``line_no``. A usable header is not one."""
     reason = F.col("reason")
@@ -82,60 +74,63 @@ def parse_lines(lines: DataFrame, headers: DataFrame, delimiter: str) -> DataFra
 
     ``reason`` is null if the line is readable. Otherwise it is the first of ``bad_header`` (the
     file lacks a column), ``bad_fields`` (open quote or wrong field count) and ``bad_number``.
+    Carriage returns at the end of a line belong to the line end.
     """
-    layout, fields = F.col("layout"), F.col("fields")
-
-    # Cells are converted an array at a time. Unrolled per column, the generated method would be too
-    # long for the JVM to compile.
-    def cells(kind: str, convert: Callable[[Column], Column]) -> Column:
-        texts = F.transform(layout[kind], lambda index: F.get(fields, index))
-        return F.transform(texts, convert).alias(kind)
-
-    converted = (
-        lines.join(broadcast_if_small(_layouts(headers, delimiter)), "file_name", "left")
-        .select("*", computed_once(csv_fields(F.col("line_text"), delimiter).alias("fields")))
-        .select(
-            "*",
-            computed_once(
-                cells("string", lambda text: F.when(text != "", text)),
-                cells("int", lambda text: F.rint(decimal_number(text))),
-                cells("double", decimal_number),
-                F.when(layout.isNull(), "bad_header")
-                .when(~F.array_size(fields).eqNullSafe(layout["width"]), "bad_fields")
-                .alias("bad_shape"),
-            ),
-        )
-    )
-    # An unreadable number is NaN, which is greater than all others.
-    out_of_range = [
-        (F.array_min(kind) < low) | (F.array_max(kind) > high) for kind, (low, high) in _RANGES.items()
+    layout, text = F.col("layout"), F.rtrim("line_text", F.lit("\r"))
+    cells = lines.join(broadcast_if_small(_layouts(headers, delimiter)), "file_name", "left")
+    cells = cells.select("*", computed_once(csv_fields(text, delimiter).alias("fields")))
+    # One step per type keeps each generated method short enough for the JVM to compile.
+    for kind, columns in _COLUMNS_OF_TYPE.items():
+        texts = (f"nullif(get(fields, get(layout.`{kind}`, {index})), '')" for index in range(len(columns)))
+        cells = cells.selectExpr("*", f"explode(array(array({', '.join(texts)}))) AS `{kind}_cells`")
+    numbers = (decimal_numbers(F.col(f"{kind}_cells")).alias(kind) for kind in _RANGES)
+    cells = cells.select("*", computed_once(*numbers))
+
+    is_unfit = [
+        F.isnull(kind) | (F.rint(F.array_min(kind)) < low) | (F.rint(F.array_max(kind)) > high)
+        for kind, (low, high) in _RANGES.items()
     ]
-    reason = F.coalesce("bad_shape", F.when(F.greatest(*out_of_range), "bad_number"))
+    reason = (
+        F.when(layout.isNull(), "bad_header")
+        .when(~F.array_size("fields").eqNullSafe(layout["width"]), "bad_fields")
+        .when(F.greatest(*is_unfit), "bad_number")
+    )
     typed = {
-        name: f"get(try_cast(`{kind}` AS array<{kind}>), {index}) AS `{name}`"
+        name: _TYPED_CELL[kind].format(f"get(`{kind}`, {index})") + f" AS `{name}`"
         for kind, columns in _COLUMNS_OF_TYPE.items()
         for index, name in enumerate(columns)
     }
-    return converted.withColumn("reason", reason).selectExpr(
+    return cells.withColumns({"string": F.col("string_cells"), "reason": reason}).selectExpr(
         *lines.columns, "reason", *(typed[name] for name in MATCH_COLUMNS)
     )
 
 
-def _with_row_id(scanned: DataFrame) -> DataFrame:
-    return scanned.withColumn("row_id", F.monotonically_increasing_id())
+def _lines(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
+    """Each line with its file, and the offset of the block of that file which one task reads."""
+    return spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _headers(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
+    """Each file's ``header``. Tasks go through the list of files and read one line of each."""
+    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
+    names = files.select(F.col("_metadata.file_path").alias("file_name"), "path")
+    return names.hint("rebalance").mapInArrow(_read_first_lines, "file_name string, header string")
 
 
-def _headers(scanned: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, or null if that cannot be a usable one."""
-    # Carrying only lines that could be a header keeps this pass a small hash aggregate.
-    candidate = F.when(F.col("line_text").contains("datacompleteness"), F.col("line_text"))
-    return (
-        _with_row_id(scanned.filter(F.col("block_start") == 0))
-        .groupBy("file_name", candidate.alias("candidate"))
-        .agg(F.min("row_id").alias("row_id"))
-        .groupBy("file_name")
-        .agg(F.min_by("candidate", "row_id").alias("header"))
-    )
+def _read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_line(location: str) -> str:
+        file_system, path = locate_in_task(location)
+        with io.BufferedReader(file_system.open_input_stream(path)) as file:
+            return file.readline().decode(errors="replace").removesuffix("\n")
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        for batch in batches:
+            headers = list(pool.map(first_line, batch["path"].to_pylist()))
+            yield pa.record_batch({"file_name": batch["file_name"], "header": headers})
 
 
 def _layouts(headers: DataFrame, delimiter: str) -> DataFrame:
@@ -147,7 +142,7 @@ def _layouts(headers: DataFrame, delimiter: str) -> DataFrame:
 
     found = {kind: indices(columns) for kind, columns in _COLUMNS_OF_TYPE.items()}
     layout = F.struct(F.size("names").alias("width"), *(found[kind].alias(kind) for kind in found))
-    names = csv_fields(F.ltrim("header", F.lit(_BYTE_ORDER_MARK)), delimiter)
+    names = csv_fields(F.ltrim(F.rtrim("header", F.lit("\r")), F.lit(_BYTE_ORDER_MARK)), delimiter)
     return (
         headers.select("file_name", computed_once(names.alias("names")))
         .filter(F.array_min(F.concat(*found.values())) >= 0)

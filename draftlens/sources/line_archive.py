@@ -1,10 +1,14 @@
 """CSV downloads that were archived as a table of ``file_name``, ``line_no`` and ``line_text``."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.operators.joins import broadcast_if_small
 from draftlens.operators.rows import union_all
 from draftlens.sources.csv_export import parse_lines
+from draftlens.sources.files import move, write_marker
 from draftlens.sources.scratch import scratch_folder
 from draftlens.sources.tables import read_line_archive
 
@@ -35,7 +39,7 @@ def restore_csv_files(archive: DataFrame, folder: str, lines_per_part: int = 200
     )
     (
         union_all([heads, body])
-        .withColumn("file", F.xxhash64("file_name", "part"))
+        .withColumn("file", F.concat_ws("-", F.md5("file_name"), "part"))
         .repartition("file")
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .select("file", "line_text")
@@ -44,6 +48,22 @@ def restore_csv_files(archive: DataFrame, folder: str, lines_per_part: int = 200
     )
 
 
+def deliver_new_files(archive: DataFrame, inbox: str) -> None:
+    """Restore into a watched folder those archived files that it does not hold yet.
+
+    They are written beside it and moved in together, so it never shows a half-written file.
+    """
+    spark = archive.sparkSession
+    write_marker(spark, f"{inbox}/_INBOX", "")
+    held = spark.read.load(inbox, format="binaryFile", recursiveFileLookup=True)
+    digests = held.select(F.regexp_extract("path", r"/file=(\w+)[^/]*/[^/]+$", 1).alias("digest")).distinct()
+    new = archive.join(broadcast_if_small(digests), F.md5("file_name") == F.col("digest"), "left_anti")
+    if not new.filter(F.col("line_no") != 1).isEmpty():
+        delivery = uuid4().hex
+        restore_csv_files(new, f"{inbox}-{delivery}")
+        move(spark, f"{inbox}-{delivery}", f"{inbox}/{delivery}")
+
+
 def restored_download(spark: SparkSession, data_dir: str) -> str:
     """Restore the download archived in a data folder and return where its CSV files now lie."""
     folder = f"{scratch_folder(spark)}/csv"

@@ -182,6 +182,7 @@ def awkward_tables(seed):
     downloaded = [row for number in range(30) for row in _random_game(rng, f"d{number}")]
     first = csv_lines(downloaded[:200])
     first += [first[0], "", first[3][:40], first[4] + ",surplus", '"' + first[5], first[6]]
+    first += [first[7] + "\r", '"quoted" ' + first[8]]
     files = {
         "first.csv": first,
         "reordered.csv": csv_lines(downloaded[200:], ["notes", *sorted(MATCH_COLUMNS)]),

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from draftlens.functions.csv_text import csv_fields
+from draftlens.plans import queries
 from draftlens.schema import MATCH_COLUMNS
 from draftlens.sources.csv_export import read_csv_matches, read_csv_rejects
 from draftlens.sources.line_archive import parse_archive, restore_csv_files
 from draftlens.sources.tables import read_line_archive
-from tests.builders import csv_lines, frame, game, player_row
+from tests.builders import csv_lines, frame, game, player_row, write_data_folder
 from tests.compare import assert_same_rows
+from tests.event_log import rows_read
 
 
 def fields_of(spark, lines, delimiter=","):
@@ -36,8 +38,29 @@ def test_fields_survive_writing_and_reading(spark, delimiter):
 
 
 def test_lines_with_open_quotes_have_no_fields(spark):
-    assert fields_of(spark, ['a,"b', '"a"",b', '"a"b,c', 'a,5" tall']) == [None] * 4
-    assert fields_of(spark, ['the "A" team,b']) == [['the "A" team', "b"]]
+    assert fields_of(spark, ['a,"b', '"a"",b', '"a"b",c', 'a,5" tall']) == [None] * 4
+    for name in ('the "A" team', '"A" Team', '"A, B" and "C"'):
+        assert fields_of(spark, [f"{name},b"]) == [[name, "b"]]
+
+
+def test_every_data_line_is_staged_rejected_or_incomplete(spark, tmp_path):
+    rows = [player_row(teamname="X", csdiffat15=7), player_row(datacompleteness="partial")]
+    header, whole, partial = csv_lines(rows)
+    lines = [whole + "\r", whole.replace("X", '"A" Team'), partial + "\r", whole + "x\r", "\r"]
+    folder = write_data_folder(tmp_path, files={"a.csv": [header + "\r", *lines]})
+    staged = queries.load_staging(spark, folder).select("teamname", "csdiffat15")
+    assert sorted(staged.collect()) == [('"A" Team', 7), ("X", 7)]
+    assert sorted(queries.rejected_csv_lines(spark, folder).collect()) == [
+        ("a.csv", 5, "bad_number", whole + "x\r"),
+        ("a.csv", 6, "bad_fields", "\r"),
+    ]
+
+
+def test_the_text_is_read_once(spark, tmp_path):
+    (tmp_path / "a 100%.csv").write_text("\n".join(csv_lines([player_row()] * 1000)))
+    loaded = []
+    assert rows_read(spark, lambda: loaded.extend(read_csv_matches(spark, str(tmp_path)).collect())) < 1010
+    assert len(loaded) == 1000
 
 
 def test_numbers_must_be_decimal_and_fit(spark, tmp_path):
