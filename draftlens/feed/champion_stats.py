@@ -1,61 +1,65 @@
 """Stored champion statistics that follow the feed by recounting only the slices it touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.feed.revisions import VERSION, current_messages, game_messages, newest_revisions
+from draftlens.feed.game_table import GameTable
+from draftlens.functions.match import is_team_row
 from draftlens.model.champion_stats import slice_rates, with_primary_role
 from draftlens.model.dimensions import primary_roles, role_counts
-from draftlens.operators.joins import broadcast_if_small, lookup
-from draftlens.operators.rows import complete_rows, team_rows, union_all
+from draftlens.operators.rows import team_rows
 from draftlens.schema import BAN_COLUMNS, PICK_COLUMNS, SLICE
 from draftlens.sources.stored_table import StoredTable
 
-_COUNTED_COLUMNS = (*SLICE, "position", "champion", "result", *PICK_COLUMNS, *BAN_COLUMNS)
+_PARTITION = "slice_group"
 
 
 class ChampionStatsTable:
-    """The champion statistics of an export and of the feed that has come since."""
+    """The champion statistics of an export and of the feed that has come since.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._stats = StoredTable(spark, f"{location}/stats")
-        self._export_roles = StoredTable(spark, f"{location}/export_roles")
+    Slices are hashed into ``slice_groups`` partitions; keep that number for the life of the table.
+    Each partition stores the few columns of its games that are counted, its rates and its counts of
+    roles. An update needs neither the export nor earlier messages, and leaves other partitions alone.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, slice_groups: int = 32):
+        self._slice_groups = slice_groups
+        self._drafts = GameTable(spark, f"{location}/drafts", _counted_columns, _PARTITION, self._group)
+        self._rates = StoredTable(spark, f"{location}/rates", _PARTITION)
+        self._roles = StoredTable(spark, f"{location}/roles", _PARTITION)
 
     def create(self, matches: DataFrame) -> None:
         """Start afresh from a full export."""
-        staging = complete_rows(matches)
-        self._export_roles.create(role_counts(staging))
-        roles = primary_roles(self._export_roles.read())
-        self._stats.create(with_primary_role(slice_rates(team_rows(staging)), roles))
-
-    def update(self, matches: DataFrame, feed: DataFrame) -> None:
-        """Apply *all* messages sent since ``matches``, the export that the table was created from.
-
-        A slice is recounted if any version of a fed game lies in it, which also clears what an
-        earlier update made of a version that has since been superseded. Primary roles span all
-        slices, so they are corrected by the difference that the fed games make.
-        """
-        staging = complete_rows(matches)
-        newest = broadcast_if_small(newest_revisions(feed))
-        sent = complete_rows(game_messages(feed)).select(*VERSION, "message_id", *_COUNTED_COLUMNS)
-        leaving = lookup(staging, newest, ["gameid"], "left_semi")
-        staying = lookup(staging, newest, ["gameid"], "left_anti")
-        entering = current_messages(sent, newest)
-
-        touched = broadcast_if_small(team_rows(union_all([leaving, sent])).select(*SLICE).distinct())
-        recounted = lookup(team_rows(union_all([staying, entering])), touched, SLICE, "left_semi")
-        unchanged = lookup(self.read().drop("primary_role"), touched, SLICE, "left_anti")
-
-        taken_back = role_counts(leaving).withColumn("played", -F.col("played"))
-        played = (
-            union_all([self._export_roles.read(), taken_back, role_counts(entering)])
-            .groupBy("champion", "position")
-            .agg(F.sum("played").alias("played"))
-            .filter(F.col("played") > 0)
-        )
-        rates = unchanged.unionByName(slice_rates(recounted))
-        self._stats.replace(with_primary_role(rates, primary_roles(played)))
+        self._rates.abandon()
+        self._drafts.create(matches)
+        self._roles.create(self._count_roles(self._drafts.read()))
+        self._rates.create(self._count_rates(self._drafts.read()))
+
+    def update(self, feed: DataFrame) -> None:
+        """Apply messages, in any pieces and order. An update that was stopped must be run again."""
+        touched = self._drafts.merge(feed)
+        drafts = self._drafts.read(touched)
+        self._roles.replace(self._count_roles(drafts), touched)
+        self._rates.replace(self._count_rates(drafts), touched)
 
     def read(self) -> DataFrame:
-        """The current statistics."""
-        return self._stats.read()
+        """The current statistics. Primary roles span all slices, so they are attached here."""
+        played = self._roles.read().groupBy("champion", "position").agg(F.sum("played").alias("played"))
+        return with_primary_role(self._rates.read().drop(_PARTITION), primary_roles(played))
+
+    def _group(self) -> Column:
+        return F.pmod(F.hash(*SLICE), F.lit(self._slice_groups))
+
+    def _count_rates(self, drafts: DataFrame) -> DataFrame:
+        rates = slice_rates(team_rows(drafts))
+        return rates.withColumn(_PARTITION, self._group()).hint("rebalance", _PARTITION)
+
+    def _count_roles(self, drafts: DataFrame) -> DataFrame:
+        return role_counts(drafts.withColumn(_PARTITION, self._group()), _PARTITION)
+
+
+def _counted_columns(staging: DataFrame, *extra: str) -> DataFrame:
+    of_team = ("result", *PICK_COLUMNS, *BAN_COLUMNS)
+    draft = [F.when(is_team_row(), F.col(name)).alias(name) for name in of_team]
+    rows = staging.select("gameid", *SLICE, "position", "champion", *draft, *extra)
+    return rows.hint("rebalance", _PARTITION)

@@ -1,6 +1,6 @@
 """Stored per-game tables that take whole-game inserts, replacements and deletions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from draftlens.model.facts import fact_team_game
 from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.operators.rows import complete_rows, union_all
 from draftlens.schema import MATCH_COLUMNS
-from draftlens.sources.stored_table import StoredTable
+from draftlens.sources.scratch import checkpoint
+from draftlens.sources.stored_table import LOG_LENGTH, StoredTable
 
-_BOOKKEEPING = ("revision", "message_id", "month")
+INDEX_BUCKETS = 16
 
 
 def _month() -> Column:
@@ -24,59 +25,96 @@ def _month() -> Column:
 class GameTable:
     """A table derived row by row from staging and kept current from the feed.
 
-    It is partitioned by the month of play. Corrections concern recent games, so a merge rewrites
-    only a few months and reads nothing but the game ids of the rest.
+    By default it is partitioned by the month of play. An index, bucketed by game id, lists the
+    partitions that each game has ever been in, so a merge reads and rewrites only those.
 
     Fed rows keep their revision and message id, and every fed game leaves a hidden row with just
     its revision. So the feed can be merged in any pieces and any order, and more than once: a
     revision may span merges, and a late lower one cannot bring a withdrawn game back.
     """
 
-    def __init__(self, spark: SparkSession, location: str, derive: Callable[..., DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        derive: Callable[..., DataFrame],
+        partition: str = "month",
+        partition_of_row: Callable[[], Column] = _month,
+    ):
         """``derive(staging, *extra)`` gives the table's rows, followed by the extra columns."""
-        self._table = StoredTable(spark, location, partition_by="month")
-        self._derive = derive
+        self._table = StoredTable(spark, location, partition)
+        self._index = StoredTable(spark, f"{location}/index", "bucket")
+        self._derive = lambda rows: derive(complete_rows(rows), "revision", "message_id", partition)
+        self._partition = partition
+        self._partition_of_row = partition_of_row
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._table.exists()
+        return self._table.exists() and self._index.exists()
 
     def create(self, matches: DataFrame) -> None:
         """Start afresh from a full export."""
         unfed = {"revision": F.lit(None).cast("int"), "message_id": F.lit(None).cast("long")}
-        rows = matches.withColumns({**unfed, "month": _month()})
-        self._table.create(self._derive(complete_rows(rows), *_BOOKKEEPING))
-
-    def merge(self, feed: DataFrame) -> None:
-        """Let each fed game's highest revision so far replace the game's stored rows."""
-        self.merge_entries(self.entries(feed))
-
-    def entries(self, feed: DataFrame) -> DataFrame:
-        """The rows, hidden ones included, that messages would add. Works on a stream too."""
-        messages = game_messages(feed).withColumn("month", _month())
-        visible = self._derive(complete_rows(messages), *_BOOKKEEPING)
-        return union_all([visible, messages.select(*VERSION, "month")])
-
-    def merge_entries(self, entries: DataFrame) -> None:
-        """Merge the result of ``entries``."""
-        stored = self._table.read()
-        fed = broadcast_if_small(entries.select("gameid").distinct())
-        whereabouts = stored.select("gameid", "month").distinct()
-        touched = union_all([lookup(whereabouts, fed, ["gameid"], "left_semi"), entries])
-        months = [row.month for row in touched.select("month").distinct().collect()]
-        if not months:
-            return
-        affected = stored.filter(F.col("month").isin(months))
-        fed_before = affected.filter(F.col("revision").isNotNull())
-        contenders = lookup(fed_before, fed, ["gameid"], "left_semi").unionByName(entries)
-        winners = current_messages(contenders, broadcast_if_small(newest_revisions(contenders)))
-        bystanders = lookup(affected, fed, ["gameid"], "left_anti")
-        self._table.replace(bystanders.unionByName(winners), months)
-
-    def read(self) -> DataFrame:
-        """The current rows with their ``revision``, which is 0 for rows of the export."""
+        self._index.abandon()
+        self._table.create(self._derive(self._placed(matches).withColumns(unfed)))
+        self._index.create(self._whereabouts(self._table.read()).hint("rebalance", "bucket"))
+
+    def merge(self, feed: DataFrame) -> list[int]:
+        """Let each fed game's highest revision so far replace its rows; return the partitions touched."""
+        return self._fold_in(self._table.pending().unionByName(self._entries(feed)))
+
+    def append(self, feed: DataFrame) -> None:
+        """Like ``merge`` to a reader, but the stored rows are only rewritten once the log is full."""
+        self._table.append(self._entries(feed).distinct())
+        if self._table.pending_appends() >= LOG_LENGTH:
+            self._fold_in(self._table.pending())
+
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of all or some partitions, with their ``revision``: 0 for the export."""
+        rows = self._table.read()
+        if self._table.pending_appends():
+            rows = _superseded_by(self._table.pending(), rows)
+        if partitions is not None:
+            rows = rows.filter(F.col(self._partition).isin(partitions))
         visible = F.col("revision").isNull() | F.col("message_id").isNotNull()
-        return self._table.read().filter(visible).fillna({"revision": 0}).drop("message_id", "month")
+        return rows.filter(visible).fillna({"revision": 0}).drop("message_id", self._partition)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._partition, self._partition_of_row())
+
+    def _entries(self, feed: DataFrame) -> DataFrame:
+        """The rows, hidden ones included, that messages would add."""
+        messages = self._placed(game_messages(feed))
+        return union_all([self._derive(messages), messages.select(*VERSION, self._partition)])
+
+    def _whereabouts(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("gameid"), F.lit(INDEX_BUCKETS)).cast("int").alias("bucket")
+        return game_messages(rows).select("gameid", self._partition, bucket).distinct()
+
+    def _fold_in(self, entries: DataFrame) -> list[int]:
+        arriving = checkpoint(self._whereabouts(entries))
+        buckets = _values(arriving, "bucket")
+        index = self._index.read().filter(F.col("bucket").isin(buckets)).unionByName(arriving)
+        fed = broadcast_if_small(arriving.select("gameid"))
+        touched = _values(lookup(index, fed, ["gameid"], "left_semi"), self._partition)
+        # The index goes first and forgets nothing, so a merge that is run again touches the same rows.
+        self._index.replace(index.distinct().hint("rebalance", "bucket"), buckets)
+        affected = self._table.read().filter(F.col(self._partition).isin(touched))
+        self._table.replace(_superseded_by(entries, affected), touched)
+        return touched
+
+
+def _superseded_by(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows, with each game of the entries at the highest revision of either."""
+    fed = broadcast_if_small(entries.select("gameid").distinct())
+    fed_before = stored.filter(F.col("revision").isNotNull())
+    contenders = lookup(fed_before, fed, ["gameid"], "left_semi").unionByName(entries)
+    winners = current_messages(contenders, broadcast_if_small(newest_revisions(contenders)))
+    return lookup(stored, fed, ["gameid"], "left_anti").unionByName(winners)
+
+
+def _values(rows: DataFrame, partition: str) -> list[int]:
+    return rows.agg(F.collect_set(partition)).first()[0]
 
 
 def staging_table(spark: SparkSession, location: str) -> GameTable:

@@ -27,9 +27,8 @@ def incremental_champion_stats(
 ) -> DataFrame:
     """Store the export's champion statistics, bring them up to date, and return them."""
     table = ChampionStatsTable(spark, f"{output or scratch_folder(spark)}/current_champion_stats")
-    matches = read_matches(spark, data_dir)
-    table.create(matches)
-    table.update(matches, read_feed(spark, data_dir))
+    table.create(read_matches(spark, data_dir))
+    table.update(read_feed(spark, data_dir))
     return table.read()
 
 

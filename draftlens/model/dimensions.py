@@ -33,6 +33,11 @@ def dim_game(staging: DataFrame) -> DataFrame:
     return games.withColumn("gamelength_min", game_minutes("gamelength_sec"))
 
 
+def calendar_rows(staging: DataFrame) -> DataFrame:
+    """Each league, day and patch once. These few rows give the same leagues and days as staging."""
+    return staging.select("league", F.substring("date", 1, 10).alias("date"), "patch").distinct()
+
+
 def dim_league(staging: DataFrame) -> DataFrame:
     """Every league, the null one included, with its region."""
     return staging.select("league").distinct().withColumn("region", league_region("league"))
@@ -52,11 +57,11 @@ def dim_date(staging: DataFrame) -> DataFrame:
     return days.select("date", *calendar_attributes("date"), patch.alias("patch"))
 
 
-def role_counts(staging: DataFrame) -> DataFrame:
-    """How often each champion was ``played`` in each position."""
+def role_counts(staging: DataFrame, *keys: str) -> DataFrame:
+    """How often each champion was ``played`` in each position, per key."""
     return (
         player_rows(staging, required="champion")
-        .groupBy("champion", "position")
+        .groupBy(*keys, "champion", "position")
         .agg(F.count("*").alias("played"))
     )
 
@@ -74,7 +79,12 @@ def champion_roles(staging: DataFrame) -> DataFrame:
 
 def dim_champion(staging: DataFrame) -> DataFrame:
     """Every played champion with its primary role. Being picked or banned is not enough."""
-    return champion_roles(staging).select(
+    return champion_dimension(champion_roles(staging))
+
+
+def champion_dimension(roles: DataFrame) -> DataFrame:
+    """The champion dimension, given the ``champion_roles``."""
+    return roles.select(
         F.col("champion").alias("champion_name"),
         "primary_role",
         role_order("primary_role").alias("role_order"),

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from draftlens.sources.scratch import store
 # Spark overwrites only partitions that receive a row, so each replaced one also gets a blank row.
 _FILLER = "is_filler"
 _WHOLE_TABLE = "part"
+_INTERNAL = ("copy", _FILLER, _WHOLE_TABLE)
+LOG_LENGTH = 16
 
 
 class StoredTable:
@@ -23,6 +26,10 @@ class StoredTable:
     Each partition has two copies, as in a blue-green deployment. An update overwrites the idle copy
     and then names it in a small state file. Until then readers see the old rows, so an update that
     stops has no effect and can simply be run again.
+
+    Small changes can be appended to a log instead, at a cost that does not depend on the table. The
+    owner applies the ``pending`` rows when it reads, and folds them in with ``replace`` once the log
+    is full. The log's folders are then used again, so it never grows beyond that.
     """
 
     def __init__(self, spark: SparkSession, location: str, partition_by: str = _WHOLE_TABLE):
@@ -34,13 +41,17 @@ class StoredTable:
         """Whether the table has been created."""
         return bool(self._states())
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table afresh from ``rows``."""
+    def abandon(self) -> None:
+        """Let the table count as missing until it is created again."""
         for state in self._states():
             write_marker(self._spark, self._state_file(state["version"]), "")
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table afresh from ``rows``."""
+        self.abandon()
         rows = self._as_stored(rows).withColumn("copy", F.lit(0))
         store(rows, f"{self._location}/data", [self._partition, "copy"])
-        self._commit({"version": 0, "schema": rows.schema.jsonValue(), "in_second_copy": []})
+        self._commit({"version": 0, "schema": rows.schema.jsonValue(), "in_second_copy": [], "log": []})
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -48,15 +59,37 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
         current = (F.col("copy") == self._live_copy(state)) & ~F.col(_FILLER)
         rows = reader.parquet(f"{self._location}/data").filter(current)
-        return rows.drop("copy", _FILLER, _WHOLE_TABLE)
+        return rows.drop(*_INTERNAL)
 
-    def replace(self, rows: DataFrame, partitions: Sequence[int] = (0,)) -> None:
-        """Make ``rows`` the content of the given partitions, or of an unpartitioned table."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with the table's columns to the log."""
+        state = self._state()
+        state["version"] += 1
+        # A folder is free again only a whole log later, so that a slow reader can finish.
+        turn = state["version"] % (2 * LOG_LENGTH + 2)
+        slot = next(slot for slot in count(turn) if slot not in state["log"])
+        rows.write.mode("overwrite").parquet(f"{self._location}/log/{slot}")
+        self._commit(state | {"log": [*state["log"], slot]})
+
+    def pending_appends(self) -> int:
+        """How many appends the log holds. At ``LOG_LENGTH`` it is time to fold them in."""
+        return len(self._state()["log"])
+
+    def pending(self) -> DataFrame:
+        """The rows of the log."""
         state = self._state()
+        stored = StructType.fromJson(state["schema"])
+        schema = StructType([field for field in stored if field.name not in _INTERNAL])
+        return self._spark.read.schema(schema).parquet(*(f"{self._location}/log/{n}" for n in state["log"]))
+
+    def replace(self, rows: DataFrame, partitions: Sequence[int] = (0,)) -> None:
+        """Make ``rows`` the content of the given partitions, or of the whole table; empty the log."""
+        state = self._state() | {"log": []}
         state["version"] += 1
         state["in_second_copy"] = sorted({*state["in_second_copy"]} ^ {*partitions})
+        replaced = F.lit(list(partitions)).cast("array<int>")
         fillers = self._spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(partitions))).alias(self._partition), F.lit(True).alias(_FILLER)
+            F.explode(replaced).alias(self._partition), F.lit(True).alias(_FILLER)
         )
         rows = union_all([self._as_stored(rows), fillers]).withColumn("copy", self._live_copy(state))
         writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
@@ -87,4 +120,4 @@ class StoredTable:
         states = self._states()
         if not states:
             raise UnfinishedBuildError(f"No table in {self._location}; create it first.")
-        return states[-1]
+        return {"log": []} | states[-1]

@@ -3,67 +3,63 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from draftlens.feed.revisions import VERSION, game_messages
 from draftlens.functions.match import is_win
 from draftlens.functions.numbers import percent
 from draftlens.operators.draft import appearances, draft_actions, sum_draft_counts
-from draftlens.operators.joins import broadcast_if_small, lookup
-from draftlens.operators.rows import complete_rows, team_rows, union_all
+from draftlens.operators.rows import complete_rows, team_rows
 from draftlens.schema import BAN_COLUMNS, PICK_COLUMNS
-from draftlens.streaming.job import BatchLog, StreamJob, each_message_once
+from draftlens.sources.stored_table import StoredTable
+from draftlens.streaming.job import JOIN_SALTS, StreamJob, each_message_once, first_of_each, salted_join
 
-_TOTALS = "patch string, champion string, picks long, bans long, wins long"
+_TOTALS = "patch string, champion string, picks long, bans long, wins long, batch long"
 
 
 class LiveChampionMeta(StreamJob):
     """Totals per patch and champion over the highest revision of every fed game.
 
-    A streaming aggregate cannot retract, so drafts go into a ledger, and each batch adds to the
-    totals of the batch before what it changes in its own games. Both depend only on earlier
-    batches, which makes a replay harmless. No game is ever gathered into one task.
+    Every draft is added when it arrives, and taken back once when a higher revision of its game is
+    known, whichever of the two came first. They meet in a join whose state is indexed by game, so a
+    batch looks up only its own games, and then adds its balance to the small table of totals.
     """
 
-    def __init__(self, source: DataFrame, output: str):
+    def __init__(self, source: DataFrame, output: str, salts: int = JOIN_SALTS):
         super().__init__(source, output)
-        messages = game_messages(source)
+        self._salts = salts
+        self._totals = StoredTable(self.spark, f"{output}/totals")
+        if not self._totals.exists():
+            self._totals.create(self.spark.createDataFrame([], _TOTALS))
+
+    def _writer(self) -> DataStreamWriter:
+        messages = game_messages(self.source)
         draft = F.struct("patch", "result", *PICK_COLUMNS, *BAN_COLUMNS).alias("draft")
         drafts = each_message_once(team_rows(complete_rows(messages)), *VERSION, draft)
         # Any message, with a draft or not, proves that its revision exists.
-        self._entries = union_all([drafts, messages.select(*VERSION)])
-        self._ledger = BatchLog(self.spark, f"{output}/ledger", self._entries.schema)
-        self._totals = BatchLog(self.spark, f"{output}/totals", StructType.fromDDL(_TOTALS))
-
-    def _writer(self) -> DataStreamWriter:
-        return self._entries.writeStream.foreachBatch(self._apply)
+        known = first_of_each(messages.select(*VERSION), VERSION).withColumnRenamed("revision", "known")
+        superseded = (
+            salted_join(drafts, known, ["gameid"], F.col("message_id"), self._salts)
+            .filter(F.col("revision") < F.col("known"))
+            .dropDuplicates(["message_id"])
+        )
+        added = drafts.select("draft.*", F.lit(1).alias("sign"))
+        return added.union(superseded.select("draft.*", F.lit(-1))).writeStream.foreachBatch(self._apply)
 
-    def _apply(self, entries: DataFrame, batch_id: int) -> None:
-        self._ledger.write(entries.distinct(), batch_id)
-        steps = union_all([self._totals.read_batch(batch_id - 1), _changes(self._ledger.read(), batch_id)])
-        self._totals.write(sum_draft_counts(steps, "patch").filter(appearances() > 0), batch_id)
+    def _apply(self, drafts: DataFrame, batch_id: int) -> None:
+        totals = self._totals.read()
+        if not totals.filter(F.col("batch") == batch_id).isEmpty():
+            # A replayed batch is already counted, but must still run for the join to save its state.
+            drafts.write.format("noop").mode("append").save()
+            return
+        updated = sum_draft_counts(totals.drop("batch").unionByName(_signed_counts(drafts)), "patch")
+        self._totals.replace(updated.withColumn("batch", F.lit(batch_id).cast("long")))
 
     def result(self) -> DataFrame:
-        totals = self._totals.read_batch(self._totals.last_batch())
+        totals = self._totals.read().drop("batch").filter(appearances() > 0)
         return totals.withColumn("winrate_pct", percent("wins", "picks"))
 
 
-def _changes(ledger: DataFrame, batch_id: int) -> DataFrame:
-    """Signed counts: plus for drafts that begin to count with the batch, minus for those that stop."""
-    batch, revision = F.col("batch"), F.col("revision")
-    arrived = broadcast_if_small(ledger.filter(batch == batch_id).select("gameid").distinct())
-    history = lookup(ledger.filter(batch <= batch_id), arrived, ["gameid"], "left_semi")
-    highest = history.groupBy("gameid").agg(
-        F.max(revision).alias("now"), F.max(F.when(batch < batch_id, revision)).alias("before")
-    )
-    counts_now = revision == F.col("now")
-    counted_before = (batch < batch_id) & (revision == F.col("before"))
-    drafts = (
-        lookup(history, highest, ["gameid"])
-        .filter(counts_now != counted_before)
-        .select("draft.*", F.when(counts_now, 1).otherwise(-1).alias("sign"))
-    )
-
+def _signed_counts(drafts: DataFrame) -> DataFrame:
     def signed(condition: Column) -> Column:
         return F.when(condition, F.col("sign")).otherwise(0)
 

@@ -11,7 +11,7 @@ from draftlens.operators.draft import draft_actions
 from draftlens.operators.rows import complete_rows, team_rows
 from draftlens.schema import BAN_COLUMNS, BLUE, PICK_COLUMNS, RED
 from draftlens.sources.files import exists
-from draftlens.streaming.job import StreamJob, each_message_once
+from draftlens.streaming.job import JOIN_SALTS, StreamJob, each_message_once, salted_join
 
 # The two team messages of a game belong together if they were sent within ten minutes.
 _MAX_GAP_MICROS = 10 * 60 * 1_000_000
@@ -51,9 +51,12 @@ class Scorelines(EventLog):
     It is a ``comeback`` if the winner was behind in gold at 15 minutes.
     """
 
+    def __init__(self, source: DataFrame, output: str, salts: int = JOIN_SALTS):
+        super().__init__(source, output)
+        self._salts = salts
+
     def _events(self) -> DataFrame:
-        # With the time slot in the key, a message is compared only with those sent near it, and a
-        # game with very many messages is spread over the tasks.
+        # With the time slot in the key, a message is compared only with those sent near it.
         slot_micros = 2 * _MAX_GAP_MICROS
         blues = self._side(BLUE, "blue").withColumn("slot", F.expr(f"blue.sent div {slot_micros}"))
         earliest = F.expr(f"(red.sent - {_MAX_GAP_MICROS}) div {slot_micros}")
@@ -64,7 +67,7 @@ class Scorelines(EventLog):
         red_won = (red.result == 1) & (blue.result == 0)
         winner_lead = F.when(blue_won, blue.golddiffat15).when(red_won, red.golddiffat15)
         return (
-            blues.join(reds, [*VERSION, "slot"])
+            salted_join(blues, reds, [*VERSION, "slot"], blue.message_id, self._salts)
             .filter(F.abs(blue.sent - red.sent) <= _MAX_GAP_MICROS)
             .select(
                 blue.message_id.alias("blue_message_id"),

@@ -1,5 +1,7 @@
 """Keep stored tables current as downloads and messages arrive."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,14 +10,17 @@ from draftlens.feed.game_table import GameTable
 from draftlens.functions.match import is_team_row
 from draftlens.operators.rows import complete_rows
 from draftlens.schema import MATCH_SCHEMA
-from draftlens.sources.csv_export import readable_rows, scan_lines
-from draftlens.sources.scratch import materialize
+from draftlens.sources.csv_export import read_csv_matches
 from draftlens.streaming.job import BatchLog, StreamJob, file_stream_reader
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_PATTERN_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def download_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The lines of the CSV files that appear, whole, below a folder."""
-    return scan_lines(file_stream_reader(spark, max_files), folder)
+    """The ``path`` of each CSV file that appears, whole, below a folder."""
+    reader = file_stream_reader(spark, max_files).format("binaryFile").schema(_FILE_SCHEMA)
+    return reader.load(folder, recursiveFileLookup=True).select("path")
 
 
 class DownloadLoader(StreamJob):
@@ -28,8 +33,10 @@ class DownloadLoader(StreamJob):
     def _writer(self) -> DataStreamWriter:
         return self.source.writeStream.foreachBatch(self._load)
 
-    def _load(self, lines: DataFrame, batch_id: int) -> None:
-        self._staging.write(complete_rows(readable_rows(lines)), batch_id)
+    def _load(self, files: DataFrame, batch_id: int) -> None:
+        # These are the few names that the stream has just listed for this batch.
+        if paths := [_PATTERN_CHARACTER.sub(r"\\\g<0>", row.path) for row in files.collect()]:
+            self._staging.write(complete_rows(read_csv_matches(self.spark, paths)), batch_id)
 
     def result(self) -> DataFrame:
         return self._staging.read().drop("batch")
@@ -45,17 +52,14 @@ def load_summary(staging: DataFrame) -> DataFrame:
 
 
 class GameTableUpdater(StreamJob):
-    """Merges each batch of the feed into a game table. A replayed batch changes nothing."""
+    """Appends each batch of the feed to a game table. A replayed batch changes nothing."""
 
     def __init__(self, source: DataFrame, output: str, table: GameTable):
         super().__init__(source, output)
         self._table = table
 
     def _writer(self) -> DataStreamWriter:
-        return self._table.entries(self.source).writeStream.foreachBatch(self._merge)
-
-    def _merge(self, entries: DataFrame, _batch_id: int) -> None:
-        self._table.merge_entries(materialize(entries))
+        return self.source.writeStream.foreachBatch(lambda batch, _batch_id: self._table.append(batch))
 
     def result(self) -> DataFrame:
         return self._table.read()

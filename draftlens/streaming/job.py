@@ -15,8 +15,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from draftlens.schema import FEED_SCHEMA
 from draftlens.sources.files import exists, is_file, list_names, write_marker
 
+JOIN_SALTS = 8
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BATCH_BYTES_PER_CORE = 256 << 20
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 8
 _SETTINGS_LOCK = Lock()
 
 
@@ -39,19 +42,36 @@ def feed_stream(spark: SparkSession, location: str, max_files: int | None = None
 
 
 def each_message_once(messages: DataFrame, *columns: Column | str) -> DataFrame:
-    """The chosen columns of the messages, without resent ones. Only the ids are kept as state.
+    """The chosen columns of the messages, without resent ones."""
+    return first_of_each(messages.select("message_id", *columns), ["message_id"])
+
+
+def first_of_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of a stream for each key. Only the keys are kept as state.
 
     Streaming deduplication has no map-side step, so a message caught in a retry loop would flood
-    one task. Copies are therefore thinned out within each Arrow batch before the shuffle.
+    one task. Copies are therefore thinned out within each Arrow batch before the shuffle. Doing that
+    in the JVM would take a second, salted deduplication, and so twice the state.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = places.group_by(key, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+
 
-    narrow = messages.select("message_id", *columns)
-    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["message_id"])
+def salted_join(spread: DataFrame, repeated: DataFrame, keys: list[str], by: Column, salts: int) -> DataFrame:
+    """Join two streams so that a hot key works in ``salts`` tasks, which adaptive execution won't do.
+
+    Rows of ``spread`` are dealt out ``by`` a column, and those of ``repeated`` go to every salt. The
+    salts are part of the state, so their number must stay the same over restarts.
+    """
+    left = spread.withColumn("salt", F.pmod(F.hash(by), F.lit(salts)))
+    right = repeated.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    return left.join(right, [*keys, "salt"]).drop("salt")
 
 
 class StreamJob(ABC):
@@ -70,38 +90,47 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for input every ``interval``; without one, stop after what is there now."""
+    def start(self, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Look for input every ``interval``; without one, stop after what is there now.
+
+        ``state_partitions`` is fixed for good at the first start. Without it, the session's shuffle
+        width holds if that was set, and else the number of cores that the cluster has just now.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.output}/checkpoint")
-        # State grows with the feed, so it lives on disk. Its partitioning is fixed at the first
-        # start and is never coalesced, so by default it follows the size of the cluster.
+        # State grows with the feed, so it lives on disk.
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            _PARTITIONS: str(max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)),
         }
-        with _default_settings(self.spark, defaults):
+        chosen = {_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        with _starting_settings(self.spark, defaults, chosen):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived and return the result."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
         return self.result()
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a starting query copies them."""
+def _starting_settings(
+    spark: SparkSession, defaults: Mapping[str, str], chosen: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply the chosen settings, and defaults where the session has none, while a query copies them."""
     with _SETTINGS_LOCK:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        before = {key: spark.conf.get(key, None) for key in defaults}
+        for key, value in before.items():
+            spark.conf.set(key, chosen.get(key) or value or defaults[key])
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class BatchLog:
@@ -134,11 +163,5 @@ class BatchLog:
             return self._spark.createDataFrame([], schema)
         return self._spark.read.schema(schema).parquet(self._location).filter(F.col("batch") <= last)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch; none for batch -1."""
-        if batch_id < 0:
-            return self._spark.createDataFrame([], self._schema)
-        return self._spark.read.schema(self._schema).parquet(f"{self._location}/batch={batch_id}")
-
     def _marker(self, batch_id: int) -> str:
         return f"{self._location}/batch={batch_id}/_WRITTEN"

@@ -13,28 +13,44 @@ from draftlens.functions.numbers import percent_where
 from draftlens.operators.ranking import best_per_group
 from draftlens.operators.rows import complete_rows, player_rows
 from draftlens.quality.checks import MAX_NULL_PCT
-from draftlens.streaming.job import BatchLog, StreamJob, each_message_once
+from draftlens.sources.stored_table import LOG_LENGTH, StoredTable
+from draftlens.streaming.job import StreamJob, each_message_once
 
 
 class RunningAggregate(StreamJob):
-    """Each batch stores only the groups that it changed; a reader takes the latest of each."""
+    """Each batch logs only the groups that it changed, and a full log is folded into the table."""
 
     key: Sequence[str]
 
     def __init__(self, source: DataFrame, output: str):
         super().__init__(source, output)
         self._groups = self._aggregate()
-        self._updates = BatchLog(self.spark, f"{output}/updates", self._groups.schema)
+        self._table = StoredTable(self.spark, f"{output}/groups")
+        if not self._table.exists():
+            self._table.create(_of_batch(self.spark.createDataFrame([], self._groups.schema), 0))
 
     @abstractmethod
     def _aggregate(self) -> DataFrame:
         """The streaming aggregate, with one row per ``key``."""
 
     def _writer(self) -> DataStreamWriter:
-        return self._groups.writeStream.outputMode("update").foreachBatch(self._updates.write)
+        return self._groups.writeStream.outputMode("update").foreachBatch(self._update)
+
+    def _update(self, groups: DataFrame, batch_id: int) -> None:
+        self._table.append(_of_batch(groups, batch_id))
+        if self._table.pending_appends() >= LOG_LENGTH:
+            self._table.replace(self._latest())
+
+    def _latest(self) -> DataFrame:
+        versions = self._table.read().unionByName(self._table.pending())
+        return best_per_group(versions, self.key, [F.desc("batch")])
 
     def result(self) -> DataFrame:
-        return best_per_group(self._updates.read(), self.key, [F.desc("batch")]).drop("batch")
+        return self._latest().drop("batch")
+
+
+def _of_batch(groups: DataFrame, batch_id: int) -> DataFrame:
+    return groups.withColumn("batch", F.lit(batch_id).cast("long"))
 
 
 class GameAssembly(RunningAggregate):

@@ -4,13 +4,10 @@ Given the same ``output`` again, a job resumes and reads only the files that hav
 Without one it works in a scratch folder.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.feed.game_table import team_fact_table
-from draftlens.sources.files import exists, move
-from draftlens.sources.line_archive import restore_csv_files
+from draftlens.sources.line_archive import deliver_new_files
 from draftlens.sources.scratch import scratch_folder
 from draftlens.sources.tables import feed_location, read_line_archive, read_matches
 from draftlens.streaming.champion_meta import LiveChampionMeta
@@ -37,11 +34,7 @@ def stream_export_files(spark: SparkSession, data_dir: str, output: str | None =
     """Load the archived download through a watched folder; count what reached staging."""
     folder = _job_folder(spark, output, "downloads")
     inbox = f"{folder}/inbox"
-    if not exists(spark, inbox):
-        # A watched folder must never show a half-written file.
-        unpacking = f"{folder}/unpacking-{uuid4().hex}"
-        restore_csv_files(read_line_archive(spark, data_dir), unpacking)
-        move(spark, unpacking, inbox)
+    deliver_new_files(read_line_archive(spark, data_dir), inbox)
     return load_summary(DownloadLoader(download_stream(spark, inbox), folder).catch_up())
 
 

@@ -3,15 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from draftlens.feed import champion_stats
 from draftlens.feed.champion_stats import ChampionStatsTable
 from draftlens.feed.game_table import staging_table
 from draftlens.feed.revisions import export_changes
-from draftlens.schema import FEED_SCHEMA
+from draftlens.model.queries import fact_champion_stats
+from draftlens.operators.rows import complete_rows
+from draftlens.schema import FEED_SCHEMA, SLICE
 from draftlens.sources import stored_table
 from draftlens.sources.files import write_marker
 from draftlens.sources.tables import read_feed, read_matches
 from tests.builders import frame, game, messages
 from tests.compare import assert_matches_sql
+from tests.event_log import rows_read
 
 
 @pytest.fixture
@@ -66,10 +70,10 @@ def test_statistics_follow_a_growing_feed_with_a_stop(spark, awkward, tmp_path,
     matches, feed = read_matches(spark, awkward), read_feed(spark, awkward)
     table = ChampionStatsTable(spark, str(tmp_path))
     table.create(matches)
-    table.update(matches, feed.filter(F.col("revision") < 2))
-    stopped(table.update, matches, feed)
+    table.update(feed.filter(F.col("revision") < 2))
+    stopped(table.update, feed)
     for _ in range(2):
-        table.update(matches, feed)
+        table.update(feed)
         assert_matches_sql(table.read(), "incremental_champion_stats", awkward)
 
 
@@ -79,12 +83,34 @@ def test_roles_change_in_untouched_slices_and_abandoned_slices_vanish(spark, tmp
     table.create(matches)
     first = messages(game("new", blue="BACDE", patch="16.02"), 1, 0)
     second = messages(game("new", blue="BACDE", patch="16.03"), 2, 100)
-    table.update(matches, frame(spark, first, FEED_SCHEMA))
-    table.update(matches, frame(spark, first + second, FEED_SCHEMA))
+    table.update(frame(spark, first, FEED_SCHEMA))
+    table.update(frame(spark, second, FEED_SCHEMA))
     rows = table.read().filter("champion = 'A'").select("league", "patch", "primary_role")
     assert sorted(rows.collect()) == [("LCK", "16.03", "jng"), ("LEC", "16.01", "jng")]
 
 
+def test_a_rerun_finishes_an_update_that_stopped_before_recounting(spark, awkward, tmp_path, monkeypatch):
+    table, feed = ChampionStatsTable(spark, str(tmp_path), slice_groups=8), read_feed(spark, awkward)
+    table.create(read_matches(spark, awkward))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(champion_stats, "slice_rates", None)
+        table.update(feed)
+    table.update(feed)
+    assert_matches_sql(table.read(), "incremental_champion_stats", awkward)
+
+
+def test_an_update_of_one_game_reads_little_and_leaves_other_slices_alone(spark, season, tmp_path):
+    matches, table = read_matches(spark, season), ChampionStatsTable(spark, str(tmp_path))
+    table.create(matches)
+    played = complete_rows(matches).dropna(subset=["gameid", *SLICE]).first()
+    corrected = game(played.gameid, **{name: played[name] for name in SLICE})
+    before = set(tmp_path.glob("*/data/*/*/*.parquet"))
+    read = rows_read(spark, lambda: table.update(frame(spark, messages(corrected, 1, 0), FEED_SCHEMA)))
+    assert read < rows_read(spark, lambda: fact_champion_stats(spark, season).collect()) / 5
+    assert len({path.parts[-3] for path in before ^ set(tmp_path.glob("*/data/*/*/*.parquet"))}) == 1
+    assert table.read().filter("champion = 'A'").select("picks", "primary_role").collect() == [(1, "top")]
+
+
 def test_change_preview(spark):
     matches = [*game("same"), *game("deduplicated") * 2, *game("withdrawn")]
     sent = [*game("same"), *game("deduplicated"), *game("new")]

@@ -1,19 +1,24 @@
 """Streams reach the batch result across shuffled arrivals, restarts and replayed batches."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from draftlens.feed.game_table import team_fact_table
 from draftlens.schema import FEED_SCHEMA
+from draftlens.sources.stored_table import LOG_LENGTH
 from draftlens.streaming import queries
 from draftlens.streaming.champion_meta import LiveChampionMeta
-from draftlens.streaming.events import DraftLog
-from draftlens.streaming.ingest import DownloadLoader, download_stream, load_summary
+from draftlens.streaming.events import DraftLog, Scorelines
+from draftlens.streaming.ingest import DownloadLoader, GameTableUpdater, download_stream, load_summary
 from draftlens.streaming.job import feed_stream
-from tests.builders import game, messages, team_row, write_parquet
+from draftlens.streaming.monitors import GameAssembly
+from tests.builders import csv_lines, frame, game, messages, team_row, write_data_folder, write_parquet
 from tests.compare import assert_matches_sql
+from tests.event_log import rows_read, task_metrics
 
 FEED_JOBS = [
     queries.stream_draft_facts,
@@ -64,6 +69,53 @@ def test_each_download_is_loaded_once(spark, season, tmp_path):
     assert_matches_sql(load_summary(staging), "stream_export_files", season)
 
 
+def test_a_resumed_load_picks_up_files_that_were_archived_since(spark, tmp_path):
+    files, output = {}, str(tmp_path / "out")
+    for name, staged_rows in (("first.csv", 12), ("second.csv", 24), ("second.csv", 24)):
+        files[name] = csv_lines(game(name))
+        summary = queries.stream_export_files(spark, write_data_folder(tmp_path, files=files), output)
+        assert [row.staged_rows for row in summary.collect()] == [staged_rows]
+
+
+def live_team_fact(source, output):
+    table = team_fact_table(source.sparkSession, f"{output}/table")
+    table.create(frame(source.sparkSession, [row for number in range(200) for row in game(f"old{number}")]))
+    return GameTableUpdater(source, output, table)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "figure", "total"),
+    [(live_team_fact, "result", 300), (LiveChampionMeta, "picks", 1000), (GameAssembly, "messages", 1200)],
+)
+def test_a_batch_costs_the_same_however_many_came_before(spark, tmp_path, make_job, figure, total):
+    (tmp_path / "feed").mkdir()
+    job = make_job(feed_stream(spark, f"{tmp_path}/feed"), f"{tmp_path}/out")
+    query = job.start("20 milliseconds", state_partitions=2)
+
+    def send(batch):
+        rows = [row for number in range(5) for row in game(f"{batch} {number}")]
+        write_parquet(tmp_path / "next", messages(rows, 1, 100 * batch), FEED_SCHEMA)
+        (tmp_path / "next").rename(tmp_path / f"feed/{batch}")
+        query.processAllAvailable()
+
+    try:
+        read = [rows_read(spark, partial(send, batch)) for batch in range(20)]
+        assert all(state.numShufflePartitions == 2 for state in query.lastProgress.stateOperators)
+    finally:
+        query.stop()
+    del read[LOG_LENGTH - 1]
+    assert max(read) <= read[1]
+    assert job.result().groupBy().sum(figure).first()[0] == total
+
+
+def test_the_pairs_of_a_hot_game_are_made_in_several_tasks(spark, tmp_path):
+    sent = messages([team_row()] * 400 + [team_row(side="Red", result=0)], 1, 0)
+    write_parquet(tmp_path / "feed/0.parquet", sent, FEED_SCHEMA)
+    job = Scorelines(feed_stream(spark, f"{tmp_path}/feed"), f"{tmp_path}/out")
+    written = [task["Output Metrics"]["Records Written"] for task in task_metrics(spark, job.catch_up)]
+    assert sum(written) == 400 and max(written) <= 240
+
+
 def test_a_message_in_a_retry_loop_is_thinned_out_before_the_shuffle(spark, tmp_path):
     write_parquet(tmp_path / "feed/0.parquet", messages([team_row("A")], 1, 0) * 25_000, FEED_SCHEMA)
     job = DraftLog(feed_stream(spark, f"{tmp_path}/feed"), f"{tmp_path}/out")
