@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.numbers import percent, rounded_percent
 from draftlens.operators.draft import lineup_subsets, picks
-from draftlens.operators.joins import lookup
+from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.operators.rows import team_rows, union_all
 from draftlens.schema import PICK_COLUMNS, STAGE
 from draftlens.sources.scratch import checkpoint
@@ -49,7 +49,7 @@ def teammate_pairs(teams: DataFrame) -> DataFrame:
     sides = teams.filter(F.col("gameid").isNotNull() & F.col("side").isNotNull()).select(
         *_SIDE, *STAGE, "result", *PICK_COLUMNS
     )
-    reported_again = sides.groupBy(*_SIDE).count().filter(F.col("count") > 1)
+    reported_again = broadcast_if_small(sides.groupBy(*_SIDE).count().filter(F.col("count") > 1))
     repeated = checkpoint(lookup(sides, reported_again, _SIDE, "left_semi"))
     return union_all(
         [_pairs_inside_rows(sides, 1), _pairs_inside_rows(repeated, -1), _pairs_across_rows(repeated)]

@@ -65,5 +65,5 @@ def games_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the build: the size that each table would have, with nothing written."""
+    """A dry run of the build: the size that each table would have, with none of them stored."""
     return star.table_row_counts(star.build_model(read_staging(spark, data_dir)))

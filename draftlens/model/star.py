@@ -3,24 +3,53 @@
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.model import dimensions, facts
-from draftlens.model.champion_stats import fact_champion_stats
+from draftlens.model.champion_stats import slice_rates, with_primary_role
 from draftlens.model.duos import fact_synergies_duo
-from draftlens.operators.rows import union_all
+from draftlens.operators.rows import team_rows, union_all
 from draftlens.schema import SLICE, STAGE
+from draftlens.sources.scratch import checkpoint, materialize
 
 Model = Mapping[str, DataFrame]
 
+# Columns of staging that the model takes from player rows only.
+_PLAYER_COLUMNS = """
+    playername champion kills deaths assists damagetochampions dpm damageshare vspm cspm
+    goldat10 golddiffat10 xpat15 csat15 csdiffat15
+""".split()
+
+
+class _Once:
+    """Computes a table when the first of several threads asks for it."""
+
+    def __init__(self, compute: Callable[[], DataFrame]):
+        self._compute, self._lock = cache(compute), Lock()
+
+    def __call__(self) -> DataFrame:
+        with self._lock:
+            return self._compute()
+
+
+class Extracts:
+    """Staging and three small extracts of it, so that the ten tables scan it four times in all."""
+
+    def __init__(self, staging: DataFrame):
+        self.staging = staging
+        self.teams = _Once(lambda: materialize(team_rows(staging).drop(*_PLAYER_COLUMNS)))
+        self.calendar = _Once(lambda: checkpoint(dimensions.calendar_rows(staging)))
+        self.roles = _Once(lambda: checkpoint(dimensions.champion_roles(staging)))
+
 
 @dataclass(frozen=True)
 class Table:
-    """A model table: its definition over staging, and the row order of its export."""
+    """A model table: its definition, and the row order of its export."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[Extracts], DataFrame]
     ascending: tuple[str, ...] = ()
     then_descending: tuple[str, ...] = ()
 
@@ -29,23 +58,28 @@ class Table:
         return [*map(F.asc_nulls_last, self.ascending), *map(F.desc_nulls_last, self.then_descending)]
 
 
+def _champion_stats(source: Extracts) -> DataFrame:
+    return with_primary_role(slice_rates(source.teams()), source.roles())
+
+
 TABLES = {
-    "dim_game": Table(dimensions.dim_game),
-    "dim_league": Table(dimensions.dim_league, ("league",)),
-    "dim_date": Table(dimensions.dim_date, ("date",)),
-    "dim_champion": Table(dimensions.dim_champion, ("champion_name",)),
-    "fact_player_game": Table(facts.fact_player_game),
-    "fact_team_game": Table(facts.fact_team_game),
-    "fact_draft_pick": Table(facts.fact_draft_pick),
-    "fact_draft_ban": Table(facts.fact_draft_ban),
-    "fact_champion_stats": Table(fact_champion_stats, SLICE, ("presence_pct",)),
-    "fact_synergies_duo": Table(fact_synergies_duo, STAGE, ("games",)),
+    "dim_game": Table(lambda source: dimensions.dim_game(source.teams())),
+    "dim_league": Table(lambda source: dimensions.dim_league(source.calendar()), ("league",)),
+    "dim_date": Table(lambda source: dimensions.dim_date(source.calendar()), ("date",)),
+    "dim_champion": Table(lambda source: dimensions.champion_dimension(source.roles()), ("champion_name",)),
+    "fact_player_game": Table(lambda source: facts.fact_player_game(source.staging)),
+    "fact_team_game": Table(lambda source: facts.fact_team_game(source.teams())),
+    "fact_draft_pick": Table(lambda source: facts.fact_draft_pick(source.teams())),
+    "fact_draft_ban": Table(lambda source: facts.fact_draft_ban(source.teams())),
+    "fact_champion_stats": Table(_champion_stats, SLICE, ("presence_pct",)),
+    "fact_synergies_duo": Table(lambda source: fact_synergies_duo(source.teams()), STAGE, ("games",)),
 }
 
 
 class _PlannedModel(Mapping[str, DataFrame]):
     def __init__(self, staging: DataFrame):
-        self._table = cache(lambda name: TABLES[name].build(staging))
+        extracts = Extracts(staging)
+        self._table = cache(lambda name: TABLES[name].build(extracts))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._table(name)
@@ -58,7 +92,7 @@ class _PlannedModel(Mapping[str, DataFrame]):
 
 
 def build_model(staging: DataFrame) -> Model:
-    """The ten tables as plans over staging. Each is planned when it is first asked for."""
+    """The ten tables. Each is planned, and the extract that it needs saved, when first asked for."""
     return _PlannedModel(staging)
 
 

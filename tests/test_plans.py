@@ -9,12 +9,14 @@ from draftlens.analysis.players import kill_participation
 from draftlens.feed.revisions import current_messages, newest_revisions
 from draftlens.model import queries as model
 from draftlens.operators import joins
+from draftlens.plans.warehouse import store_model
 from draftlens.ratings.pairings import surprises, team_records
 from draftlens.sources.csv_export import read_csv_matches
 from draftlens.sources.line_archive import restored_download
 from draftlens.sources.scratch import checkpoint, materialize
 from draftlens.sources.tables import read_feed, read_staging
 from tests.compare import physical_plan
+from tests.event_log import events_of, rows_read
 
 
 @pytest.mark.parametrize(
@@ -40,6 +42,19 @@ def test_csv_lines_are_neither_shuffled_nor_sent_to_python(spark, season):
     assert not re.search(r"\bExchange|Python|Arrow", plan)
 
 
+def test_a_build_reads_at_most_six_times_the_rows_of_staging(spark, season, tmp_path):
+    staging = materialize(read_staging(spark, season))
+    assert rows_read(spark, lambda: store_model(staging, str(tmp_path))) <= 6 * staging.count()
+
+
+def test_finding_repeated_sides_shuffles_no_pick_column(spark, season, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events = events_of(spark, lambda: model.fact_synergies_duo(spark, season).collect())
+    plans = "".join(event.get("physicalPlanDescription", "") for event in events)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    assert shuffled and not any("pick1" in columns for columns in shuffled)
+
+
 @pytest.fixture
 def with_hot_key(configure):
     """Give a third of the rows one value in a column, and make small partitions count as large."""
