@@ -3,11 +3,13 @@
 This is an inverted file. Some vectors are drawn as pivots, each vector lives in the cell of its
 nearest pivot, and a search visits only the few cells nearest to it. How many is measured on the
 data itself. Inside those cells nothing is skipped: a crowded cell is cut into tiles of bounded size.
+
+Cells grow as the square root of the vectors, so their pivots are not broadcast. They are searched in
+the same way, through *regions* around a few of them, whose number grows as the fourth root.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,47 +19,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from draftlens.operators.joins import broadcast_if_small
 from draftlens.operators.ranking import top_k_per_group
 from draftlens.sources.scratch import checkpoint
 
-# Cells are chosen on vectors hashed to this many dimensions; with the broadcast pivots capped, their
-# matrix stays within 32 MB. Similarities are always computed on the true vectors.
-_ROUTING_DIMENSIONS = 512
-_MAX_CELLS = 16_384
 _ROUTING_BATCH = 512
-_CALIBRATION_VECTORS = 256
-
-
-@dataclass(frozen=True)
-class _Index:
-    pivots: Broadcast
-    members: DataFrame
-    tile_rows: int
+_VECTOR = ["id", "terms", "weights"]
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.98, tile_rows: int = 2048
+    vectors: DataFrame,
+    k: int,
+    recall: float = 0.98,
+    tile_rows: int = 2048,
+    routing_dimensions: int = 512,
+    calibration_vectors: int = 256,
 ) -> DataFrame:
     """For each vector its ``k`` nearest others: ``id``, ``place``, ``peer``, exact ``similarity``.
 
     ``vectors`` has a unique text ``id``, sorted ``terms`` and their ``weights``, of unit length.
     About the share ``recall`` of the true neighbours is found; the next best stand in for the rest.
+    The search depth for that is measured by brute force on ``calibration_vectors`` of them. Regions
+    are chosen on vectors hashed to ``routing_dimensions``; too few cost depth, not recall.
     """
-    slots = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), _ROUTING_DIMENSIONS))
+    slots = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), routing_dimensions))
     vectors = checkpoint(vectors.withColumn("slots", slots))
     # Of equal vectors, k + 1 can fill anybody's k places, so a crowd of them adds no comparisons.
     distinct = top_k_per_group(vectors, ["terms", "weights"], ["id"], k + 1)
     candidates = checkpoint(distinct.drop("place"))
     size = candidates.count()
-    cells = min(size, max(k + 1, min(2 * math.isqrt(size), _MAX_CELLS)))
-    pivots = vectors.sparkSession.sparkContext.broadcast(_draw(candidates, size, cells, seed=1).toArrow())
-    index = _Index(pivots, checkpoint(_route(candidates, pivots, 1)), tile_rows)
+    cells = min(size, max(k + 1, 2 * math.isqrt(size)))
+    regions = min(cells, max(k + 1, 2 * math.isqrt(cells)))
+    drawn = checkpoint(_draw(candidates, size, cells, seed=1))
+    centres = vectors.sparkSession.sparkContext.broadcast(_draw(drawn, cells, regions, seed=3).toArrow())
+    pivots = checkpoint(_route(drawn, centres, 1, routing_dimensions))
+
+    def to_cells(rows: DataFrame, region_probes: int, probes: int) -> DataFrame:
+        in_regions = checkpoint(_route(rows, centres, region_probes, routing_dimensions))
+        nearest = _best(_compare(in_regions, pivots, probes, tile_rows), probes)
+        chosen = nearest.selectExpr("id", "probe AS region_probe", "place - 1 AS probe", "peer AS cell")
+        return checkpoint(chosen.join(rows.select(*_VECTOR), "id"))
+
+    members = to_cells(candidates, k + 1, 1)
+
+    def search(visitors: DataFrame) -> DataFrame:
+        # One more than k, as a vector may find itself.
+        return _best(_compare(visitors, members, k + 1, tile_rows).filter(F.col("id") != F.col("peer")), k)
+
+    everywhere = to_cells(_draw(candidates, size, calibration_vectors, seed=2), regions, cells)
+    depths = (F.percentile(level, (1 + recall) / 2) for level in ("region_probe", "probe"))
+    needed = search(everywhere).join(everywhere, ["id", "probe"]).agg(*depths).first()
+    # No region or cell is empty, so k + 1 of each lead to at least k others.
+    probes = [max(k + 1, math.ceil(depth or 0) + 1) for depth in needed]
+    return search(to_cells(vectors, *probes)).select("id", "place", "peer", "similarity")
 
-    exhaustive = _search(_draw(candidates, size, _CALIBRATION_VECTORS, seed=2), index, cells, k)
-    deepest = exhaustive.agg(F.percentile("probe", recall)).first()[0] or 0
-    # No cell is empty, so k + 1 cells hold at least k others.
-    probes = max(k + 1, math.ceil(deepest) + 1)
-    return _search(vectors, index, probes, k).select("id", "place", "peer", "similarity")
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_k_per_group(pairs, ["id"], [F.desc("similarity"), "probe", "peer"], count)
 
 
 def _draw(vectors: DataFrame, size: int, wanted: int, seed: int) -> DataFrame:
@@ -66,11 +84,11 @@ def _draw(vectors: DataFrame, size: int, wanted: int, seed: int) -> DataFrame:
     return vectors.filter(lot < 2 * wanted + 100).orderBy(lot, "id").limit(wanted)
 
 
-def _route(vectors: DataFrame, pivots: Broadcast, probes: int) -> DataFrame:
-    """Each vector once for each of its nearest cells: ``probe`` counts from 0 for the nearest."""
+def _route(vectors: DataFrame, pivots: Broadcast, probes: int, dimensions: int) -> DataFrame:
+    """Each vector once per nearest region, given as ``cell``; ``probe`` counts from 0 for the nearest."""
 
     def hashed(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        matrix = np.zeros((len(rows), _ROUTING_DIMENSIONS), np.float32)
+        matrix = np.zeros((len(rows), dimensions), np.float32)
         owners = pc.list_parent_indices(rows["slots"]).to_numpy()
         slots, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("slots", "weights"))
         np.add.at(matrix, (owners, slots), weights)
@@ -92,46 +110,47 @@ def _route(vectors: DataFrame, pivots: Broadcast, probes: int) -> DataFrame:
 
     schema = StructType([*vectors.schema, StructField("cells", ArrayType(IntegerType()))])
     routed = vectors.mapInArrow(nearest_cells, schema)
-    return routed.select("id", "terms", "weights", F.posexplode("cells").alias("probe", "cell"))
+    return routed.select(*_VECTOR, F.posexplode("cells").alias("probe", "cell"))
 
 
-def _search(queries: DataFrame, index: _Index, probes: int, k: int) -> DataFrame:
-    visitors = checkpoint(_route(queries, index.pivots, probes))
+def _compare(visitors: DataFrame, members: DataFrame, wanted: int, tile_rows: int) -> DataFrame:
+    """Each visitor's ``wanted`` nearest members in every tile of its cells. It ranks itself first."""
 
     def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / index.tile_rows).alias(name))
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    # One row per cell, so at most _MAX_CELLS.
-    grid = F.broadcast(strips(visitors, "down").join(strips(index.members, "across"), "cell"))
+    grid = broadcast_if_small(strips(visitors, "down").join(strips(members, "across"), "cell"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(grid, "cell")
+        placed = (
+            rows.select(*_VECTOR, "probe", "cell")
+            .join(grid, "cell")
             .withColumn(own, F.pmod(F.xxhash64("id"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
+        # Both sides stem from one table, and a cogroup needs columns that it can tell apart.
+        return placed.toDF(*placed.columns)
 
     def best_in_tile(asking: pa.Table, living: pa.Table) -> pa.Table:
-        both = pa.concat_tables([asking, living]).combine_chunks()
+        both = pa.concat_tables([asking.select(_VECTOR), living.select(_VECTOR)]).combine_chunks()
         terms = pc.list_flatten(both["terms"]).combine_chunks().dictionary_encode()
         matrix = np.zeros((len(both), len(terms.dictionary)))
         owners = pc.list_parent_indices(both["terms"]).to_numpy()
         matrix[owners, terms.indices.to_numpy()] = pc.list_flatten(both["weights"]).to_numpy()
-        similarity = matrix[: len(asking)] @ matrix[len(asking) :].T
-        # One more than k, as a vector may find itself.
-        kept = min(k + 1, len(living))
+        similarity = (matrix[: len(asking)] @ matrix[len(asking) :].T).clip(max=1)
+        itself = pc.index_in(asking["id"], living["id"]).fill_null(-1).to_numpy()
+        similarity[itself >= 0, itself[itself >= 0]] = np.inf
+        kept = min(wanted, len(living))
         peers = np.argpartition(-similarity, kept - 1)[:, :kept].ravel()
         askers = np.repeat(np.arange(len(asking)), kept)
         found = asking.select(["id", "probe"]).take(askers)
         found = found.append_column("peer", living["id"].take(peers))
-        return found.append_column("similarity", pa.array(similarity[askers, peers].clip(max=1)))
+        return found.append_column("similarity", pa.array(similarity[askers, peers]))
 
     tile = ["cell", "down", "across"]
-    pairs = (
+    return (
         tiled(visitors, "down", "across")
         .groupBy(*tile)
-        .cogroup(tiled(index.members, "across", "down").groupBy(*tile))
+        .cogroup(tiled(members, "across", "down").groupBy(*tile))
         .applyInArrow(best_in_tile, "id string, probe int, peer string, similarity double")
-        .filter(F.col("id") != F.col("peer"))
     )
-    return top_k_per_group(pairs, ["id"], [F.desc("similarity"), "probe", "peer"], k)

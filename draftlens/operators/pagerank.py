@@ -2,8 +2,6 @@
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,41 +14,14 @@ _TOLERANCE = 1e-7
 _NODE = ["graph", "node"]
 
 
-def pagerank(links: DataFrame, max_links_per_task: int = 1_000_000) -> DataFrame:
+def pagerank(links: DataFrame) -> DataFrame:
     """Each ``graph`` and ``node`` with its ``partners`` and ``rank``, which sums to 1 per graph.
 
-    ``links`` has the texts ``graph``, ``a`` and ``b`` and a positive ``weight``, once per pair. A
-    graph within the size limit is solved inside one task; larger ones by distributed joins.
+    ``links`` has the texts ``graph``, ``a`` and ``b`` and a positive ``weight``, once per pair. All
+    graphs take each step together, as one join and one aggregate.
     """
-    links = materialize(links)
-    large = links.groupBy("graph").count().filter(F.col("count") > max_links_per_task)
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "partner")
-    arcs = links.select("graph", "weight", both_ways)
-    if large.isEmpty():
-        return _rank_in_tasks(arcs)
-    small_ranks = _rank_in_tasks(lookup(arcs, large, ["graph"], "left_anti"))
-    return small_ranks.unionByName(_rank_by_joins(lookup(arcs, large, ["graph"], "left_semi")))
-
-
-def _rank_in_tasks(arcs: DataFrame) -> DataFrame:
-    def solve(graph: pd.DataFrame) -> pd.DataFrame:
-        source, nodes = pd.factorize(graph["node"])
-        target = nodes.get_indexer(graph["partner"])
-        weight = graph["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight)[source]
-        previous, rank = np.zeros(len(nodes)), np.full(len(nodes), 1 / len(nodes))
-        while np.max(np.abs(rank - previous) / rank) > _TOLERANCE:
-            inflow = np.bincount(target, rank[source] * share)
-            previous, rank = rank, (1 - DAMPING) / len(nodes) + DAMPING * inflow
-        figures = {"node": nodes, "partners": np.bincount(source), "rank": rank}
-        return pd.DataFrame({"graph": graph["graph"].iloc[0], **figures})
-
-    schema = "graph string, node string, partners long, rank double"
-    return arcs.groupBy("graph").applyInPandas(solve, schema)
-
-
-def _rank_by_joins(arcs: DataFrame) -> DataFrame:
-    arcs = materialize(arcs)
+    arcs = materialize(links.select("graph", "weight", both_ways))
     nodes = arcs.groupBy(*_NODE).agg(F.count("*").alias("partners"), F.sum("weight").alias("total"))
     even_shares = nodes.groupBy("graph").agg((1 / F.count("*")).alias("even"))
     state = materialize(lookup(nodes, even_shares, ["graph"]).withColumn("rank", F.col("even")))

@@ -91,15 +91,18 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert all(row.node[0] == row.component[0] for row in labels)
 
 
-def test_pagerank_by_joins_agrees_with_pagerank_in_a_task(spark):
+def test_pagerank_of_two_graphs_solves_their_linear_systems(spark):
     rng = random.Random(5)
     dense = [("dense", f"n{a}", f"n{b}", rng.randint(1, 9)) for a in range(12) for b in range(a)]
     star = [("star", "hub", "x", 1), ("star", "hub", "y", 1)]
     links = spark.createDataFrame(dense + star, "graph string, a string, b string, weight long")
-    in_tasks, mixed = (sorted(pagerank(links, limit).collect()) for limit in (1000, 10))
-    assert [row[:3] for row in mixed] == [row[:3] for row in in_tasks]
-    assert [row.rank for row in mixed] == pytest.approx([row.rank for row in in_tasks], rel=1e-5)
-    assert {row.node: row.rank for row in mixed}["hub"] == pytest.approx(0.9 / 1.85)
+    ranks = {row.node: row.rank for row in pagerank(links).collect()}
+    weights = np.zeros((12, 12))
+    weights[np.tril_indices(12, -1)] = [link[3] for link in dense]
+    weights += weights.T
+    exact = np.linalg.solve(np.eye(12) - 0.85 * weights / weights.sum(0), np.full(12, 0.15 / 12))
+    assert [ranks[f"n{node}"] for node in range(12)] == pytest.approx(exact, rel=1e-5)
+    assert ranks["hub"] == pytest.approx(0.9 / 1.85)
 
 
 def test_minimize_backs_off_and_restarts(spark, monkeypatch):
