@@ -34,6 +34,20 @@ def wilson_bound(wins: str, games: str, deviations: float) -> Column:
     return percent(won + square / 2 + deviations * spread, played + square)
 
 
+def chance_overlap(some: Column, others: Column, total: Column) -> tuple[Column, Column]:
+    """The mean and variance of the overlap of two subsets that are drawn independently from a total."""
+    mean = some / total * others
+    return mean, mean * (1 - some / total) * (1 - others / total)
+
+
+def standardized_excess(count: str, mean: str, variance: str) -> Column:
+    """By how many standard deviations a count exceeds its mean.
+
+    It is measured between square roots, so that a single rare event does not look significant.
+    """
+    return 2 * (F.sqrt(count) - F.sqrt(mean)) * F.sqrt(F.try_divide(mean, variance))
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability that has these log odds."""
     return 1 / (1 + F.exp(-log_odds))

@@ -1,5 +1,6 @@
 """Games whose figures are each possible, but do not go together."""
 
+from collections.abc import Callable
 from statistics import NormalDist
 
 import numpy as np
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arrays import computed_once, dot_product
 from draftlens.functions.numbers import is_finite
-from draftlens.operators.duels import decided_games
+from draftlens.operators.distinct import FINGERPRINT, fingerprint
 from draftlens.operators.joins import broadcast_if_small, lookup
+from draftlens.operators.rows import team_rows
+from draftlens.schema import BLUE, RED, SIDES
 from draftlens.sources.scratch import materialize
 
 # Figures of a game: sums over both sides, and the winner's value minus the loser's.
@@ -32,7 +35,11 @@ _RIDGE = 1e-3
 
 
 def unusual_games(staging: DataFrame, false_alarm_rate: float = 1e-4) -> DataFrame:
-    """Decided games that lie implausibly far from what is usual in their league and patch.
+    """Games that contradict themselves, or lie implausibly far from the usual in their league and patch.
+
+    Every game that has an id and a team row is judged. The ``reason`` is ``conflicting_reports`` of
+    one side, ``no_winner``, ``two_winners`` or ``same_team``, and otherwise ``distance``. A game
+    without one winner has no margins, and one that lacks a side has only its length.
 
     ``distance`` is the Mahalanobis distance over the figures that the game has. It allows for how
     figures move together, so a 20-minute game with the vision score of a 40-minute one stands out.
@@ -67,25 +74,41 @@ def unusual_games(staging: DataFrame, false_alarm_rate: float = 1e-4) -> DataFra
         .select("*", computed_once(pulls.alias("pull")))
         .withColumn("distance", F.sqrt(F.abs(dot_product(F.col("pull"), F.col("residual")))))
         .withColumn("limit", _distance_limit(F.bit_count("pattern"), false_alarm_rate))
-        .filter(F.col("distance") > F.col("limit"))
+        .filter((F.col("distance") > F.col("limit")) | F.col("contradiction").isNotNull())
+        .withColumn("reason", F.coalesce("contradiction", F.lit("distance")))
         .withColumn("worst", F.array_max(F.transform("pull", suspect)))
-        .select("gameid", *_GROUP, "distance", "limit", "worst.*")
+        .select("gameid", *_GROUP, "reason", "distance", "limit", "worst.*")
         .drop("misfit")
     )
 
 
 def _figures(staging: DataFrame) -> DataFrame:
-    def of(side: str, column: str) -> Column:
-        return F.col(side)[column].cast("double")
-
-    towards_winner = F.col("blue.result") * 2 - 1
-    used = {"gamelength", *_TOTALS.values(), *_MARGINS.values()}
-    games = decided_games(staging, *_GROUP, *sorted(used)).select(
-        "gameid",
-        *(F.col("blue")[name].alias(name) for name in _GROUP),
-        (of("blue", "gamelength") / 60).alias("minutes"),
-        *((of("blue", c) + of("red", c)).alias(name) for name, c in _TOTALS.items()),
-        *(((of("blue", c) - of("red", c)) * towards_winner).alias(name) for name, c in _MARGINS.items()),
+    """A row per game, by one aggregate. Where reports of a side conflict, its highest values count."""
+
+    def of(side: str, column: str, pick: Callable[[Column], Column] = F.max) -> Column:
+        return pick(F.when(F.col("side") == side, F.col(column)))
+
+    def total(column: str, red_sign: int = 1) -> Column:
+        return of(BLUE, column).cast("double") + red_sign * of(RED, column).cast("double")
+
+    def ended(blue: int, red: int) -> Column:
+        return (of(BLUE, "result") == blue) & (of(RED, "result") == red)
+
+    towards_winner = F.when(ended(1, 0), 1).when(ended(0, 1), -1)
+    conflicts = [of(side, half) != of(side, half, F.min) for side in SIDES for half in FINGERPRINT]
+    contradiction = (
+        F.when(F.greatest(*conflicts), "conflicting_reports")
+        .when(ended(0, 0), "no_winner")
+        .when(ended(1, 1), "two_winners")
+        .when(of(BLUE, "teamname") == F.nullif(of(RED, "teamname"), F.lit("")), "same_team")
+    )
+    teams = team_rows(staging).filter(F.col("gameid").isNotNull()).select("*", *fingerprint())
+    games = teams.groupBy("gameid").agg(
+        *(F.coalesce(of(BLUE, name), F.max(name)).alias(name) for name in _GROUP),
+        contradiction.alias("contradiction"),
+        (F.coalesce(of(BLUE, "gamelength"), F.max("gamelength")) / 60).alias("minutes"),
+        *(total(column).alias(name) for name, column in _TOTALS.items()),
+        *((total(column, -1) * towards_winner).alias(name) for name, column in _MARGINS.items()),
     )
     return games.withColumns({name: F.when(is_finite(name), F.col(name)) for name in FIGURES})
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.learning import anomalies, forecast, scouting, styles, substitutes, win_models
+from draftlens.learning import anomalies, archetypes, forecast, scouting, styles, substitutes, win_models
 from draftlens.sources.tables import read_staging
 
 
@@ -27,8 +27,8 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight kinds of lineup, and how popular and successful each is on every patch."""
-    return styles.draft_archetypes(read_staging(spark, data_dir))
+    """Up to eight kinds of lineup, and how popular and successful each is on every patch."""
+    return archetypes.draft_archetypes(read_staging(spark, data_dir))
 
 
 def similar_champion_pools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,15 @@
-"""Styles found by k-means: of players by their figures, and of lineups by their champions."""
+"""Styles of players, found by k-means on their figures."""
 
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.match import is_win
-from draftlens.functions.numbers import is_finite, percent
+from draftlens.functions.numbers import is_finite
 from draftlens.operators.distinct import distinct_matches
-from draftlens.operators.draft import lineups
-from draftlens.operators.ranking import top_k_per_group
-from draftlens.operators.rows import named_player_rows, team_rows
-from draftlens.schema import LINEUP_SIZE
+from draftlens.operators.rows import named_player_rows
 from draftlens.sources.scratch import materialize
 
 STYLE_FIGURES = {
@@ -23,7 +18,6 @@ STYLE_FIGURES = {
     "avg_vspm": "vspm",
     "avg_cspm": "cspm",
 }
-_LINEUP_FEATURES = 1 << 14
 _SEED = 7
 
 
@@ -62,42 +56,3 @@ def player_style_clusters(staging: DataFrame, styles: int = 5, min_games: int =
 
     features = array_to_vector(F.array(*map(standardized, STYLE_FIGURES)))
     return _cluster(players.withColumn("features", features), styles, "style")
-
-
-def draft_archetypes(staging: DataFrame, archetypes: int = 8, core_size: int = 3) -> DataFrame:
-    """Recurring kinds of five-champion lineup, with their share and win rate on each patch.
-
-    Lineups are clustered once over the whole season, so an ``archetype`` means the same on every
-    patch. Its ``core_champions`` are those that it holds most often beyond their overall rate.
-    """
-    full = lineups(team_rows(staging)).filter(F.size("lineup") == LINEUP_SIZE)
-    drafts = materialize(full.select("patch", "result", "lineup"))
-    hashing = HashingTF(inputCol="lineup", outputCol="features", numFeatures=_LINEUP_FEATURES)
-    labelled = _cluster(hashing.transform(drafts), archetypes, "archetype")
-    return (
-        labelled.groupBy("patch", "archetype")
-        .agg(F.count("*").alias("lineups"), F.count_if(is_win()).alias("wins"))
-        .join(_core_champions(labelled, core_size), "archetype")
-        .select(
-            "patch",
-            "archetype",
-            "core_champions",
-            "lineups",
-            "wins",
-            percent("lineups", F.sum("lineups").over(Window.partitionBy("patch"))).alias("share_pct"),
-            percent("wins", "lineups").alias("winrate_pct"),
-        )
-    )
-
-
-def _core_champions(labelled: DataFrame, size: int) -> DataFrame:
-    counts = labelled.select("archetype", F.explode("lineup").alias("champion"))
-    counts = counts.groupBy("archetype", "champion").agg(F.count("*").cast("double").alias("picks"))
-    of_champion, of_archetype = (
-        F.sum("picks").over(Window.partitionBy(name)) for name in ("champion", "archetype")
-    )
-    by_chance = of_champion * of_archetype / counts.agg(F.sum("picks")).scalar()
-    surplus = counts.withColumn("surplus", F.col("picks") - by_chance)
-    ranked = top_k_per_group(surplus, ["archetype"], [F.desc("surplus"), "champion"], size)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "champion")))
-    return ranked.groupBy("archetype").agg(in_order["champion"].alias("core_champions"))

@@ -1,9 +1,10 @@
 """Which champions teams turn to when the one they want is banned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.match import champion_set
+from draftlens.functions.numbers import chance_overlap, standardized_excess
 from draftlens.model.dimensions import champion_roles
 from draftlens.operators.duels import decided_games, from_both_sides
 from draftlens.operators.joins import lookup
@@ -16,14 +17,17 @@ _PAIR = ["champion", "substitute"]
 _SITUATIONS = ("banned", "taken", "teammate")
 
 
-def champion_substitutes(staging: DataFrame, substitutes: int = 3) -> DataFrame:
-    """For each champion, those of its role that most often take its place, best first.
+def champion_substitutes(staging: DataFrame, substitutes: int = 3, min_excess: float = 3.5) -> DataFrame:
+    """For each champion, those of its role that take its place beyond chance, best first.
 
-    Each ``*_lift`` tells how many times more often than on the same patches at large a side picks
-    the substitute when the champion is banned, taken by the opponent, or its own teammate. The
-    ranking starts from ``extra_picks``, the picks beyond expectation after a ban. Extra picks after
-    the opponent took the champion may be counter picks, so they can at most double that. And the
-    more often the two are teammates, the less one replaces the other.
+    ``extra_picks`` are the picks after a ban beyond what the same patches at large lead one to expect,
+    and ``excess`` is that surplus in standard deviations. Below ``min_excess`` a pair is left out.
+    Each ``*_lift`` tells how many times more often a side picks the substitute when the champion is
+    banned, taken by the opponent, or its own teammate.
+
+    The ranking starts from the excess. One after the opponent took the champion may be due to counter
+    picks, so it can at most double that. And the more often two are teammates, the less one replaces
+    the other.
     """
     draft = {
         "banned": [f"{side}.{slot}" for side in ("own", "other") for slot in BAN_COLUMNS],
@@ -47,17 +51,22 @@ def champion_substitutes(staging: DataFrame, substitutes: int = 3) -> DataFrame:
         .join(roles, "champion")
         .join(roles.toDF("substitute", "primary_role"), ["substitute", "primary_role"])
     )
-    extra, also_extra = (F.col(name) - F.col(f"{name}_by_chance") for name in ("banned", "taken"))
+    excess = _standardized_excess("banned")
     lifts = {f"{name}_lift": F.try_divide(name, f"{name}_by_chance") for name in _SITUATIONS}
+    figures = {"extra_picks": F.col("banned") - F.col("banned_by_chance"), "excess": excess, **lifts}
     apart = 1 - F.zeroifnull("teammate_lift")
-    score = (extra + F.least(F.greatest(also_extra, F.lit(0)), extra)) * apart
+    score = (excess + F.least(F.greatest(_standardized_excess("taken"), F.lit(0)), excess)) * apart
     candidates = (
         _with_chance_counts(observed, _count_situations(situations, "patch", "champion"), sides)
-        .withColumns({"extra_picks": extra, **lifts})
-        .filter((extra > 0) & (apart > 0))
+        .withColumns(figures)
+        .filter((excess >= min_excess) & (apart > 0))
     )
     ranked = top_k_per_group(candidates, ["champion"], [score.desc(), "substitute"], substitutes)
-    return ranked.select("champion", "place", "substitute", "primary_role", "extra_picks", *lifts)
+    return ranked.select("champion", "place", "substitute", "primary_role", *figures)
+
+
+def _standardized_excess(situation: str) -> Column:
+    return standardized_excess(situation, f"{situation}_by_chance", f"{situation}_variance")
 
 
 def _count_situations(situations: DataFrame, *keys: str) -> DataFrame:
@@ -66,14 +75,14 @@ def _count_situations(situations: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_chance_counts(observed: DataFrame, per_patch: DataFrame, sides: DataFrame) -> DataFrame:
-    """Add the counts that each observed pair would show if every patch drew the two independently."""
+    """Add the mean and variance of each pair's counts if every patch drew the two independently."""
     occasions = per_patch.select("patch", "champion", F.struct(*_SITUATIONS).alias("occasions"))
-    pick_rates = lookup(per_patch, sides.groupBy("patch").count(), ["patch"]).select(
-        "patch", F.col("champion").alias("substitute"), (F.col("teammate") / F.col("count")).alias("rate")
-    )
-    chance = {f"{name}_by_chance": F.sum(F.col("occasions")[name] * F.col("rate")) for name in _SITUATIONS}
-    return (
-        lookup(observed.join(occasions, "champion"), pick_rates, ["patch", "substitute"])
-        .groupBy(*observed.columns)
-        .agg(*(total.alias(name) for name, total in chance.items()))
+    picks = lookup(per_patch, sides.groupBy("patch").count(), ["patch"]).select(
+        "patch", F.col("champion").alias("substitute"), F.col("teammate").alias("picks"), "count"
     )
+    chance = []
+    for name in _SITUATIONS:
+        mean, variance = chance_overlap(F.col("occasions")[name], F.col("picks"), F.col("count"))
+        chance += [F.sum(mean).alias(f"{name}_by_chance"), F.sum(variance).alias(f"{name}_variance")]
+    paired = lookup(observed.join(occasions, "champion"), picks, ["patch", "substitute"])
+    return paired.groupBy(*observed.columns).agg(*chance)

@@ -81,24 +81,21 @@ def early_win_probability(staging: DataFrame) -> DataFrame:
     Every feature is an advantage over the other side, so a missing value counts as even.
     """
 
-    def lead(name: str) -> Column:
-        units = F.when(is_finite(name), F.col(name) / _LEAD_UNITS[name]).otherwise(0)
-        return F.greatest(F.least(units, F.lit(_MAX_LEAD)), F.lit(-_MAX_LEAD))
-
     def advantage(name: str, own: object, other: object) -> Column:
         return F.when(F.col(name) == own, 1).when(F.col(name) == other, -1).otherwise(0)
 
     terms = [
         advantage("side", BLUE, RED),
-        *map(lead, _LEAD_UNITS),
+        *(F.when(is_finite(name), F.col(name) / unit).otherwise(0) for name, unit in _LEAD_UNITS.items()),
         *(advantage(name, 1, 0) for name in EARLY_FLAGS),
     ]
+    tamed = [F.greatest(F.least(term, F.lit(_MAX_LEAD)), F.lit(-_MAX_LEAD)) for term in terms]
     usable = team_rows(staging).filter(has_outcome() & is_finite("golddiffat15"))
     sides = materialize(
         distinct_matches(usable, "gameid", "side", "result", "playoffs", *_LEAD_UNITS, *EARLY_FLAGS)
     )
     # Probabilities settle long before the weights do, and every further step is a pass over the rows.
-    weights, _ = _fit_logistic(sides.filter("playoffs = 0"), terms, F.lit(1), 1e-6)
+    weights, _ = _fit_logistic(sides.filter("playoffs = 0"), tamed, F.lit(1), 1e-6)
     chance = logistic(sum(weight * term for weight, term in zip(weights, terms)))
     return sides.filter("playoffs = 1").select(
         "gameid", "side", "golddiffat15", "result", chance.alias("win_probability")

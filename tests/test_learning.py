@@ -7,7 +7,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.learning import anomalies, forecast, queries, scouting, styles, substitutes, win_models
+from draftlens.learning import (
+    anomalies,
+    archetypes,
+    forecast,
+    queries,
+    scouting,
+    styles,
+    substitutes,
+    win_models,
+)
 from draftlens.sources.tables import read_staging
 from draftlens.sqltext import load_sql
 from tests.builders import frame, game, player_row, team_row
@@ -175,11 +184,11 @@ def test_archetypes_recover_planted_cores(spark):
     rng = random.Random(4)
     plan = [("ABC", "16.01", 30, 1), ("XYZ", "16.01", 10, 0), ("XYZ", "16.02", 20, 0)]
     rows = [
-        team_row([*core, *rng.sample("GHIJKLMNOP", 2)], patch=patch, result=result)
+        team_row([*core, *rng.sample("GHIJKLMNOP", 2)], patch=patch, result=result, gameid=f"g{number}")
         for core, patch, count, result in plan
-        for _ in range(count)
+        for number in range(count)
     ]
-    found = styles.draft_archetypes(frame(spark, [*rows, team_row("AB")]), archetypes=2).collect()
+    found = archetypes.draft_archetypes(frame(spark, [*rows, team_row("AB")]), archetypes=2).collect()
     assert sorted(("".join(r.core_champions), r.patch, r.share_pct, r.winrate_pct) for r in found) == [
         ("ABC", "16.01", 75, 100),
         ("XYZ", "16.01", 25, 0),
@@ -187,9 +196,58 @@ def test_archetypes_recover_planted_cores(spark):
     ]
 
 
-def test_fewer_different_lineups_than_archetypes(spark):
-    found = styles.draft_archetypes(frame(spark, game("g1") * 5)).collect()
-    assert sorted((row.core_champions, row.lineups) for row in found) == [([*"ABC"], 5), ([*"FGH"], 5)]
+def test_one_game_sent_many_times_makes_no_archetype(spark):
+    found = archetypes.draft_archetypes(frame(spark, game("g1") * 50)).collect()
+    assert [(row.core_champions, row.cohesion, row.lineups) for row in found] == [([], 0, 2)]
+
+
+def skewed_lineup(rng):
+    """One of ten champions per role, the first far more popular than the last."""
+    return [f"{role}{rng.choices(range(10), [0.6**n for n in range(10)])[0]}" for role in "abcde"]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("cores", [[], [["a3", "b4", "c2"], ["a3", "d0", "e6"], ["c2", "d5", "e3"]]])
+def test_overlapping_cores_stand_out_from_skewed_popularity(spark, seed, cores):
+    rng, rows = random.Random(seed), []
+    for number in range(3000):
+        planted = rng.choice([*cores, [], [], [], []])
+        lineup = {champion[0]: champion for champion in skewed_lineup(rng) + planted}
+        rows.append(team_row(lineup.values(), gameid=f"g{number}"))
+    found = archetypes.draft_archetypes(frame(spark, rows)).collect()
+    assert sorted(row.core_champions for row in found) == [[], *cores]
+    # A core fills a seventh of the lineups, and chance alone would give its pairs about half as many.
+    assert all(0.35 < row.cohesion < 0.65 if row.archetype else row.cohesion == 0 for row in found)
+
+
+def test_random_bans_have_almost_no_substitutes(spark):
+    rng, rows = random.Random(5), []
+    for number in range(600):
+        bans = [[f"{role}{rng.randrange(10)}" for role in "abcde"] for _ in range(2)]
+        rows += game(f"g{number}", skewed_lineup(rng), skewed_lineup(rng), bans=bans)
+    assert substitutes.champion_substitutes(frame(spark, rows)).count() <= 1
+
+
+def test_a_huge_lead_is_scored_as_it_is(spark):
+    rows = [team_row(gameid=f"g{n}", result=n % 2, golddiffat15=100.0 * (n % 2 - 0.5)) for n in range(4)]
+    rows += [team_row(playoffs=1, golddiffat15=lead) for lead in (30_000.0, 40_000.0)]
+    large, larger = sorted(win_models.early_win_probability(frame(spark, rows)).collect())
+    assert 0.5 < large.win_probability < larger.win_probability
+
+
+def test_games_that_contradict_themselves_are_flagged_with_the_reason(spark):
+    rows = [row for number in range(40) for row in game(f"g{number}", gamelength=1700 + 5 * number)]
+    rows += game("lost", result=0) + game("won", result=1) + game("mirror", teams="XX") + game("twice") * 2
+    rows += game("revised") + game("revised", towers=3) + game("unknown", result=None)
+    rows += [team_row(gameid="half", gamelength=9000), *game("open", result=None, gamelength=9000)]
+    assert dict(anomalies.unusual_games(frame(spark, rows)).select("gameid", "reason").collect()) == {
+        "lost": "no_winner",
+        "won": "two_winners",
+        "mirror": "same_team",
+        "revised": "conflicting_reports",
+        "half": "distance",
+        "open": "distance",
+    }
 
 
 def test_the_planted_fallback_is_the_first_substitute(spark):
