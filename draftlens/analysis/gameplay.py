@@ -7,6 +7,7 @@ from draftlens.functions.dates import game_day
 from draftlens.functions.lookups import league_region
 from draftlens.functions.match import has_outcome, is_filled, is_win
 from draftlens.functions.numbers import DEVIATIONS_95, is_finite, percent, wilson_bound
+from draftlens.operators.distinct import distinct_matches
 from draftlens.operators.duels import from_both_sides, opposing_rows
 from draftlens.operators.rows import player_rows, team_rows
 from draftlens.schema import BLUE, RED, ROLES, SIDES
@@ -15,6 +16,11 @@ FIRST_OBJECTIVES = ("blood", "dragon", "herald", "baron")
 COUNTED_OBJECTIVES = ("dragons", "barons", "heralds", "void_grubs", "towers")
 
 
+def is_ahead(lead: Column) -> Column:
+    """Whether a lead is above zero. Spark would order NaN there too."""
+    return (lead > 0) & ~F.isnan(lead)
+
+
 def _record(among: Column | None = None) -> list[Column]:
     """Aggregates: ``games``, ``wins`` and ``winrate_pct`` of all rows, or of those ``among``."""
     games = F.count("*") if among is None else F.count_if(among)
@@ -25,7 +31,7 @@ def _record(among: Column | None = None) -> list[Column]:
 def gold_diff_by_position(staging: DataFrame) -> DataFrame:
     """Per position: the gold lead at 15 minutes in wins and losses, and what a lead is worth."""
     lead = F.col("golddiffat15")
-    ahead_games, _, ahead_winrate = _record(lead > 0)
+    ahead_games, _, ahead_winrate = _record(is_ahead(lead))
     return (
         player_rows(staging)
         .filter(lead.isNotNull() & has_outcome())
@@ -58,7 +64,7 @@ def early_game_by_league(staging: DataFrame) -> DataFrame:
     games, wins, winrate = _record()
     return (
         team_rows(staging)
-        .filter((F.col("golddiffat15") > 0) & has_outcome())
+        .filter(is_ahead(F.col("golddiffat15")) & has_outcome())
         .groupBy("league")
         .agg(
             games.alias("ahead_games"),
@@ -96,12 +102,15 @@ def objective_count_winrate(staging: DataFrame) -> DataFrame:
 
 
 def side_advantage(staging: DataFrame) -> DataFrame:
-    """Blue's win rate per patch with its 95% interval, and the side that it proves to be favoured."""
+    """Blue's win rate per patch with its 95% interval, and the side that it proves to be favoured.
+
+    A repeated row is no further evidence, so it counts once.
+    """
     low, high = (wilson_bound("wins", "games", sign * DEVIATIONS_95) for sign in (-1, 1))
     favoured = F.when(low > 50, BLUE).when(high < 50, RED)
+    blue_sides = team_rows(staging).filter((F.col("side") == BLUE) & has_outcome())
     return (
-        team_rows(staging)
-        .filter((F.col("side") == BLUE) & has_outcome())
+        distinct_matches(blue_sides, "patch", "result")
         .groupBy("patch")
         .agg(*_record())
         .withColumns({"low_pct": low, "high_pct": high, "favoured_side": favoured})

@@ -14,7 +14,7 @@ from draftlens.functions.match import has_outcome, is_filled, is_win
 from draftlens.functions.numbers import DEVIATIONS_95, percent, wilson_bound
 from draftlens.model.champion_stats import slice_rates
 from draftlens.model.dimensions import champion_roles
-from draftlens.operators.distinct import games_in_overlapping_groups
+from draftlens.operators.distinct import distinct_matches, games_in_overlapping_groups
 from draftlens.operators.draft import (
     appearances,
     draft_counts,
@@ -25,7 +25,7 @@ from draftlens.operators.draft import (
 from draftlens.operators.joins import lookup
 from draftlens.operators.ranking import top_k, top_k_per_group
 from draftlens.operators.rows import player_rows, team_rows
-from draftlens.schema import ROLES, SIDES, SLICE
+from draftlens.schema import PICK_COLUMNS, ROLES, SIDES, SLICE
 
 # The flag that says that a slice column was rolled up.
 ROLLED_UP = {"league": "all_leagues", "split": "all_splits", "patch": "all_patches"}
@@ -120,13 +120,15 @@ def champion_tier_list(staging: DataFrame) -> DataFrame:
     """Per patch and role, the champions ranked by the win rate that their record proves.
 
     A plain win rate puts a champion with one lucky pick on top. ``proven_winrate_pct`` is the lower
-    end of its 95% interval, which rises with the number of picks.
+    end of its 95% interval, which rises with the number of picks. Repeated rows count once.
     """
-    records = pick_counts(team_rows(staging).filter(has_outcome()), "patch")
+    teams = distinct_matches(team_rows(staging).filter(has_outcome()), "patch", "result", *PICK_COLUMNS)
+    roles = champion_roles(distinct_matches(player_rows(staging, "champion"), "champion", "position"))
+    records = pick_counts(teams, "patch")
     proven = F.round(wilson_bound("wins", "picks", -DEVIATIONS_95), 2)
     tier = Window.partitionBy("patch", "primary_role").orderBy(F.desc("proven_winrate_pct"))
     return (
-        records.join(champion_roles(staging), "champion", "left")
+        records.join(roles, "champion", "left")
         .select("patch", "primary_role", "champion", "picks", "wins", proven.alias("proven_winrate_pct"))
         .withColumn("place", F.rank().over(tier))
     )

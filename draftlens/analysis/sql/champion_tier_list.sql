@@ -1,4 +1,6 @@
-WITH records AS (
+WITH match_rows AS (
+    SELECT DISTINCT * FROM main.match_rows
+), records AS (
     SELECT patch, primary_role, champion, count(*) AS picks, sum(result)::BIGINT AS wins
     FROM {{fact_draft_pick}} LEFT JOIN {{dim_champion}} ON champion = champion_name
     WHERE result IN (0, 1)

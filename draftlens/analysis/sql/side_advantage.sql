@@ -1,7 +1,7 @@
 WITH records AS (
     SELECT patch, count(*) AS games, sum(result)::BIGINT AS wins, avg(result) AS rate,
            1.96 ** 2 / games AS pad, sqrt(pad * rate * (1 - rate) + pad ** 2 / 4) AS reach
-    FROM {{team_rows}}
+    FROM (SELECT DISTINCT * FROM {{team_rows}})
     WHERE side = 'Blue' AND result IN (0, 1)
     GROUP BY patch
 )
