@@ -4,7 +4,9 @@ A selection lists the leagues, splits, patches and roles that it admits; a null
 everything, and a null value matches nothing. Selections meet the data only after aggregation.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.analysis.meta import ROLLED_UP, ROLLUP_KEY, in_every_rollup, with_rates
@@ -15,16 +17,29 @@ from draftlens.operators.distinct import games_in_overlapping_groups
 from draftlens.operators.draft import draft_counts, sum_draft_counts
 from draftlens.operators.ranking import best_per_group
 from draftlens.operators.rows import team_rows
-from draftlens.schema import SLICE
+from draftlens.schema import SELECTION_SCHEMA, SLICE
 
 _LISTS = {"league": "leagues", "split": "splits", "patch": "patches"}
 
 
+def ad_hoc_selection(
+    spark: SparkSession,
+    leagues: Sequence[str] = (),
+    splits: Sequence[str] = (),
+    patches: Sequence[str] = (),
+    primary_roles: Sequence[str] = (),
+) -> DataFrame:
+    """A selection that nobody has saved, as a table of one with the ``filter_id`` 0."""
+    choices = map(list, (leagues, splits, patches, primary_roles))
+    return spark.createDataFrame([(0, *choices)], SELECTION_SCHEMA)
+
+
 def _is_open(choices: str) -> Column:
     return F.coalesce(F.array_size(choices), F.lit(0)) == 0
 
 
-def _admits_role(role: str) -> Column:
+def admits_role(role: str = "primary_role") -> Column:
+    """Whether the selection of a row from ``match_selections`` admits the role in this column."""
     return _is_open("primary_roles") | F.array_contains("primary_roles", F.col(role))
 
 
@@ -49,7 +64,7 @@ def meta_overview_by_filter(staging: DataFrame, selections: DataFrame) -> DataFr
     """The overview table of every selection. Roles narrow the champions, not the game total."""
     teams = team_rows(staging)
     finest = draft_counts(teams, *SLICE).join(champion_roles(staging), "champion", "left")
-    admitted = match_selections(finest, selections).filter(_admits_role("primary_role"))
+    admitted = match_selections(finest, selections).filter(admits_role())
     games = games_in_overlapping_groups(
         teams, SLICE, lambda cells: match_selections(cells, selections), ["filter_id"]
     )
@@ -58,18 +73,22 @@ def meta_overview_by_filter(staging: DataFrame, selections: DataFrame) -> DataFr
 
 
 def best_duo_by_filter(staging: DataFrame, selections: DataFrame) -> DataFrame:
-    """The duo with the highest win rate under each selection; nulls where it admits none.
+    """The duo with the highest win rate under each selection; nulls where it admits none."""
+    duos = selected_duos(fact_synergies_duo(staging), champion_roles(staging), selections)
+    best = best_per_group(duos, ["filter_id"], best_duos_first())
+    return selections.select("filter_id").join(best, "filter_id", "left")
+
+
+def selected_duos(duos: DataFrame, roles: DataFrame, selections: DataFrame) -> DataFrame:
+    """The rows of the duo fact that each selection admits, pooled per pair.
 
     One member in an admitted role is enough. Duos have no patch, so chosen patches are ignored.
     """
-    roles = champion_roles(staging)
-    duos = (
-        fact_synergies_duo(staging)
-        .join(roles.toDF("champ1", "role1"), "champ1", "left")
+    with_roles = (
+        duos.join(roles.toDF("champ1", "role1"), "champ1", "left")
         .join(roles.toDF("champ2", "role2"), "champ2", "left")
         .withColumn("patch", F.lit(None).cast("string"))
     )
     any_patch = selections.withColumn("patches", F.lit(None).cast("array<string>"))
-    admitted = match_selections(duos, any_patch).filter(_admits_role("role1") | _admits_role("role2"))
-    best = best_per_group(pool_duos(admitted, "filter_id"), ["filter_id"], best_duos_first())
-    return selections.select("filter_id").join(best, "filter_id", "left")
+    admitted = match_selections(with_roles, any_patch).filter(admits_role("role1") | admits_role("role2"))
+    return pool_duos(admitted, "filter_id")

@@ -7,15 +7,17 @@ from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame
 
+from draftlens.analysis.selections import ad_hoc_selection
 from draftlens.catalog import named_queries
-from draftlens.model.star import register_views
 from draftlens.plans import warehouse
 from draftlens.quality.checks import failure_counts
 from draftlens.quality.reports import game_total_audit
+from draftlens.schema import SLICE
 from draftlens.session import build_session
 from draftlens.sources.csv_export import read_csv_rejects
 from draftlens.sources.model_store import UnfinishedBuildError
 from draftlens.sources.scratch import materialize, store
+from draftlens.sources.tables import sliced_folder
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -62,19 +64,28 @@ def _quarantine(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Run Spark SQL over the tables of the stored model."""
+    """Run Spark SQL over staging and the tables of the stored model."""
     spark = build_session()
-    register_views(warehouse.load_model(spark, arguments.output))
+    warehouse.open_warehouse(spark, arguments.output)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
+def _dashboard(arguments: argparse.Namespace) -> None:
+    """Compute the dashboard's panels from the export, for any leagues, splits, patches and roles."""
+    spark = build_session()
+    selection = ad_hoc_selection(spark, arguments.league, arguments.split, arguments.patch, arguments.role)
+    _deliver(warehouse.refresh_dashboard(spark, f"{arguments.output}/export", selection), arguments)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     query = named_queries()[arguments.name]
     if arguments.output and "output" not in signature(query).parameters:
         sys.exit(f"{arguments.name} keeps no tables; use --save to store its result.")
     options = {"output": arguments.output} if arguments.output else {}
-    _deliver(query(build_session(), arguments.data_dir, **options), arguments)
+    spark, chosen = build_session(), {name: getattr(arguments, name) for name in SLICE}
+    folder = sliced_folder(spark, arguments.data_dir, **chosen)
+    _deliver(query(spark, folder, **options), arguments)
 
 
 def _list(_arguments: argparse.Namespace) -> None:
@@ -102,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     named.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
     named.add_argument("data_dir", help="the folder of the input tables")
     named.add_argument("--output", help="where a job that keeps tables puts them")
+    sliced = argparse.ArgumentParser(add_help=False)
+    for name in SLICE:
+        sliced.add_argument(f"--{name}", action="append", default=[], help=f"a {name} to keep; repeatable")
+    roles = argparse.ArgumentParser(add_help=False)
+    roles.add_argument("--role", action="append", default=[], help="a primary role to show; repeatable")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="write the result to this new Parquet location")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -114,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
         ("refresh", _refresh, [download, stored]),
         ("quarantine", _quarantine, [download, stored]),
         ("sql", _sql, [stored, statement, result]),
-        ("query", _query, [named, result]),
+        ("dashboard", _dashboard, [stored, sliced, roles, result]),
+        ("query", _query, [named, sliced, result]),
         ("list", _list, []),
     ]:
         subparser = subparsers.add_parser(name, parents=parents, help=getdoc(command))

@@ -1,18 +1,15 @@
 """The batch jobs, run on a data folder. Without an ``output`` they work in a scratch folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.model.star import build_model
 from draftlens.plans import warehouse
-from draftlens.quality.reports import column_fill
+from draftlens.quality.reports import column_fill, reconcile
 from draftlens.sources.csv_export import rejected_lines
 from draftlens.sources.line_archive import parse_archive, restored_download
+from draftlens.sources.model_store import write_tables
 from draftlens.sources.scratch import scratch_folder, store
-from draftlens.sources.tables import read_line_archive, read_staging
-
-log = logging.getLogger(__name__)
+from draftlens.sources.tables import read_line_archive, read_selections, read_staging
 
 
 def load_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,12 +32,12 @@ def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def validate_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the model and return the outcome of its 18 checks. The two rankings go to the log."""
+    """Store the model and return the outcome of its 18 checks. Two rankings go to ``reports``."""
     output = output or scratch_folder(spark)
     warehouse.store_model(read_staging(spark, data_dir), output)
     validation = warehouse.validate_model(spark, output)
-    log.info("Top champions by presence: %s", validation.top_champions.collect())
-    log.info("Top leagues by games: %s", validation.top_leagues.collect())
+    rankings = {"top_champions": validation.top_champions, "top_leagues": validation.top_leagues}
+    write_tables(spark, rankings, lambda name: rankings[name], f"{output}/reports")
     return validation.checks
 
 
@@ -57,3 +54,17 @@ def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None)
     before = warehouse.refresh_model(read_staging(spark, data_dir), output)
     after = warehouse.refresh_model(load_staging(spark, data_dir, output), output)
     return before.toDF("item", "count_before").join(after.toDF("item", "count_after"), "item")
+
+
+def reconcile_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store staging beside the model; account per league for each row and slot that the facts drop."""
+    output = output or scratch_folder(spark)
+    warehouse.store_warehouse(read_staging(spark, data_dir), output)
+    return reconcile(warehouse.open_warehouse(spark, output))
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the model, and compute from that export every panel for every saved selection."""
+    output = output or scratch_folder(spark)
+    warehouse.export_model(spark, build_model(read_staging(spark, data_dir)), output)
+    return warehouse.refresh_dashboard(spark, f"{output}/export", read_selections(spark, data_dir))

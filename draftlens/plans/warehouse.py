@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.model.star import TABLES, Model, build_model, table_row_counts
+from draftlens.analysis.dashboard import dashboard_panels
+from draftlens.model.star import TABLES, Model, build_model, register_views, table_row_counts
 from draftlens.operators.rows import complete_rows
 from draftlens.quality.checks import DEFAULT_CHECKS, Check, failure_counts, run_checks
 from draftlens.quality.reports import top_champions_by_presence, top_leagues_by_games
 from draftlens.sources.csv_export import read_csv_matches
+from draftlens.sources.files import exists
 from draftlens.sources.model_store import read_tables, write_tables
 from draftlens.sources.scratch import materialize, store
 
@@ -49,6 +51,25 @@ def load_model(spark: SparkSession, output: str) -> Model:
     return read_tables(spark, TABLES, f"{output}/model")
 
 
+def store_warehouse(staging: DataFrame, output: str) -> None:
+    """Replace the stored staging table, and the model by the one built from it."""
+    store_model(store(staging, f"{output}/staging"), output)
+
+
+def open_warehouse(spark: SparkSession, output: str) -> Model:
+    """Reopen the model, and staging if it was stored, and let ``spark.sql`` know them by name."""
+    tables = dict(load_model(spark, output))
+    if exists(spark, f"{output}/staging"):
+        tables["staging"] = spark.read.parquet(f"{output}/staging")
+    register_views(tables)
+    return tables
+
+
+def refresh_dashboard(spark: SparkSession, export_location: str, selections: DataFrame) -> DataFrame:
+    """The dashboard's panels for saved or ad hoc selections, from an exported model alone."""
+    return dashboard_panels(read_tables(spark, TABLES, export_location), selections)
+
+
 def export_model(spark: SparkSession, model: Model, output: str) -> Model:
     """Replace the Parquet export and return it as read back.
 

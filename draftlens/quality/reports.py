@@ -1,13 +1,18 @@
 """Short reports from which a person can tell at a glance whether a build looks right."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.functions.match import is_filled, is_team_row
 from draftlens.functions.numbers import rounded_percent
 from draftlens.model.star import Model
 from draftlens.operators.draft import game_counts
 from draftlens.operators.ranking import top_k
 from draftlens.operators.rows import union_all
+from draftlens.schema import BAN_COLUMNS, PICK_COLUMNS
 
 
 def top_champions_by_presence(stats: DataFrame, k: int = 5) -> DataFrame:
@@ -54,3 +59,32 @@ def _table_fill(table_name: str, rows: DataFrame) -> DataFrame:
         "row_count",
         (F.col("row_count") - F.col("values")).alias("null_count"),
     )
+
+
+def reconcile(tables: Model) -> DataFrame:
+    """Per league: the rows of ``staging``, and what the four base facts keep and leave behind.
+
+    Staged rows are team rows, player rows, rows with no position or rows with no player name, and
+    each team row has five pick and five ban slots, filled or empty. Every figure is counted in its
+    own table, so a sum that does not add up exposes a stale or broken build.
+    """
+
+    def empty(slots: Sequence[str]) -> Column:
+        return F.when(is_team_row(), sum((~is_filled(slot)).cast("int") for slot in slots))
+
+    figures = {
+        "staged_rows": ("staging", F.lit(1)),
+        "team_rows": ("fact_team_game", F.lit(1)),
+        "player_rows": ("fact_player_game", F.lit(1)),
+        "no_position": ("staging", F.isnull("position")),
+        "no_playername": ("staging", ~is_team_row() & F.isnull("playername")),
+        "picks": ("fact_draft_pick", F.lit(1)),
+        "empty_picks": ("staging", empty(PICK_COLUMNS)),
+        "bans": ("fact_draft_ban", F.lit(1)),
+        "empty_bans": ("staging", empty(BAN_COLUMNS)),
+    }
+    terms = defaultdict(list)
+    for name, (table, term) in figures.items():
+        terms[table].append(term.cast("int").alias(name))
+    rows = union_all(tables[table].select("league", *columns) for table, columns in terms.items())
+    return rows.groupBy("league").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))

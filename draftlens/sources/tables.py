@@ -1,9 +1,13 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.operators.rows import complete_rows
+from draftlens.operators.rows import complete_rows, slice_filter
 from draftlens.schema import FEED_SCHEMA, LINE_SCHEMA, MATCH_SCHEMA, SELECTION_SCHEMA
+from draftlens.sources.files import exists
+from draftlens.sources.scratch import scratch_folder
 
 
 def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +38,17 @@ def read_line_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selections of leagues, splits, patches and roles that dashboard users have saved."""
     return spark.read.schema(SELECTION_SCHEMA).parquet(f"{data_dir}/dashboard_filters.parquet")
+
+
+def sliced_folder(spark: SparkSession, data_dir: str, **chosen: Sequence[str]) -> str:
+    """A data folder with only the chosen leagues, splits and patches, for any query to run on.
+
+    The chosen rows are copied to a scratch folder. Raw lines cannot be chosen so, and are left out.
+    """
+    if not any(chosen.values()):
+        return data_dir
+    folder = scratch_folder(spark)
+    for table, choice in {"match_rows": chosen, "match_feed": chosen, "dashboard_filters": {}}.items():
+        if exists(spark, source := f"{data_dir}/{table}.parquet"):
+            slice_filter(spark.read.parquet(source), **choice).write.parquet(f"{folder}/{table}.parquet")
+    return folder

@@ -5,13 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from draftlens.analysis.selections import ad_hoc_selection
 from draftlens.cli import main
 from draftlens.model.star import TABLES, Table
 from draftlens.plans import queries, warehouse
 from draftlens.sources.model_store import UnfinishedBuildError
 from draftlens.sqltext import load_sql
-from tests.builders import csv_lines, game
-from tests.compare import assert_matches_sql, connect
+from tests.builders import csv_lines, game, player_row, team_row, write_data_folder
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 
 def write_download(folder, gameids, **values):
@@ -82,3 +83,48 @@ def test_command_line(tmp_path, awkward, capsys):
 
     assert main(["query", "first_objective_winrate", awkward, "--save", f"{tmp_path}/saved"]) == 0
     assert pq.read_table(tmp_path / "saved").num_rows == 4
+
+
+@pytest.mark.usefixtures("spark")
+def test_staging_in_sql_and_ad_hoc_choices_on_the_command_line(tmp_path, capsys):
+    output = str(tmp_path / "out")
+    assert main(["build", write_download(tmp_path / "csv", ["g1", "g2"]), output]) == 0
+    assert main(["sql", output, "SELECT 1000 + count(DISTINCT gameid, position, side) FROM staging"]) == 0
+    assert "1024" in capsys.readouterr().out
+
+    assert main(["dashboard", output, "--league", "LCK", "--role", "mid", "--save", f"{tmp_path}/mid"]) == 0
+    panels = pq.read_table(tmp_path / "mid").to_pandas()
+    assert set(panels.query("panel == 'meta_overview'")["item"]) == {"C", "H"}
+
+    games = [*game("a"), *game("b", league="LEC"), *game("c", league="LPL"), *game("d", patch="16.02")]
+    chosen = ["--league", "LCK", "--league", "LEC", "--patch", "16.01", "--save", f"{tmp_path}/games"]
+    assert main(["query", "dim_game", write_data_folder(tmp_path / "data", games), *chosen]) == 0
+    assert sorted(pq.read_table(tmp_path / "games")["gameid"].to_pylist()) == ["a", "b"]
+
+
+def test_an_ad_hoc_selection_gives_the_panels_of_an_equal_saved_one(spark, tmp_path):
+    choice = {"leagues": ["LCK", "LCK"], "primary_roles": ["top"]}
+    games = [row for number in range(12) for row in game(f"g{number}", league="LCK" if number else "LEC")]
+    folder = write_data_folder(tmp_path, games, selections=[{"filter_id": 0, **choice}])
+    saved = queries.refresh_dashboard(spark, folder, folder).collect()
+    ad_hoc = warehouse.refresh_dashboard(spark, f"{folder}/export", ad_hoc_selection(spark, **choice))
+    assert_same_rows(ad_hoc.collect(), saved)
+    values = {row[1:5]: row.value for row in saved}
+    assert values["meta_overview", "A", None, "picks"] == values["top_duos", "A", "B", "games"] == 11
+    assert values["top_champions_by_winrate", "F", None, "place"] == 2
+    assert values["champions_per_patch", "16.01", None, "picked_champions"] == 10
+
+
+def test_reconciliation_accounts_for_every_row_and_slot(spark, tmp_path):
+    rows = [*game("g1", bans=("K", ["", " "])), player_row(position=None), player_row(playername=None)]
+    rows += [team_row("AB", league=None), player_row(datacompleteness="partial", league="LEC")]
+    found = queries.reconcile_staging(spark, write_data_folder(tmp_path, rows)).collect()
+    assert set(found) == {("LCK", 14, 2, 10, 1, 1, 10, 0, 2, 8), (None, 1, 1, 0, 0, 0, 2, 3, 0, 5)}
+    assert len(spark.table("staging").columns) == 53
+
+
+def test_validation_stores_its_two_rankings(spark, awkward, tmp_path):
+    queries.validate_model(spark, awkward, str(tmp_path))
+    reports = {"top_champions": "top_champions_by_presence", "top_leagues": "top_leagues_by_games"}
+    for report, name in reports.items():
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/reports/{report}"), name, awkward)
