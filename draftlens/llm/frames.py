@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 from draftlens.llm.words import SLICE_BYTES, text_slices
 from draftlens.sources.scratch import checkpoint
 
-# With fewer groups than this, hashing leaves some partitions empty and others overfull.
-_GROUPS_PER_PARTITION = 4
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -79,6 +76,15 @@ def collect_within(sample: DataFrame, cost: Column, budget: int) -> pa.Table:
 
 
 def group_count(rows: DataFrame, total: int, per_group: int) -> int:
-    """Into how many hash groups to deal a ``total`` so that each is small and all tasks have work."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(-(-total // per_group), _GROUPS_PER_PARTITION * partitions)
+    """Into how many groups to deal a ``total`` so that each is small and all tasks get equally many."""
+    partitions = _shuffle_partitions(rows)
+    return max(-(-total // (per_group * partitions)), 1) * partitions
+
+
+def dealt_evenly(rows: DataFrame, group: str) -> GroupedData:
+    """Group by a numbered int column. The groups go round the tasks, as hashing so few is uneven."""
+    return rows.repartitionById(_shuffle_partitions(rows), group).groupBy(group)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

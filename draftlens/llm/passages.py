@@ -16,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draftlens.llm import ragged
-from draftlens.llm.frames import columns_except, group_count
+from draftlens.llm.frames import columns_except, dealt_evenly, group_count
 from draftlens.llm.words import hash_runs, hash_words, split_words, text_slices
 from draftlens.operators.joins import lookup
 
@@ -31,7 +32,9 @@ _TEXT_BYTES_PER_BUCKET = 4 << 20
 _COMBINED_AT_ONCE = 1 << 19
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_PLACES = "doc long, version int, positions array<int>"
+_PLACE = [("position", "<i4"), ("doc", "<i8"), ("version", "<i4")]
+_PACKS = "bucket int, is_matched boolean, records binary"
+_POSITIONS = "doc long, version int, positions array<int>"
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def remove_repeated_passages(
 
     Every row is returned, and a text of any length is searched whole. A null text has no words and
     stays null. A null id comes after all others. Rows with equal ids take nothing from each other,
-    and neither do the repeats within one text.
+    and neither do the repeats within one text. An empty table stays empty.
     """
     if window < cover.period:
         raise ValueError("The window must be at least as long as the period of the cover.")
@@ -119,39 +122,37 @@ class _Matcher:
     """Finds the runs of words that several documents have, by fingerprints of 64 bits per lane.
 
     A task first matches its own runs. Only the earliest holder of each goes on to the bucket of the
-    fingerprint, so a very common run does not flood it. Records travel packed, a row per bucket.
+    fingerprint, so a very common run does not flood it. Matched places then go to the bucket of
+    their document. Records travel packed, a row per bucket, without the bits that chose the bucket.
     """
 
     lanes: int
     report_earliest: bool
 
     @property
-    def _record(self) -> np.dtype:
-        place = [("position", "<i4"), ("doc", "<i8"), ("version", "<i4")]
-        return np.dtype([("print", "<u8", (self.lanes,)), *place])
+    def _sent(self) -> list[tuple[str, str]]:
+        return [("low", "<u4"), ("high", "<u8")][: self.lanes] + _PLACE
 
     def match(self, corpus: DataFrame, choose: _Chooser, buckets: int) -> DataFrame:
         """Per document, the ``positions`` of those chosen runs that are matched."""
 
+        def homeward(matched: np.ndarray) -> pa.RecordBatch:
+            return _pack(matched, _PLACE, (matched["doc"] ^ matched["version"]) % buckets)
+
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in _gathered(self._fingerprints(batches, choose)):
-                yield from self._route(records, buckets).to_batches()
-
-        def settle(bucket: pa.Table) -> pa.Table:
-            packed = b"".join(bucket["records"].drop_null().to_pylist())
-            found = _places(self._split(np.frombuffer(packed, self._record))[0])
-            settled = bucket.filter(bucket["records"].is_null()).select(found.column_names)
-            return pa.concat_tables([found, settled.cast(found.schema)])
-
-        # In a fixed order, a task that is run again settles the same runs itself as it did before.
-        return (
-            corpus.sortWithinPartitions(*_KEY)
-            .mapInArrow(scatter, f"{_PLACES}, bucket long, records binary")
-            .groupBy("bucket")
-            .applyInArrow(settle, _PLACES)
-            .groupBy(*_KEY)
-            .agg(F.flatten(F.collect_list("positions")).alias("positions"))
-        )
+                matched, earliest = self._split(records)
+                yield homeward(matched)
+                yield _pack(earliest, self._sent, earliest["route"] % buckets)
+
+        def settle(packs: pa.Table) -> pa.Table:
+            matched, _ = self._split(_unpack(packs.filter(~pc.field("is_matched")), self._sent))
+            return pa.concat_tables([pa.table(homeward(matched)), packs.filter(packs["is_matched"])])
+
+        # In a fixed order, a task that is run again matches the same runs itself as it did before.
+        scattered = corpus.sortWithinPartitions(*_KEY).mapInArrow(scatter, _PACKS)
+        settled = dealt_evenly(scattered, "bucket").applyInArrow(settle, _PACKS)
+        return dealt_evenly(settled, "bucket").applyInArrow(_positions_by_document, _POSITIONS)
 
     def _fingerprints(self, batches: Iterator[pa.RecordBatch], choose: _Chooser) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -162,36 +163,21 @@ class _Matcher:
                 is_chosen, length = choose(rows, n_words)
                 starts = np.flatnonzero(is_chosen)
                 row = ragged.owners(n_words)[starts]
-                records = np.empty(len(starts), self._record)
-                for lane, hashes in enumerate(hash_words(words, self.lanes)):
-                    records["print"][:, lane] = hash_runs(hashes, starts, length)
-                records["position"] = starts - ragged.offsets(n_words)[row]
-                for name in _KEY:
-                    records[name] = np.asarray(rows[name])[row]
-                yield records
+                first, *others = (hash_runs(lane, starts, length) for lane in hash_words(words, self.lanes))
+                place = [starts - ragged.offsets(n_words)[row], *(np.asarray(rows[key])[row] for key in _KEY)]
+                fields = [first >> 32, first & 0xFFFFFFFF, *others, *place]
+                yield np.rec.fromarrays(fields, [("route", "<u4"), *self._sent])
 
     def _split(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The records that are matched among these, and those of each run's earliest document."""
-        records = records.take(np.lexsort(records["print"].T))
-        is_first = ragged.run_starts(*records["print"].T)
+        fingerprint = records.dtype.names[: -len(_PLACE)]
+        records = records.take(np.lexsort([records[part] for part in fingerprint]))
+        is_first = ragged.run_starts(*(records[part] for part in fingerprint))
         starts, sizes = np.flatnonzero(is_first), ragged.run_sizes(is_first)
         is_later = records["doc"] > np.repeat(np.minimum.reduceat(records["doc"], starts), sizes)
         is_shared = np.repeat(np.logical_or.reduceat(is_later, starts), sizes)
         return records.compress(is_shared if self.report_earliest else is_later), records.compress(~is_later)
 
-    def _route(self, records: np.ndarray, buckets: int) -> pa.Table:
-        """Settled places, spread by document, and open records, packed by fingerprint."""
-        matched, earliest = self._split(records)
-        places = _places(matched)
-        spread = (np.asarray(places["doc"]) ^ np.asarray(places["version"])) % buckets
-        bucket = (earliest["print"][:, 0] % buckets).astype(np.int64)
-        used, sizes = np.unique(bucket, return_counts=True)
-        # Records of one document lie together, which lets the shuffle compress their ids.
-        packs = np.split(earliest.take(np.lexsort((earliest["doc"], bucket))), ragged.offsets(sizes)[1:])[:-1]
-        packed = pa.table({"bucket": used, "records": pa.array(map(np.ndarray.tobytes, packs), pa.binary())})
-        settled = places.append_column("bucket", pa.array(spread))
-        return pa.concat_tables([settled, packed], promote_options="default")
-
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     waiting = []
@@ -204,11 +190,25 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def _places(records: np.ndarray) -> pa.Table:
-    records = records.take(np.lexsort((records["version"], records["doc"])))
-    is_first = ragged.run_starts(records["doc"], records["version"])
-    positions = ragged.to_lists(records["position"].copy(), ragged.run_sizes(is_first))
-    return pa.table({name: records[name][is_first] for name in _KEY} | {"positions": positions})
+def _pack(records: np.ndarray, fields: list[tuple[str, str]], bucket: np.ndarray) -> pa.RecordBatch:
+    # Records of one document lie together, which lets the shuffle compress their ids.
+    ordered = records.take(np.lexsort((records["doc"], bucket)))[[name for name, _ in fields]].astype(fields)
+    used, sizes = np.unique(bucket, return_counts=True)
+    packs = ragged.to_binary(ordered.view(np.uint8), sizes * ordered.itemsize)
+    columns = [used.astype(np.int32), np.full(len(used), fields == _PLACE), packs]
+    return pa.record_batch(columns, ["bucket", "is_matched", "records"])
+
+
+def _unpack(packs: pa.Table, fields: list[tuple[str, str]]) -> np.ndarray:
+    return np.frombuffer(b"".join(np.asarray(packs["records"])), fields)
+
+
+def _positions_by_document(packs: pa.Table) -> pa.Table:
+    places = _unpack(packs, _PLACE)
+    places = places.take(np.lexsort([places[name] for name, _ in _PLACE]))
+    is_first = ragged.run_starts(places["doc"], places["version"])
+    positions = ragged.to_lists(places["position"].copy(), ragged.run_sizes(is_first))
+    return pa.table({name: places[name][is_first] for name in _KEY} | {"positions": positions})
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

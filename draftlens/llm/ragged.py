@@ -53,6 +53,12 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)
 
 
+def to_binary(data: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Rows of bytes as an Arrow column."""
+    bounds = pa.py_buffer(offsets(sizes).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, bounds, pa.py_buffer(data)])
+
+
 def from_lists(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The values and sizes of an Arrow column of lists. A null list is empty."""
     return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists).fill_null(0))
