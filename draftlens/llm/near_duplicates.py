@@ -24,24 +24,24 @@ from draftlens.llm.shingles import Similarity, link_tile, shingle_sets
 from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.sources.scratch import checkpoint, materialize
 
-TILE_WEIGHT = 1 << 18
-# A node weighs this much plus its shingles, which bounds a tile in both texts and words.
-_NODE_WEIGHT = 512
+TILE_BYTES = 3 << 19
+# A node weighs this much plus the bytes of its text, which bounds a tile in both texts and words.
+_NODE_BYTES = 3 << 10
 
 
 def near_duplicate_groups(
-    docs: DataFrame, rule: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+    docs: DataFrame, rule: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component is the smallest id that links between the ``text`` values reach, and a row is kept
-    if that is its own. ``tile_weight`` bounds the memory of a task and does not change the result.
+    if that is its own. ``tile_bytes`` bounds the memory of a task and does not change the result.
 
     Texts of any length are compared whole. A null or wordless text is linked with nothing. Rows
     that repeat an id are each judged by their own text. A null id comes after all others, so it
-    names only a component that has no other. Other columns are ignored.
+    names only a component that has no other. Other columns are ignored; an empty table gives no rows.
     """
-    return _with_leaders(docs, rule, tile_weight).select(
+    return _with_leaders(docs, rule, tile_bytes).select(
         "row.doc_id",
         "n_shingles",
         F.col("leader.doc_id").alias("component_id"),
@@ -50,14 +50,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, rule: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+    docs: DataFrame, rule: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     It has the group's smallest id. Among rows that tie on that, the smallest hash decides.
     """
     contested = broadcast_if_small(
-        _with_leaders(docs, rule, tile_weight)
+        _with_leaders(docs, rule, tile_bytes)
         .groupBy("row", (F.col("row") == F.col("leader")).alias("leads"))
         .count()
         .filter(~F.col("leads") | (F.col("count") > 1))
@@ -78,24 +78,24 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", version).alias("row")
 
 
-def _with_leaders(docs: DataFrame, rule: Similarity, tile_weight: int) -> DataFrame:
+def _with_leaders(docs: DataFrame, rule: Similarity, tile_bytes: int) -> DataFrame:
     """Each ``row`` with its ``n_shingles`` and the first row of its group as ``leader``."""
     rows = docs.select(_row_key(), F.col("text").cast("string").alias("text"))
     sketches = materialize(_sketches(rows, rule))
     nodes = materialize(
         sketches.filter(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles")
-        .agg(F.min("row").alias("row"), F.first("registers").alias("registers"))
+        .agg(F.min("row").alias("row"), *(F.max(name).alias(name) for name in ("registers", "weight")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    crowds = checkpoint(_crowds(nodes, rule, tile_weight))
+    crowds = checkpoint(_crowds(nodes, rule, tile_bytes))
     wanted = broadcast_if_small(nodes.join(crowds, "node", "left_semi").select("row", "node"))
     texts = materialize(lookup(rows, wanted, ["row"]).select("node", "text").distinct())
 
-    roots = smallest_reachable(_links(_first_tiles(crowds, tile_weight), texts, rule))
+    roots = smallest_reachable(_links(_first_tiles(crowds, tile_bytes), texts, rule))
     unsettled = checkpoint(_unsettled(crowds, roots))
     if unsettled.count():
-        tiles = _remaining_tiles(_without_loners(unsettled, texts, rule), tile_weight)
+        tiles = _remaining_tiles(_without_loners(unsettled, texts, rule), tile_bytes)
         roots = smallest_reachable(roots.union(_links(tiles, texts, rule)))
 
     grouped = nodes.select("node", "digest", "row").join(roots, "node", "left")
@@ -114,10 +114,11 @@ def _sketches(rows: DataFrame, rule: Similarity) -> DataFrame:
         return [sizes, digests, [row.tobytes() for row in setsketch.sketch(shingles, sizes, rule.registers)]]
 
     schema = "n_shingles long, digest binary, registers binary"
-    return with_text_columns(rows, ["text"], sketch_slice, schema).drop("text")
+    weighed = rows.withColumn("weight", F.octet_length("text").cast("long") + _NODE_BYTES)
+    return with_text_columns(weighed, ["text"], sketch_slice, schema).drop("text")
 
 
-def _crowds(nodes: DataFrame, rule: Similarity, tile_weight: int) -> DataFrame:
+def _crowds(nodes: DataFrame, rule: Similarity, tile_bytes: int) -> DataFrame:
     """Each ``node`` of each ``crowd``, with its ``weight`` and the ``blocks`` that the crowd fills."""
     width = 2 * rule.band_registers
     starts = range(1, rule.bands * width, width)
@@ -128,10 +129,9 @@ def _crowds(nodes: DataFrame, rule: Similarity, tile_weight: int) -> DataFrame:
         .agg(F.min("node").alias("crowd"), F.count("*").alias("size"))
         .filter(F.col("size") > 1)
     )
-    weights = nodes.select("node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
     members = lookup(seats, buckets, ["bucket"]).select("crowd", "node").distinct()
-    members = checkpoint(members.join(weights, "node"))
-    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("weight") / tile_weight).alias("blocks"))
+    members = checkpoint(members.join(nodes.select("node", "weight"), "node"))
+    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("weight") / tile_bytes).alias("blocks"))
     return lookup(members, sizes, ["crowd"])
 
 
@@ -139,11 +139,11 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("crowd", "node"), F.col(blocks))
 
 
-def _first_tiles(crowds: DataFrame, tile_weight: int) -> DataFrame:
+def _first_tiles(crowds: DataFrame, tile_bytes: int) -> DataFrame:
     """Small crowds share tiles. A large one has a tile per block, each with the crowd's first node."""
     is_small = F.col("blocks") == 1
     weight = crowds.filter(is_small).agg(F.sum("weight")).first()[0] or 0
-    shared_tile = F.pmod(F.xxhash64("crowd"), F.lit(group_count(crowds, weight, tile_weight)))
+    shared_tile = F.pmod(F.xxhash64("crowd"), F.lit(group_count(crowds, weight, tile_bytes)))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(F.col("node") == F.col("crowd"), every_block).otherwise(F.array(_block("blocks")))
     return crowds.withColumn("block", F.explode(own_blocks)).select(
@@ -214,12 +214,12 @@ def _without_loners(unsettled: DataFrame, texts: DataFrame, rule: Similarity) ->
     return checkpoint(unsettled.filter(~is_outsider).unionByName(outsiders))
 
 
-def _remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+def _remaining_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """A tile for each block of a crowd's outsiders with each block of the crowd."""
     is_outsider = F.col("group") != F.col("crowd")
     sizes = members.groupBy("crowd").agg(
-        F.ceil(F.sum(F.when(is_outsider, F.col("weight")).otherwise(0)) / tile_weight).alias("outer"),
-        F.ceil(F.sum(F.when(is_outsider, 0).otherwise(F.col("weight"))) / tile_weight).alias("inner"),
+        F.ceil(F.sum(F.when(is_outsider, F.col("weight")).otherwise(0)) / tile_bytes).alias("outer"),
+        F.ceil(F.sum(F.when(is_outsider, 0).otherwise(F.col("weight"))) / tile_bytes).alias("inner"),
     )
     block = F.when(is_outsider, _block("outer")).otherwise(F.col("outer") + _block("inner"))
     partners = F.col("outer") + F.when(is_outsider, F.col("inner")).otherwise(0)

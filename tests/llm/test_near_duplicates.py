@@ -43,10 +43,10 @@ def crowded_texts():
     return [" ".join(said) for said in lists]
 
 
-@pytest.mark.parametrize("tile_weight", [near_duplicates.TILE_WEIGHT, 5_000])
-def test_groups_equal_those_of_all_pairs_whatever_the_tile_size(spark, tile_weight):
+@pytest.mark.parametrize("tile_bytes", [near_duplicates.TILE_BYTES, 35_000])
+def test_groups_equal_those_of_all_pairs_whatever_the_tile_size(spark, tile_bytes):
     texts = crowded_texts()
-    found = near_duplicate_groups(docs_of(spark, texts), tile_weight=tile_weight)
+    found = near_duplicate_groups(docs_of(spark, texts), tile_bytes=tile_bytes)
     assert sorted(found.collect()) == groups_by_brute_force(texts)
 
 
@@ -63,16 +63,29 @@ def test_threshold_case_and_short_blank_and_very_long_texts(spark):
 def test_a_crowd_that_only_shares_a_phrase_is_not_compared_tile_by_tile(spark, monkeypatch):
     remaining = []
 
-    def counted(members, tile_weight, tiles=near_duplicates._remaining_tiles):
-        remaining.append(tiles(members, tile_weight).count())
-        return tiles(members, tile_weight)
+    def counted(members, tile_bytes, tiles=near_duplicates._remaining_tiles):
+        remaining.append(tiles(members, tile_bytes).count())
+        return tiles(members, tile_bytes)
 
     monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
     texts = [" ".join(words(60, "stock") + words(30, seed)) for seed in range(400)]
-    assert near_duplicate_groups(docs_of(spark, texts), tile_weight=5_000).filter("kept").count() == 400
+    assert near_duplicate_groups(docs_of(spark, texts), tile_bytes=35_000).filter("kept").count() == 400
     assert remaining == [0]
 
 
+def test_long_texts_with_few_distinct_shingles_do_not_overfill_a_tile(spark, monkeypatch):
+    fullest = []
+
+    def measured(tiles, texts, rule, links=near_duplicates._links):
+        fullest.extend(row[1] for row in tiles.groupBy("tile").count().collect())
+        return links(tiles, texts, rule)
+
+    monkeypatch.setattr(near_duplicates, "_links", measured)
+    texts = [" ".join(words(30, "refrain") * 500 + [f"end{number}"]) for number in range(100)]
+    assert near_duplicate_groups(docs_of(spark, texts)).filter("kept").count() == 1
+    assert max(fullest) < 40
+
+
 def test_equal_and_null_ids_and_clashing_columns(spark):
     rows = [(None, "a"), (4, "a"), (4, "a"), (9, "A"), (9, "b"), (None, "c"), (None, "c"), (2, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS), "row", "doc", "kept", "node", "leads")
