@@ -5,7 +5,7 @@ are merely the beginning of another. A rolling hash after each turn finds them w
 pairs: a conversation is a snapshot if its last hash is an earlier hash of some other one.
 
 Turns are handled in *parts* of a bounded range of turn numbers, so that even an endless
-conversation is spread over tasks. An ordinary conversation has a single part.
+conversation is spread over tasks.
 """
 
 from dataclasses import dataclass
@@ -40,19 +40,25 @@ def format_conversations(
 
     Returns per conversation and ``part`` (from 0): ``n_turns``, the rendered ``text``, and the
     ``loss_spans`` of what trained roles say, end of turn included, as code points from 0 with the end
-    excluded. ``has_delimiter`` warns of a turn that imitates the template. Joined in order, the
-    parts are the whole conversation.
+    excluded. ``has_delimiter`` warns of a turn that imitates the template. A conversation has one
+    row unless it has more than ``turns_per_part`` turns; then its parts, joined in order, are the whole.
 
     Rows without a ``conv_id`` belong to no conversation, and repeated rows count once. A null role
     is ``unknown``, a null text is empty, and a long one is kept whole. Turns without a number come
-    last, in a part of their own. Turns with equal numbers are ordered by a hash of their content.
-    Other columns are ignored.
+    last, and turns with equal numbers are ordered by a hash of their content. Other columns are
+    ignored, and an empty log gives no rows.
     """
     turns = _turns(log, turns_per_part)
     prefixes = _prefix_hashes(turns)
     kept = prefixes.filter("ends_part").join(_maximal(prefixes), "conv_id", "left_semi")
-    parts = _in_order(turns, "role", "text").join(kept.select(*_PART, "part_number"), _PART)
-    return parts.select("conv_id", F.col("part_number").alias("part"), *_rendered(template))
+    parts = _in_order(turns, "role", "text").join(kept.select(*_PART, "earlier_turns", "is_whole"), _PART)
+    parts = parts.withColumn("part", F.floor(F.col("earlier_turns") / turns_per_part))
+    stands_alone = F.col("is_whole") & (F.col("earlier_turns") == 0)
+    # Gaps in the numbering cut even a short conversation into parts. Only those are shuffled again.
+    in_order = F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns")
+    rejoined = parts.filter(~stands_alone).groupBy(*_PART).agg(in_order)
+    whole = parts.filter(stands_alone).select(*rejoined.columns)
+    return whole.union(rejoined).select(*_PART, *_rendered(template))
 
 
 def maximal_conversations(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -92,7 +98,6 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     places = parts.select(*_PART, F.size("turns").alias("size")).select(
         "*",
         F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)).alias("earlier_turns"),
-        (F.row_number().over(along_parts) - 1).alias("part_number"),
         F.lead("part").over(along_parts).isNull().alias("is_last_part"),
     )
     position = F.col("earlier_turns") + F.col("index")
@@ -103,7 +108,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         .select("*", F.posexplode("turns.digest").alias("index", "digest"))
         .select(
             *_PART,
-            "part_number",
+            "earlier_turns",
             "is_last_part",
             (F.col("index") == F.col("size") - 1).alias("ends_part"),
             *(F.bit_xor(term).over(so_far).alias(lane) for lane, term in terms.items()),
@@ -114,7 +119,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     return checkpoint(
         within.join(carries, _PART).select(
             *_PART,
-            "part_number",
+            "earlier_turns",
             "ends_part",
             (F.col("ends_part") & F.col("is_last_part")).alias("is_whole"),
             *(F.col(lane).bitwiseXOR(F.col(f"{lane}_carry")).alias(lane) for lane in _LANES),

@@ -51,9 +51,9 @@ def test_nulls_ties_long_turns_and_clashing_columns(spark):
     log += [(conv_id, 0, "user", text) for conv_id, texts in ((3, "ab"), (4, "ba")) for text in texts]
     rows = with_clashing_columns(spark.createDataFrame(log, LOG), "part", "digest", "turns", "high")
     found = sorted(format_conversations(rows).select("conv_id", "part", "n_turns", "text").collect())
-    assert found[:2] == [(1, 0, 1, rendered([("unknown", "")])), (1, 1, 1, rendered([("user", "last")]))]
-    assert found[2] == (2, 0, 1, rendered([("user", long)]))
-    assert [row[:3] for row in found[3:]] == [(3, 0, 2)]
+    assert found[0] == (1, 0, 2, rendered([("unknown", ""), ("user", "last")]))
+    assert found[1] == (2, 0, 1, rendered([("user", long)]))
+    assert [row[:3] for row in found[2:]] == [(3, 0, 2)]
 
 
 def test_another_template_and_a_turn_that_imitates_it(spark):
