@@ -14,13 +14,13 @@ from typing import NamedTuple
 class Kind(IntEnum):
     """What a node is. ``ASIDE`` covers all elements that HTML defines to lie outside the content."""
 
-    PAGE, DIVISION, ARTICLE, HEADLINE, HEADING, PARAGRAPH, LIST, ITEM, HEADER, ASIDE, TEXT = range(11)
+    PAGE, DIVISION, MAIN, ARTICLE, HEADLINE, HEADING, PARAGRAPH, LIST, ITEM, HEADER, ASIDE, TEXT = range(12)
 
 
 class Hint(IntEnum):
     """What the class, id or role of an element suggests."""
 
-    NONE, CONTENT, FURNITURE = range(3)
+    NONE, CONTENT, HEADER, FURNITURE = range(4)
 
 
 class Node(NamedTuple):
@@ -35,11 +35,12 @@ class Node(NamedTuple):
 
 
 _BLOCK_TAGS = {
-    Kind.DIVISION: "address center details div fieldset figcaption figure hgroup section summary",
-    Kind.ARTICLE: "article main",
+    Kind.DIVISION: "address center details div fieldset hgroup section summary",
+    Kind.MAIN: "main",
+    Kind.ARTICLE: "article",
     Kind.HEADLINE: "h1",
     Kind.HEADING: "h2 h3 h4 h5 h6",
-    Kind.PARAGRAPH: "blockquote p pre",
+    Kind.PARAGRAPH: "blockquote figcaption figure p pre",
     Kind.LIST: "dl ol table ul",
     Kind.ITEM: "caption dd dt li td th",
     Kind.HEADER: "header",
@@ -57,13 +58,15 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LAYOUT_MODIFIER = re.compile(r"\b(?:has|no|with)[-_]\w+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Words that sites use in the names of page furniture, and of their content.
-_FURNITURE_WORD = re.compile(
-    "ads?|nav|cta|tags|side|foot|(?:advert|adsense|banner|breadcrumb|consent|cookie|complementary|contentinfo"
-    "|copyright|disqus|footer|gdpr|masthead|menu|modal|navbar|navigation|newsletter|notice|pagination|popup"
-    "|promo|recommend|related|repl[yi]|share|sharing|sidebar|signup|social|sponsor|subscri|toolbar|topbar"
-    "|widget).*|comments?"
+# Words, and beginnings of words, that sites use in the names of page furniture and of their content.
+_FURNITURE_WORDS = set("ad ads alert cta foot nav side tags".split())
+_FURNITURE_STEMS = tuple(
+    """adsense advert banner breadcrumb comment complementary consent contentinfo cookie copyright dialog
+    discussion disqus footer gdpr masthead menu modal navbar navigation newsletter notice pagination popup
+    promo recommend related replies reply share sharing sidebar signup social sponsor subscri toolbar topbar
+    widget""".split()
 )
 _CONTENT_WORDS = set("article body content entry main post story text".split())
 
@@ -99,9 +102,11 @@ def _read_attributes(attributes: str) -> tuple[Hint, bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_PART.findall(names)]
-    if any(map(_FURNITURE_WORD.fullmatch, words)):
+    words = [word.lower() for word in _NAME_PART.findall(_LAYOUT_MODIFIER.sub("", names))]
+    if any(word in _FURNITURE_WORDS or word.startswith(_FURNITURE_STEMS) for word in words):
         return Hint.FURNITURE, is_hidden
+    if "header" in words and _CONTENT_WORDS.isdisjoint(words):
+        return Hint.HEADER, is_hidden
     return Hint.NONE if _CONTENT_WORDS.isdisjoint(words) else Hint.CONTENT, is_hidden
 
 

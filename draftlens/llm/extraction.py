@@ -25,7 +25,8 @@ def extract_main_text(pages: DataFrame, model: Field) -> DataFrame:
     """Add ``text``: the blocks of ``html`` that are more likely content than not, a line each.
 
     The whole page is read, however long or deeply nested. A null page, and one without content,
-    gives an empty text. Every row is kept, and an existing ``text`` column is replaced.
+    gives an empty text. Every row is kept, repeated ones too, and an empty table stays empty. An
+    existing ``text`` column is replaced.
     """
 
     def extract_slice(html: pa.Array) -> list[list[str]]:

@@ -24,8 +24,11 @@ class _Layout:
         self.main_text: list[str] = []
         self._random = random
         self._style = random.choice((_LANDMARKS, _CLASS_NAMES, _BARE))
+        self._paragraph_tag = "p" if random.random() < 0.85 else "div"
 
     def page(self, paragraphs: Sequence[str]) -> str:
+        if self._random.random() < 0.05:
+            return self._story(paragraphs)
         logo = self._tag(self._random.choice(("div", "h1", "p")), self._link(2))
         top = self._region("header", "masthead", logo + self._maybe(0.4, self._tag("p", self._words(3, 8))))
         menu = self._region("nav", "menu", self._links(2))
@@ -57,7 +60,7 @@ class _Layout:
         words = escape(text).split(" ")
         if len(words) > 6 and self._random.random() < 0.3:
             words[2:5] = [self._tag("a", " ".join(words[2:5]))]
-        return self._tag("p" if self._random.random() < 0.93 else "div", " ".join(words))
+        return self._tag(self._paragraph_tag if self._random.random() < 0.95 else "div", " ".join(words))
 
     def _insert(self) -> str:
         """What may follow a paragraph: more of the article, or furniture that interrupts it."""
@@ -96,12 +99,13 @@ class _Layout:
     def _region(self, landmark: str, class_name: str, inner: str) -> str:
         if self._style == _LANDMARKS and landmark != "div":
             return self._tag(landmark, inner)
-        is_named = self._style != _BARE and self._random.random() < 0.9
+        is_named = self._style == _LANDMARKS or (self._style == _CLASS_NAMES and self._random.random() < 0.9)
         return f'<div class="{class_name}">{inner}</div>' if is_named else self._tag("div", inner)
 
     def _content(self, tag: str, text: str) -> str:
         self.main_text.append(text)
-        return self._tag(tag, text)
+        is_linked = tag != "li" and self._random.random() < 0.1
+        return self._tag(tag, self._tag("a", text) if is_linked else text)
 
     def _links(self, words: int) -> str:
         links = [self._link(words) for _ in range(self._random.randint(2, 7))]

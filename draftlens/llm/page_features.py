@@ -27,7 +27,7 @@ class PageForest:
         self._chars, self._links = self.forest.subtree_sums(chars), self.forest.subtree_sums(link_chars)
         self._in_furniture = self.forest.inherited(self._furniture())
         self._prose = np.where(self._in_furniture, 0, chars - link_chars)
-        self._in_article = self.forest.inherited((self._kind == Kind.ARTICLE) & ~self._in_furniture)
+        self._in_article = self.forest.inherited(self._declarations())
 
     def joined(self, is_content: np.ndarray) -> list[str]:
         """For each page, the text of the chosen nodes, a line per block."""
@@ -47,15 +47,10 @@ class PageForest:
 
     def features(self) -> np.ndarray:
         """A row per node. Text and elements use separate columns, so each learns its own weights."""
-        parent = self.forest.parent
+        parent, container = self.forest.parent, self._containers()
         prose = self.forest.subtree_sums(self._prose)
         prose_share = prose / np.maximum(prose[self._root], 1)
         link_share = self._links / np.maximum(self._chars, 1)
-        # The container of a paragraph, heading or item is the first ancestor that is none of these.
-        container = parent.copy()
-        for nodes in self.forest.levels:
-            is_inner = (self._kind[parent[nodes]] >= Kind.HEADLINE) & (self._kind[parent[nodes]] <= Kind.ITEM)
-            container[nodes] = np.where(is_inner, container[parent[nodes]], parent[nodes])
         kind = np.where(self.is_text, self._kind[parent], self._kind)
         shared = np.column_stack(
             [
@@ -66,24 +61,56 @@ class PageForest:
                 link_share[container],
                 np.sqrt(prose_share),
                 np.sqrt(prose_share[container]),
-                self._in_furniture,
                 self.forest.inherited(self._hint == Hint.CONTENT),
                 *self._placement(container, prose_share),
                 *self._wording(),
             ]
         ).astype(np.float32)
+        # Inside furniture nothing else counts, or a long enough comment would argue its way out.
+        shared = np.column_stack((shared * ~self._in_furniture[:, None], self._in_furniture))
         return np.hstack((shared * self.is_text[:, None], shared * ~self.is_text[:, None]))
 
     def _holds(self, flags: np.ndarray) -> np.ndarray:
         return self.forest.subtree_sums(flags) > 0
 
+    def _inside(self, flags: np.ndarray) -> np.ndarray:
+        return self.forest.inherited(flags)[self.forest.parent]
+
     def _furniture(self) -> np.ndarray:
-        """Elements marked as furniture, except wrappers of the whole story such as a page-wide form."""
-        is_article, is_headline = self._kind == Kind.ARTICLE, self._kind == Kind.HEADLINE
-        is_marked = (self._kind == Kind.ASIDE) | (self._hint == Hint.FURNITURE)
+        """Elements marked as furniture, except wrappers of the whole story such as a page-wide form.
+
+        An article within an article is a comment on it, and a header outside all content is the site's.
+        """
+        is_article = self._kind == Kind.ARTICLE
+        in_content = self._inside(is_article | (self._kind == Kind.MAIN) | (self._hint == Hint.CONTENT))
+        is_marked = (
+            (self._kind == Kind.ASIDE)
+            | (self._hint == Hint.FURNITURE)
+            | (((self._kind == Kind.HEADER) | (self._hint == Hint.HEADER)) & ~in_content)
+            | (is_article & self._inside(is_article))
+        )
         unlinked = self._chars - self._links
-        wraps_story = self._holds(is_headline) & (2 * unlinked > unlinked[self._root])
-        return (is_marked & ~wraps_story) | ((self._kind == Kind.HEADER) & ~self.forest.inherited(is_article))
+        return is_marked & ~(self._holds(self._kind == Kind.HEADLINE) & (2 * unlinked > unlinked[self._root]))
+
+    def _declarations(self) -> np.ndarray:
+        """The articles with a headline or a good part of the prose; on other pages, the main element."""
+        prose = self.forest.subtree_sums(self._prose)
+        is_story = self._holds(self._kind == Kind.HEADLINE) | (4 * prose > prose[self._root])
+        is_article = (self._kind == Kind.ARTICLE) & is_story & ~self._in_furniture
+        return is_article | ((self._kind == Kind.MAIN) & ~self._holds(is_article)[self._root])
+
+    def _containers(self) -> np.ndarray:
+        """The first ancestor that is no paragraph, heading or list, nor an item with only bare text."""
+        parent = self.forest.parent
+        has_elements = np.bincount(parent, ~self.is_text, len(parent)) > 0
+        is_inner = (self._kind >= Kind.HEADLINE) & (self._kind <= Kind.LIST)
+        is_inner |= (self._kind == Kind.ITEM) & ~has_elements
+        # An element with a single child only wraps it.
+        is_inner |= (self._kind == Kind.DIVISION) & (np.bincount(parent, minlength=len(parent)) == 1)
+        container = parent.copy()
+        for nodes in self.forest.levels:
+            container[nodes] = np.where(is_inner[parent[nodes]], container[parent[nodes]], parent[nodes])
+        return container
 
     def _placement(self, container: np.ndarray, prose_share: np.ndarray) -> list[np.ndarray]:
         """Where each node lies relative to the article, the fullest container and the headline."""

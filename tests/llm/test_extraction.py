@@ -31,6 +31,14 @@ DESIGNS = {
         <div><h3>More</h3>{MENU}</div></div><div>&copy; 2026 Someone</div>""",
     "tables in a form": f"""<form><table><tr><td>{MENU}<td><h1>{STORY[0]}</h1>{BODY}</table>
         <div class=footer>{prose(12, 4)}</div></form>""",
+    "table rows": f"""<table><tr><td colspan=2>The Site<tr><td>{MENU}<td><h1>{STORY[0]}</h1>{BODY}
+        <tr><td>&copy; Someone</table>""",
+    "nested comments": f"""<div class=with-sidebar><article><h2><a href=x>{STORY[0]}</a></h2>{BODY}
+        <section><article><p>{prose(400, 4)}</article></section></article></div>""",
+    "two headers": f"""<div class=site-header><h1>The Site</h1><p>{prose(8, 4)}</div>
+        <div class=post><header><h1>{STORY[0]}</h1></header>{BODY}<div role=alert>{prose(20, 5)}</div>""",
+    "more than the article in main": f"""<main><div>{prose(14, 4)}</div><article><h1>{STORY[0]}</h1>{BODY}
+        </article><section><h2>Readers</h2><div><p>{prose(40, 5)}</div></section></main>""",
 }
 
 
@@ -45,7 +53,7 @@ def extract(spark, model, pages):
 
 
 @pytest.mark.parametrize("design", DESIGNS)
-def test_designs_that_were_not_trained_on(spark, model, design):
+def test_designs_that_the_crawl_does_not_have(spark, model, design):
     assert extract(spark, model, [DESIGNS[design]])[0].split("\n") == STORY
 
 
