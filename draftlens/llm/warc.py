@@ -134,10 +134,12 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> It
     file_system, path = locate_in_task(folder)
     file_system.create_dir(path)
     name, unfinished = f"part-{TaskContext.get().partitionId():05d}.warc.gz", f"{path}/_{uuid4().hex}.open"
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as file:
-        for page in chain([first], pages):
-            file.write(_page_record(page, date))
-    file_system.move(unfinished, f"{path}/{name}")
+    # An earlier attempt of this task may have finished the file before its executor was lost.
+    if not file_system.get_file_info(f"{path}/{name}").is_file:
+        with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as file:
+            for page in chain([first], pages):
+                file.write(_page_record(page, date))
+        file_system.move(unfinished, f"{path}/{name}")
     yield pa.record_batch({"file": [name]})
 
 
