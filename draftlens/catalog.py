@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from importlib import import_module
 from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,13 @@ _PACKAGES = ("plans", "model", "quality", "analysis", "ratings", "learning", "fe
 def named_queries() -> dict[str, Query]:
     """Every public function of the packages' ``queries`` modules, by name."""
     modules = [import_module(f"draftlens.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
