@@ -77,11 +77,10 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
     @F.arrow_udf("binary")
     def pack(embeddings: pa.Array) -> pa.Array:
         components, sizes = ragged.from_lists(embeddings)
-        bounds = ragged.offsets(-(-sizes // 8))
-        bits = np.zeros(8 * bounds[-1], bool)
-        bits[ragged.ranges(8 * bounds[:-1], sizes)] = components > 0
-        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.packbits(bits))]
-        return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+        code_sizes = -(-sizes // 8)
+        bits = np.zeros(8 * code_sizes.sum(), bool)
+        bits[ragged.ranges(8 * ragged.offsets(code_sizes)[:-1], sizes)] = components > 0
+        return ragged.to_binary(np.packbits(bits), code_sizes)
 
     return search.usable_vectors(vectors).select("vec_id", pack("embedding").alias("code"))
 
@@ -100,7 +99,8 @@ def nearest_codes(
     The block sizes bound the memory of a task and do not change the result.
 
     Null ids, null or empty codes and codes of another length than the commonest take no part.
-    Repeated rows count once; different codes under one id are searched and found separately.
+    Repeated rows count once; different codes under one id are searched and found separately. An
+    empty table on either side gives no rows.
     """
     size = search.commonest_size(_usable(codes, F.length("code") > 0), F.length("code"))
     if not size:

@@ -52,7 +52,8 @@ def mix(
 
     Null is a value like any other, and a value without a weight is never sampled. Null or negative
     token counts are 0. The draw hashes ``seed``, ``doc_id`` and ``text``, so it survives retries and
-    repeated rows share it. Every row is returned; columns named like the new ones are replaced.
+    repeated rows share it. Every row is returned, whatever its length, and an empty table stays
+    empty. Columns named like the new ones are replaced.
     """
     if not targets or not 0 <= token_share <= 1:
         raise ValueError("Give at least one margin, and a token share from 0 to 1.")

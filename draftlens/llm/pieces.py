@@ -44,8 +44,9 @@ def encode(
     table holds at most ``table_size`` chunks of at most ``MAX_TABLE_CHUNK_BYTES``; its size changes
     the speed and never the result. A model whose pieces can span chunks raises ``ValueError``.
 
-    Every row is kept, repeated ones too. A null text is empty and has only the start and end ids
-    asked for; a long text is encoded whole. Columns named like the new ones are replaced.
+    Every row is kept, repeated ones too, and an empty table stays empty. A null text is empty and
+    has only the start and end ids asked for; a long text is encoded whole. Columns named like the
+    new ones are replaced.
     """
     model = Path(model_file).read_bytes()
     context = docs.sparkSession.sparkContext

@@ -99,7 +99,7 @@ def nearest_vectors(
     it is found by ``calibrate``. The block sizes bound the memory of a task.
 
     Queries that the index would not take get no rows. Repeated rows count once; different vectors
-    under one id are searched and found separately.
+    under one id are searched and found separately. An empty index gives no rows.
     """
     asked = checkpoint(search.numbered(_fitting(index, queries), "embedding"))
     pruning = pruning or calibrate(index, queries, k)

@@ -65,7 +65,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``line_scores`` for the lines that are not blank, the ``good_share`` and the ``score``.
 
     Only ``text`` is read, all of it, so equal texts score the same. A null or blank text scores 0.
-    Every row is kept, and columns named like the new ones are replaced.
+    Every row is kept, an empty table stays empty, and columns named like the new ones are replaced.
     """
 
     def score_slice(texts: pa.Array) -> list:

@@ -1,13 +1,14 @@
 """The stages one after the other, and every query against its SQL and on empty tables."""
 
 import re
-from inspect import getmembers, isfunction
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from draftlens.catalog import queries_of
 from draftlens.llm import queries
+from draftlens.llm.__main__ import main
 from draftlens.llm.recipe import piece_model_file, read_table
 from draftlens.sources.scratch import materialize
 from draftlens.sqltext import has_sql
@@ -16,11 +17,7 @@ from tests.llm.corpora import prose, with_clashing_columns
 from tests.test_resilience import lose_executors
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-QUERIES = {
-    name: query
-    for name, query in getmembers(queries, isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
+QUERIES = queries_of(queries)
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +84,8 @@ def test_each_stage_acts_on_planted_and_odd_rows(spark, season):
 def test_later_stages_accept_rows_that_the_first_would_have_dropped(spark, season, stage):
     docs = spark.createDataFrame([(None,) * 5, (1, "", None, "a", 0), (2, None, "en", None, 7)], DOCUMENTS)
     assert stage(spark, docs, season).count() == 3
+
+
+def test_command_line(spark, season, tmp_path):
+    main(["archived_pages", season, f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "archived_pages", season)
