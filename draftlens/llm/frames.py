@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from draftlens.llm.words import SLICE_BYTES, text_slices
 from draftlens.sources.scratch import checkpoint
 
+# Leaves room for chance and for repeated rows.
+_OVERSAMPLING = 2
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -52,16 +55,14 @@ def with_text_columns(
     return rows.select(*columns_except(rows, fields.names), F.inline(F.array(computed)))
 
 
-def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most ``size`` rows, chosen by the hash of ``keys`` and so the same in every run."""
-    return rows.orderBy(F.xxhash64(*keys)).limit(size)
-
-
 def sample_distinct(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows, the same in every run. Only hashes are sorted, not the rows."""
+    """At most ``size`` distinct rows, chosen by their hash and so the same in every run.
+
+    The scan already thins the rows out to a few times that many, so only those are shuffled.
+    """
     lot = F.xxhash64(*map(column, rows.columns))
-    lots = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(size)
-    return rows.filter(lot <= F.lit(lots.agg(F.max("lot")).first()[0])).distinct()
+    spacing = max(rows.count() // (_OVERSAMPLING * size), 1)
+    return rows.filter(F.pmod(lot, F.lit(spacing)) == 0).distinct().orderBy(lot).limit(size)
 
 
 def collect_within(sample: DataFrame, cost: Column, budget: int) -> pa.Table:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm import ragged, search
 from draftlens.llm.centroids import CentroidGraph, balanced_centroids, unit_rows
-from draftlens.llm.frames import hash_sample, sample_distinct
+from draftlens.llm.frames import sample_distinct
 from draftlens.llm.search import best_hits, best_of
 from draftlens.sources.scratch import checkpoint, materialize
 
@@ -134,7 +134,7 @@ def calibrate(
 
     The true neighbours of the sample come from one pass over all postings.
     """
-    sample = hash_sample(_fitting(index, queries), max_queries, "vec_id", "embedding").toArrow()
+    sample = sample_distinct(_fitting(index, queries), max_queries).toArrow()
     vectors, ids = ragged.to_matrix(sample["embedding"]).astype(float), np.asarray(sample["vec_id"])
     everything = Pruning(len(index.graph.centroids), np.inf)
     if not len(sample):

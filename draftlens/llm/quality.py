@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm import ragged
 from draftlens.llm.crf import Field, Forest, fit_field, fit_independent
-from draftlens.llm.frames import collect_within, hash_sample, with_text_columns
+from draftlens.llm.frames import collect_within, sample_distinct, with_text_columns
 from draftlens.llm.line_features import FEATURE_COUNT, line_features, split_lines, with_neighbours
 
 ACCEPTED_SCORE = 0.3
@@ -46,7 +46,7 @@ def train_quality_model(
         .groupBy("doc_id")
         .agg((F.avg("quality") >= 0.5).alias("is_good"))
     )
-    chosen = F.broadcast(hash_sample(votes, max_documents, "doc_id"))
+    chosen = F.broadcast(sample_distinct(votes, max_documents))
     sample = _described_sample(docs.select("doc_id", "text").join(chosen, "doc_id"), max_lines)
     lengths, sizes = ragged.from_lists(sample["lengths"])
     features = ragged.from_lists(sample["features"])[0].reshape(-1, FEATURE_COUNT)
