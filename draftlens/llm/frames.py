@@ -1,6 +1,6 @@
 """DataFrame steps that the operators share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -42,15 +42,15 @@ def with_text_columns(
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
-    def compute_in_slices(*texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], arrow_type)]
-        for part in text_slices(texts[0], slice_bytes):
-            results = compute(*(text[part].fill_null("") for text in texts))
-            arrays = [pa.array(result, field.type) for result, field in zip(results, arrow_type, strict=True)]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=list(arrow_type)))
-        return pa.concat_arrays(parts)
+    def compute_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in text_slices(batch.field(0), slice_bytes):
+                results = compute(*(texts.fill_null("") for texts in batch[part].flatten()))
+                arrays = [pa.array(result, field.type) for result, field in zip(results, arrow_type)]
+                yield pa.StructArray.from_arrays(arrays, fields=list(arrow_type))
 
-    computed = F.arrow_udf(compute_in_slices, fields)(*(column(name).cast("string") for name in inputs))
+    texts = F.struct(*(column(name).cast("string") for name in inputs))
+    computed = F.arrow_udf(compute_in_slices, fields)(texts)
     # Behind a generator, a later filter on a new column cannot make Spark evaluate the function twice.
     return rows.select(*columns_except(rows, fields.names), F.inline(F.array(computed)))
 
