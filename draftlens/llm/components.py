@@ -1,7 +1,7 @@
 """Connected components of graphs that are mostly stars already, as groups of copies are."""
 
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,26 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.operators.joins import lookup
-from draftlens.sources.scratch import checkpoint, cut_lineage
+from draftlens.sources.scratch import materialize
 
-_BATCHES_AT_ONCE = 100
+_BATCHES_AT_ONCE = 128
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """For links between two long columns: each ``node`` that reaches a smaller one, and the ``root``.
 
     In each step, tasks turn their own links into stars. Every node then takes its smallest centre
     as parent, ties its other centres to that one, and jumps to its grandparent. Links are grouped by
     their larger end only, so the centre of a huge star never gathers its leaves.
     """
-    links = checkpoint(links.toDF("node", "root"))
-    for step in count():
-        stars = links.hint("rebalance").mapInArrow(_stars, "node long, root long")
-        parents = checkpoint(
+    links = materialize(links.toDF("node", "root"))
+    while True:
+        tasks = links.count() // links_per_task + 1
+        stars = links.coalesce(tasks).mapInArrow(_stars, "node long, root long")
+        parents = materialize(
             stars.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("centres"))
         )
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        jumps = cut_lineage(lookup(parents, above, ["root"], "left"), step)
+        jumps = materialize(lookup(parents, above, ["root"], "left"))
         if not jumps.filter((F.size("centres") > 1) | F.col("above").isNotNull()).count():
             return jumps.select("node", "root")
         moved = F.array_append(F.array_remove("centres", F.col("root")), F.col("node"))

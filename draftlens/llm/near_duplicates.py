@@ -5,8 +5,9 @@
    form a *crowd*, so that a node is listed a few times instead of once per band or partner.
 3. Crowds are packed or cut into tiles of bounded size, in which tasks estimate, verify and return
    one link per node. That settles every crowd that fits a tile.
-4. Of a larger crowd, most nodes are now in one group. Each of the others is either proved to have
-   too few shingles in common with any other group, or compared with the whole crowd, tile by tile.
+4. A larger crowd may still hold several groups. A count of the shingles that a node shares with other
+   groups proves for most that they have no further link. The rest first meet the crowd's likeliest
+   partners, and those that are still undecided then meet each other, tile by tile.
 
 No pair of a bucket is left out, and no list of pairs is ever shuffled.
 """
@@ -22,11 +23,13 @@ from draftlens.llm.components import smallest_reachable
 from draftlens.llm.frames import group_count, with_text_columns
 from draftlens.llm.shingles import Similarity, link_tile, shingle_sets
 from draftlens.operators.joins import broadcast_if_small, lookup
-from draftlens.sources.scratch import checkpoint, materialize
+from draftlens.operators.ranking import top_k_per_group
+from draftlens.sources.scratch import materialize
 
 TILE_BYTES = 3 << 19
 # A node weighs this much plus the bytes of its text, which bounds a tile in both texts and words.
 _NODE_BYTES = 3 << 10
+_LIKELIEST_PARTNERS = 128
 
 
 def near_duplicate_groups(
@@ -88,15 +91,12 @@ def _with_leaders(docs: DataFrame, rule: Similarity, tile_bytes: int) -> DataFra
         .agg(F.min("row").alias("row"), *(F.max(name).alias(name) for name in ("registers", "weight")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    crowds = checkpoint(_crowds(nodes, rule, tile_bytes))
+    crowds = materialize(_crowds(nodes, rule, tile_bytes))
     wanted = broadcast_if_small(nodes.join(crowds, "node", "left_semi").select("row", "node"))
     texts = materialize(lookup(rows, wanted, ["row"]).select("node", "text").distinct())
 
     roots = smallest_reachable(_links(_first_tiles(crowds, tile_bytes), texts, rule))
-    unsettled = checkpoint(_unsettled(crowds, roots))
-    if unsettled.count():
-        tiles = _remaining_tiles(_without_loners(unsettled, texts, rule), tile_bytes)
-        roots = smallest_reachable(roots.union(_links(tiles, texts, rule)))
+    roots = _settle_large_crowds(crowds.filter(F.col("blocks") > 1), roots, texts, rule, tile_bytes)
 
     grouped = nodes.select("node", "digest", "row").join(roots, "node", "left")
     grouped = grouped.select("digest", "row", F.coalesce("root", "node").alias("group"))
@@ -130,7 +130,7 @@ def _crowds(nodes: DataFrame, rule: Similarity, tile_bytes: int) -> DataFrame:
         .filter(F.col("size") > 1)
     )
     members = lookup(seats, buckets, ["bucket"]).select("crowd", "node").distinct()
-    members = checkpoint(members.join(nodes.select("node", "weight"), "node"))
+    members = materialize(members.join(nodes.select("node", "weight"), "node"))
     sizes = members.groupBy("crowd").agg(F.ceil(F.sum("weight") / tile_bytes).alias("blocks"))
     return lookup(members, sizes, ["crowd"])
 
@@ -165,10 +165,28 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     return lookup(tiles, texts, ["node"]).groupBy("tile").applyInArrow(link, "node long, root long")
 
 
-def _unsettled(crowds: DataFrame, roots: DataFrame) -> DataFrame:
-    """The large crowds that still hold several groups, merged and named after their largest group."""
-    members = crowds.filter(F.col("blocks") > 1).join(roots, "node", "left")
-    members = members.select("crowd", "node", "weight", F.coalesce("root", "node").alias("group"))
+def _settle_large_crowds(
+    crowds: DataFrame, roots: DataFrame, texts: DataFrame, rule: Similarity, tile_bytes: int
+) -> DataFrame:
+    """Add the links between blocks. In each step some *hubs* meet their whole crowd, and then leave it."""
+    members = _unsettled(crowds.drop("blocks"), roots)
+    if not members.count():
+        return roots
+    members = _with_shared_shingles(members, texts, rule)
+    for choose_hubs in (_likeliest_partners, _outsiders):
+        members = _hopeful(members, rule)
+        if not _outsiders(members).count():
+            break
+        hubs = choose_hubs(members).select("crowd", "node", F.lit(True).alias("is_hub"))
+        members = materialize(members.join(hubs, ["crowd", "node"], "left").fillna({"is_hub": False}))
+        roots = smallest_reachable(roots.union(_links(_hub_tiles(members, tile_bytes), texts, rule)))
+        members = _unsettled(members.filter(~F.col("is_hub")).drop("is_hub"), roots)
+    return roots
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The crowds that hold more than one ``group``, merged and named after their largest."""
+    members = members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
     mixed = (
         members.groupBy("crowd", "group")
         .count()
@@ -176,55 +194,73 @@ def _unsettled(crowds: DataFrame, roots: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
         .filter(F.col("groups") > 1)
     )
-    merged = lookup(members, mixed, ["crowd"])
-    return merged.select(F.col("largest").alias("crowd"), "node", "weight", "group").distinct()
+    merged = lookup(members, mixed, ["crowd"]).withColumn("crowd", F.col("largest"))
+    return materialize(merged.select(*members.columns).distinct())
 
 
-def _without_loners(unsettled: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Leave out the outsiders that provably have no link to another group.
+def _is_outsider() -> Column:
+    return F.col("group") != F.col("crowd")
+
+
+def _outsiders(members: DataFrame) -> DataFrame:
+    return members.filter(_is_outsider())
 
-    Such a link needs ``rule.percent`` of a node's shingles to occur in other groups. This dissolves,
-    at linear cost, the crowds that only a stock phrase holds together.
-    """
+
+def _likeliest_partners(members: DataFrame) -> DataFrame:
+    """In and outside the largest group, those nearest to the bare template that holds a crowd together."""
+    sides = members.withColumn("is_outsider", _is_outsider())
+    return top_k_per_group(sides, ["crowd", "is_outsider"], ["own", "node"], _LIKELIEST_PARTNERS)
+
+
+def _with_shared_shingles(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Add how many of a node's shingles are ``shared`` with another group, and how many its ``own``."""
 
     def shingle_slice(texts: pa.Array) -> list[pa.Array]:
         shingles, sizes = shingle_sets(texts, rule.shingle_words)
         return [ragged.to_lists(shingles.view(np.int64), sizes)]
 
-    def shingles_of(members: DataFrame) -> DataFrame:
-        nodes = members.select("node", "group").distinct().join(texts, "node")
-        return with_text_columns(nodes, ["text"], shingle_slice, "shingles array<long>").select(
-            "node", "group", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle")
-        )
-
-    is_outsider = F.col("group") != F.col("crowd")
-    common = (
-        shingles_of(unsettled)
-        .groupBy("shingle")
-        .agg((F.min("group") < F.max("group")).alias("is_common"))
-        .filter("is_common")
+    nodes = texts.join(broadcast_if_small(members.select("node", "group").distinct()), "node")
+    shingles = with_text_columns(nodes, ["text"], shingle_slice, "shingles array<long>")
+    shingles = shingles.select("node", "group", F.explode_outer("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_common"))
+    counts = (
+        lookup(shingles, broadcast_if_small(common.filter("is_common")), ["shingle"], "left")
+        .groupBy("node")
+        .agg(F.count("is_common").alias("shared"), F.count_if(F.isnull("is_common")).alias("own"))
     )
-    hopeful = (
-        lookup(shingles_of(unsettled.filter(is_outsider)), common, ["shingle"])
-        .groupBy("node", "size")
-        .count()
-        .filter(100 * F.col("count") >= F.col("size").cast("long") * rule.percent)
+    return members.join(counts, "node")
+
+
+def _hopeful(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Leave out the nodes that provably have no link to another group of their crowd.
+
+    Such a pair has at most the ``shared`` shingles of one in common, and its union also holds the
+    ``own`` shingles of both. This dissolves, at linear cost, a crowd that only has a stock phrase.
+    """
+
+    def could_link(partners_own: Column | int) -> Column:
+        return 100 * F.col("shared") >= rule.percent * (F.col("shared") + F.col("own") + partners_own)
+
+    members = members.filter(could_link(0))
+    fewest = members.groupBy("crowd").agg(
+        F.min("own").alias("of_all"), F.min(F.when(_is_outsider(), F.col("own"))).alias("of_outsiders")
     )
-    outsiders = unsettled.filter(is_outsider).join(hopeful, "node", "left_semi")
-    return checkpoint(unsettled.filter(~is_outsider).unionByName(outsiders))
+    partners_own = F.when(_is_outsider(), F.col("of_all")).otherwise(F.col("of_outsiders"))
+    hopeful = lookup(members, fewest, ["crowd"]).filter(could_link(partners_own))
+    return materialize(hopeful.select(*members.columns))
 
 
-def _remaining_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """A tile for each block of a crowd's outsiders with each block of the crowd."""
-    is_outsider = F.col("group") != F.col("crowd")
+def _hub_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """A tile for each block of a crowd's hubs with each block of the crowd."""
+    is_hub = F.col("is_hub")
     sizes = members.groupBy("crowd").agg(
-        F.ceil(F.sum(F.when(is_outsider, F.col("weight")).otherwise(0)) / tile_bytes).alias("outer"),
-        F.ceil(F.sum(F.when(is_outsider, 0).otherwise(F.col("weight"))) / tile_bytes).alias("inner"),
+        F.ceil(F.sum(F.when(is_hub, F.col("weight")).otherwise(0)) / tile_bytes).alias("hub_blocks"),
+        F.ceil(F.sum(F.when(is_hub, 0).otherwise(F.col("weight"))) / tile_bytes).alias("other_blocks"),
     )
-    block = F.when(is_outsider, _block("outer")).otherwise(F.col("outer") + _block("inner"))
-    partners = F.col("outer") + F.when(is_outsider, F.col("inner")).otherwise(0)
+    block = F.when(is_hub, _block("hub_blocks")).otherwise(F.col("hub_blocks") + _block("other_blocks"))
+    partners = F.col("hub_blocks") + F.when(is_hub, F.col("other_blocks")).otherwise(0)
     return (
-        lookup(members, sizes.filter(F.col("outer") > 0), ["crowd"])
+        lookup(members, sizes.filter(F.col("hub_blocks") > 0), ["crowd"])
         .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .select(
             F.xxhash64("crowd", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),

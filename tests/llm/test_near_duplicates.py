@@ -44,7 +44,8 @@ def crowded_texts():
 
 
 @pytest.mark.parametrize("tile_bytes", [near_duplicates.TILE_BYTES, 35_000])
-def test_groups_equal_those_of_all_pairs_whatever_the_tile_size(spark, tile_bytes):
+def test_groups_equal_those_of_all_pairs_whatever_the_tile_size(spark, monkeypatch, tile_bytes):
+    monkeypatch.setattr(near_duplicates, "_LIKELIEST_PARTNERS", 2)
     texts = crowded_texts()
     found = near_duplicate_groups(docs_of(spark, texts), tile_bytes=tile_bytes)
     assert sorted(found.collect()) == groups_by_brute_force(texts)
@@ -60,17 +61,20 @@ def test_threshold_case_and_short_blank_and_very_long_texts(spark):
     assert sorted(near_duplicate_groups(docs_of(spark, texts)).collect()) == expected
 
 
-def test_a_crowd_that_only_shares_a_phrase_is_not_compared_tile_by_tile(spark, monkeypatch):
-    remaining = []
+@pytest.mark.parametrize(("own_words", "bare_templates", "groups"), [(30, 0, 600), (12, 0, 600), (12, 1, 1)])
+def test_a_crowd_around_a_template_costs_linear_work(spark, monkeypatch, own_words, bare_templates, groups):
+    seats = []
 
-    def counted(members, tile_bytes, tiles=near_duplicates._remaining_tiles):
-        remaining.append(tiles(members, tile_bytes).count())
+    def counted(members, tile_bytes, tiles=near_duplicates._hub_tiles):
+        seats.append(tiles(members, tile_bytes).count())
         return tiles(members, tile_bytes)
 
-    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
-    texts = [" ".join(words(60, "stock") + words(30, seed)) for seed in range(400)]
-    assert near_duplicate_groups(docs_of(spark, texts), tile_bytes=35_000).filter("kept").count() == 400
-    assert remaining == [0]
+    monkeypatch.setattr(near_duplicates, "_hub_tiles", counted)
+    monkeypatch.setattr(near_duplicates, "_LIKELIEST_PARTNERS", 2)
+    tails = [words(own_words, seed) for seed in range(600)] + [[]] * bare_templates
+    docs = docs_of(spark, [" ".join(words(60, "stock") + tail) for tail in tails])
+    assert near_duplicate_groups(docs, tile_bytes=35_000).filter("kept").count() == groups
+    assert sum(seats) <= 2 * len(tails) * bare_templates
 
 
 def test_long_texts_with_few_distinct_shingles_do_not_overfill_a_tile(spark, monkeypatch):
@@ -98,12 +102,11 @@ def test_equal_and_null_ids_and_clashing_columns(spark):
     assert in_order(row[:2] for row in kept.collect()) == in_order(survivors)
 
 
-def test_components_of_links_that_no_task_sees_whole(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_components_of_links_that_no_task_sees_whole(spark):
     shuffled = random.Random(1).sample(range(1000, 1300), 300)
     links = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(300))]
     links += [(2500, leaf) for leaf in range(2000, 2400)]
-    roots = dict(smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect())
+    roots = dict(smallest_reachable(spark.createDataFrame(links, "a long, b long"), 100).collect())
     assert roots == {node: node // 1000 * 1000 for link in links for node in link if node % 1000}
 
 
