@@ -7,20 +7,17 @@ by name to the header of its own file. The text is read once, and no data line i
 the JVM.
 """
 
-import io
 import sys
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.arrays import computed_once
 from draftlens.functions.csv_text import csv_fields, decimal_numbers
 from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.schema import MATCH_COLUMNS, MATCH_SCHEMA
-from draftlens.sources.files import locate_in_task
 from draftlens.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -29,8 +26,7 @@ _COLUMNS_OF_TYPE = {
     for kind in ("string", "int", "double")
 }
 _RANGES = {"int": (-(2**31), 2**31 - 1), "double": (-sys.float_info.max, sys.float_info.max)}
-_FILES_OPEN_AT_ONCE = 32
-_TYPED_CELL = {"string": "{}", "int": "try_cast(rint({}) AS int)", "double": "{}"}
+_HEADERS = pa.schema({"file_name": pa.string(), "header": pa.string()})
 
 
 def read_csv_matches(spark: SparkSession, location: str | Sequence[str], delimiter: str = ",") -> DataFrame:
@@ -76,31 +72,36 @@ def parse_lines(lines: DataFrame, headers: DataFrame, delimiter: str) -> DataFra
     file lacks a column), ``bad_fields`` (open quote or wrong field count) and ``bad_number``.
     Carriage returns at the end of a line belong to the line end.
     """
-    layout, text = F.col("layout"), F.rtrim("line_text", F.lit("\r"))
-    cells = lines.join(broadcast_if_small(_layouts(headers, delimiter)), "file_name", "left")
-    cells = cells.select("*", computed_once(csv_fields(text, delimiter).alias("fields")))
-    # One step per type keeps each generated method short enough for the JVM to compile.
-    for kind, columns in _COLUMNS_OF_TYPE.items():
-        texts = (f"nullif(get(fields, get(layout.`{kind}`, {index})), '')" for index in range(len(columns)))
-        cells = cells.selectExpr("*", f"explode(array(array({', '.join(texts)}))) AS `{kind}_cells`")
-    numbers = (decimal_numbers(F.col(f"{kind}_cells")).alias(kind) for kind in _RANGES)
-    cells = cells.select("*", computed_once(*numbers))
-
+    layout, line = F.col("layout"), F.col("line_text")
+    text = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    has_width = F.array_size("fields").eqNullSafe(layout["width"])
+    bad_shape = F.when(layout.isNull(), "bad_header").when(~has_width, "bad_fields")
+
+    def texts(kind: str) -> Column:
+        picked = F.transform(layout[kind], lambda index: F.get("fields", index))
+        return F.transform(picked, lambda cell: F.when(cell != "", cell)).alias(kind)
+
+    # Cells are converted an array at a time. Unrolled per column, the generated method is too long for
+    # the JVM to compile, and slower.
+    ints = F.transform(decimal_numbers(F.col("int")), F.rint).alias("int")
+    doubles = decimal_numbers(F.col("double")).alias("double")
+    cells = (
+        lines.join(broadcast_if_small(_layouts(headers, delimiter)), "file_name", "left")
+        .select("*", computed_once(csv_fields(text, delimiter).alias("fields")))
+        .select(*lines.columns, bad_shape.alias("bad_shape"), computed_once(*map(texts, _COLUMNS_OF_TYPE)))
+        .select(*lines.columns, "bad_shape", "string", computed_once(ints, doubles))
+    )
     is_unfit = [
-        F.isnull(kind) | (F.rint(F.array_min(kind)) < low) | (F.rint(F.array_max(kind)) > high)
+        F.isnull(kind) | (F.array_min(kind) < low) | (F.array_max(kind) > high)
         for kind, (low, high) in _RANGES.items()
     ]
-    reason = (
-        F.when(layout.isNull(), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(layout["width"]), "bad_fields")
-        .when(F.greatest(*is_unfit), "bad_number")
-    )
+    reason = F.coalesce("bad_shape", F.when(F.greatest(*is_unfit), "bad_number"))
     typed = {
-        name: _TYPED_CELL[kind].format(f"get(`{kind}`, {index})") + f" AS `{name}`"
+        name: f"get(try_cast(`{kind}` AS array<{kind}>), {index}) AS `{name}`"
         for kind, columns in _COLUMNS_OF_TYPE.items()
         for index, name in enumerate(columns)
     }
-    return cells.withColumns({"string": F.col("string_cells"), "reason": reason}).selectExpr(
+    return cells.withColumn("reason", reason).selectExpr(
         *lines.columns, "reason", *(typed[name] for name in MATCH_COLUMNS)
     )
 
@@ -115,22 +116,31 @@ def _lines(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
 
 
 def _headers(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
-    """Each file's ``header``. Tasks go through the list of files and read one line of each."""
-    files = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
-    names = files.select(F.col("_metadata.file_path").alias("file_name"), "path")
-    return names.hint("rebalance").mapInArrow(_read_first_lines, "file_name string, header string")
-
-
-def _read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def first_line(location: str) -> str:
-        file_system, path = locate_in_task(location)
-        with io.BufferedReader(file_system.open_input_stream(path)) as file:
-            return file.readline().decode(errors="replace").removesuffix("\n")
-
-    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
-        for batch in batches:
-            headers = list(pool.map(first_line, batch["path"].to_pylist()))
-            yield pa.record_batch({"file_name": batch["file_name"], "header": headers})
+    """The ``header`` of each file that might have a usable one, at the cost of a line per file.
+
+    Every file gets a task of its own, which a limit stops after one line. The limit would also discard
+    those lines, so they are observed on their way to it.
+    """
+    session = _session_with_a_task_per_file(spark)
+    # Spark reports nothing about a plan without rows, so there is always a blank one.
+    lines = _lines(session, location).union(session.sql("SELECT NULL, NULL, NULL"))
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    is_header = F.col("is_first") & F.col("line_text").contains("datacompleteness")
+    headers, seen = F.collect_set(F.when(is_header, F.array("file_name", "line_text"))), Observation()
+    observed = lines.withColumn("is_first", is_first).observe(seen, headers.alias("headers"))
+    observed.limit(1).write.format("noop").mode("append").save()
+    found = [dict(zip(_HEADERS.names, header)) for header in seen.get["headers"]]
+    return spark.createDataFrame(pa.Table.from_pylist(found, _HEADERS))
+
+
+def _session_with_a_task_per_file(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1t")
+    session.conf.set("spark.sql.files.openCostInBytes", "1t")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
 
 
 def _layouts(headers: DataFrame, delimiter: str) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,8 +57,16 @@ def test_every_data_line_is_staged_rejected_or_incomplete(spark, tmp_path):
     ]
 
 
+def test_a_download_of_only_empty_files_has_no_rows(spark, tmp_path):
+    (tmp_path / "a.csv").touch()
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b""))
+    assert read_csv_matches(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_text_is_read_once(spark, tmp_path):
-    (tmp_path / "a 100%.csv").write_text("\n".join(csv_lines([player_row()] * 1000)))
+    text = "\n".join(csv_lines([player_row()] * 500))
+    (tmp_path / "a 100%.csv").write_text(text)
+    (tmp_path / "b.csv.deflate").write_bytes(zlib.compress(text.encode()))
     loaded = []
     assert rows_read(spark, lambda: loaded.extend(read_csv_matches(spark, str(tmp_path)).collect())) < 1010
     assert len(loaded) == 1000
