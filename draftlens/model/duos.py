@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from draftlens.functions.numbers import percent, rounded_percent
 from draftlens.operators.draft import lineup_subsets, picks
 from draftlens.operators.joins import broadcast_if_small, lookup
-from draftlens.operators.rows import team_rows, union_all
+from draftlens.operators.rows import team_rows
 from draftlens.schema import PICK_COLUMNS, STAGE
-from draftlens.sources.scratch import checkpoint
 
 DUO = ("champ1", "champ2")
 # A combination seen less often than this says nothing about its win rate.
@@ -42,28 +41,25 @@ def synergy_table(sightings: DataFrame, members: Sequence[str], min_games: int)
 def teammate_pairs(teams: DataFrame) -> DataFrame:
     """Terms that add up to the ``games`` and ``wins`` of each two champions picked on one side.
 
-    Nearly every side is reported once, so all rows are paired inside themselves, without a join.
-    Where a side was reported more often, the picks of all its rows pair with each other. For those
-    few sides the in-row pairs are taken back and the full pairing is added.
+    Nearly every side is reported once, and its row is paired inside itself, without a shuffle. Where
+    a side was reported more often, the picks of all its rows pair with each other. Those few sides
+    are found by their keys alone.
     """
     sides = teams.filter(F.col("gameid").isNotNull() & F.col("side").isNotNull()).select(
         *_SIDE, *STAGE, "result", *PICK_COLUMNS
     )
     reported_again = broadcast_if_small(sides.groupBy(*_SIDE).count().filter(F.col("count") > 1))
-    repeated = checkpoint(lookup(sides, reported_again, _SIDE, "left_semi"))
-    return union_all(
-        [_pairs_inside_rows(sides, 1), _pairs_inside_rows(repeated, -1), _pairs_across_rows(repeated)]
-    )
+    single, repeated = (lookup(sides, reported_again, _SIDE, how) for how in ("left_anti", "left_semi"))
+    return _pairs_inside_rows(single).union(_pairs_across_rows(repeated))
 
 
-def _pairs_inside_rows(sides: DataFrame, sign: int) -> DataFrame:
+def _pairs_inside_rows(sides: DataFrame) -> DataFrame:
     # A champion listed twice pairs twice, so repeats stay in the lineup here.
     listed = F.sort_array(F.array_remove(F.array(*PICK_COLUMNS), ""))
-    wins = F.col("result").cast("long") * sign
     return (
         lineup_subsets(sides.withColumn("lineup", listed), 2)
-        .filter(F.col("champ1") < F.col("champ2"))
-        .select(*STAGE, *DUO, F.lit(sign).alias("games"), wins.alias("wins"))
+        .filter("champ1 < champ2")
+        .selectExpr(*STAGE, *DUO, "1L AS games", "bigint(result) AS wins")
     )
 
 
@@ -78,18 +74,13 @@ def _pairs_across_rows(sides: DataFrame) -> DataFrame:
         .groupBy(*_SIDE, *STAGE, F.col("champion").alias("champ1"))
         .agg(F.count("*").alias("picks"), F.sum("result").alias("won"))
     )
-    partners = (
-        picks(sides)
-        .groupBy(*_SIDE, F.col("champion").alias("champ2"))
-        .agg(F.count("*").alias("partner_picks"))
-    )
+    side = Window.partitionBy(*_SIDE)
+    in_all_stages = F.sum("picks").over(side.orderBy("champ1").rangeBetween(0, 0))
+    partners = F.collect_set(F.struct(F.col("champ1").alias("champ2"), "partner_picks")).over(side)
     return (
-        tallies.join(partners, _SIDE)
-        .filter(F.col("champ1") < F.col("champ2"))
-        .select(
-            *STAGE,
-            *DUO,
-            (F.col("picks") * F.col("partner_picks")).alias("games"),
-            (F.col("won") * F.col("partner_picks")).alias("wins"),
-        )
+        tallies.withColumn("partner_picks", in_all_stages)
+        .select(*tallies.columns, partners.alias("partners"))
+        .select("*", F.inline("partners"))
+        .filter("champ1 < champ2")
+        .selectExpr(*STAGE, *DUO, "picks * partner_picks AS games", "won * partner_picks AS wins")
     )
