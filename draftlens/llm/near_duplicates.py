@@ -23,7 +23,6 @@ from draftlens.llm.components import smallest_reachable
 from draftlens.llm.frames import group_count, with_text_columns
 from draftlens.llm.shingles import Similarity, link_tile, shingle_sets
 from draftlens.operators.joins import broadcast_if_small, lookup
-from draftlens.operators.ranking import top_k_per_group
 from draftlens.sources.scratch import materialize
 
 TILE_BYTES = 3 << 19
@@ -162,7 +161,8 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
         groups, first = np.unique(groups, return_index=True)
         return pa.table({"node": groups, "root": roots[first]}).filter(groups != roots[first])
 
-    return lookup(tiles, texts, ["node"]).groupBy("tile").applyInArrow(link, "node long, root long")
+    seated = lookup(texts, broadcast_if_small(tiles), ["node"])
+    return seated.groupBy("tile").applyInArrow(link, "node long, root long")
 
 
 def _settle_large_crowds(
@@ -207,9 +207,9 @@ def _outsiders(members: DataFrame) -> DataFrame:
 
 
 def _likeliest_partners(members: DataFrame) -> DataFrame:
-    """In and outside the largest group, those nearest to the bare template that holds a crowd together."""
-    sides = members.withColumn("is_outsider", _is_outsider())
-    return top_k_per_group(sides, ["crowd", "is_outsider"], ["own", "node"], _LIKELIEST_PARTNERS)
+    """Of each random part of a crowd, the node nearest to the bare template that holds it together."""
+    parts = members.groupBy("crowd", _is_outsider(), F.pmod(F.xxhash64("node"), F.lit(_LIKELIEST_PARTNERS)))
+    return parts.agg(F.min(F.struct("own", "node"))["node"].alias("node"))
 
 
 def _with_shared_shingles(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
