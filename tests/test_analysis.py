@@ -32,7 +32,7 @@ def test_an_empty_list_admits_everything_and_null_matches_nothing(spark):
 
 
 def test_a_long_good_record_outranks_one_lucky_win(spark):
-    rows = [team_row("A")] + [team_row("B", result=int(number < 60)) for number in range(100)]
+    rows = [team_row("A")] + [team_row("B", gameid=f"g{n}", result=int(n < 60)) for n in range(100)]
     tiers = meta.champion_tier_list(frame(spark, rows)).select("place", "champion", "proven_winrate_pct")
     assert sorted(tiers.collect()) == [(1, "B", 50.2), (2, "A", 20.65)]
 
