@@ -35,6 +35,6 @@ def pagerank(links: DataFrame) -> DataFrame:
         )
         moved = state.join(inflow, _NODE).withColumns({"previous": F.col("rank"), "rank": rank})
         state = cut_lineage(moved.drop("inflow"), step)
-        if state.agg(movement).first()[0] <= _TOLERANCE:
+        if (state.agg(movement).first()[0] or 0) <= _TOLERANCE:
             break
     return state.select(*_NODE, "partners", "rank")
