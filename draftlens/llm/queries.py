@@ -81,7 +81,7 @@ def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality score and verdict of every document, and whether its label was held out."""
+    """The quality score and prediction of every document, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
     return quality.score_quality(docs, recipe.quality_model(docs, data_dir)).select(
         "doc_id",
