@@ -26,7 +26,7 @@ from draftlens.sources.scratch import materialize
 
 MARKER = "▁"
 MAX_TABLE_CHUNK_BYTES = 32
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _SEGMENTED_AT_ONCE = 1 << 18
 
 

@@ -13,13 +13,18 @@ import xxhash
 
 from draftlens.llm import ragged
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def text_slices(texts: ragged.ArrowColumn, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into slices of whole texts, which bounds the working memory of a task."""
-    return ragged.slices(np.asarray(pc.binary_length(texts).fill_null(0)), limit)
+    """Cut a column into slices of whole texts, which bounds the working memory of a task.
+
+    That memory is handed back at the end, as a worker lives on and would keep each operator's peak.
+    """
+    yield from ragged.slices(np.asarray(pc.binary_length(texts).fill_null(0)), limit)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
