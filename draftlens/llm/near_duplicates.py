@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm import ragged, setsketch
 from draftlens.llm.components import smallest_reachable
-from draftlens.llm.frames import group_count, with_text_columns
+from draftlens.llm.frames import dealt_evenly, group_count, with_text_columns
 from draftlens.llm.shingles import Similarity, link_tile, shingle_sets
 from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.sources.scratch import materialize
@@ -143,10 +143,11 @@ def _first_tiles(crowds: DataFrame, tile_bytes: int) -> DataFrame:
     is_small = F.col("blocks") == 1
     weight = crowds.filter(is_small).agg(F.sum("weight")).first()[0] or 0
     shared_tile = F.pmod(F.xxhash64("crowd"), F.lit(group_count(crowds, weight, tile_bytes)))
+    first_own_tile = F.shiftright(F.hash("crowd"), 1)
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(F.col("node") == F.col("crowd"), every_block).otherwise(F.array(_block("blocks")))
     return crowds.withColumn("block", F.explode(own_blocks)).select(
-        F.when(is_small, shared_tile).otherwise(F.xxhash64("crowd", "block")).alias("tile"),
+        F.when(is_small, shared_tile).otherwise(first_own_tile + F.col("block")).cast("int").alias("tile"),
         "node",
         F.col("node").alias("group"),
     )
@@ -162,7 +163,7 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
         return pa.table({"node": groups, "root": roots[first]}).filter(groups != roots[first])
 
     seated = lookup(texts, broadcast_if_small(tiles), ["node"])
-    return seated.groupBy("tile").applyInArrow(link, "node long, root long")
+    return dealt_evenly(seated, "tile").applyInArrow(link, "node long, root long")
 
 
 def _settle_large_crowds(
@@ -263,7 +264,7 @@ def _hub_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
         lookup(members, sizes.filter(F.col("hub_blocks") > 0), ["crowd"])
         .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .select(
-            F.xxhash64("crowd", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+            F.hash("crowd", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
             "node",
             "group",
         )
