@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from draftlens.llm import ragged
 from draftlens.llm.frames import columns_except, dealt_evenly, group_count
-from draftlens.llm.words import hash_runs, hash_words, split_words, text_slices
+from draftlens.llm.words import hash_runs, hash_words, scramble, split_words, text_slices
 from draftlens.operators.joins import lookup
 
 _KEY = ["doc", "version"]
@@ -32,9 +32,9 @@ _TEXT_BYTES_PER_BUCKET = 4 << 20
 _COMBINED_AT_ONCE = 1 << 19
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_PLACE = [("position", "<i4"), ("doc", "<i8"), ("version", "<i4")]
+_PLACE = [("position", "<i4"), ("doc", "<i8"), ("version", "<i8")]
 _PACKS = "bucket int, is_matched boolean, records binary"
-_POSITIONS = "doc long, version int, positions array<int>"
+_POSITIONS = "doc long, version long, positions array<int>"
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,12 @@ def remove_repeated_passages(
     if window < cover.period:
         raise ValueError("The window must be at least as long as the period of the cover.")
     result = StructType.fromDDL(_RESULT)
-    text = F.col("text").cast("string")
-    corpus = docs.select(
+    rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        F.hash(text).alias("version"),
-        text.alias("text"),
+        F.col("text").cast("string").alias("text"),
         F.struct(*columns_except(docs, result.names)).alias("others"),
     )
+    corpus = _with_versions(rows)
     size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = group_count(corpus, size, _TEXT_BYTES_PER_BUCKET)
 
@@ -89,6 +88,15 @@ def remove_repeated_passages(
     )
 
 
+def _with_versions(rows: DataFrame) -> DataFrame:
+    """Add a ``version`` that tells apart the texts of one ``doc``.
+
+    Every record carries it. Where no id repeats it is therefore 0, which the shuffle compresses away.
+    """
+    are_unique = rows.groupBy("doc").count().filter(F.col("count") > 1).isEmpty()
+    return rows.withColumn("version", F.lit(0).cast("long") if are_unique else F.xxhash64("text"))
+
+
 def _anchors(
     _: pa.RecordBatch, n_words: np.ndarray, length: int, cover: DifferenceCover
 ) -> tuple[np.ndarray, int]:
@@ -137,7 +145,8 @@ class _Matcher:
         """Per document, the ``positions`` of those chosen runs that are matched."""
 
         def homeward(matched: np.ndarray) -> pa.RecordBatch:
-            return _pack(matched, _PLACE, (matched["doc"] ^ matched["version"]) % buckets)
+            home = scramble((matched["doc"] ^ matched["version"]).view(np.uint64))
+            return _pack(matched, _PLACE, home % buckets)
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in _gathered(self._fingerprints(batches, choose)):

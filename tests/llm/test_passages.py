@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from draftlens.llm.passages import DifferenceCover, remove_repeated_passages
 from tests.compare import physical_plan
@@ -80,9 +81,20 @@ def test_equal_and_null_ids_and_clashing_columns(spark):
     assert cut.select("doc", "positions", "others", "`a.b c`").distinct().collect() == [("extra",) * 4]
 
 
-def test_the_texts_are_shuffled_once(spark, season, configure):
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_of_one_id_stay_apart_although_their_short_hashes_collide(spark, shared_id):
+    copy, fresh = (" ".join(f"w{seed}_{place}" for place in range(1, 61)) for seed in (126370, 169015))
+    docs = spark.createDataFrame([(1, copy), (shared_id, copy), (shared_id, fresh)], DOCS)
+    assert docs.selectExpr("hash(text)").distinct().count() == 1
+    found = remove_repeated_passages(docs).select("doc_id", "text").collect()
+    assert in_order(found) == in_order([(1, copy), (shared_id, ""), (shared_id, fresh)])
+
+
+@pytest.mark.parametrize("doc_id", ["doc_id", "doc_id DIV 2"])
+def test_the_texts_are_shuffled_once(spark, season, configure, doc_id):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    cut = remove_repeated_passages(spark.read.parquet(f"{season}/documents.parquet"))
+    docs = spark.read.parquet(f"{season}/documents.parquet")
+    cut = remove_repeated_passages(docs.withColumn("doc_id", F.expr(doc_id)))
     cut.collect()
     assert re.search(r"ReusedExchange .*\nOutput .*text", physical_plan(cut))
 
