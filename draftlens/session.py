@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build generates a few hundred classes; the default cache would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages share a compiled class only if neither its name nor its class loader differs.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site per expression dominates the planning of wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
