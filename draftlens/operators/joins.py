@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.sources.scratch import checkpoint
@@ -38,3 +39,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     saved = checkpoint(table)
     return F.broadcast(saved) if fits_broadcast(saved) else saved
+
+
+def local_table(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A lookup table that is already in memory, marked for broadcast if it fits. That takes no job."""
+    rows = spark.createDataFrame(table)
+    return F.broadcast(rows) if table.nbytes + _BYTES_PER_ENTRY * len(table) <= MAX_BROADCAST_BYTES else rows

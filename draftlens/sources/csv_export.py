@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arrays import computed_once
 from draftlens.functions.csv_text import csv_fields, decimal_numbers
-from draftlens.operators.joins import broadcast_if_small, lookup
+from draftlens.operators.joins import local_table, lookup
 from draftlens.schema import MATCH_COLUMNS, MATCH_SCHEMA
 from draftlens.sources.scratch import materialize
 
@@ -70,7 +70,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame, delimiter: str) -> DataFra
 
     ``reason`` is null if the line is readable. Otherwise it is the first of ``bad_header`` (the
     file lacks a column), ``bad_fields`` (open quote or wrong field count) and ``bad_number``.
-    Carriage returns at the end of a line belong to the line end.
+    Carriage returns at the end of a line belong to the line end. If the ``headers`` are marked for
+    broadcast, no line is shuffled.
     """
     layout, line = F.col("layout"), F.col("line_text")
     text = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
@@ -86,7 +87,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, delimiter: str) -> DataFra
     ints = F.transform(decimal_numbers(F.col("int")), F.rint).alias("int")
     doubles = decimal_numbers(F.col("double")).alias("double")
     cells = (
-        lines.join(broadcast_if_small(_layouts(headers, delimiter)), "file_name", "left")
+        lines.join(_layouts(headers, delimiter), "file_name", "left")
         .select("*", computed_once(csv_fields(text, delimiter).alias("fields")))
         .select(*lines.columns, bad_shape.alias("bad_shape"), computed_once(*map(texts, _COLUMNS_OF_TYPE)))
         .select(*lines.columns, "bad_shape", "string", computed_once(ints, doubles))
@@ -130,7 +131,7 @@ def _headers(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
     observed = lines.withColumn("is_first", is_first).observe(seen, headers.alias("headers"))
     observed.limit(1).write.format("noop").mode("append").save()
     found = [dict(zip(_HEADERS.names, header)) for header in seen.get["headers"]]
-    return spark.createDataFrame(pa.Table.from_pylist(found, _HEADERS))
+    return local_table(spark, pa.Table.from_pylist(found, _HEADERS))
 
 
 def _session_with_a_task_per_file(spark: SparkSession) -> SparkSession:

@@ -20,7 +20,7 @@ def _headers(archive: DataFrame) -> DataFrame:
 
 def parse_archive(archive: DataFrame, delimiter: str = ",") -> DataFrame:
     """Parse the archived lines in place, under their original file names and line numbers."""
-    return parse_lines(archive, _headers(archive), delimiter)
+    return parse_lines(archive, broadcast_if_small(_headers(archive)), delimiter)
 
 
 def restore_csv_files(archive: DataFrame, folder: str, lines_per_part: int = 200_000) -> None:
