@@ -58,6 +58,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already lie beyond Unicode, and thousands are more than Python converts to a number.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _LAYOUT_MODIFIER = re.compile(r"\b(?:has|no|with)[-_]\w+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Words, and beginnings of words, that sites use in the names of page furniture and of their content.
@@ -97,6 +99,10 @@ def parse_page(html: str) -> tuple[list[Node], list[str]]:
     return page.nodes, page.texts
 
 
+def _decode_references(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _read_attributes(attributes: str) -> tuple[Hint, bool]:
     """The hint in an element's names, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
@@ -131,7 +137,7 @@ class _Page:
 
     def write(self, text: str) -> None:
         if not self._stack[-1].is_hidden:
-            self._run.append((unescape(text), self._stack[-1]))
+            self._run.append((_decode_references(text), self._stack[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":

@@ -110,6 +110,12 @@ def test_blocks_of_broken_markup(markup, blocks):
     assert parse_page(markup)[1] == blocks
 
 
+def test_character_references_of_any_length():
+    references = ["9" * 5_000, "0" * 5_000 + "65", "0" * 5_000, "x" + "f" * 5_000, "1114109", "11141090"]
+    markup = "".join(f"&#{number};" for number in references)
+    assert parse_page(markup)[1] == ["\ufffdA\ufffd\ufffd\U0010fffd\ufffd"]
+
+
 @pytest.mark.parametrize("fragment", ["<a ", "<!--", "<a b='", '<a b="x>', "<b></i>", "<script>", "&", "<"])
 def test_hostile_markup_takes_linear_time(fragment):
     started = time.process_time()
