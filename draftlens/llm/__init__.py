@@ -2,4 +2,7 @@
 
 Spark partitions and shuffles the work; inside a task, NumPy and Arrow work on slices of bounded
 size. Nothing else in the library depends on this package.
+
+Spark lets a string hold any bytes, and crawls do. Wherever an operator reads a text, bytes that are
+not UTF-8 count as U+FFFD, and a text that it rewrites holds that character in their place.
 """

@@ -20,6 +20,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def valid_text(name: str) -> Column:
+    """The column as a string that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(column(name).cast("string")).alias(name)
+
+
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """All columns but the named ones. Like Spark, this ignores case."""
     taken = {name.lower() for name in names}
@@ -49,7 +54,7 @@ def with_text_columns(
                 arrays = [pa.array(result, field.type) for result, field in zip(results, arrow_type)]
                 yield pa.StructArray.from_arrays(arrays, fields=list(arrow_type))
 
-    texts = F.struct(*(column(name).cast("string") for name in inputs))
+    texts = F.struct(*map(valid_text, inputs))
     computed = F.arrow_udf(compute_in_slices, fields)(texts)
     # Behind a generator, a later filter on a new column cannot make Spark evaluate the function twice.
     return rows.select(*columns_except(rows, fields.names), F.inline(F.array(computed)))

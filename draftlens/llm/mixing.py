@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.frames import column, columns_except
-from draftlens.operators.joins import broadcast_if_small, lookup
+from draftlens.llm.frames import column, columns_except, valid_text
+from draftlens.operators.joins import local_table, lookup
 from draftlens.sources.scratch import checkpoint
 
 _TOLERANCE = 1e-9
@@ -58,7 +58,7 @@ def mix(
     if not targets or not 0 <= token_share <= 1:
         raise ValueError("Give at least one margin, and a token share from 0 to 1.")
     keys = [f"margin_{index}" for index in range(len(targets))]
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", valid_text("text")), 64 - _DRAW_BITS)
     rows = docs.select(
         *(column(name).alias(key) for name, key in zip(targets, keys)),
         F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("tokens"),
@@ -70,8 +70,8 @@ def mix(
         raise ValueError(f"The margins {list(targets)} have more than {max_cells} combinations.")
     table = cells.toArrow().sort_by([(key, "ascending") for key in keys])
     rates = pa.array(_cell_rates(table, list(targets.values()), token_share))
-    rated = docs.sparkSession.createDataFrame(table.select(keys).append_column("probability", rates))
-    return lookup(rows, broadcast_if_small(rated), keys, "left").select(
+    rated = local_table(docs.sparkSession, table.select(keys).append_column("probability", rates))
+    return lookup(rows, rated, keys, "left").select(
         "doc.*", "probability", (F.col("draw") < F.col("probability")).alias("sampled")
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm import ragged, setsketch
 from draftlens.llm.components import smallest_reachable
-from draftlens.llm.frames import dealt_evenly, group_count, with_text_columns
+from draftlens.llm.frames import dealt_evenly, group_count, valid_text, with_text_columns
 from draftlens.llm.shingles import Similarity, link_tile, shingle_sets
 from draftlens.operators.joins import broadcast_if_small, lookup
 from draftlens.sources.scratch import materialize
@@ -82,7 +82,7 @@ def _row_key() -> Column:
 
 def _with_leaders(docs: DataFrame, rule: Similarity, tile_bytes: int) -> DataFrame:
     """Each ``row`` with its ``n_shingles`` and the first row of its group as ``leader``."""
-    rows = docs.select(_row_key(), F.col("text").cast("string").alias("text"))
+    rows = docs.select(_row_key(), valid_text("text"))
     sketches = materialize(_sketches(rows, rule))
     nodes = materialize(
         sketches.filter(F.col("n_shingles") > 0)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draftlens.llm import ragged
-from draftlens.llm.frames import columns_except, dealt_evenly, group_count
+from draftlens.llm.frames import columns_except, dealt_evenly, group_count, valid_text
 from draftlens.llm.words import hash_runs, hash_words, scramble, split_words, text_slices
 from draftlens.operators.joins import lookup
 
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     result = StructType.fromDDL(_RESULT)
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        F.col("text").cast("string").alias("text"),
+        valid_text("text"),
         F.struct(*columns_except(docs, result.names)).alias("others"),
     )
     corpus = _with_versions(rows)

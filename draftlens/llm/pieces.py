@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from draftlens.llm import ragged
-from draftlens.llm.frames import with_text_columns
+from draftlens.llm.frames import valid_text, with_text_columns
 from draftlens.llm.words import text_bytes, text_slices
 from draftlens.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ def chunk_table(docs: DataFrame, model_file: str | Path, size: int) -> DataFrame
     model = Path(model_file).read_bytes()
     _require_independent_chunks(SentencePieceProcessor(model_proto=model))
     counts = materialize(
-        docs.select(F.col("text").cast("string"))
+        docs.select(valid_text("text"))
         .mapInArrow(_count_chunks, "chunk string, uses long")
         .filter(F.octet_length("chunk") <= MAX_TABLE_CHUNK_BYTES)
         .groupBy("chunk")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from draftlens.llm.frames import valid_text
 from draftlens.llm.warc_format import DamagedArchive, pack_record, records_in_range
 from draftlens.llm.words import text_slices
 from draftlens.operators.joins import broadcast_if_small, lookup
@@ -59,7 +60,8 @@ def write_warc(
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digest = F.sha2(payload, 256).alias("digest")
+    rows = pages.select("page_id", valid_text("url"), payload.alias("payload"), digest)
     precedence = F.struct(F.isnull("page_id"), "page_id", "url")
     originals = (
         rows.filter(F.length("payload") >= min_revisit_bytes)

@@ -90,6 +90,12 @@ def test_null_contentless_repeated_deep_and_very_long_pages(spark, model):
     assert extract(spark, model, pages) == ["", "", "", *[STORY[1]] * 3, "\n".join(paragraphs)]
 
 
+def test_a_payload_that_is_not_utf8(spark, model):
+    payload = f"<article><p>{STORY[1]} Un café noir.".encode("latin-1")
+    extracted = extract_main_text(spark.createDataFrame([(payload,)], "html binary"), model)
+    assert extracted.first().text == f"{STORY[1]} Un caf\ufffd noir."
+
+
 def test_clashing_columns(spark, model):
     pages = with_clashing_columns(spark.createDataFrame([(BODY,)], "html string"), "TEXT", "lot", "seed")
     assert extract_main_text(pages, model).collect() == [(BODY, *["extra"] * 3, "\n".join(STORY[1:]))]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -10,10 +11,11 @@ from draftlens.catalog import queries_of
 from draftlens.llm import queries
 from draftlens.llm.__main__ import main
 from draftlens.llm.recipe import piece_model_file, read_table
+from draftlens.operators import joins
 from draftlens.sources.scratch import materialize
 from draftlens.sqltext import has_sql
 from tests.compare import assert_matches_sql, physical_plan
-from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.corpora import in_order, prose, with_clashing_columns
 from tests.test_resilience import lose_executors
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,6 +39,36 @@ def test_query_matches_its_sql_after_losing_all_executors(spark, season, name):
     assert_matches_sql(result, name, season)
 
 
+@pytest.fixture
+def forbid_broadcasts(configure, monkeypatch):
+    """From the call on, join as on a corpus whose lookup tables have all outgrown a broadcast."""
+
+    def forbid():
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+
+    return forbid
+
+
+@pytest.mark.parametrize("query", [queries.archived_pages, queries.nearest_sign_codes, corpus_pipeline.run])
+def test_results_are_the_same_when_no_lookup_fits_a_broadcast(spark, season, forbid_broadcasts, query):
+    expected = in_order(query(spark, season).collect())
+    forbid_broadcasts()
+    assert expected and in_order(query(spark, season).collect()) == expected
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, season, stage):
+    # These texts are made up, and then corrupted on purpose.
+    texts = [f"{prose(60, seed)} caf\ufffd caf\ufffd {prose(80, 0)}" for seed in (1, 1, 2, 3, 4, 5)]
+    rows = [(-place, text, "en", "web", len(text)) for place, text in enumerate(texts, 1)]
+    mended = spark.createDataFrame(rows, DOCUMENTS)
+    broken = mended.withColumn("text", F.replace("text", F.lit("\ufffd"), F.lit(b"\xff").cast("string")))
+    assert not broken.filter(F.is_valid_utf8("text")).count()
+    expected = in_order(stage(spark, mended, season).collect())
+    assert expected and in_order(stage(spark, broken, season).collect()) == expected
+
+
 @pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []

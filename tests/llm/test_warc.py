@@ -61,6 +61,14 @@ def test_pages_come_back_from_many_splits(spark, tmp_path):
     assert plain.count(b"WARC/1.1\r\nWARC-Type: response\r\n") == len(pages)
 
 
+def test_a_page_in_another_encoding_is_stored_byte_for_byte(spark, tmp_path):
+    url, page = (text.encode("latin-1") for text in ("https://example.org/é", "<p>Un café.</p>"))
+    raw = spark.createDataFrame([(1, url, page)], "page_id long, url binary, html binary")
+    write_warc(raw.selectExpr("page_id", "string(url) AS url", "string(html) AS html"), str(tmp_path))
+    found = read_warc(spark, str(tmp_path)).select("url", "payload").collect()
+    assert found == [("https://example.org/\ufffd", page)]
+
+
 def test_revisits_nulls_ties_and_clashing_columns(spark, tmp_path):
     enough, short = "é" * 50, "x" * 99
     cases = [
