@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import ragged
-from draftlens.llm.centroids import balanced_centroids, unit_rows
-from draftlens.llm.frames import sample_distinct, valid_text, with_text_columns
+from draftlens.llm.clusters import fit_centroids, grouped_sums, pack, unpack
+from draftlens.llm.frames import valid_text, with_text_columns
 from draftlens.llm.words import hash_words, split_words
+from draftlens.sources.scratch import materialize
 
 _SLOTS = 256
 _MEDIAN_STEPS = 10
 _SLICE_BYTES = 1 << 20
+# Weighted shares are scaled by this and rounded, as whole numbers add up the same in any order.
+_WEIGHT_SCALE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,7 @@ class TopicModel:
     """Topic ``centres``, as departures from the ``typical`` text of each of the ``languages``.
 
     Otherwise topics would only be the languages again. One more typical text, that of the whole
-    sample, serves the languages that it lacked.
+    corpus, serves the languages that it lacked.
     """
 
     languages: list[str]
@@ -31,46 +34,70 @@ class TopicModel:
     centres: np.ndarray
 
 
-def train_topics(docs: DataFrame, topics: int = 8, max_documents: int = 4_000) -> TopicModel:
-    """Fit ``topics`` of about equal size on at most ``max_documents`` of ``text`` and ``lang``."""
+def train_topics(docs: DataFrame, topics: int = 8) -> TopicModel:
+    """Fit ``topics`` of about equal size on every ``text`` and its ``lang``. Copies count once.
+
+    The texts are read once. Their word counts are saved, and each step of the fit sums over all of them.
+    """
     texts = docs.select(valid_text("text"), valid_text("lang")).fillna({"lang": ""})
-    described = with_text_columns(
-        sample_distinct(texts, max_documents),
-        ["text"],
-        lambda texts: [ragged.from_matrix(_word_profiles(texts)[0])],
-        "profile array<double>",
+    counted = with_text_columns(
+        texts, ["text"], lambda texts: [pack(_word_counts(texts), "<u4")], "counts binary"
     )
-    sample = described.withColumn("lot", F.xxhash64("text", "lang")).drop("text").toArrow().sort_by("lot")
-    if not len(sample):
+    corpus = materialize(counted.withColumn("text", F.xxhash64("text")).distinct().drop("text"))
+    languages = sorted(row.lang for row in corpus.select("lang").distinct().collect())
+    if not languages:
         return TopicModel([], np.zeros((1, _SLOTS)), np.zeros((1, _SLOTS)))
-    profiles = ragged.to_matrix(sample["profile"])
-    languages, language = np.unique(np.asarray(sample["lang"]), return_inverse=True)
-    by_language = [_spatial_median(profiles[language == each]) for each in range(len(languages))]
-    typical = np.array([*by_language, _spatial_median(profiles)])
-    centres = balanced_centroids(unit_rows(_departures(profiles, typical[language])), topics)
-    return TopicModel(languages.tolist(), typical, centres)
+    typical = _weighted_means(corpus, languages)
+    for _ in range(_MEDIAN_STEPS):
+        typical = _weighted_means(corpus, languages, typical)
+
+    def departures(rows: pa.RecordBatch) -> np.ndarray:
+        profiles = _profiles(unpack(rows["counts"], "<u4"))
+        return _departures(profiles, typical[_language_numbers(rows["lang"], languages)])
+
+    return TopicModel(languages, typical, fit_centroids(corpus, departures, _SLOTS, topics))
 
 
 def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
     """Add or replace each text's ``topic`` and ``n_tokens``, its words. No words give no topic."""
 
     def classify(texts: pa.Array, languages: pa.Array) -> list:
-        profiles, n_words = _word_profiles(texts)
-        language = pc.index_in(languages, pa.array(model.languages, languages.type)).fill_null(-1)
-        departures = _departures(profiles, model.typical[np.asarray(language)])
+        counts = _word_counts(texts)
+        n_words, language = counts.sum(axis=1), _language_numbers(languages, model.languages)
+        departures = _departures(_profiles(counts), model.typical[language])
         topic = np.einsum("ds,ts->dt", departures, model.centres).argmax(axis=1)
         return [pa.array(topic, pa.int32(), mask=n_words == 0), n_words]
 
     return with_text_columns(docs, ["text", "lang"], classify, "topic int, n_tokens long", _SLICE_BYTES)
 
 
-def _spatial_median(profiles: np.ndarray) -> np.ndarray:
-    """By Weiszfeld's iteration. Junk texts would drag a mean away from all ordinary ones."""
-    median = profiles.mean(axis=0)
-    for _ in range(_MEDIAN_STEPS):
-        distances = np.linalg.norm(_departures(profiles, median), axis=1)
-        median = np.average(profiles, axis=0, weights=1 / np.maximum(distances, 1e-6))
-    return median
+def _weighted_means(corpus: DataFrame, languages: list[str], medians: np.ndarray | None = None) -> np.ndarray:
+    """The mean profile of each language and then of all, in which texts far from ``medians`` weigh less.
+
+    Repeated, this is Weiszfeld's iteration for the spatial median. Junk texts would drag a plain mean
+    away from all ordinary ones.
+    """
+
+    def weighted(profiles: np.ndarray, group: np.ndarray | int) -> np.ndarray:
+        weights = np.full((len(profiles), 1), float(_WEIGHT_SCALE))
+        if medians is not None:
+            distances = np.linalg.norm(_departures(profiles, medians[group]), axis=1, keepdims=True)
+            weights /= np.maximum(distances, 1e-6)
+        return np.rint(np.hstack((weights, weights * profiles)))
+
+    def terms(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        profiles = _profiles(unpack(rows["counts"], "<u4"))
+        own, whole = _language_numbers(rows["lang"], languages), len(languages)
+        groups = np.append(own, np.full(len(rows), whole))
+        return groups, np.vstack((weighted(profiles, own), weighted(profiles, whole)))
+
+    _, sums = grouped_sums(corpus, terms, len(languages) + 1, 1 + _SLOTS)
+    return sums[:, 1:] / sums[:, :1]
+
+
+def _language_numbers(languages: pa.Array, known: list[str]) -> np.ndarray:
+    """The place of each language among the ``known`` ones, or -1."""
+    return np.asarray(pc.index_in(languages, pa.array(known, languages.type)).fill_null(-1))
 
 
 def _departures(profiles: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -78,9 +105,14 @@ def _departures(profiles: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return (profiles - expected) / np.sqrt(expected + _SLOTS**-2)
 
 
-def _word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The share of each text's words in each slot, and the number of its words."""
+def _profiles(counts: np.ndarray) -> np.ndarray:
+    """The share of each text's words in each slot."""
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    """How many of each text's words fall in each slot."""
     words, n_words = split_words(pc.ascii_lower(texts))
     slot = (hash_words(words)[0] % _SLOTS).astype(np.int64)
     counts = np.bincount(ragged.owners(n_words) * _SLOTS + slot, minlength=len(texts) * _SLOTS)
-    return counts.reshape(-1, _SLOTS) / np.maximum(n_words, 1)[:, None], n_words
+    return counts.reshape(-1, _SLOTS)

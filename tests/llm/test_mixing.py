@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from draftlens.llm import queries
+from draftlens.llm.centroids import unit_rows
 from draftlens.llm.mixing import Tempered, mix, rake
 from draftlens.llm.topics import train_topics, with_topics
 from tests.compare import physical_plan
@@ -87,3 +89,37 @@ def test_topics_follow_the_subject_and_not_the_language(spark):
     docs = spark.createDataFrame([*rows, (2, None, None)], "subject int, text string, lang string")
     found = with_topics(docs, train_topics(docs, topics=2)).select("subject", "topic", "n_tokens").distinct()
     assert sorted(found.collect()) in ([(0, topic, 80), (1, 1 - topic, 80), (2, None, 0)] for topic in (0, 1))
+
+
+def test_topics_are_fitted_on_every_text_once_in_any_order(spark):
+    # These texts and the names of the rare languages are made up.
+    rng = random.Random(3)
+    subjects = [[f"{stem}{n}" for n in range(12)] for stem in ("goal", "atom", "stew")]
+    texts = [" ".join(rng.choices(subjects[place % 3], k=30)) for place in range(9_030)]
+    langs = np.array(["en"] * 9_000 + [f"rare{n}" for n in range(10) for _ in subjects])
+    docs = spark.createDataFrame(list(zip(texts, langs.tolist())), "text string, lang string")
+    model = train_topics(docs, topics=3)
+    assert model.languages == sorted(set(langs))
+
+    def profile(text):
+        hashes = (xxhash.xxh3_128_digest(word.encode())[0] for word in text.split())
+        return np.bincount(list(hashes), minlength=256) / 30
+
+    def departures(profiles, typical):
+        return (profiles - typical) / np.sqrt(typical + 256**-2)
+
+    def spatial_median(profiles):
+        median = profiles.mean(axis=0)
+        for _ in range(10):
+            median = np.average(profiles, 0, 1 / np.linalg.norm(departures(profiles, median), axis=1))
+        return median
+
+    profiles = np.array([profile(text) for text in texts])
+    typical = np.array([spatial_median(profiles[langs == lang]) for lang in model.languages])
+    assert model.typical == pytest.approx(np.vstack((typical, spatial_median(profiles))), abs=1e-5)
+    directions = unit_rows(departures(profiles, typical[np.searchsorted(model.languages, langs)]))
+    centres = unit_rows(np.array([directions[subject::3].sum(axis=0) for subject in range(3)]))
+    assert model.centres[(centres @ model.centres.T).argmax(axis=1)] == pytest.approx(centres, abs=1e-4)
+
+    again = train_topics(docs.union(docs.limit(500)).repartition(5), topics=3)
+    assert np.array_equal(again.typical, model.typical) and np.array_equal(again.centres, model.centres)
