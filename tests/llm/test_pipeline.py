@@ -1,6 +1,7 @@
 """The stages one after the other, and every query against its SQL and on empty tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from draftlens.catalog import queries_of
-from draftlens.llm import queries
+from draftlens.llm import queries, recipe
 from draftlens.llm.__main__ import main
 from draftlens.llm.recipe import piece_model_file, read_table
 from draftlens.operators import joins
@@ -118,6 +119,17 @@ def test_later_stages_accept_rows_that_the_first_would_have_dropped(spark, seaso
     assert stage(spark, docs, season).count() == 3
 
 
+def test_the_mixture_learns_its_topics_from_every_document(spark, season):
+    # These texts and the names of the rare languages are made up.
+    langs = ["en"] * 9_000 + [f"rare{n}" for n in range(20)]
+    rows = [(n, f"{prose(10, n % 50)} {n}", lang, "web", None) for n, lang in enumerate(langs)]
+    with patch.object(recipe, "with_topics", wraps=recipe.with_topics) as with_topics:
+        drawn = corpus_pipeline.sample_mixture(spark, spark.createDataFrame(rows, DOCUMENTS), season)
+    _, model = with_topics.call_args.args
+    assert model.languages == sorted(set(langs))
+    assert drawn.count() == pytest.approx(len(rows) / 2, rel=0.05)
+
+
 def test_command_line(spark, season, tmp_path):
     main(["archived_pages", season, f"{tmp_path}/result"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "archived_pages", season)
