@@ -36,7 +36,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half the words, raked to tempered shares of source, language and topic. Null is a category."""
+    """Draw half the words, raked to tempered shares of source, language and topic. Null is a category.
+
+    The topics are fitted on every distinct text that reaches this stage.
+    """
     drawn = recipe.mixed(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("doc")))
     return drawn.filter("sampled").select("doc.*")
 
