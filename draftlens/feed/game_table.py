upsert_games: stop holding whole input splits in a task

Symptom: Storing and merging games kept every wide row of a task's input in memory, which spills once input splits are larger.
Evidence: On 0.10 GB a task held 268 MB in the sort before the first write, 212 MB in the merge's write and 71 MB while dropping copies of messages.
Fix: Rows now stream into an open file per month without a sort, and only messages whose id repeats are held and compared for copies.
Effect: at 1 GB of input CPU 1568 -> 1522 s, shuffle 1.46 -> 0.18 GB, spill 2.42 -> 0.00 GB, read 2.53 -> 2.61 GB, longest task 41 -> 46 s, peak JVM execution memory of a task 990 -> 206 MB; at 6 GB of input CPU 5713 -> 6234 s, shuffle 26.24 -> 14.08 GB, spill 18.14 -> 0.00 GB, read 15.26 -> 16.14 GB, longest task 56 -> 52 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1456 -> 1365 s, shuffle 1.23 -> 0.18 GB, spill 2.44 -> 0.00 GB, read 2.56 -> 2.70 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 906 -> 206 MB.

@@ -73,7 +73,8 @@ class GameTable:
         """The current rows, of all or some partitions, with their ``revision``: 0 for the export."""
         rows = self._table.read()
         if self._table.pending_appends():
-            rows = _superseded_by(self._table.pending(), rows)
+            pending = self._table.pending()
+            rows = _superseded_by(pending, rows, _games(pending))
         if partitions is not None:
             rows = rows.filter(F.col(self._partition).isin(partitions))
         visible = F.col("revision").isNull() | F.col("message_id").isNotNull()
@@ -95,22 +96,39 @@ class GameTable:
         arriving = checkpoint(self._whereabouts(entries))
         buckets = _values(arriving, "bucket")
         index = self._index.read().filter(F.col("bucket").isin(buckets)).unionByName(arriving)
-        fed = broadcast_if_small(arriving.select("gameid"))
+        fed = _games(arriving)
         touched = _values(lookup(index, fed, ["gameid"], "left_semi"), self._partition)
         # The index goes first and forgets nothing, so a merge that is run again touches the same rows.
         self._index.replace(index.distinct().hint("rebalance", "bucket"), buckets)
         affected = self._table.read().filter(F.col(self._partition).isin(touched))
-        self._table.replace(_superseded_by(entries, affected), touched)
+        self._table.replace(_superseded_by(entries, affected, fed), touched)
         return touched
 
 
-def _superseded_by(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows, with each game of the entries at the highest revision of either."""
-    fed = broadcast_if_small(entries.select("gameid").distinct())
+def _games(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(rows.select("gameid").distinct())
+
+
+def _superseded_by(entries: DataFrame, stored: DataFrame, fed: DataFrame) -> DataFrame:
+    """The stored rows, with the ``fed`` games, those of the entries, at the highest revision of either."""
     fed_before = stored.filter(F.col("revision").isNotNull())
     contenders = lookup(fed_before, fed, ["gameid"], "left_semi").unionByName(entries)
-    winners = current_messages(contenders, broadcast_if_small(newest_revisions(contenders)))
-    return lookup(stored, fed, ["gameid"], "left_anti").unionByName(winners)
+    return lookup(stored, fed, ["gameid"], "left_anti").unionByName(_winners(contenders))
+
+
+def _winners(contenders: DataFrame) -> DataFrame:
+    """The rows of each game's highest revision, each once.
+
+    A task holds every row among which it looks for copies. A message whose id occurs once has none, so
+    only resent messages and rows without an id are compared.
+    """
+    newest = broadcast_if_small(newest_revisions(contenders))
+    has_id = F.col("message_id").isNotNull()
+    messages = contenders.filter(has_id)
+    resent = broadcast_if_small(messages.groupBy("message_id").count().filter(F.col("count") > 1))
+    single, repeated = (lookup(messages, resent, ["message_id"], how) for how in ("left_anti", "left_semi"))
+    compared = current_messages(repeated.unionByName(contenders.filter(~has_id)), newest)
+    return lookup(single, newest, VERSION, "left_semi").unionByName(compared)
 
 
 def _values(rows: DataFrame, partition: str) -> list[int]:

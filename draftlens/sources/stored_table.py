@@ -1,8 +1,10 @@
 """A Parquet table that can be updated from its own content and survives a stop at any point."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ _FILLER = "is_filler"
 _WHOLE_TABLE = "part"
 _INTERNAL = ("copy", _FILLER, _WHOLE_TABLE)
 LOG_LENGTH = 16
+MAX_OPEN_FILES = 32
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_SETTINGS_LOCK = Lock()
 
 
 class StoredTable:
@@ -50,7 +55,8 @@ class StoredTable:
         """Start the table afresh from ``rows``."""
         self.abandon()
         rows = self._as_stored(rows).withColumn("copy", F.lit(0))
-        store(rows, f"{self._location}/data", [self._partition, "copy"])
+        with _writing_unsorted(rows.sparkSession):
+            store(rows, f"{self._location}/data", [self._partition, "copy"])
         self._commit({"version": 0, "schema": rows.schema.jsonValue(), "in_second_copy": [], "log": []})
 
     def read(self) -> DataFrame:
@@ -93,7 +99,8 @@ class StoredTable:
         )
         rows = union_all([self._as_stored(rows), fillers]).withColumn("copy", self._live_copy(state))
         writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy(self._partition, "copy").parquet(f"{self._location}/data")
+        with _writing_unsorted(rows.sparkSession):
+            writer.partitionBy(self._partition, "copy").parquet(f"{self._location}/data")
         self._commit(state)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -121,3 +128,20 @@ class StoredTable:
         if not states:
             raise UnfinishedBuildError(f"No table in {self._location}; create it first.")
         return {"log": []} | states[-1]
+
+
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file open per partition, instead of first sorting all its rows by partition.
+
+    A task that reaches ``MAX_OPEN_FILES``, or the session's own limit, sorts its remaining rows. Spark
+    offers this only as a session setting, so writes from several threads take turns.
+    """
+    with _SETTINGS_LOCK:
+        chosen = spark.conf.get(_OPEN_FILES, None)
+        spark.conf.set(_OPEN_FILES, chosen or MAX_OPEN_FILES)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_OPEN_FILES)

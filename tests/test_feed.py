@@ -1,5 +1,7 @@
 """Merging the feed gives the same tables however it is cut up, repeated or interrupted."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,14 +10,15 @@ from draftlens.feed.champion_stats import ChampionStatsTable
 from draftlens.feed.game_table import staging_table
 from draftlens.feed.revisions import export_changes
 from draftlens.model.queries import fact_champion_stats
+from draftlens.operators import joins
 from draftlens.operators.rows import complete_rows
 from draftlens.schema import FEED_SCHEMA, SLICE
 from draftlens.sources import stored_table
 from draftlens.sources.files import write_marker
 from draftlens.sources.tables import read_feed, read_matches
-from tests.builders import frame, game, messages
-from tests.compare import assert_matches_sql
-from tests.event_log import rows_read
+from tests.builders import frame, game, messages, player_row
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.event_log import events_of, rows_read, task_metrics
 
 
 @pytest.fixture
@@ -66,6 +69,47 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     assert table.read().groupBy("revision").count().collect() == [(0, 36)]
 
 
+def test_rows_are_written_to_their_months_without_a_sort(spark, awkward, tmp_path):
+    table, settings = staging_table(spark, str(tmp_path)), spark.conf.getAll
+    events = events_of(spark, lambda: table.create(read_matches(spark, awkward)))
+    events += events_of(spark, lambda: table.merge(read_feed(spark, awkward)))
+    plans = "".join(event.get("physicalPlanDescription", "") for event in events)
+    assert "WriteFiles" in plans and not re.search(r"\bSort\b", plans)
+    assert spark.conf.getAll == settings
+
+
+def test_a_task_may_meet_more_months_than_it_keeps_files_open(spark, tmp_path):
+    rows = [player_row(date=f"{1990 + year}-03-01") for year in range(stored_table.MAX_OPEN_FILES + 3)] * 2
+    table = staging_table(spark, str(tmp_path))
+    table.create(frame(spark, rows).coalesce(1))
+    assert_same_rows(table.read().drop("revision").collect(), frame(spark, rows).collect())
+
+
+def test_messages_sent_once_are_not_shuffled_whole(spark, season, tmp_path):
+    table, feed = staging_table(spark, str(tmp_path)), read_feed(spark, season)
+    table.create(frame(spark, []))
+    tasks = task_metrics(spark, lambda: table.merge(feed))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 80 * feed.count()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_only_messages_that_are_equal_throughout_are_copies(
+    spark, tmp_path, configure, monkeypatch, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    sent = [(1, "resent"), (1, "resent"), (2, "twin"), (3, "twin"), (4, "clash"), (4, None)]
+    sent += [(None, "no id"), (None, "no id"), (None, "")]
+    feed = [player_row(message_id=number, revision=2, playername=name) for number, name in sent]
+    feed += [player_row(message_id=2, revision=1), player_row(message_id=3, revision=3, gameid=None)]
+    table = staging_table(spark, str(tmp_path))
+    table.create(frame(spark, [player_row(), *[player_row(gameid=None, date=None)] * 2]))
+    table.merge(frame(spark, feed, FEED_SCHEMA))
+    expected = [("g1", name, 2) for name in ("resent", "twin", "twin", "clash", None)]
+    found = table.read().select("gameid", "playername", "revision").collect()
+    assert_same_rows(found, expected + [(None, "p", 0)] * 2)
+
+
 def test_statistics_follow_a_growing_feed_with_a_stop(spark, awkward, tmp_path, stopped):
     matches, feed = read_matches(spark, awkward), read_feed(spark, awkward)
     table = ChampionStatsTable(spark, str(tmp_path))
