@@ -16,6 +16,9 @@ from draftlens.schema import SLICE, STAGE
 from draftlens.sources.scratch import checkpoint, materialize
 
 Model = Mapping[str, DataFrame]
+# Values that have already been measured, by table name and SQL aggregate.
+Figures = Mapping[tuple[str, str], float | None]
+ROW_COUNT = "count(*)"
 
 # Columns of staging that the model takes from player rows only.
 _PLAYER_COLUMNS = """
@@ -102,8 +105,14 @@ def register_views(model: Model) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def table_row_counts(model: Model) -> DataFrame:
-    """``table_name`` and ``row_count`` of every table, the empty ones included."""
-    tagged = union_all(rows.select(F.lit(tag).alias("tag")) for tag, rows in enumerate(model.values()))
+def table_row_counts(model: Model, known: Figures | None = None) -> DataFrame:
+    """``table_name`` and ``row_count`` of every table, the empty ones included.
+
+    A table whose count is ``known`` is not read.
+    """
+    known = known or {}
+    sizes = {name: F.lit(known[name, ROW_COUNT]).cast("long") for name in model if (name, ROW_COUNT) in known}
+    uncounted = [rows.limit(0) if name in sizes else rows for name, rows in model.items()]
+    tagged = union_all(rows.select(F.lit(tag).alias("tag")) for tag, rows in enumerate(uncounted))
     counts = [F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(model)]
-    return tagged.agg(*counts).unpivot([], list(model), "table_name", "row_count")
+    return tagged.agg(*counts).withColumns(sizes).unpivot([], list(model), "table_name", "row_count")

@@ -10,10 +10,19 @@ A build replaces everything, so it can be run again at any time, also after it w
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from draftlens.analysis.dashboard import dashboard_panels
-from draftlens.model.star import TABLES, Model, build_model, register_views, table_row_counts
+from draftlens.model.star import (
+    ROW_COUNT,
+    TABLES,
+    Figures,
+    Model,
+    build_model,
+    register_views,
+    table_row_counts,
+)
 from draftlens.operators.rows import complete_rows
 from draftlens.quality.checks import DEFAULT_CHECKS, Check, failure_counts, run_checks
 from draftlens.quality.reports import top_champions_by_presence, top_leagues_by_games
@@ -96,12 +105,12 @@ def build_star_schema(
 
 
 def validate_model(
-    spark: SparkSession, output: str, checks: Sequence[Check] = DEFAULT_CHECKS
+    spark: SparkSession, output: str, checks: Sequence[Check] = DEFAULT_CHECKS, known: Figures | None = None
 ) -> Validation:
-    """Check the stored model. Nothing is written."""
+    """Check the stored model, without measuring again what is ``known`` of it. Nothing is written."""
     model = load_model(spark, output)
     return Validation(
-        checks=run_checks(model, checks),
+        checks=run_checks(model, checks, known),
         top_champions=top_champions_by_presence(model["fact_champion_stats"]),
         top_leagues=top_leagues_by_games(model["dim_game"]),
     )
@@ -114,7 +123,22 @@ def refresh_model(staging: DataFrame, output: str) -> DataFrame:
     ``warnings``. The summary stays as it is when the model is refreshed again.
     """
     spark = staging.sparkSession
-    exported = export_model(spark, store_model(staging, output), output)
-    failures = failure_counts(validate_model(spark, output).checks)
-    sizes = table_row_counts(exported).toDF("item", "count")
+    exported, figures = _export_and_measure(spark, store_model(staging, output), output)
+    failures = failure_counts(validate_model(spark, output, known=figures).checks)
+    sizes = table_row_counts(exported, figures).toDF("item", "count")
     return materialize(sizes.union(failures.unpivot([], failures.columns, "item", "count")))
+
+
+def _export_and_measure(spark: SparkSession, stored: Model, output: str) -> tuple[Model, Figures]:
+    """Export the stored model, and take its row counts and checked aggregates in the same pass.
+
+    The export has no shuffle, so the tasks that measure are those that write, and a retry counts once.
+    """
+    seen = {name: Observation() for name in stored}
+
+    def observed(name: str) -> DataFrame:
+        aggregates = {ROW_COUNT, *(check.aggregate for check in DEFAULT_CHECKS if check.table == name)}
+        return stored[name].observe(seen[name], *(F.expr(sql).alias(sql) for sql in sorted(aggregates)))
+
+    exported = export_model(spark, {name: observed(name) for name in stored}, output)
+    return exported, {(name, sql): value for name in seen for sql, value in seen[name].get.items()}

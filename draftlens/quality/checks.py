@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.model.star import Model
+from draftlens.model.star import ROW_COUNT, Figures, Model
 from draftlens.operators.rows import union_all
 from draftlens.quality.orphans import orphans
 
@@ -58,18 +58,19 @@ def _percent_where(condition: str) -> str:
     return f"try_divide(100D * count_if({condition}), count(*))"
 
 
-_ROWS = "count(*)"
 _ORPHANED_ROWS = "zeroifnull(sum(fact_rows))"
 _BLUE_WINRATE = _winrate("IF(side = 'Blue', result, NULL)")
 _BLANK_CHAMPIONS = _percent_where("coalesce(champion, '') = ''")
 
 DEFAULT_CHECKS = (
-    *(Check(table, ERROR, table, _ROWS, low=least) for table, least in MIN_ROWS.items()),
-    Check("player_cardinality", ERROR, "fact_player_game", _ROWS, "10 * games", "10 * games"),
-    Check("team_cardinality", ERROR, "fact_team_game", _ROWS, "2 * games", "2 * games"),
+    *(Check(table, ERROR, table, ROW_COUNT, low=least) for table, least in MIN_ROWS.items()),
+    Check("player_cardinality", ERROR, "fact_player_game", ROW_COUNT, "10 * games", "10 * games"),
+    Check("team_cardinality", ERROR, "fact_team_game", ROW_COUNT, "2 * games", "2 * games"),
     Check("global_winrate", ERROR, "fact_player_game", _winrate("result"), 40, 60),
     Check("max_presence", ERROR, "fact_champion_stats", "max(presence_pct)", high=200),
-    Check("pick_coverage", WARNING, "fact_draft_pick", f"100 * {_ROWS}", *PICK_COVERAGE_RANGE, "10 * games"),
+    Check(
+        "pick_coverage", WARNING, "fact_draft_pick", f"100 * {ROW_COUNT}", *PICK_COVERAGE_RANGE, "10 * games"
+    ),
     *(
         Check(f"null_{column}", WARNING, "fact_player_game", _percent_where(f"{column} IS NULL"), high=limit)
         for column, limit in MAX_NULL_PCT.items()
@@ -81,20 +82,30 @@ DEFAULT_CHECKS = (
 )
 
 
-def run_checks(model: Model, checks: Sequence[Check] = DEFAULT_CHECKS) -> DataFrame:
+def run_checks(
+    model: Model, checks: Sequence[Check] = DEFAULT_CHECKS, known: Figures | None = None
+) -> DataFrame:
     """One row per check: what was ``observed``, its bounds, and whether it ``passed``.
 
-    An observation that is undefined, such as a rate over no rows, is null and fails.
+    An observation that is undefined, such as a rate over no rows, is null and fails. A table is read
+    only for aggregates that are not ``known``.
     """
     tables = {
         **model,
         "pick_orphans": orphans(model, "fact_draft_pick"),
         "game_orphans": orphans(model, "fact_player_game"),
     }
-    aggregates = defaultdict(list, dim_game=[f"{_ROWS} AS games"])
-    for index, check in enumerate(checks):
-        aggregates[check.table].append(f"{check.aggregate} AS value_{index}")
-    per_table = union_all(tables[name].selectExpr(*columns) for name, columns in aggregates.items())
+    wanted = {"games": ("dim_game", ROW_COUNT)}
+    wanted |= {f"value_{index}": (check.table, check.aggregate) for index, check in enumerate(checks)}
+    given, aggregates = [], defaultdict(list)
+    for alias, (table, aggregate) in wanted.items():
+        if known and (table, aggregate) in known:
+            given.append(F.lit(known[table, aggregate]).cast("double").alias(alias))
+        else:
+            aggregates[table].append(f"{aggregate} AS {alias}")
+    scanned = [tables[name].selectExpr(*columns) for name, columns in aggregates.items()]
+    one_row = model["dim_game"].sparkSession.range(1, numPartitions=1)
+    per_table = union_all([*scanned, one_row.select(*given)] if given else scanned)
     values = per_table.selectExpr(*(f"max({name}) AS {name}" for name in per_table.columns))
 
     outcomes = [_outcome(check, f"value_{index}") for index, check in enumerate(checks)]

@@ -1,5 +1,6 @@
 """Building, exporting and refreshing the stored model, through the library and the command line."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,13 @@ from draftlens.analysis.selections import ad_hoc_selection
 from draftlens.cli import main
 from draftlens.model.star import TABLES, Table
 from draftlens.plans import queries, warehouse
+from draftlens.quality.checks import failure_counts
 from draftlens.sources.model_store import UnfinishedBuildError
+from draftlens.sources.tables import read_staging
 from draftlens.sqltext import load_sql
 from tests.builders import csv_lines, game, player_row, team_row, write_data_folder
 from tests.compare import assert_matches_sql, assert_same_rows, connect
+from tests.event_log import events_of
 
 
 def write_download(folder, gameids, **values):
@@ -40,6 +44,32 @@ def test_export_holds_the_model_in_order_and_reports_its_fill(spark, awkward, tm
             assert keys.equals(keys.sort_by(order))
 
 
+def test_after_its_export_a_refresh_reads_only_what_foreign_keys_need(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    events = events_of(spark, lambda: warehouse.refresh_model(read_staging(spark, awkward), str(tmp_path)))
+    started = [event for event in events if event["Event"].endswith("SQLExecutionStart")]
+    plans = "".join(event["physicalPlanDescription"] for event in started)
+    scanned = re.findall(rf"Location: .*{re.escape(str(tmp_path))}/(\w+/\w+)", plans)
+    keyed = ["fact_draft_pick", "dim_champion", "fact_player_game", "dim_game"]
+    assert sorted(scanned) == sorted(f"model/{name}" for name in [*TABLES, *keyed])
+
+
+@pytest.mark.parametrize("folder", ["awkward", "empty"])
+def test_a_refresh_measures_what_a_second_reading_would(spark, request, tmp_path, monkeypatch, folder):
+    outcomes, output = [], str(tmp_path)
+
+    def recording(checks):
+        outcomes.extend(checks.collect())
+        return failure_counts(checks)
+
+    monkeypatch.setattr(warehouse, "failure_counts", recording)
+    summary = warehouse.refresh_model(read_staging(spark, request.getfixturevalue(folder)), output)
+    checks = warehouse.validate_model(spark, output).checks
+    assert_same_rows(outcomes, checks.collect())
+    sizes = {name: pq.read_table(f"{output}/export/{name}").num_rows for name in TABLES}
+    assert dict(summary.collect()) == sizes | failure_counts(checks).first().asDict()
+
+
 def test_a_stopped_rebuild_is_refused_until_it_is_run_again(spark, tmp_path, monkeypatch):
     output = str(tmp_path / "out")
     old = write_download(tmp_path / "old", ["old1", "old2", "old3", "old4"], league="LEC")
