@@ -13,6 +13,7 @@ from draftlens.operators.ranking import best_per_group
 from draftlens.operators.rows import named_player_rows, team_rows
 from draftlens.operators.sequences import rank_descending
 from draftlens.schema import STAGE
+from draftlens.sources.scratch import checkpoint
 
 _MEANS = {
     "avg_dpm": "dpm",
@@ -56,15 +57,20 @@ def player_leaderboard(staging: DataFrame, min_games: int = 3) -> DataFrame:
         *combat,
         *_MEANS.values(),
     )
-    kda = (F.sum("kills") + F.sum("assists")) / F.greatest(F.sum("deaths"), F.lit(1))
+    kda = F.sum(F.col("kills").cast("long") + F.col("assists")) / F.greatest(F.sum("deaths"), F.lit(1))
+    # Partial counts are much alike. Side by side they shuffle smaller than between the sums, as avg has them.
+    parts = {f"sum_{column}": F.sum(column) for column in _MEANS.values()}
+    parts |= {f"count_{column}": F.count(column) for column in _MEANS.values()}
+    means = {name: F.try_divide(f"sum_{column}", f"count_{column}") for name, column in _MEANS.items()}
     players = games.groupBy(*board, "playername").agg(
         F.count("*").alias("games"),
         F.count_if(is_win()).alias("wins"),
         F.count_distinct(F.when(is_filled("champion"), F.col("champion"))).alias("champions"),
         kda.alias("kda"),
-        *(F.avg(column).alias(name) for name, column in _MEANS.items()),
+        *(part.alias(name) for name, part in parts.items()),
     )
-    regulars = players.filter(F.col("games") >= min_games)
+    # Ranking reads its input twice, first to choose its ranges.
+    regulars = checkpoint(players.filter(F.col("games") >= min_games).withColumns(means).drop(*parts))
     return rank_descending(regulars, board, ["kda"], "playername", "kda_rank")
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.analysis.players import kill_participation
+from draftlens.analysis.players import kill_participation, player_leaderboard
 from draftlens.feed.revisions import current_messages, newest_revisions
 from draftlens.model import queries as model
 from draftlens.operators import joins
@@ -16,7 +16,7 @@ from draftlens.sources.line_archive import restored_download
 from draftlens.sources.scratch import checkpoint, materialize
 from draftlens.sources.tables import read_feed, read_staging
 from tests.compare import physical_plan
-from tests.event_log import events_of, rows_read
+from tests.event_log import events_of, rows_read, task_metrics
 
 
 @pytest.mark.parametrize(
@@ -55,6 +55,12 @@ def test_finding_repeated_sides_shuffles_no_pick_column(spark, season, configure
     assert shuffled and not any("pick1" in columns for columns in shuffled)
 
 
+def test_the_leaderboard_fetches_no_shuffled_row_twice(spark, season):
+    tasks = task_metrics(spark, lambda: player_leaderboard(read_staging(spark, season)).collect())
+    written = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) <= written
+
+
 @pytest.fixture
 def with_hot_key(configure):
     """Give a third of the rows one value in a column, and make small partitions count as large."""

@@ -203,6 +203,14 @@ def test_leaderboard_ties_share_a_rank_and_no_deaths_count_as_one(ask):
     assert_same_rows([(row.playername, row.kda, row.kda_rank) for row in found], expected)
 
 
+def test_leaderboard_groups_nulls_skips_gaps_and_repeats_and_does_not_overflow(ask):
+    odd = {"gameid": None, "league": None, "kills": 2**31 - 1, "assists": 1, "deaths": 1}
+    games = [("A", 100.0, 3.0), ("", 200.0, None), (None, None, None)]
+    rows = [player_row(champion=champion, dpm=dpm, vspm=vspm, **odd) for champion, dpm, vspm in games]
+    found = ask("player_leaderboard", [*rows, *rows, player_row(league=None, assists=None)])
+    assert_same_rows(found, [(None, "Spring", "top", "p", 3, 3, 1, 2.0**31, 150.0, None, 3.0, None, 1)])
+
+
 def test_a_revision_sent_after_a_higher_one_was_never_valid(ask):
     feed = messages(game("g1"), 1, 0) * 2 + messages(game("g1", blue_wins=False), 2, 20, minute=9)
     feed += messages(game("g1", datacompleteness="ignore"), 3, 40, minute=5)
